@@ -14,8 +14,8 @@ FRAME_BYTES = 8
 
 def is_byte_list(items: Column) -> Column:
     """Whether a non-empty list of integers holds only values from 0 to 255, and no null."""
-    # Nulls sort first, which leaves the lower test unmet.
-    return (F.get(F.sort_array(items), 0) >= 0) & (F.array_max(items) <= 255)
+    # The extremes pass over nulls, whereas a search that finds nothing yields null if it met one.
+    return (F.array_min(items) >= 0) & (F.array_max(items) <= 255) & ~F.array_contains(items, -1)
 
 
 def pack_word(items: Column) -> Column:

@@ -13,7 +13,7 @@ from enum import IntEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetloom.functions.json_values import MEMBERS, TYPE_PREFIXES, as_integer, as_number, has_type
+from fleetloom.functions.json_values import MEMBERS, TYPE_PREFIXES, as_integer, as_number, has_type, reject_constant
 
 
 class Fault(IntEnum):
@@ -25,11 +25,6 @@ class Fault(IntEnum):
     OUT_OF_RANGE = 3
 
 
-def reject_constant(name: str):
-    """Make Python's JSON decoder refuse NaN and Infinity, which standard JSON lacks."""
-    raise ValueError(f"{name} is not JSON")
-
-
 def parse_schema(text: str) -> dict | None:
     """The schema in `text`, or None if that is not a JSON object."""
     try:

@@ -37,7 +37,11 @@ TYPE_PREFIXES = {
     "array": ["ARR"],
     "object": ["OBJ"],
 }
-INTEGER_LIST = "ARRAY<BIGINT>"
+
+
+def reject_constant(name: str):
+    """Make Python's JSON decoder refuse NaN and Infinity, which standard JSON lacks."""
+    raise ValueError(f"{name} is not JSON")
 
 
 def utf8_text(raw: Column) -> Column:
@@ -91,7 +95,21 @@ def as_string(value: Column) -> Column:
 
 def as_integers(value: Column) -> Column:
     """A list of integers, in which nulls keep their places; null for anything else."""
-    return F.when(F.schema_of_variant(value) == INTEGER_LIST, value.try_cast("array<bigint>"))
+    return F.when(F.schema_of_variant(value) == "ARRAY<BIGINT>", value.try_cast("array<bigint>"))
+
+
+def with_integer_list(rows: DataFrame, raw: Column, key: str) -> DataFrame:
+    """Add the column `key`: `as_integers` of that member of a readable text.
+
+    Most texts consist of that one member. For these `from_json` is just as strict and much faster.
+    """
+    text, opening = raw.cast("string"), f'{{"{key}":'
+    alone = text.startswith(opening) & (F.locate('"', text, len(opening)) == 0) & (F.locate("}", text) == F.length(text))
+    options = {"columnNameOfCorruptRecord": "_fault"}
+    direct = rows.withColumn("_direct", F.from_json(F.when(alone, text), f"{key} array<bigint>, _fault string", options))
+    items = F.when(F.col("_direct._fault").isNull(), F.col("_direct")[key])
+    parsed = with_members(direct, F.when(items.isNull(), raw))
+    return parsed.withColumn(key, F.coalesce(items, as_integers(member(key)))).drop("_direct", "members")
 
 
 def holds_no_scalar(value: Column) -> Column:
@@ -102,63 +120,3 @@ def holds_no_scalar(value: Column) -> Column:
 def value_type() -> Column:
     """The JSON type of the scalar held in a row's value columns; null for a JSON null."""
     return F.coalesce(*(F.when(F.col(column).isNotNull(), name) for column, name in VALUE_TYPES.items()))
-
-
-def _scalar(path: Column, **values: Column) -> Column:
-    filled = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in VALUE_COLUMNS.items())
-    return F.struct(path.alias("path"), *filled)
-
-
-def _described(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), F.schema_of_variant(value).alias("type"))
-
-
-def _described_members(members: Column) -> Column:
-    return F.transform(F.map_entries(members), lambda entry: _described(entry["key"], entry["value"]))
-
-
-def _typed_scalar(described: Column) -> Column:
-    kind, value = described["type"], described["value"]
-    return _scalar(
-        described["path"],
-        value_int=F.when(kind == "BIGINT", value),
-        value_double=F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), value),
-        value_bool=F.when(kind == "BOOLEAN", value),
-        value_text=F.when(kind == "STRING", value),
-    )
-
-
-def integer_scalar(path: Column, value: Column) -> Column:
-    """A struct of `path` and the value columns that holds an integer."""
-    return _scalar(path, value_int=value)
-
-
-def scalar_members(members: Column) -> Column:
-    """The members that are numbers, booleans or strings, as structs of `path` and the value columns."""
-    scalars = F.filter(
-        _described_members(members), lambda entry: ~F.substring(entry["type"], 1, 3).isin("VOI", "ARR", "OBJ")
-    )
-    return F.transform(scalars, _typed_scalar)
-
-
-def shallow_leaves(members: Column) -> Column:
-    """Every scalar and null of an object whose members are scalars or lists of scalars."""
-
-    def leaves_of(entry: Column) -> Column:
-        def item_path(index: Column) -> Column:
-            return F.concat(entry["path"], F.lit("["), index.cast("string"), F.lit("]"))
-
-        # Bus frames are most of a log; their items need no type test of their own.
-        integers = F.transform(
-            entry["value"].cast("array<bigint>"), lambda item, index: integer_scalar(item_path(index), item)
-        )
-        items = F.transform(
-            entry["value"].cast("array<variant>"), lambda item, index: _described(item_path(index), item)
-        )
-        return (
-            F.when(entry["type"] == INTEGER_LIST, integers)
-            .when(entry["type"].startswith("ARRAY"), F.transform(items, _typed_scalar))
-            .otherwise(F.array(_typed_scalar(entry)))
-        )
-
-    return F.flatten(F.transform(_described_members(members), leaves_of))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.columns import evaluate_once
-from fleetloom.functions.json_values import as_number, integer_scalar, member, scalar_members, with_members
+from fleetloom.functions.json_leaves import top_level_scalars
+from fleetloom.functions.json_values import VALUE_COLUMNS, as_number, member, with_members
 from fleetloom.functions.times import is_usable, seconds_to_ns
 
 # Message types that describe the log rather than the flight, the key under which a message repeats
@@ -38,18 +39,14 @@ def points_of_type(messages: DataFrame, *msg_types: str) -> DataFrame:
     return with_members(flight_points(messages.where(F.col("msg_type").isin(*msg_types))), F.col("fields_json"))
 
 
-def field_members() -> Column:
-    """A message's `members` without the key that only repeats its type."""
-    return F.map_filter("members", lambda key, _: key != TYPE_KEY)
-
-
 def explode_fields(points: DataFrame) -> DataFrame:
     """One row per point and field, with `field_no` from 0, `field_name` and the typed value columns.
 
     Fields are the top-level numbers, booleans and strings. A point without any gets a placeholder.
     """
-    parsed = with_members(points, F.col("fields_json")).withColumn("_fields", scalar_members(field_members()))
-    placeholder = F.array(integer_scalar(F.lit(PLACEHOLDER_FIELD), F.lit(1)))
+    parsed = points.withColumn("_fields", top_level_scalars(F.col("fields_json"), except_key=TYPE_KEY))
+    one = (F.lit(1 if name == "value_int" else None).cast(kind).alias(name) for name, kind in VALUE_COLUMNS.items())
+    placeholder = F.array(F.struct(F.lit(PLACEHOLDER_FIELD).alias("path"), *one))
     fields = F.when(F.array_size("_fields") > 0, F.col("_fields")).otherwise(placeholder)
     kept = [name for name in points.columns if name != "fields_json"]
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.columns import evaluate_once
 from fleetloom.functions.frames import FRAME_BYTES, is_byte_list, pack_word
-from fleetloom.functions.json_values import as_integers, as_number, member, with_members
+from fleetloom.functions.json_values import as_number, member, with_integer_list, with_members
 from fleetloom.operators.series import Series
 
 SENSOR_TOPICS = "sensor/"
@@ -68,8 +68,8 @@ def sensor_samples(messages: DataFrame) -> DataFrame:
 
 def with_data_bytes(messages: DataFrame) -> DataFrame:
     """Add `data`, the payload's list of that name if it consists of bytes only; else null."""
-    parsed = evaluate_once(with_members(messages, F.col("payload")), data=as_integers(member("data")))
-    return parsed.withColumn("data", F.when(is_byte_list(F.col("data")), F.col("data"))).drop("members")
+    parsed = with_integer_list(messages, F.col("payload"), "data")
+    return parsed.withColumn("data", F.when(is_byte_list(F.col("data")), F.col("data")))
 
 
 def can_frames(messages: DataFrame, *topics: str) -> DataFrame:

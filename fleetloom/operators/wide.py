@@ -1,10 +1,10 @@
-"""Sparse wide tables: building, merging and measuring rows that fill a few of hundreds of columns.
+"""Sparse wide tables: merging and measuring rows that fill a few of hundreds of columns.
 
-Spark's row operators touch every column of every row, null or not. The steps whose cost would
-grow with the width therefore work on Arrow batches, column by column, and touch only the values.
+A grouped `max_by` per column would update every column for every row, null or not. The merge
+therefore works on Arrow batches, column by column, and touches only the values.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from fleetloom.functions.columns import quoted
 # The columns of a wide file that say which message a row is; all others are leaves.
 MESSAGE_COLUMNS = ("log_id", "seq", "log_time", "publish_time")
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def leaf_columns(wide: DataFrame) -> list[str]:
     return [name for name in wide.columns if name not in MESSAGE_COLUMNS]
@@ -41,8 +43,8 @@ def _last_of_each(groups: np.ndarray) -> np.ndarray:
 def _overlay(batch: pa.RecordBatch, keys: Sequence[str], whole_keys: bool) -> pa.RecordBatch:
     """Keep each key's last value of every column, gathered on as few rows as is safe.
 
-    With `whole_keys` that is one row per key. Otherwise other tasks may hold messages that lie in
-    between, so values move only along unbroken runs of `seq`, onto the run's last row.
+    For a sorted batch of `whole_keys` that is one row per key. Otherwise other tasks may hold messages
+    that lie in between, so values move only along unbroken runs of `seq`, onto the run's last row.
     """
     codes = [pc.dictionary_encode(batch[key], null_encoding="encode").indices.to_numpy() for key in keys]
     log_id, seq = batch["log_id"].to_numpy(), batch["seq"].to_numpy()
@@ -54,14 +56,14 @@ def _overlay(batch: pa.RecordBatch, keys: Sequence[str], whole_keys: bool) -> pa
 
     winners = {}
     for name, column in zip(batch.schema.names, batch.columns):
-        if name not in (*keys, "log_id", "seq"):
+        if name not in (*keys, "log_id", "seq") and column.null_count < len(batch):
             filled = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False)[order])
             winners[name] = filled[_last_of_each(key_no[filled])]
 
     needed = np.zeros(run_no[-1] + 1, bool)
     for places in (_last_of_each(key_no), *winners.values()):
         needed[run_no[places]] = True
-    carriers = order[_last_of_each(run_no)][needed]
+    carriers = pa.array(order[_last_of_each(run_no)][needed])
     target = (np.cumsum(needed) - 1)[run_no]
     columns = [
         scatter(column, order[winners[name]], target[winners[name]], len(carriers))
@@ -72,17 +74,23 @@ def _overlay(batch: pa.RecordBatch, keys: Sequence[str], whole_keys: bool) -> pa
     return pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
 
-def merge_sparse(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key; in each column the non-null value with the greatest (log_id, seq) wins.
+def condense_batches(batches: Batches, keys: Sequence[str]) -> Batches:
+    """`condense` for code that already has Arrow batches in hand."""
+    return (_overlay(batch, keys, whole_keys=False) for batch in batches if len(batch))
+
 
-    Rows are overlaid once before the shuffle, which shrinks a log by its number of channels and a
-    crowded instant to a few rows per batch, and once more in sorted order after it.
+def condense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge what can be merged without a shuffle, leaving the outcome of `merge_sparse` as it is.
+
+    A log in file order shrinks by its number of channels, and a crowded instant to a few rows per batch.
     """
+    return _map_batches(rows, lambda batches: condense_batches(batches, keys))
+
 
-    def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_overlay(batch, keys, whole_keys=False) for batch in batches if len(batch))
+def merge_sparse(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key; in each column the non-null value with the greatest (log_id, seq) wins."""
 
-    def after_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Batches) -> Batches:
         unfinished = []
         for batch in filter(len, batches):
             merged = _overlay(pa.concat_batches([*unfinished, batch]), keys, whole_keys=True)
@@ -90,94 +98,37 @@ def merge_sparse(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield merged.slice(0, len(merged) - 1)
         yield from unfinished
 
-    schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-    return (
-        rows.transform(_map_batches, before_shuffle, schema)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, "log_id", "seq")
-        .transform(_map_batches, after_shuffle, schema)
-        .drop("log_id", "seq")
-    )
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "log_id", "seq")
+    return _map_batches(ordered, merge).drop("log_id", "seq")
 
 
-def _map_batches(rows: DataFrame, function, schema: StructType | str) -> DataFrame:
+def _map_batches(rows: DataFrame, function: Callable[[Batches], Batches]) -> DataFrame:
     """`mapInArrow` for columns of any name; Spark itself would take a dot in one for a nested field."""
     names = rows.columns
+    schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
     plain = rows.withColumnsRenamed({name: f"_{name.encode().hex()}" for name in names if "." in name or "`" in name})
     return plain.mapInArrow(lambda batches: function(batch.rename_columns(names) for batch in batches), schema)
 
 
-def column_ranges(wide: DataFrame) -> DataFrame:
-    """Per column of a table with rows: column_name, table_rows, filled, and a number's min_value and max_value."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            extremes = [
-                pc.min_max(column).as_py()
-                if pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
-                else {}
-                for column in batch.columns
-            ]
-            low, high = (
-                pa.array([None if each.get(end) is None else float(each[end]) for each in extremes], pa.float64())
-                for end in ("min", "max")
-            )
-            filled = [len(batch) - column.null_count for column in batch.columns]
-            sizes = [len(batch)] * batch.num_columns
-            yield pa.record_batch({"name": batch.schema.names, "size": sizes, "filled": filled, "low": low, "high": high})
-
-    return (
-        _map_batches(wide, measure, "name string, size bigint, filled bigint, low double, high double")
-        .groupBy(F.col("name").alias("column_name"))
-        .agg(
-            F.sum("size").alias("table_rows"),
-            F.sum("filled").alias("filled"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-        )
-    )
-
-
-def fill_counts(wide: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per value of the text column `key` and per column: column_name, key_rows and filled, its non-null cells."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            encoded = pc.dictionary_encode(batch[key], null_encoding="encode")
-            codes, groups = encoded.indices.to_numpy(), len(encoded.dictionary)
-            filled = [
-                np.bincount(codes[batch[name].is_valid().to_numpy(zero_copy_only=False)], minlength=groups)
-                for name in columns
-            ]
-            yield pa.record_batch(
-                {
-                    key: encoded.dictionary.take(np.tile(np.arange(groups), len(columns))),
-                    "column_name": pa.array(columns, pa.string()).take(np.repeat(np.arange(len(columns)), groups)),
-                    "key_rows": np.tile(np.bincount(codes), len(columns)),
-                    "filled": np.array(filled, np.int64).ravel(),
-                }
-            )
-
-    partial = _map_batches(
-        wide.select(key, *map(quoted, columns)), count, f"{key} string, column_name string, key_rows bigint, filled bigint"
-    )
-    return partial.groupBy(key, "column_name").agg(F.sum("key_rows").alias("key_rows"), F.sum("filled").alias("filled"))
+def filled_counts(columns: Sequence[str]) -> Column:
+    """An aggregate: the list of how many non-null values each of `columns` has."""
+    return F.expr(f"CAST(array({', '.join(f'count({quoted(name)})' for name in columns)}) AS ARRAY<BIGINT>)")
 
 
 def drop_empty_columns(wide: DataFrame, keep: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:
     """Remove the columns that are null throughout, except those in `keep`. Runs a job."""
-    filled = {row.column_name for row in column_ranges(wide).where("filled > 0").select("column_name").collect()}
-    return wide.select(*(quoted(name) for name in wide.columns if name in filled or name in keep))
+    counts = wide.agg(filled_counts(wide.columns)).first()[0]
+    return wide.selectExpr(*(quoted(name) for name, filled in zip(wide.columns, counts) if filled or name in keep))
 
 
 def nan_as_null(wide: DataFrame) -> DataFrame:
     """Treat NaN in any column as no value."""
-    return wide.select(
-        *(
-            F.nanvl(quoted(name), F.lit(None).cast(kind)).alias(name) if kind in ("float", "double") else quoted(name)
-            for name, kind in wide.dtypes
-        )
-    )
+    inexact = {name: kind for name, kind in wide.dtypes if kind in ("float", "double")}
+    return wide.withColumns({name: F.expr(f"nanvl({quoted(name)}, {kind}(NULL))") for name, kind in inexact.items()})
+
+
+def name_list(names: Sequence[str]) -> Column:
+    return F.lit(list(names)).cast("array<string>")
 
 
 def numbers_of(wide: DataFrame, columns: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.columns import total
 from fleetloom.functions.json_values import has_type, value_type, with_members
 from fleetloom.functions.times import is_usable
-from fleetloom.operators.flights import explode_fields, field_members, flight_points, is_metadata
+from fleetloom.operators.flights import TYPE_KEY, explode_fields, flight_points, is_metadata
 from fleetloom.operators.keyed import stack
 from fleetloom.operators.series import Fold, Series
 from fleetloom.operators.strict_time import with_strict_time
@@ -133,7 +133,7 @@ def drop_audit(messages: DataFrame) -> DataFrame:
     is_point = ~is_metadata() & is_usable(F.col("timestamp_s")).eqNullSafe(True)
     judged = (
         with_members(messages, F.when(is_point, F.col("fields_json")))
-        .withColumn("values", F.map_values(field_members()))
+        .withColumn("values", F.map_values(F.map_filter("members", lambda key, _: key != TYPE_KEY)))
         .select(
             "log_id",
             "seq",

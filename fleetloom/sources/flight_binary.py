@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetloom.functions.json_values import as_number, member, with_members
 from fleetloom.operators.series import Fold, Series
-from fleetloom.sources.log_paths import RANGE_BYTES, byte_ranges, list_files, open_file, spread
+from fleetloom.sources.log_paths import RANGE_BYTES, byte_ranges, each_row, list_files, open_file, spread
 from fleetloom.workspace import materialize
 
 # The record mark, and the type number and layout of a FMT record: type, length, name, field codes, field names.
@@ -59,14 +59,14 @@ def read_flight_logs(spark: SparkSession, path: str, range_bytes: int = RANGE_BY
     """
     ranges = byte_ranges(list_files(spark, path), range_bytes)
     layouts = (
-        spread(ranges, "path", "start")
+        spread(ranges)
         .mapInArrow(_find_layouts, from_arrow_schema(_LAYOUT))
         .groupBy("path", "type_no")
         .agg(F.min_by(F.struct("type_no", "name", "codes", "fields"), "offset").alias("layout"))
         .groupBy("path")
         .agg(F.collect_list("layout").alias("layouts"))
     )
-    decoded = spread(ranges.join(layouts, "path"), "path", "start").mapInArrow(_decode, from_arrow_schema(_RECORD))
+    decoded = spread(ranges.join(layouts, "path")).mapInArrow(_decode, from_arrow_schema(_RECORD))
     return _with_clock(materialize(decoded, "flight-records"), range_bytes)
 
 
@@ -93,11 +93,10 @@ def _with_clock(records: DataFrame, range_bytes: int) -> DataFrame:
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, bytes]]:
     """Each range with its bytes, margins included, and the file offset at which those begin."""
-    for batch in batches:
-        for part in batch.to_pylist():
-            base = max(part["start"] - _MARGIN_BYTES, 0)
-            with open_file(part["path"]) as stream:
-                yield part, base, stream.read_at(min(part["stop"] + _MARGIN_BYTES, part["size"]) - base, base)
+    for part in each_row(batches):
+        base = max(part["start"] - _MARGIN_BYTES, 0)
+        with open_file(part["path"]) as stream:
+            yield part, base, stream.read_at(min(part["stop"] + _MARGIN_BYTES, part["size"]) - base, base)
 
 
 def _text(raw: bytes) -> str:

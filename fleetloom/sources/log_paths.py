@@ -1,5 +1,6 @@
 """Log files as rows: their ids, and byte ranges by which tasks share a large one."""
 
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom import files
+from fleetloom.functions.times import floor_div
 from fleetloom.session import configure
 
 RANGE_BYTES = 16 * 2**20
@@ -37,7 +39,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or all files under a folder, as log_id, path and size, spread over the cluster.
+    """A file, or all files under a folder, as file_no, path, size and log_id.
 
     Unlike Spark's own sources this lists empty files too. Names starting with `.` or `_` are skipped.
     """
@@ -47,20 +49,29 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     entries = [entry] if entry.is_file else filesystem.get_file_info(fs.FileSelector(root, recursive=True))
     sizes = {entry.path.removeprefix(root): entry.size for entry in entries if entry.is_file}
     visible = {uri + name: size for name, size in sizes.items() if "/." not in name and "/_" not in name}
-    listing = pa.table({"path": pa.array(list(visible), pa.string()), "size": pa.array(visible.values(), pa.int64())})
-    found = spark.createDataFrame(listing).select(log_id_of(F.col("path")).alias("log_id"), "path", "size")
-    return spread(found, "path")
+    listing = {
+        "file_no": pa.array(range(len(visible)), pa.int64()),
+        "path": pa.array(list(visible), pa.string()),
+        "size": pa.array(list(visible.values()), pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(listing)).withColumn("log_id", log_id_of(F.col("path")))
 
 
 def byte_ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
-    """One row per file of `list_files` and range of it, from `start` up to `stop`."""
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
-    ranges = listing.withColumn("start", F.explode(starts))
-    return ranges.withColumn("stop", F.least(F.col("start") + range_bytes, F.col("size")))
+    """One row per file of `list_files` and range of it: `range_no` from 0, and its bytes from `start` up to `stop`."""
+    last = floor_div(F.greatest(F.col("size") - 1, F.lit(0)), range_bytes)
+    start = F.col("range_no") * range_bytes
+    ranges = listing.withColumn("range_no", F.explode(F.sequence(F.lit(0), last)))
+    return ranges.withColumns({"start": start, "stop": F.least(start + range_bytes, F.col("size"))})
 
 
-def spread(work: DataFrame, *identity: str) -> DataFrame:
-    """Deal out rows that each stand for much work. Left alone, Spark would judge them by size and use one task."""
-    spark = work.sparkSession
+def spread(ranges: DataFrame) -> DataFrame:
+    """Deal byte ranges out to tasks in turn. Left alone, Spark would judge the rows by their size and use one task."""
+    spark = ranges.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return work.repartition(tasks, *identity)
+    return ranges.repartitionById(tasks, ((F.col("file_no") + F.col("range_no")) % tasks).cast("int"))
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The ranges that a task has been dealt."""
+    return (row for batch in batches for row in batch.to_pylist())

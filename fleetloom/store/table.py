@@ -103,25 +103,11 @@ class VersionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes do not change the result."""
         snapshot = self.snapshot()
-        schema = StructType.fromJson(snapshot.schema)
-        wanted = [
-            (commit, partition)
+        wanted = {
+            commit: [partition for partition in held if partitions is None or partition in partitions]
             for commit, held in snapshot.partitions.items()
-            for partition in held
-            if partitions is None or partition in partitions
-        ]
-        if not wanted:
-            return self.spark.createDataFrame([], schema).limit(0)
-        hidden = [StructField(name, StringType()) for name in (_COMMIT, *self._levels) if name not in schema.names]
-        rows = (
-            self.spark.read.schema(StructType([*schema, *hidden]))
-            .option("basePath", f"{self.path}/data")
-            .parquet(*{self._folder(commit) for commit, _ in wanted})
-        )
-        if self._levels:
-            origin = F.concat_ws("/", _COMMIT, self._partition_name())
-            rows = rows.where(origin.isin([f"{commit}/{partition}" for commit, partition in wanted]))
-        return self._as_written(rows, schema)
+        }
+        return self._scan(wanted, StructType.fromJson(snapshot.schema))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self.replace(rows, partitions=(), batch_id=batch_id)
@@ -143,7 +129,7 @@ class VersionedTable:
         written = self._write(rows, self._folder(commit))
 
         current = {commit: written}
-        fields = set(self._fields_in(self._folder(commit), schema)) if written else set()
+        fields = self._fields_of(commit, written, rows.schema)
         if partitions is not None:
             current |= {old: sorted(set(held) - set(partitions)) for old, held in base.partitions.items()}
             fields |= set(map(tuple, base.fields))
@@ -157,9 +143,24 @@ class VersionedTable:
         target = f"{self.path}/snapshots/{snapshot.version:012d}.json"
         files.publish_text(self.spark, target, json.dumps(asdict(snapshot)))
 
-    def _fields_in(self, folder: str, schema: StructType) -> list[tuple[str, ...]]:
-        """Facts about newly written rows to keep in the snapshot; a plain table keeps none."""
-        return []
+    def _fields_of(self, commit: str, partitions: list[str], schema: StructType) -> set[tuple[str, ...]]:
+        """Facts about a new commit to keep in the snapshot; a plain table keeps none."""
+        return set()
+
+    def _scan(self, partitions: dict[str, list[str]], schema: StructType) -> DataFrame:
+        """Read the given partitions of each commit."""
+        folders = [self._folder(commit) for commit, held in partitions.items() if held]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        hidden = [StructField(name, StringType()) for name in (_COMMIT, *self._levels) if name not in schema.names]
+        reader = self.spark.read.schema(StructType([*schema, *hidden])).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*folders)
+        if self._levels:
+            origins = [f"{commit}/{partition}" for commit, held in partitions.items() for partition in held]
+            rows = rows.where(F.concat_ws("/", _COMMIT, self._partition_name()).isin(origins))
+        # Partitioning moves columns to the end, and turns an empty text into null.
+        restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self._partition_by})
+        return restored.selectExpr(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write `rows` as well-sized sorted files and return the partitions that they fill."""
@@ -188,11 +189,6 @@ class VersionedTable:
     def _partition_name(self) -> Column:
         return F.concat_ws("/", *(F.coalesce(F.col(level).cast("string"), F.lit("")) for level in self._levels))
 
-    def _as_written(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        """Undo what partitioning does to rows: it moves columns and reads an empty text as null."""
-        restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self._partition_by})
-        return restored.selectExpr(*map(quoted, schema.names))
-
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """`stored` plus the new columns of `incoming`. A column never changes its type."""
