@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,6 +47,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run has made removed when the application ends."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _resolve(spark, path)
     stream = filesystem.open(location)

@@ -73,6 +73,8 @@ def _by_path(document: dict) -> dict:
 
 
 def _extract(texts: pa.Array, select: Callable[[dict], dict]) -> pa.Array:
+    # Copying moves a slice of a larger batch to the start of its buffers.
+    texts = pa.concat_arrays([texts])
     objects = pc.if_else(pc.match_substring_regex(texts, r"^\s*\{"), texts, None).fill_null(b"?")
     shapes, numbers, first_number = _blank_numbers(objects.cast(pa.large_binary()))
     integers, doubles = _convert_numbers(numbers)

@@ -105,7 +105,7 @@ def with_integer_list(rows: DataFrame, raw: Column, key: str) -> DataFrame:
     """
     text, opening = raw.cast("string"), f'{{"{key}":'
     alone = text.startswith(opening) & (F.locate('"', text, len(opening)) == 0) & (F.locate("}", text) == F.length(text))
-    options = {"columnNameOfCorruptRecord": "_fault"}
+    options = {"columnNameOfCorruptRecord": "_fault", "allowSingleQuotes": "false"}
     direct = rows.withColumn("_direct", F.from_json(F.when(alone, text), f"{key} array<bigint>, _fault string", options))
     items = F.when(F.col("_direct._fault").isNull(), F.col("_direct")[key])
     parsed = with_members(direct, F.when(items.isNull(), raw))

@@ -10,18 +10,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.operators.keyed import join_summary
+from fleetloom.workspace import materialize
+
 _MOMENTS = (
-    "owner string, samples bigint, product double, "
+    "log_id bigint, samples bigint, product double, "
     "name_a string, mean_a double, squares_a double, low_a double, high_a double, "
     "name_b string, mean_b double, squares_b double, low_b double, high_b double"
 )
 
 
 def _moments(alike: pa.RecordBatch) -> pa.RecordBatch:
-    """Centred moments for each two variables of observations that share an owner and their variables."""
+    """Centred moments for each two variables of observations that share their log and their variables."""
     names = alike["names"][0].values
     values = alike["values"].flatten().to_numpy().reshape(len(alike), len(names))
     mean = values.mean(axis=0)
@@ -29,7 +32,7 @@ def _moments(alike: pa.RecordBatch) -> pa.RecordBatch:
     figures = {"mean": mean, "squares": products.diagonal(), "low": values.min(axis=0), "high": values.max(axis=0)}
     first, second = np.triu_indices(len(names), 1)
     columns = {
-        "owner": pa.repeat(alike["owner"][0], len(first)),
+        "log_id": pa.repeat(alike["log_id"][0], len(first)),
         "samples": np.full(len(first), len(alike)),
         "product": products[first, second],
     }
@@ -46,31 +49,36 @@ def _moments_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.concat_batches([_moments(batch.take(group)) for group in groups])
 
 
-def correlate(observations: DataFrame, key: str) -> DataFrame:
-    """Per value of the text column `key` and each two variables seen together: `samples` and `correlation`.
+def pair_moments(observations: DataFrame) -> DataFrame:
+    """Partial moments per log and each two variables, to be pooled by `correlate`.
 
-    An observation has the sorted list `names` and their `values`. The correlation is null if either
-    variable is constant over the shared samples.
+    An observation has a `log_id`, the sorted list `names` and their `values`. The closer together those
+    of one log lie, the fewer rows come out.
     """
-    moments = observations.select(
-        F.col(key).alias("owner"), "names", "values", F.to_json(F.struct(key, "names")).alias("kind")
-    ).mapInArrow(_moments_per_batch, _MOMENTS)
+    kind = F.to_json(F.struct("log_id", "names")).alias("kind")
+    return observations.select("log_id", "names", "values", kind).mapInArrow(_moments_per_batch, _MOMENTS)
+
 
-    pair, samples = ("owner", "name_a", "name_b"), F.col("samples")
-    pooled = Window.partitionBy(*pair)
+def correlate(moments: DataFrame, key: str) -> DataFrame:
+    """Pool `pair_moments` by `key` into name_a, name_b, `samples` and Pearson's `correlation`.
 
-    def off_centre(mean: str) -> Column:
-        return F.col(mean) - F.sum(samples * F.col(mean)).over(pooled) / F.sum(samples).over(pooled)
+    That is null if either variable is constant over the shared samples.
+    """
+    pair, samples = [key, "name_a", "name_b"], F.col("samples")
+    moments = materialize(moments, "moments")
+    centres = moments.groupBy(*pair).agg(
+        *((F.sum(samples * F.col(f"mean_{side}")) / F.sum(samples)).alias(f"centre_{side}") for side in "ab")
+    )
+    shift_a, shift_b = (F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in "ab")
 
-    def pooled_moment(within: str, left: str, right: str) -> Column:
-        return F.sum(F.col(within) + samples * F.col(f"shift_{left}") * F.col(f"shift_{right}"))
+    def pooled(within: str, between: Column) -> Column:
+        return F.sum(F.col(within) + samples * between)
 
-    spread = F.sqrt(pooled_moment("squares_a", "a", "a")) * F.sqrt(pooled_moment("squares_b", "b", "b"))
+    spread = F.sqrt(pooled("squares_a", shift_a * shift_a)) * F.sqrt(pooled("squares_b", shift_b * shift_b))
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    coefficient = F.when(both_vary, F.try_divide(pooled_moment("product", "a", "b"), spread))
+    coefficient = F.when(both_vary, F.try_divide(pooled("product", shift_a * shift_b), spread))
     return (
-        moments.withColumns({"shift_a": off_centre("mean_a"), "shift_b": off_centre("mean_b")})
+        join_summary(moments, centres, pair)
         .groupBy(*pair)
         .agg(F.sum(samples).alias("samples"), coefficient.alias("correlation"))
-        .withColumnRenamed("owner", key)
     )

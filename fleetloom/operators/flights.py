@@ -1,5 +1,8 @@
 """From flight messages to points, fields and position fixes."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +24,46 @@ def is_metadata() -> Column:
     return F.col("msg_type").isin(*METADATA_TYPES)
 
 
+def is_point() -> Column:
+    """Whether a load stores a message: it is no metadata and has a usable time."""
+    return ~is_metadata() & is_usable(F.col("timestamp_s"))
+
+
 def flight_points(messages: DataFrame) -> DataFrame:
     """The messages that a load stores, each once, with their time as `raw_ns`.
 
-    Metadata and messages without a usable time are left out. The type and the times are part of the
-    deduplication key only so that filters on them still reach the scan.
+    The type and the time are part of the deduplication key only so that filters on them still reach the scan.
     """
     return (
-        messages.where(~is_metadata() & is_usable(F.col("timestamp_s")))
+        messages.where(is_point())
         .dropDuplicates(["seq", "log_id", "msg_type", "timestamp_s"])
         .withColumn("raw_ns", seconds_to_ns(F.col("timestamp_s")))
     )
 
 
-def points_of_type(messages: DataFrame, *msg_types: str) -> DataFrame:
-    """The points of some types, with their fields parsed into `members`."""
-    return with_members(flight_points(messages.where(F.col("msg_type").isin(*msg_types))), F.col("fields_json"))
+class Field(NamedTuple):
+    """A field of one message type, and how to read its value."""
+
+    msg_type: str
+    key: str
+    read: Callable[[Column], Column] = as_number
+
+
+def point_values(messages: DataFrame, **fields: Field) -> DataFrame:
+    """Like `flight_points`, with the given fields in place of the JSON; null on points of other types.
+
+    Only the types concerned are parsed, and before the shuffle.
+    """
+    msg_type = F.col("msg_type")
+    needed = F.when(msg_type.isin(sorted({field.msg_type for field in fields.values()})), F.col("fields_json"))
+    values = {name: F.when(msg_type == field.msg_type, field.read(member(field.key))) for name, field in fields.items()}
+    parsed = evaluate_once(with_members(messages.where(is_point()), needed), **values)
+    points = parsed.select("log_id", "seq", "msg_type", "timestamp_s", *fields).distinct()
+    return points.withColumn("raw_ns", seconds_to_ns(F.col("timestamp_s")))
+
+
+def of_type(messages: DataFrame, msg_type: str) -> DataFrame:
+    return messages.where(F.col("msg_type") == msg_type)
 
 
 def explode_fields(points: DataFrame) -> DataFrame:
@@ -58,9 +85,9 @@ def explode_fields(points: DataFrame) -> DataFrame:
 
 def position_fixes(messages: DataFrame) -> DataFrame:
     """GPS points that have a fix at a possible position: log_id, seq, raw_ns, lat, lng and alt."""
-    numbers = {key.lower(): as_number(member(key)) for key in ("Status", "Lat", "Lng", "Alt")}
+    numbers = {key.lower(): Field("GPS", key) for key in ("Status", "Lat", "Lng", "Alt")}
     return (
-        evaluate_once(points_of_type(messages, "GPS"), **numbers)
+        point_values(of_type(messages, "GPS"), **numbers)
         .where(F.col("status") >= LOWEST_FIX_STATUS)
         .where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
         .select("log_id", "seq", "raw_ns", "lat", "lng", "alt")

@@ -54,16 +54,18 @@ def unite_intervals(intervals: DataFrame, keys: Sequence[str], max_gap_ns: int,
     long as any interval is open.
     """
     folds |= {"end_ns": Fold(F.max, F.col("end_ns"))}
-    opening = intervals.select(
-        *keys,
-        F.col("start_ns").alias("at_ns"),
-        F.lit(1).alias("change"),
-        *(fold.column.alias(name) for name, fold in folds.items()),
-    )
-    closing = intervals.select(*keys, (F.col("end_ns") + max_gap_ns).alias("at_ns"), F.lit(-1).alias("change"))
+    closes = F.col("closes")
+    at = F.when(closes, F.col("end_ns") + max_gap_ns).otherwise(F.col("start_ns"))
     events = (
-        stack(opening, closing)
-        .groupBy(*keys, "at_ns", (F.col("change") < 0).alias("closes"))
+        intervals.withColumn("closes", F.explode(F.lit([False, True])))
+        .select(
+            *keys,
+            at.alias("at_ns"),
+            closes,
+            F.when(closes, -1).otherwise(1).alias("change"),
+            *(F.when(~closes, fold.column).alias(name) for name, fold in folds.items()),
+        )
+        .groupBy(*keys, "at_ns", closes)
         .agg(F.sum("change").alias("change"), *(fold.aggregate(name).alias(name) for name, fold in folds.items()))
     )
     return (

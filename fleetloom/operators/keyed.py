@@ -24,6 +24,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate with one row per key back to `rows`, of which one key may hold a large share.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, and an aggregate does not.
+    Shuffling it anew also reveals its true size, by which Spark decides whether to broadcast it.
+    """
+    return join_null_safe(rows, summary.hint("rebalance"), keys, how)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of `parts`, matched by column name, with null where a part lacks a column.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.keyed import stack
+from fleetloom.operators.keyed import join_summary, stack
 from fleetloom.operators.series import Fold, Series
 from fleetloom.session import TASK_ROWS
 from fleetloom.workspace import materialize
@@ -82,7 +82,8 @@ def _best_cuts(scored: DataFrame, stretch: Sequence[str], min_gain: float) -> Da
         .agg(F.min("cost_after").alias("least"))
         .where(F.nanvl(F.col("cost") - least, F.lit(0.0)) > min_gain)
     )
-    best = scored.join(worthwhile.drop("cost"), list(stretch)).where(F.col("cost_after") <= least + _TIE * F.abs(least))
+    tied = F.col("cost_after") <= least + _TIE * F.abs(least)
+    best = join_summary(scored, worthwhile.drop("cost"), stretch).where(tied)
     return materialize(best.groupBy(*stretch).agg(F.min("place").alias("cut")), "cuts")
 
 

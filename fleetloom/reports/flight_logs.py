@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.columns import total
 from fleetloom.functions.json_values import has_type, value_type, with_members
-from fleetloom.functions.times import is_usable
-from fleetloom.operators.flights import TYPE_KEY, explode_fields, flight_points, is_metadata
+from fleetloom.operators.flights import TYPE_KEY, explode_fields, flight_points, is_metadata, is_point
 from fleetloom.operators.keyed import stack
 from fleetloom.operators.series import Fold, Series
 from fleetloom.operators.strict_time import with_strict_time
@@ -22,6 +21,7 @@ def count_points(messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("points"), F.min("seq").alias("seq"))
     )
     sums = (total("points").alias("points"), F.count_distinct("log_id").alias("logs"))
+    # This ranks one row per message type, however many points there are.
     place = F.row_number().over(Window.orderBy(F.desc("points"), "first_seen"))
     per_type = (
         per_log.groupBy("msg_type")
@@ -130,15 +130,14 @@ def field_catalog(messages: DataFrame) -> DataFrame:
 
 def drop_audit(messages: DataFrame) -> DataFrame:
     """Per log, the messages and fields that a load leaves out, and the points that need a placeholder."""
-    is_point = ~is_metadata() & is_usable(F.col("timestamp_s")).eqNullSafe(True)
     judged = (
-        with_members(messages, F.when(is_point, F.col("fields_json")))
+        with_members(messages, F.when(is_point(), F.col("fields_json")))
         .withColumn("values", F.map_values(F.map_filter("members", lambda key, _: key != TYPE_KEY)))
         .select(
             "log_id",
             "seq",
             is_metadata().alias("is_metadata"),
-            is_point.alias("is_point"),
+            is_point().eqNullSafe(True).alias("is_point"),
             F.array_size("values").alias("fields"),
             F.array_size(F.filter("values", F.is_variant_null)).alias("nulls"),
             F.array_size(F.filter("values", lambda value: has_type(value, "array", "object"))).alias("nested"),

@@ -1,14 +1,14 @@
 """What happened on the flights: distance and energy, modes, errors, settings and operating areas."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.columns import evaluate_once, total
+from fleetloom.functions.columns import total
 from fleetloom.functions.geo import great_circle_m
-from fleetloom.functions.json_values import as_integer, as_number, as_string, member, with_members
+from fleetloom.functions.json_values import as_integer, as_string
 from fleetloom.functions.times import SECOND, is_usable
-from fleetloom.operators.flights import flight_points, points_of_type, position_fixes
-from fleetloom.operators.keyed import stack
+from fleetloom.operators.flights import Field, of_type, point_values, position_fixes
+from fleetloom.operators.keyed import join_summary, stack
 from fleetloom.operators.lookback import aggregate_before
 from fleetloom.operators.patches import label_patches
 from fleetloom.operators.series import Fold, Series
@@ -18,16 +18,6 @@ from fleetloom.workspace import materialize
 SECONDS_PER_HOUR = 3600
 
 
-def _parsed_points(messages: DataFrame, *msg_types: str) -> DataFrame:
-    """All points, with `members` filled only for the types whose fields are needed."""
-    needed = F.when(F.col("msg_type").isin(*msg_types), F.col("fields_json"))
-    return with_members(flight_points(messages.withColumn("fields_json", needed)), F.col("fields_json"))
-
-
-def _field(msg_type: str, key: str) -> Column:
-    return F.when(F.col("msg_type") == msg_type, member(key))
-
-
 def summarise_flights(messages: DataFrame, log_files: DataFrame, max_battery_gap_s: float = 5) -> DataFrame:
     """Per log: its duration, the distance and top altitude of its fixes, and the battery energy used.
 
@@ -39,8 +29,8 @@ def summarise_flights(messages: DataFrame, log_files: DataFrame, max_battery_gap
     hop = great_circle_m(*map(F.col, ("previous_lat", "previous_lng", "lat", "lng")))
     track = Series.by_seq(position_fixes(messages), ["log_id"]).with_previous("lat", "lng")
 
-    power = as_number(member("Volt")) * as_number(member("Curr"))
-    draws = evaluate_once(points_of_type(messages, "BAT"), watts=power).dropna(subset="watts")
+    battery = point_values(of_type(messages, "BAT"), volts=Field("BAT", "Volt"), amperes=Field("BAT", "Curr"))
+    draws = battery.dropna().withColumn("watts", F.col("volts") * F.col("amperes"))
     steps = Series.by_seq(draws.select("log_id", "seq", "timestamp_s", "watts"), ["log_id"])
     rise = F.col("timestamp_s") - F.col("previous_timestamp_s")
     joules = F.when(rise.between(0, max_battery_gap_s), (F.col("watts") + F.col("previous_watts")) / 2 * rise)
@@ -65,10 +55,9 @@ def summarise_flights(messages: DataFrame, log_files: DataFrame, max_battery_gap
 
 def mode_segments(messages: DataFrame) -> DataFrame:
     """Cut each log into stretches of one flight mode, with the RMS of how far roll was from its demand."""
-    roll_error = as_number(_field("ATT", "Roll")) - as_number(_field("ATT", "DesRoll"))
-    points = _parsed_points(messages, "MODE", "ATT").select(
-        "log_id", "seq", "raw_ns", as_integer(_field("MODE", "Mode")).alias("new_mode"), roll_error.alias("error")
-    )
+    points = point_values(
+        messages, new_mode=Field("MODE", "Mode", as_integer), roll=Field("ATT", "Roll"), demand=Field("ATT", "DesRoll")
+    ).withColumn("error", F.col("roll") - F.col("demand"))
     segments = (
         Series.by_seq(points, ["log_id"])
         .holding("flight_mode", F.col("new_mode"))
@@ -94,32 +83,24 @@ def mode_segments(messages: DataFrame) -> DataFrame:
 
 def conditions_before_errors(messages: DataFrame, span_ns: int = 5 * SECOND) -> DataFrame:
     """Every logged error with the lowest voltage, worst vibration and fewest satellites leading up to it."""
-    errors = points_of_type(messages, "ERR").select(
-        "log_id",
-        "seq",
-        "raw_ns",
-        as_integer(member("Subsys")).alias("subsystem"),
-        as_integer(member("ECode")).alias("error_code"),
-    )
-    conditions = aggregate_before(
-        errors,
-        _parsed_points(messages.where(F.col("msg_type") != "ERR"), "BAT", "VIBE", "GPS"),
-        ["log_id"],
-        "raw_ns",
-        span_ns,
-        context_points=Fold(F.sum, F.lit(1)),
-        min_volt=Fold(F.min, as_number(_field("BAT", "Volt"))),
-        max_vibe=Fold(F.max, as_number(_field("VIBE", "VibeZ"))),
-        min_sats=Fold(F.min, as_number(_field("GPS", "NSats"))),
-    )
-    joined = errors.join(conditions.fillna(0, "context_points"), ["log_id", "raw_ns"])
-    return joined.select(*errors.columns, "context_points", "min_volt", "max_vibe", "min_sats")
+    codes = {"subsystem": Field("ERR", "Subsys", as_integer), "error_code": Field("ERR", "ECode", as_integer)}
+    errors = point_values(of_type(messages, "ERR"), **codes)
+    watched = {"volt": Field("BAT", "Volt"), "vibe": Field("VIBE", "VibeZ"), "sats": Field("GPS", "NSats")}
+    context = point_values(messages.where(F.col("msg_type") != "ERR"), **watched)
+    folds = {
+        "context_points": Fold(F.sum, F.lit(1)),
+        "min_volt": Fold(F.min, F.col("volt")),
+        "max_vibe": Fold(F.max, F.col("vibe")),
+        "min_sats": Fold(F.min, F.col("sats")),
+    }
+    conditions = aggregate_before(errors, context, ["log_id"], "raw_ns", span_ns, **folds).fillna(0, "context_points")
+    return join_summary(errors, conditions, ["log_id", "raw_ns"]).select("log_id", "seq", "raw_ns", *codes, *folds)
 
 
 def parameter_versions(messages: DataFrame, log_files: DataFrame) -> DataFrame:
     """The history of each tagged vehicle's settings: one row per stretch in which a parameter kept its value."""
-    settings = evaluate_once(
-        points_of_type(messages, "PARM"), param_name=as_string(member("Name")), param_value=as_number(member("Value"))
+    settings = point_values(
+        of_type(messages, "PARM"), param_name=Field("PARM", "Name", as_string), param_value=Field("PARM", "Value")
     )
     keys, order = ("vehicle", "param_name"), ("raw_ns", "log_id", "seq")
     versions = (
@@ -153,10 +134,8 @@ def visited_areas(messages: DataFrame, cells_per_degree: int = 1000) -> DataFram
     )
     patches = materialize(label_patches(visits.select(*cell).distinct()), "patches")
     placed = visits.join(patches, cell)
-    return (
-        placed.groupBy(*cell, *area)
-        .agg(F.sum("fixes").alias("fixes"))
-        .join(patches.groupBy(*area).agg(F.count("*").alias("area_cells")), area)
-        .join(placed.groupBy(*area).agg(F.count_distinct("log_id").alias("area_logs")), area)
-        .select(*cell, "fixes", *area, "area_cells", "area_logs")
+    cells = placed.groupBy(*cell, *area).agg(F.sum("fixes").alias("fixes"))
+    sizes = placed.groupBy(*area).agg(
+        F.count_distinct(*cell).alias("area_cells"), F.count_distinct("log_id").alias("area_logs")
     )
+    return join_summary(cells, sizes, area).select(*cell, "fixes", *area, "area_cells", "area_logs")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from fleetloom.functions.columns import evaluate_once
 from fleetloom.functions.spectrum import dominant_bin
 from fleetloom.functions.times import MILLISECOND, SECOND, floor_div, floor_to
-from fleetloom.operators.correlation import correlate
+from fleetloom.operators.correlation import correlate, pair_moments
 from fleetloom.operators.deadband import thin_by_deadband
 from fleetloom.operators.flights import position_fixes
 from fleetloom.operators.keyed import latest
 from fleetloom.operators.lookback import join_as_of
 from fleetloom.operators.segmentation import steady_stretches
-from fleetloom.operators.series import Fold, Series
+from fleetloom.operators.series import BLOCK, Fold, Series
 from fleetloom.operators.smoothing import DEFAULT_ALPHA, with_moving_average
 from fleetloom.operators.tags import tag_logs
 from fleetloom.operators.topics import (
@@ -25,6 +25,7 @@ from fleetloom.operators.topics import (
     sensor_samples,
     sensor_values,
 )
+from fleetloom.workspace import materialize
 
 
 def smooth(messages: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
@@ -114,17 +115,19 @@ def level_stretches(messages: DataFrame, min_readings: int = 10, min_gain: float
 def correlations(messages: DataFrame, log_files: DataFrame, min_samples: int = 10) -> DataFrame:
     """Pearson's coefficient for each two sensors of a vehicle, over the instants of its logs that have both."""
     sensors = F.sort_array(F.collect_list(F.struct("topic", "value_raw")))
-    instants = sensor_samples(messages).groupBy("publish_time_ns", "log_id").agg(sensors.alias("sensors"))
-    vectors = tag_logs(instants, log_files).select(
-        "vehicle", F.col("sensors.topic").alias("names"), F.col("sensors.value_raw").alias("values")
+    blocks = Series.by_time(sensor_samples(messages), ["log_id"], ["publish_time_ns"]).rows.repartition("log_id", BLOCK)
+    instants = blocks.groupBy("log_id", BLOCK, "publish_time_ns").agg(
+        sensors["topic"].alias("names"), sensors["value_raw"].alias("values")
     )
-    coefficients = correlate(vectors, "vehicle").where(F.col("samples") >= min_samples)
+    moments = tag_logs(pair_moments(instants), log_files)
+    coefficients = correlate(moments, "vehicle").where(F.col("samples") >= min_samples)
     return coefficients.withColumnsRenamed({"name_a": "topic_a", "name_b": "topic_b"})
 
 
 def oscillations(messages: DataFrame, block_length: int = 32) -> DataFrame:
     """The dominant frequency and its amplitude in each full block of readings, taken as evenly spaced."""
-    numbered = Series.by_time(sensor_samples(messages), CHANNEL, ["publish_time_ns"]).numbered("place").rows
+    samples = materialize(sensor_samples(messages), "samples")
+    numbered = Series.by_time(samples, CHANNEL, ["publish_time_ns"]).numbered("place").rows
     in_order = F.sort_array(F.collect_list(F.struct("publish_time_ns", "value_raw")))
     times, values = F.col("readings.publish_time_ns"), F.col("readings.value_raw")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.columns import total
 from fleetloom.functions.times import MICROSECOND, SECOND, floor_div, latency_ns
 from fleetloom.operators.clipping import clip_outliers
-from fleetloom.operators.keyed import stack
+from fleetloom.operators.keyed import join_summary, stack
 from fleetloom.operators.series import Fold, Series
 from fleetloom.operators.tags import tag_logs
 from fleetloom.operators.topics import CHANNEL, distinct_messages, nominal_hz
@@ -33,8 +33,7 @@ def latency_profile(messages: DataFrame) -> DataFrame:
     series = Series.by_quantile(histogram, ["topic"], "latency_ns")
     sizes = series.rows.groupBy("topic").agg(F.sum(weight).alias("messages"))
     return (
-        series.running(reached=Fold(F.sum, weight))
-        .rows.join(sizes, "topic")
+        join_summary(series.running(reached=Fold(F.sum, weight)).rows, sizes, ["topic"])
         .groupBy("topic", "messages")
         .agg(
             total(F.when(latency < 0, weight)).alias("negative"),

@@ -7,7 +7,7 @@ from fleetloom.functions.columns import total
 from fleetloom.functions.json_values import MEMBERS, holds_no_scalar, utf8_text, with_json, with_members
 from fleetloom.functions.times import MILLISECOND, latency_ns
 from fleetloom.operators.intervals import overlapping_pairs
-from fleetloom.operators.keyed import stack
+from fleetloom.operators.keyed import join_summary, stack
 from fleetloom.operators.series import Series
 from fleetloom.operators.tags import tag_logs
 from fleetloom.operators.topics import CHANNEL, distinct_messages
@@ -118,7 +118,7 @@ def find_copies(messages: DataFrame) -> DataFrame:
     )
     fingerprint = ["messages", *halves]
     groups = logs.groupBy(*fingerprint).agg(F.min("log_id").alias("original_log_id"), F.count("*").alias("group_size"))
-    return logs.join(groups, fingerprint).select("log_id", "messages", "original_log_id", "group_size")
+    return join_summary(logs, groups, fingerprint).select("log_id", "messages", "original_log_id", "group_size")
 
 
 def find_overlaps(messages: DataFrame, log_files: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
+    # One log can hold a third of a table, so a join on it must be split even if that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Leaves such as `mode` and `Mode` are different columns.
     "spark.sql.caseSensitive": "true",
     # Spark's timestamps stop at microseconds; nanosecond Parquet times are read as BIGINT.
@@ -46,8 +48,6 @@ def build_session(app_name: str = "fleetloom", settings: dict[str, str] | None =
     """Start or join a session tuned for the library's jobs; `settings` has the last word."""
     tuned = {
         "spark.ui.enabled": "false",
-        # One log can hold a large share of a table, so joins on it must be allowed to split.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Recording a Python call site for each expression is slow on tables of hundreds of columns.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -39,7 +39,7 @@ GPS_WEEK_S = 604_800
 GPS_LEAP_S = 18
 
 _HEADER_BYTES = len(MARK) + 1
-# A range is read with this much on either side: room to fall into step, and to finish its last record.
+_LONGEST_RECORD = 255
 _MARGIN_BYTES = 4096
 
 _LAYOUT = pa.schema(
@@ -82,7 +82,7 @@ def _with_clock(records: DataFrame, range_bytes: int) -> DataFrame:
     ordered = Series.by_width(records, ["log_id"], ["offset"], range_bytes).running(
         place=Fold(F.sum, F.lit(1)), clock=Fold(F.max, F.when(boot_us.isNotNull(), F.struct("offset", boot_us)))
     )
-    return ordered.rows.join(boots, "log_id", "left").select(
+    return ordered.rows.join(materialize(boots, "boot-times"), "log_id", "left").select(
         "log_id",
         (F.col("place") - 1).alias("seq"),
         "msg_type",
@@ -91,12 +91,28 @@ def _with_clock(records: DataFrame, range_bytes: int) -> DataFrame:
     )
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int, bytes]]:
-    """Each range with its bytes, margins included, and the file offset at which those begin."""
-    for part in each_row(batches):
-        base = max(part["start"] - _MARGIN_BYTES, 0)
-        with open_file(part["path"]) as stream:
-            yield part, base, stream.read_at(min(part["stop"] + _MARGIN_BYTES, part["size"]) - base, base)
+def _read_around(part: dict, before: int, stop: int) -> tuple[int, bytes]:
+    """The offset `before` bytes ahead of a range, and the file from there to a margin beyond `stop`."""
+    base = max(part["start"] - before, 0)
+    with open_file(part["path"]) as stream:
+        return base, stream.read_at(min(stop + _MARGIN_BYTES, part["size"]) - base, base)
+
+
+def _run_up(part: dict, lengths: dict[int, int]) -> int:
+    """How far ahead of a range to begin so as to be in step with its records.
+
+    Fields can happen to spell a mark. The run-up is long enough once every mark that could be the first
+    true one leads to the same record of the range.
+    """
+    before = _MARGIN_BYTES
+    while before < part["start"]:
+        _, data = _read_around(part, before, part["start"])
+        guesses = (mark.start() for mark in re.finditer(MARK, data[: _LONGEST_RECORD + len(MARK)]))
+        arrivals = {next((at for at in _record_starts(data, lengths, guess) if at >= before), None) for guess in guesses}
+        if len(arrivals) <= 1:
+            break
+        before *= 2
+    return before
 
 
 def _text(raw: bytes) -> str:
@@ -109,17 +125,18 @@ def _body(codes: str) -> struct.Struct:
 
 def _find_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """FMT records need no context to be recognised: their field codes must add up to the length they state."""
-    for part, base, data in _read_ranges(batches):
+    for part in each_row(batches):
+        base, data = _read_around(part, 0, part["stop"])
         layouts = []
         for match in re.finditer(re.escape(MARK + bytes([FMT_TYPE])), data[: -FMT_BODY.size]):
             type_no, length, *texts = FMT_BODY.unpack_from(data, match.end())
             name, codes, fields = map(_text, texts)
-            if name and FIELD_CODES.keys() >= set(codes) and _HEADER_BYTES + _body(codes).size == length:
+            if FIELD_CODES.keys() >= set(codes) and _HEADER_BYTES + _body(codes).size == length:
                 layouts.append(dict(zip(_LAYOUT.names, (part["path"], base + match.start(), type_no, name, codes, fields))))
         yield pa.RecordBatch.from_pylist(layouts, _LAYOUT)
 
 
-def _record_starts(data: bytes, lengths: dict[int, int]) -> Iterator[int]:
+def _record_starts(data: bytes, lengths: dict[int, int], begin: int = 0) -> Iterator[int]:
     """The offsets of the sound records in `data`, which may begin anywhere and hold junk.
 
     A record is trusted if another follows at once. One that runs into junk is kept only if it
@@ -135,7 +152,7 @@ def _record_starts(data: bytes, lengths: dict[int, int]) -> Iterator[int]:
         end = end_of(start)
         return end is not None and MARK.startswith(data[end : end + len(MARK)])
 
-    start, expected = data.find(MARK), 0
+    start, expected = data.find(MARK, begin), begin
     while start >= 0:
         end = end_of(start)
         if trusted(start) or (end and start == expected and not any(map(trusted, range(start + 1, end)))):
@@ -156,15 +173,16 @@ def _value(code: str, raw: bytes | float) -> object:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, base, data in _read_ranges(batches):
+    for part in each_row(batches):
         layouts = {each["type_no"]: (each, _body(each["codes"]), each["fields"].split(",")) for each in part["layouts"]}
-        lengths = {type_no: _HEADER_BYTES + body.size for type_no, (_, body, _) in layouts.items()}
+        bodies = {type_no: body for type_no, (_, body, _) in layouts.items()} | {FMT_TYPE: FMT_BODY}
+        lengths = {type_no: _HEADER_BYTES + body.size for type_no, body in bodies.items()}
+        base, data = _read_around(part, _run_up(part, lengths), part["stop"])
         records = []
-        for start in _record_starts(data, lengths | {FMT_TYPE: _HEADER_BYTES + FMT_BODY.size}):
+        for start in _record_starts(data, lengths):
             if part["start"] <= base + start < part["stop"] and data[start + 2] in layouts:
                 layout, body, names = layouts[data[start + 2]]
                 fields = dict(zip(names, map(_value, layout["codes"], body.unpack_from(data, start + _HEADER_BYTES))))
                 boot_us = float(fields["TimeUS"]) if isinstance(fields.get("TimeUS"), int) else None
-                values = (part["log_id"], base + start, layout["name"], boot_us, json.dumps(fields))
-                records.append(dict(zip(_RECORD.names, values)))
-        yield pa.RecordBatch.from_pylist(records, _RECORD)
+                records.append((part["log_id"], base + start, layout["name"], boot_us, json.dumps(fields)))
+        yield pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_RECORD)))

@@ -143,6 +143,16 @@ class VersionedTable:
         target = f"{self.path}/snapshots/{snapshot.version:012d}.json"
         files.publish_text(self.spark, target, json.dumps(asdict(snapshot)))
 
+    def consolidate(self) -> None:
+        """Rewrite a table that many small appends have built into a single folder of well-sized files."""
+        self.replace(self.read())
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not read. With no job running they may be removed."""
+        used = set(map(self._folder, self.snapshot().partitions))
+        present = (f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
+        return [folder for folder in present if folder not in used]
+
     def _fields_of(self, commit: str, partitions: list[str], schema: StructType) -> set[tuple[str, ...]]:
         """Facts about a new commit to keep in the snapshot; a plain table keeps none."""
         return set()

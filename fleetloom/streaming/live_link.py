@@ -63,12 +63,14 @@ class LiveRollupStream(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         deadline_us = floor_div(F.col("time_ns"), MICROSECOND) + self.LATE_NS // MICROSECOND
+        received_us = F.unix_micros(F.col("received_at").cast("timestamp"))
         return (
             arrivals.where(is_finite(F.col("value_num")))
-            .withColumn("received", F.col("received_at").cast("timestamp"))
+            .withColumn("is_late", received_us > deadline_us)
+            # A watermark starts at 1970 and would drop what a receiver without a clock has dated earlier.
+            .withColumn("received", F.timestamp_micros(F.greatest(received_us, F.lit(1))))
             .withWatermark("received", self.landing_disorder)
             .dropDuplicates(["write_id", "received"])
-            .withColumn("is_late", F.unix_micros("received") > deadline_us)
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
-from fleetloom.operators.keyed import latest, stack
+from fleetloom.operators.keyed import join_summary, latest, stack
 from fleetloom.store.table import MAX_PARTITIONS, VersionedTable
 from fleetloom.workspace import collect_at_most
 
@@ -57,7 +57,7 @@ class SeriesTails:
         keys = self._keys
         tails = latest(self.table.read().join(batch.select(*keys).distinct(), keys, "semi"), keys, ["seq"])
         reached = F.col("_reached")
-        beyond = batch.join(tails.select(*keys, F.col("seq").alias("_reached")), keys, "left")
+        beyond = join_summary(batch, tails.select(*keys, F.col("seq").alias("_reached")), keys, "left")
         new = beyond.where(reached.isNull() | (F.col("seq") > reached)).drop("_reached")
         return stack(new.withColumn("is_new", F.lit(True)), tails.withColumn("is_new", F.lit(False)))
 

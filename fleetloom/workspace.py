@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from fleetloom import files
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir`, which every executor can reach.
@@ -27,9 +29,15 @@ def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once for several readers. The copy cuts lineage and outlives any executor."""
-    return save(rows, work_folder(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute `rows` once for several readers.
+
+    The copy cuts lineage, outlives any executor and tells Spark its size. It lasts until the application ends.
+    """
+    folder = work_folder(rows.sparkSession, purpose)
+    copy = save(rows, folder, *partition_by)
+    files.remove_at_exit(rows.sparkSession, folder)
+    return copy
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
