@@ -1,24 +1,14 @@
-"""All scalars of a JSON text at once, for texts whose keys are not known beforehand.
+"""All scalars of a JSON text at once, for texts whose keys are not known beforehand."""
 
-Spark's expressions can neither recurse nor see the order of keys, and typing a variant value by
-value is slow. This Arrow function makes use of how repetitive telemetry is: once their numbers
-are blanked out, a batch of thousands of messages has a few dozen *shapes*. Only those are parsed.
-The numbers are converted in bulk and put in the places that their shape gives them.
-"""
-
-import json
 from collections.abc import Callable
-from functools import partial
-from itertools import count
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetloom.functions.json_values import reject_constant
+from fleetloom.functions.json_shapes import Shapes
 
 LEAF = pa.struct(
     {
@@ -73,83 +63,22 @@ def _by_path(document: dict) -> dict:
 
 
 def _extract(texts: pa.Array, select: Callable[[dict], dict]) -> pa.Array:
-    # Copying moves a slice of a larger batch to the start of its buffers.
-    texts = pa.concat_arrays([texts])
-    objects = pc.if_else(pc.match_substring_regex(texts, r"^\s*\{"), texts, None).fill_null(b"?")
-    shapes, numbers, first_number = _blank_numbers(objects.cast(pa.large_binary()))
-    integers, doubles = _convert_numbers(numbers)
-    malformed = np.flatnonzero(pc.and_(integers.is_null(), doubles.is_null()).to_numpy(zero_copy_only=False))
-    has_malformed = np.diff(np.searchsorted(malformed, first_number)) > 0
-
-    distinct = shapes.dictionary_encode()
-    outlines = pa.array(map(partial(_outline, select=select), distinct.dictionary.to_pylist()), pa.list_(_OUTLINE))
-    per_text = outlines.take(pa.array(distinct.indices.to_numpy(), mask=has_malformed))
+    """Outline each shape's selected values once, then fill in the numbers of every text of that shape."""
+    shapes = Shapes(texts)
+    outlines = [None if document is None else _outline(select(document)) for document in shapes.documents]
+    per_text = pa.array(outlines, pa.list_(_OUTLINE)).take(shapes.shape_no)
     path, number_no, flag, text = per_text.flatten().flatten()
-    place = pc.add(number_no, first_number[pc.list_parent_indices(per_text).to_numpy()])
-    leaves = pa.StructArray.from_arrays([path, integers.take(place), doubles.take(place), flag, text], type=LEAF)
+    place = pc.add(number_no, shapes.first_number[pc.list_parent_indices(per_text).to_numpy()])
+    columns = [path, shapes.integers.take(place), shapes.doubles.take(place), flag, text]
+    leaves = pa.StructArray.from_arrays(columns, type=LEAF)
     return pa.ListArray.from_arrays(per_text.offsets, leaves, mask=per_text.is_null())
 
 
-def _blank_numbers(texts: pa.LargeBinaryArray) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The texts with 0 for every number, all those numbers as written, and where each text's numbers begin."""
-
-    def split(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        return pa.Array.from_buffers(texts.type, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(content)])
-
-    def bytes_of(array: pa.Array) -> np.ndarray:
-        return np.frombuffer(array.buffers()[2], np.uint8, bounds[-1])
-
-    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
-    content = bytes_of(texts)
-    unescaped = bytes_of(pc.replace_substring_regex(texts, r"\\.", "__")) if ord("\\") in content else content
-    in_string = np.logical_xor.accumulate(unescaped == ord('"'))
-    # No text starts inside a string, even if the one before it was cut off in one.
-    in_string ^= np.repeat(in_string[bounds[:-1]], np.diff(bounds))
-
-    digit = (content >= ord("0")) & (content <= ord("9"))
-    exponent = ((content == ord("e")) | (content == ord("E"))) & np.roll(digit, 1)
-    in_number = (digit | exponent | (content == ord("-")) | (content == ord("+")) | (content == ord("."))) & ~in_string
-    begins = in_number & ~np.roll(in_number, 1)
-
-    number_bounds = np.append(np.flatnonzero(begins[in_number]), np.count_nonzero(in_number))
-    first_number = np.searchsorted(np.flatnonzero(begins), bounds)
-    blanked = np.where(begins, np.uint8(ord("0")), content)[begins | ~in_number]
-    shapes = split(blanked, bounds - number_bounds[first_number] + first_number)
-    return shapes, split(content[in_number], number_bounds).cast(pa.string()), first_number
-
-
-def _convert_numbers(numbers: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each number as an integer or as a double; as neither if it is not spelled as JSON requires."""
-    sound = pc.match_substring_regex(numbers, r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$")
-    digits = pc.ascii_ltrim(numbers, "-")
-    largest = str(2**63 - 1)
-    fits = pc.less_equal(pc.ascii_lpad(digits, len(largest) + 1, "0"), f"0{largest}")
-    whole = pc.or_(pc.and_(pc.ascii_is_decimal(digits), fits), pc.equal(numbers, str(-(2**63))))
-    integers = pc.if_else(pc.and_(sound, whole), numbers, None).cast(pa.int64())
-    return integers, pc.if_else(pc.and_not(sound, whole), numbers, None).cast(pa.float64())
-
-
-def _outline(shape: bytes, select: Callable[[dict], dict]) -> list[tuple] | None:
-    """The selected values of a shape, with each number given by its place among the numbers of the text."""
-
-    def in_text_order(pairs: list[tuple[str, object]]) -> dict:
-        """A repeated key takes both the value and the place of its last mention."""
-        members = {}
-        for key, value in pairs:
-            members.pop(key, None)
-            members[key] = value
-        return members
-
-    def storable(value: object, kind: type) -> object:
-        """An escape can spell half a surrogate pair, which UTF-8 cannot hold."""
+def _outline(values: dict) -> list[tuple]:
+    def if_of(kind: type, value: object) -> object:
         if type(value) is not kind:
             return None
+        # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
         return value.encode(errors="replace") if kind is str else value
 
-    places = count()
-    hooks = {"object_pairs_hook": in_text_order, "parse_int": lambda _: next(places), "parse_constant": reject_constant}
-    try:
-        values = select(json.loads(shape.decode(), **hooks))
-    except (ValueError, RecursionError):
-        return None
-    return [(storable(path, str), *(storable(value, kind) for kind in (int, bool, str))) for path, value in values.items()]
+    return [(if_of(str, path), *(if_of(kind, value) for kind in (int, bool, str))) for path, value in values.items()]

@@ -1,101 +1,131 @@
-"""JSON Schema checks as Spark expressions over a variant.
+"""Checking JSON texts against JSON Schemas.
 
 The keywords that apply are type, required, properties, items, minimum, maximum, minItems and
-maxItems. A keyword with a malformed argument is ignored, like any unknown one.
+maxItems; one with a malformed argument is ignored. Everything but the numbers is settled once per
+shape and schema. That leaves a rule for each number, and those are applied to all texts at once.
 """
 
 import json
-import operator
+import math
 from collections.abc import Iterator
-from decimal import Decimal
 from enum import IntEnum
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetloom.functions.json_values import MEMBERS, TYPE_PREFIXES, as_integer, as_number, has_type, reject_constant
+from fleetloom.functions.json_shapes import Shapes, reject_constant
 
 
-class Fault(IntEnum):
-    """Ways to break a schema, gravest first."""
+class Verdict(IntEnum):
+    """Of all that apply anywhere in a text, the least counts."""
 
-    MISSING_KEY = 0
-    WRONG_TYPE = 1
-    WRONG_LENGTH = 2
-    OUT_OF_RANGE = 3
+    UNREADABLE = 0
+    NO_SCHEMA = 1
+    MISSING_KEY = 2
+    WRONG_TYPE = 3
+    WRONG_LENGTH = 4
+    OUT_OF_RANGE = 5
+    VALID = 6
 
 
-def parse_schema(text: str) -> dict | None:
-    """The schema in `text`, or None if that is not a JSON object."""
-    try:
-        schema = json.loads(text, parse_constant=reject_constant)
-    except ValueError:
-        return None
-    return schema if isinstance(schema, dict) else None
-
-
-def gravest_fault(value: Column, schema: object) -> Column:
-    """The least `Fault` found anywhere in `value`; null if it conforms or is absent."""
-    none = F.lit(None).cast("int")
-    if schema is False:
-        return F.when(value.isNotNull(), Fault.WRONG_TYPE.value)
-    if not isinstance(schema, dict):
-        return none
-    checks = (_type_faults, _range_faults, _object_faults, _list_faults)
-    faults = [fault for check in checks for fault in check(value, schema)]
-    return F.least(none, *faults) if faults else none
-
+class _Rule(NamedTuple):
+    """What one number of a shape must be. Integers have limits of their own, as doubles end at 2^53."""
 
-def fault_name(fault: Column) -> Column:
-    return F.get(F.array(*(F.lit(kind.name.lower()) for kind in Fault)), fault)
+    number_no: int
+    integer_only: bool
+    low: float
+    high: float
+    integer_low: int
+    integer_high: int
 
 
-def _limits(schema: dict, lower: str, upper: str):
-    """The numeric limits that are set, each with the comparison that breaks it."""
-    for keyword, breaks in ((lower, operator.lt), (upper, operator.gt)):
-        limit = schema.get(keyword)
-        if type(limit) is int and not -(2**63) <= limit < 2**63:
-            yield breaks, float(Decimal(limit))
-        elif type(limit) in (int, float):
-            yield breaks, limit
+_RULE = pa.struct(zip(_Rule._fields, [pa.int64(), pa.bool_(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]))
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "integer"}
 
 
-def _type_faults(value: Column, schema: dict) -> Iterator[Column]:
-    declared = schema.get("type")
-    names = declared if isinstance(declared, list) else [declared]
-    allowed = [name for name in TYPE_PREFIXES if name in names]
-    if allowed:
-        yield F.when(~has_type(value, *allowed), Fault.WRONG_TYPE.value)
+def verdict(raw: Column, schema_id: Column, schemas: dict[int, str]) -> Column:
+    """The name, in lower case, of the `Verdict` on a text under the schema that `schema_id` picks."""
+    parsed = {key: schema for key, text in schemas.items() if (schema := _parse_schema(text)) is not None}
 
+    def judge(texts: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        schema_no = pc.index_in(schema_ids, pa.array(list(parsed), schema_ids.type)).fill_null(len(parsed))
+        verdicts = _verdicts(Shapes(texts), schema_no.to_numpy(), [*parsed.values(), None])
+        return pa.array([kind.name.lower() for kind in Verdict]).take(verdicts)
 
-def _range_faults(value: Column, schema: dict) -> Iterator[Column]:
-    for breaks, limit in _limits(schema, "minimum", "maximum"):
-        # Integers compare as integers, since doubles cannot tell them apart beyond 2^53.
-        broken = F.coalesce(breaks(as_integer(value), limit), breaks(as_number(value), limit))
-        yield F.when(broken, Fault.OUT_OF_RANGE.value)
+    return F.arrow_udf(judge, "string")(raw.cast("binary"), schema_id)
 
 
-def _object_faults(value: Column, schema: dict) -> Iterator[Column]:
-    members = value.try_cast(MEMBERS)
-    if isinstance(schema.get("required"), list):
-        for key in schema["required"]:
-            if isinstance(key, str):
-                yield F.when(~F.map_contains_key(members, key), Fault.MISSING_KEY.value)
-    if isinstance(schema.get("properties"), dict):
-        for key, inner in schema["properties"].items():
-            yield _gravest_of_each(F.array(members[key]), inner)
-
-
-def _list_faults(value: Column, schema: dict) -> Iterator[Column]:
-    items = value.try_cast("array<variant>")
-    for breaks, limit in _limits(schema, "minItems", "maxItems"):
-        yield F.when(breaks(F.array_size(items), limit), Fault.WRONG_LENGTH.value)
-    if isinstance(schema.get("items"), list):
-        for place, inner in enumerate(schema["items"]):
-            yield _gravest_of_each(F.array(F.get(items, place)), inner)
-    elif "items" in schema:
-        yield _gravest_of_each(items, schema["items"])
+def _parse_schema(text: str) -> dict | None:
+    try:
+        schema = json.loads(text, parse_constant=reject_constant)
+    except ValueError:
+        return None
+    return schema if isinstance(schema, dict) else None
 
 
-def _gravest_of_each(values: Column, schema: object) -> Column:
-    return F.array_min(F.transform(values, lambda value: gravest_fault(value, schema)))
+def _verdicts(shapes: Shapes, schema_no: np.ndarray, schemas: list[dict | None]) -> np.ndarray:
+    cases, case_no = np.unique(shapes.shape_no.astype(np.int64) * len(schemas) + schema_no, return_inverse=True)
+    settled, rules = [], []
+    for shape, schema in zip(*np.divmod(cases, len(schemas))):
+        if shapes.documents[shape] is None or schemas[schema] is None:
+            findings = [Verdict.UNREADABLE if shapes.documents[shape] is None else Verdict.NO_SCHEMA]
+        else:
+            findings = list(_check(shapes.documents[shape], schemas[schema]))
+        settled.append(min((each for each in findings if isinstance(each, Verdict)), default=Verdict.VALID))
+        rules.append([each for each in findings if isinstance(each, _Rule)])
+
+    per_text = pa.array(rules, pa.list_(_RULE)).take(case_no)
+    text_no, rule = pc.list_parent_indices(per_text).to_numpy(), _Rule(*per_text.flatten().flatten())
+    place = pc.add(rule.number_no, shapes.first_number[text_no])
+    integers, doubles = shapes.integers.take(place), shapes.doubles.take(place)
+    broken = {
+        Verdict.WRONG_TYPE: pc.and_(rule.integer_only, integers.is_null()),
+        Verdict.OUT_OF_RANGE: pc.coalesce(
+            pc.or_(pc.less(integers, rule.integer_low), pc.greater(integers, rule.integer_high)),
+            pc.or_(pc.less(doubles, rule.low), pc.greater(doubles, rule.high)),
+        ),
+    }
+    verdicts = np.array(settled)[case_no]
+    for kind, applies in broken.items():
+        np.minimum.at(verdicts, text_no[applies.to_numpy(zero_copy_only=False)], kind)
+    return verdicts
+
+
+def _check(node: object, schema: object) -> Iterator[Verdict | _Rule]:
+    """What is wrong with a part of a shape, and the rules for its numbers."""
+    if schema is False:
+        yield Verdict.WRONG_TYPE
+    if not isinstance(schema, dict):
+        return
+
+    def argument(keyword: str, default: object, *types: type):
+        return schema[keyword] if type(schema.get(keyword)) in (type(default), *types) else default
+
+    named = argument("type", [schema.get("type")])
+    allowed = [name for name in (*_TYPE_NAMES.values(), "number") if name in named]
+    if allowed and _TYPE_NAMES[type(node)] not in allowed and not (type(node) is int and "number" in allowed):
+        yield Verdict.WRONG_TYPE
+
+    if type(node) is int:
+        limits = argument("minimum", -math.inf, int), argument("maximum", math.inf, int)
+        yield _number_rule(node, bool(allowed) and "number" not in allowed, *limits)
+    elif isinstance(node, list):
+        if not argument("minItems", 0, float) <= len(node) <= argument("maxItems", math.inf, int):
+            yield Verdict.WRONG_LENGTH
+        for item, inner in zip(node, argument("items", [schema.get("items")] * len(node))):
+            yield from _check(item, inner)
+    elif isinstance(node, dict):
+        if any(isinstance(key, str) and key not in node for key in argument("required", [])):
+            yield Verdict.MISSING_KEY
+        for key, child in node.items():
+            yield from _check(child, argument("properties", {}).get(key))
+
+
+def _number_rule(number_no: int, integer_only: bool, low: float, high: float) -> _Rule:
+    least, greatest = max(low, -(2**63)), min(high, 2**63 - 1)
+    integer_limits = (math.ceil(least), math.floor(greatest)) if least <= greatest else (1, 0)
+    return _Rule(number_no, integer_only, float(str(low)), float(str(high)), *integer_limits)

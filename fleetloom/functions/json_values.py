@@ -27,22 +27,6 @@ VALUE_TYPES = {
     "value_text": "string",
 }
 
-# How Spark's names for the types of a variant begin, by JSON Schema type.
-TYPE_PREFIXES = {
-    "integer": ["BIG"],
-    "number": ["BIG", "DEC", "DOU"],
-    "boolean": ["BOO"],
-    "string": ["STR"],
-    "null": ["VOI"],
-    "array": ["ARR"],
-    "object": ["OBJ"],
-}
-
-
-def reject_constant(name: str):
-    """Make Python's JSON decoder refuse NaN and Infinity, which standard JSON lacks."""
-    raise ValueError(f"{name} is not JSON")
-
 
 def utf8_text(raw: Column) -> Column:
     """Bytes or text as a string; null if it is not valid UTF-8."""
@@ -75,22 +59,22 @@ def member(key: str) -> Column:
     return F.col("members")[key]
 
 
-def has_type(value: Column, *json_types: str) -> Column:
-    """Whether a variant has one of the JSON Schema types."""
-    prefixes = [prefix for json_type in json_types for prefix in TYPE_PREFIXES[json_type]]
-    return F.substring(F.schema_of_variant(value), 1, 3).isin(prefixes)
+def is_nested(value: Column) -> Column:
+    """Whether a variant is a list or an object."""
+    return value.try_cast("array<variant>").isNotNull() | value.try_cast(MEMBERS).isNotNull()
 
 
 def as_number(value: Column) -> Column:
-    return F.when(has_type(value, "number"), value.try_cast("double"))
+    numeric = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.when(numeric, value.try_cast("double"))
 
 
 def as_integer(value: Column) -> Column:
-    return F.when(has_type(value, "integer"), value.try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def as_string(value: Column) -> Column:
-    return F.when(has_type(value, "string"), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def as_integers(value: Column) -> Column:
@@ -104,9 +88,10 @@ def with_integer_list(rows: DataFrame, raw: Column, key: str) -> DataFrame:
     Most texts consist of that one member. For these `from_json` is just as strict and much faster.
     """
     text, opening = raw.cast("string"), f'{{"{key}":'
-    alone = text.startswith(opening) & (F.locate('"', text, len(opening)) == 0) & (F.locate("}", text) == F.length(text))
+    nothing_else = (F.locate('"', text, len(opening)) == 0) & (F.locate("}", text) == F.length(text))
+    alone = F.when(text.startswith(opening) & nothing_else, text)
     options = {"columnNameOfCorruptRecord": "_fault", "allowSingleQuotes": "false"}
-    direct = rows.withColumn("_direct", F.from_json(F.when(alone, text), f"{key} array<bigint>, _fault string", options))
+    direct = rows.withColumn("_direct", F.from_json(alone, f"{key} array<bigint>, _fault string", options))
     items = F.when(F.col("_direct._fault").isNull(), F.col("_direct")[key])
     parsed = with_members(direct, F.when(items.isNull(), raw))
     return parsed.withColumn(key, F.coalesce(items, as_integers(member(key)))).drop("_direct", "members")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.json_schema import fault_name, gravest_fault, parse_schema
-from fleetloom.functions.json_values import MEMBERS, with_json
+from fleetloom.functions.json_schema import verdict
 from fleetloom.workspace import collect_at_most, save
 
-MAX_SCHEMAS = 2_000
+MAX_SCHEMAS = 10_000
 ACCEPTED_VERDICTS = ("valid", "no_schema")
 
 
@@ -15,20 +14,10 @@ def with_verdict(messages: DataFrame, channels: DataFrame, schemas: DataFrame) -
     """Each message once, with the first `verdict` that applies to it.
 
     In order: unreadable, no_schema, missing_key, wrong_type, wrong_length, out_of_range, valid.
-    Every schema becomes a Spark expression, so no payload leaves the JVM.
     """
-    document = F.col("document")
-    verdict = F.when(document.try_cast(MEMBERS).isNull(), "unreadable")
-    for schema_id, text in collect_at_most(schemas.select("schema_id", "schema_json"), MAX_SCHEMAS, "payload schemas"):
-        if (schema := parse_schema(text)) is not None:
-            outcome = F.coalesce(fault_name(gravest_fault(document, schema)), F.lit("valid"))
-            verdict = verdict.when(F.col("schema_id") == schema_id, outcome)
-
-    declared = messages.dropDuplicates(["seq", "log_id"]).join(
-        channels.select("log_id", "topic", "schema_id"), ["log_id", "topic"], "left"
-    )
-    parsed = with_json(declared, F.col("payload"), "document")
-    return parsed.select(*messages.columns, verdict.otherwise("no_schema").alias("verdict"))
+    texts = dict(collect_at_most(schemas.select("schema_id", "schema_json"), MAX_SCHEMAS, "payload schemas"))
+    declared = messages.distinct().join(channels.select("log_id", "topic", "schema_id"), ["log_id", "topic"], "left")
+    return declared.select(*messages.columns, verdict(F.col("payload"), F.col("schema_id"), texts).alias("verdict"))
 
 
 def validate_payloads(messages: DataFrame, channels: DataFrame, schemas: DataFrame, output_path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import floor_div
-from fleetloom.operators.series import BLOCK, Series, with_state_before
+from fleetloom.operators.series import BLOCK, Series, so_far, with_state_before
 
 STRETCH_ROWS = 1024
 
@@ -66,11 +66,10 @@ def thin_by_deadband(series: Series, value: str, tolerance: float) -> DataFrame:
         .drop("_values")
     )
     entered = with_state_before(stretches, series.keys, [BLOCK, "_stretch"], value, past_stretch, ["_passages"])
-    seeds = entered.where(F.col("_stretch") == 0).select(*series.keys, BLOCK, value)
-    judged = series.with_seeds(seeds).scan_blocks("_held", past_row, [value]).without_seeds().rows
+    is_last_block = F.lead(BLOCK).over(series.across_blocks).isNull()
+    seeds = entered.where(F.col("_stretch") == 0).select(*series.keys, BLOCK, value, is_last_block.alias("_last"))
+    is_last_row = F.first("_last").over(so_far(series.in_block)) & F.lead(BLOCK).over(series.in_block).isNull()
+    judged = series.with_seeds(seeds).with_columns(_last=is_last_row).scan_blocks("_held", past_row, [value])
 
     moved = F.col("_held").isNull() | (F.nanvl(F.abs(F.col(value) - F.col("_held")), F.lit(0.0)) > tolerance)
-    rest = [name for name in series.rows.columns if name not in (*series.keys, *series.order)]
-    last = series.rows.groupBy(*series.keys).agg(F.max(F.struct(*series.order, *rest)).alias("_last"))
-    kept = judged.where(moved).drop("_held").unionByName(last.select(*series.keys, "_last.*"))
-    return kept.drop(BLOCK).distinct()
+    return judged.without_seeds().rows.where(moved | F.col("_last")).drop(BLOCK, "_held", "_last")

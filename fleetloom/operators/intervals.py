@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.keyed import join_null_safe, stack
+from fleetloom.operators.keyed import join_null_safe
 from fleetloom.operators.series import Fold, Series
 
 # Grids whose cells are 2 to the power of these many nanoseconds wide; the last has just two cells.

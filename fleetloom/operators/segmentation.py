@@ -58,6 +58,11 @@ def steady_stretches(rows: DataFrame, keys: Sequence[str], value: str, min_lengt
         pending = scored.join(cuts, stretch).withColumn("_skipped", skipped).select(*pending.columns)
 
 
+def _gain(drift, place, length):
+    """By how much a cut lowers the cost; for columns and arrays alike."""
+    return drift * drift / place * length / (length - place)
+
+
 def _describe(rows: DataFrame, stretch: Sequence[str]) -> DataFrame:
     return rows.groupBy(*stretch).agg(
         F.count("*").alias("length"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("*")).alias("cost")
@@ -70,8 +75,7 @@ def _score_cuts(rows: DataFrame, stretch: Sequence[str], min_length: int) -> Dat
     summed = Series.by_time(rows, stretch, ORDER).running(
         place=Fold(F.sum, F.lit(1)), drift=Fold(F.sum, F.col("value") - F.col("mean"))
     )
-    gain = drift * drift / place * length / (length - place)
-    cost_after = F.when(place.between(min_length, length - min_length), F.col("cost") - gain)
+    cost_after = F.when(place.between(min_length, length - min_length), F.col("cost") - _gain(drift, place, length))
     return materialize(summed.rows.withColumn("cost_after", cost_after), "cut-scores")
 
 
@@ -87,28 +91,68 @@ def _best_cuts(scored: DataFrame, stretch: Sequence[str], min_gain: float) -> Da
     return materialize(best.groupBy(*stretch).agg(F.min("place").alias("cut")), "cuts")
 
 
-def _bounds(values: np.ndarray, min_length: int, min_gain: float) -> Iterator[tuple[int, int]]:
-    """The start and stop of each final stretch of `values`."""
-    pending = [(0, len(values))]
-    while pending:
-        start, stop = pending.pop()
-        length = stop - start
-        if length >= 2 * min_length:
-            centred = values[start:stop] - values[start:stop].mean()
-            places = np.arange(min_length, length - min_length + 1)
-            gains = np.cumsum(centred)[min_length - 1 : length - min_length] ** 2 / places * length / (length - places)
-            best = np.argmax(gains >= gains.max() - _TIE * abs(np.square(centred).sum() - gains.max()))
-            if gains[best] > min_gain:
-                pending += [(start, start + places[best]), (start + places[best], stop)]
-                continue
-        yield start, stop
+class _Splitter:
+    """Splits one series that is held in memory.
+
+    An oscillating series sheds one short piece per cut, and scoring all of the rest each time would take
+    quadratic time. In a long stretch, a chunk's cuts are therefore scored only if they could win: the
+    drift inside a chunk strays from the line between its ends by at most the chunk's `sag`.
+    """
+
+    CHUNK = 128
+    SHORT = 64 * CHUNK
+
+    def __init__(self, values: np.ndarray, min_length: int):
+        self.values, self.min_length = values, min_length
+        if len(values) > self.SHORT:
+            centred = values - values.mean()
+            self.sums, self.squares = (np.append(0, np.cumsum(centred**power)) for power in (1, 2))
+            chunks = np.pad(centred, (0, -len(values) % self.CHUNK)).reshape(-1, self.CHUNK)
+            self.sag = np.abs(np.cumsum(chunks - chunks.mean(axis=1, keepdims=True), axis=1)).max(axis=1)
+
+    def stretches(self, min_gain: float) -> Iterator[tuple[int, int]]:
+        """The start and stop of each final stretch."""
+        pending = [(0, len(self.values))]
+        while pending:
+            start, stop = pending.pop()
+            if stop - start >= 2 * self.min_length:
+                score = self._score_all if stop - start <= self.SHORT + 2 * self.min_length else self._score_likely
+                places, gains, cost = score(start, stop)
+                best = np.argmax(gains >= gains.max() - _TIE * abs(cost - gains.max()))
+                if gains[best] > min_gain:
+                    pending += [(start, start + places[best]), (start + places[best], stop)]
+                    continue
+            yield start, stop
+
+    def _score_all(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, float]:
+        """The places where a stretch may be cut, their gains, and its cost."""
+        centred = self.values[start:stop] - self.values[start:stop].mean()
+        places = np.arange(self.min_length, len(centred) - self.min_length + 1)
+        return places, _gain(np.cumsum(centred)[places - 1], places, len(centred)), np.square(centred).sum()
+
+    def _score_likely(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, float]:
+        length, mean = stop - start, (self.sums[stop] - self.sums[start]) / (stop - start)
+        cost = self.squares[stop] - self.squares[start] - length * mean * mean
+
+        def drift(places: np.ndarray) -> np.ndarray:
+            return np.abs(self.sums[start + places] - self.sums[start] - places * mean)
+
+        chunks = np.arange((start + self.min_length) // self.CHUNK + 1, (stop - self.min_length) // self.CHUNK + 1)
+        ends = chunks * self.CHUNK - start
+        at_ends = drift(ends)
+        highest = np.maximum(at_ends[:-1], at_ends[1:]) + self.sag[chunks[:-1]]
+        ceiling = np.maximum(_gain(highest, ends[:-1], length), _gain(highest, ends[1:], length))
+        likely = ends[:-1][ceiling >= _gain(at_ends, ends, length).max() - 2 * _TIE * abs(cost)]
+        inner = (likely[:, None] + np.arange(self.CHUNK)).ravel()
+        places = np.r_[self.min_length : ends[0], inner, ends[-1] : length - self.min_length + 1]
+        return places, _gain(drift(places), places, length), cost
 
 
 def _split_in_tasks(rows: DataFrame, keys: Sequence[str], min_length: int, min_gain: float) -> DataFrame:
     def split(group: pa.Table) -> pa.Table:
         ordered = group.sort_by([(name, "ascending") for name in ORDER])
         values = ordered["value"].to_numpy()
-        starts, stops = np.array(list(_bounds(values, min_length, min_gain))).T
+        starts, stops = np.array(list(_Splitter(values, min_length).stretches(min_gain))).T
         figures = {
             "start_seq": ordered["seq"].take(starts),
             "start_ns": ordered["publish_time_ns"].take(starts),

@@ -63,6 +63,11 @@ class Series:
         """Series in the order of a log file."""
         return cls.by_width(rows, keys, ["seq"], BLOCK_MESSAGES.get(rows.sparkSession))
 
+    @classmethod
+    def by_prefix(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Series whose order columns but the last already name a block, such as a file and a split of it."""
+        return cls(rows.withColumn(BLOCK, F.struct(*order[:-1])), keys, order)
+
     @classmethod
     def by_quantile(cls, rows: DataFrame, keys: Sequence[str], column: str) -> Self:
         """Series along an integer with no natural spacing, such as an id. Runs a job to place the cuts."""
@@ -97,7 +102,7 @@ class Series:
         return replace(self, rows=self.rows.unionByName(seeds, allowMissingColumns=True))
 
     def without_seeds(self) -> Self:
-        return self.where(F.col(self.order[0]).isNotNull())
+        return self.where(F.col(next(name for name in self.order if name not in self.keys)).isNotNull())
 
     def neighbours(
         self, columns: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0

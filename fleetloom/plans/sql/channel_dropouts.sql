@@ -1,6 +1,7 @@
 WITH channels AS (
     SELECT log_id, topic, min(publish_time_ns) AS first_ns, max(publish_time_ns) AS last_ns,
-           CASE WHEN topic ^@ 'can/' THEN 10 WHEN topic ^@ 'sensor/' THEN 100 WHEN topic ^@ 'rs232/' THEN 200 END AS period_ms
+           CASE WHEN topic ^@ 'can/' THEN 10 WHEN topic ^@ 'sensor/' THEN 100
+                WHEN topic ^@ 'rs232/' THEN 200 END AS period_ms
     FROM (SELECT * FROM topic_messages FULL JOIN topic_channels USING (log_id, topic))
     GROUP BY log_id, topic
 ), marks AS (

@@ -5,7 +5,8 @@ WITH logs AS (
     FROM payloads FULL JOIN (SELECT log_id FROM log_files WHERE log_kind = 'topic') USING (log_id)
     GROUP BY log_id
 ), shortfalls AS (
-    SELECT log_id, count(*) FILTER (heard IS NULL) AS silent, sum(greatest(declared_count - coalesce(heard, 0), 0)) AS short
+    SELECT log_id, count(*) FILTER (heard IS NULL) AS silent,
+           sum(greatest(declared_count - coalesce(heard, 0), 0)) AS short
     FROM topic_channels
     LEFT JOIN (SELECT log_id, topic, count(*) AS heard FROM messages GROUP BY ALL) USING (log_id, topic)
     GROUP BY log_id

@@ -5,7 +5,8 @@ WITH reported AS (
     FROM valued_points
     WHERE msg_type = 'PARM' AND vehicle IS NOT NULL AND param_name IS NOT NULL AND param_value IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY vehicle, param_name ORDER BY raw_ns, log_id, seq) AS version_no
+    SELECT *, count(*) FILTER (changed)
+              OVER (PARTITION BY vehicle, param_name ORDER BY raw_ns, log_id, seq) AS version_no
     FROM reported
 )
 SELECT vehicle, param_name, version_no, param_value, min(raw_ns) AS valid_from_ns,

@@ -10,5 +10,6 @@ WITH placed AS (
 ), peaks AS (
     SELECT * FROM terms QUALIFY magnitude >= (1 - 1e-9) * max(magnitude) OVER (PARTITION BY log_id, topic, block_no)
 )
-SELECT log_id, topic, block_no, start_ns, span_ns, min(bin) * 10 / 32 AS peak_hz, arg_min(magnitude, bin) / 16 AS amplitude
+SELECT log_id, topic, block_no, start_ns, span_ns,
+       min(bin) * 10 / 32 AS peak_hz, arg_min(magnitude, bin) / 16 AS amplitude
 FROM peaks GROUP BY ALL

@@ -45,7 +45,8 @@ def readonly_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     database = _new_database(spark)
     database.points.upsert(_written_cells(spark, data_dir))
     for measurement, field_name in (("GPS", "Spd"), ("BAT", "Curr")):
-        if measurement not in database.measurements() or (field_name, "double") not in database.table(measurement).dtypes:
+        columns = database.table(measurement).dtypes if measurement in database.measurements() else []
+        if (field_name, "double") not in columns:
             return spark.createDataFrame([], CURRENT_BY_SPEED_SCHEMA)
     return database.sql(CURRENT_BY_SPEED)
 

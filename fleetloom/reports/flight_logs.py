@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.columns import total
-from fleetloom.functions.json_values import has_type, value_type, with_members
+from fleetloom.functions.json_values import is_nested, value_type, with_members
 from fleetloom.operators.flights import TYPE_KEY, explode_fields, flight_points, is_metadata, is_point
 from fleetloom.operators.keyed import stack
 from fleetloom.operators.series import Fold, Series
@@ -140,7 +140,7 @@ def drop_audit(messages: DataFrame) -> DataFrame:
             is_point().eqNullSafe(True).alias("is_point"),
             F.array_size("values").alias("fields"),
             F.array_size(F.filter("values", F.is_variant_null)).alias("nulls"),
-            F.array_size(F.filter("values", lambda value: has_type(value, "array", "object"))).alias("nested"),
+            F.array_size(F.filter("values", is_nested)).alias("nested"),
         )
         .distinct()
     )

@@ -55,10 +55,11 @@ def leaf_changes(messages: DataFrame, log_files: DataFrame) -> DataFrame:
     channel = ["log_id", "topic"]
     census = materialize(leaf_census(flatten_messages(messages)).where("readable"), "census")
     sizes = census.groupBy(*channel).agg(F.sum("messages").alias("readable_messages"))
+    most_frequent = F.min_by("value_type", F.struct(-F.col("cells"), "value_type"))
     usual = (
         census.dropna(subset="value_type")
         .groupBy(*channel, "column_name")
-        .agg(F.sum("cells").alias("cells"), F.min_by("value_type", F.struct(-F.col("cells"), "value_type")).alias("type"))
+        .agg(F.sum("cells").alias("cells"), most_frequent.alias("type"))
         .join(sizes, channel, "right")
         .withColumn("leaf", F.when(2 * F.col("cells") > F.col("readable_messages"), F.struct("column_name", "type")))
     )

@@ -62,9 +62,11 @@ def geotag(
     """Every reading with its vehicle's latest position fix, if there is one at most `max_age_ns` old."""
     fixes = tag_logs(position_fixes(flight_messages), log_files).dropna(subset="vehicle")
     positions = latest(fixes, ["raw_ns", "vehicle"], ["log_id", "seq"])
-    positions = positions.select("vehicle", F.col("raw_ns").alias("fix_ns"), "lat", "lng")
-    readings = tag_logs(sensor_readings(messages), log_files)
-    placed = join_as_of(readings, positions, ["vehicle"], "publish_time_ns", "fix_ns", max_age_ns)
+    positions = positions.select("vehicle", F.col("raw_ns").alias("fix_ns"), "lat", "lng", F.lit(None).alias("salt"))
+    # Untagged logs can match nothing, and are kept apart so that they do not pile up in one group.
+    salt = F.when(F.col("vehicle").isNull(), F.col("log_id"))
+    readings = tag_logs(sensor_readings(messages), log_files).withColumn("salt", salt)
+    placed = join_as_of(readings, positions, ["vehicle", "salt"], "publish_time_ns", "fix_ns", max_age_ns)
     return placed.select("log_id", "seq", "vehicle", "value_raw", "fix_ns", "lat", "lng")
 
 

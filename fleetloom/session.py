@@ -9,6 +9,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Leaves such as `mode` and `Mode` are different columns.
     "spark.sql.caseSensitive": "true",
+    # The JVM never compiles a longer method, and tables of many columns generate such.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark's timestamps stop at microseconds; nanosecond Parquet times are read as BIGINT.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +35,7 @@ BLOCK_MILLIS = Knob("spark.fleetloom.blockMillis", 300_000)
 BLOCK_MESSAGES = Knob("spark.fleetloom.blockMessages", 65_536)
 """Length of the blocks into which a series in file order is cut."""
 
-TASK_ROWS = Knob("spark.fleetloom.taskRows", 500_000)
+TASK_ROWS = Knob("spark.fleetloom.taskRows", 2_000_000)
 """Largest group that an iterative method finishes inside one task; larger ones stay distributed."""
 
 

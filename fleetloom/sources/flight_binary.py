@@ -47,7 +47,8 @@ _LAYOUT = pa.schema(
     | {name: pa.string() for name in ("name", "codes", "fields")}
 )
 _RECORD = pa.schema(
-    {"log_id": pa.int64(), "offset": pa.int64(), "msg_type": pa.string(), "boot_us": pa.float64(), "fields_json": pa.string()}
+    dict.fromkeys(("log_id", "part_no", "range_no", "offset"), pa.int64())
+    | {"msg_type": pa.string(), "boot_us": pa.float64(), "fields_json": pa.string()}
 )
 
 
@@ -67,20 +68,21 @@ def read_flight_logs(spark: SparkSession, path: str, range_bytes: int = RANGE_BY
         .agg(F.collect_list("layout").alias("layouts"))
     )
     decoded = spread(ranges.join(layouts, "path")).mapInArrow(_decode, from_arrow_schema(_RECORD))
-    return _with_clock(materialize(decoded, "flight-records"), range_bytes)
+    return _with_clock(materialize(decoded, "flight-records"))
 
 
-def _with_clock(records: DataFrame, range_bytes: int) -> DataFrame:
+def _with_clock(records: DataFrame) -> DataFrame:
+    position = F.struct("part_no", "offset")
     week, boot_us = as_number(member("GWk")), F.col("boot_us")
     booted_s = GPS_EPOCH_S + week * GPS_WEEK_S + as_number(member("GMS")) / 1e3 - GPS_LEAP_S - boot_us / 1e6
     boots = (
         with_members(records.where(F.col("msg_type") == "GPS"), F.col("fields_json"))
         .where((week > 0) & booted_s.isNotNull())
         .groupBy("log_id")
-        .agg(F.min_by(booted_s, "offset").alias("booted_s"))
+        .agg(F.min_by(booted_s, position).alias("booted_s"))
     )
-    ordered = Series.by_width(records, ["log_id"], ["offset"], range_bytes).running(
-        place=Fold(F.sum, F.lit(1)), clock=Fold(F.max, F.when(boot_us.isNotNull(), F.struct("offset", boot_us)))
+    ordered = Series.by_prefix(records, ["log_id"], ["part_no", "range_no", "offset"]).running(
+        place=Fold(F.sum, F.lit(1)), clock=Fold(F.max, F.when(boot_us.isNotNull(), F.struct(position, boot_us)))
     )
     return ordered.rows.join(materialize(boots, "boot-times"), "log_id", "left").select(
         "log_id",
@@ -108,7 +110,8 @@ def _run_up(part: dict, lengths: dict[int, int]) -> int:
     while before < part["start"]:
         _, data = _read_around(part, before, part["start"])
         guesses = (mark.start() for mark in re.finditer(MARK, data[: _LONGEST_RECORD + len(MARK)]))
-        arrivals = {next((at for at in _record_starts(data, lengths, guess) if at >= before), None) for guess in guesses}
+        walks = (_record_starts(data, lengths, guess) for guess in guesses)
+        arrivals = {next((start for start in walk if start >= before), None) for walk in walks}
         if len(arrivals) <= 1:
             break
         before *= 2
@@ -132,8 +135,8 @@ def _find_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             type_no, length, *texts = FMT_BODY.unpack_from(data, match.end())
             name, codes, fields = map(_text, texts)
             if FIELD_CODES.keys() >= set(codes) and _HEADER_BYTES + _body(codes).size == length:
-                layouts.append(dict(zip(_LAYOUT.names, (part["path"], base + match.start(), type_no, name, codes, fields))))
-        yield pa.RecordBatch.from_pylist(layouts, _LAYOUT)
+                layouts.append((part["path"], base + match.start(), type_no, name, codes, fields))
+        yield pa.RecordBatch.from_struct_array(pa.array(layouts, pa.struct(_LAYOUT)))
 
 
 def _record_starts(data: bytes, lengths: dict[int, int], begin: int = 0) -> Iterator[int]:
@@ -178,11 +181,11 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bodies = {type_no: body for type_no, (_, body, _) in layouts.items()} | {FMT_TYPE: FMT_BODY}
         lengths = {type_no: _HEADER_BYTES + body.size for type_no, body in bodies.items()}
         base, data = _read_around(part, _run_up(part, lengths), part["stop"])
-        records = []
+        origin, records = (part["log_id"], part["part_no"], part["range_no"]), []
         for start in _record_starts(data, lengths):
             if part["start"] <= base + start < part["stop"] and data[start + 2] in layouts:
                 layout, body, names = layouts[data[start + 2]]
                 fields = dict(zip(names, map(_value, layout["codes"], body.unpack_from(data, start + _HEADER_BYTES))))
                 boot_us = float(fields["TimeUS"]) if isinstance(fields.get("TimeUS"), int) else None
-                records.append((part["log_id"], base + start, layout["name"], boot_us, json.dumps(fields)))
+                records.append((*origin, base + start, layout["name"], boot_us, json.dumps(fields)))
         yield pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_RECORD)))

@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom import files
@@ -18,9 +18,10 @@ RANGE_BYTES = 16 * 2**20
 def log_id_of(path: Column) -> Column:
     """The number after the last `log_id=` in a path; for a path without one, a hash of it.
 
-    Where two logs write the same field, the greater id wins. Number the files if that order matters.
+    Where two logs write the same field, the greater id wins, so number the files if that order matters.
+    Files with the same number are the parts of one rotated log, in the order of their paths.
     """
-    numbered = F.regexp_extract(path, r".*log_id=(-?\d+)", 1).try_cast("bigint")
+    numbered = F.regexp_extract(path, r"log_id=(-?\d+)(?!.*log_id=)", 1).try_cast("bigint")
     return F.coalesce(numbered, F.shiftrightunsigned(F.xxhash64(path), 1))
 
 
@@ -39,7 +40,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or all files under a folder, as file_no, path, size and log_id.
+    """A file, or all files under a folder, as file_no, path, size, log_id and part_no within the log.
 
     Unlike Spark's own sources this lists empty files too. Names starting with `.` or `_` are skipped.
     """
@@ -54,7 +55,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         "path": pa.array(list(visible), pa.string()),
         "size": pa.array(list(visible.values()), pa.int64()),
     }
-    return spark.createDataFrame(pa.table(listing)).withColumn("log_id", log_id_of(F.col("path")))
+    found = spark.createDataFrame(pa.table(listing)).withColumn("log_id", log_id_of(F.col("path")))
+    return found.withColumn("part_no", F.row_number().over(Window.partitionBy("log_id").orderBy("path")) - 1)
 
 
 def byte_ranges(listing: DataFrame, range_bytes: int) -> DataFrame:

@@ -53,7 +53,8 @@ def channels_of_readings(data_dir: str) -> dict[tuple[int, str], list[tuple[int,
     for message in load(data_dir, "topic_messages"):
         value = (parse(message["payload"]) or {}).get("value_raw")
         if message["topic"].startswith("sensor/") and is_number(value):
-            channels[message["log_id"], message["topic"]].append((message["publish_time_ns"], message["seq"], float(value)))
+            reading = (message["publish_time_ns"], message["seq"], float(value))
+            channels[message["log_id"], message["topic"]].append(reading)
     return {channel: sorted(readings) for channel, readings in channels.items()}
 
 

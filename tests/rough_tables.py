@@ -187,7 +187,8 @@ def _topic_messages(rng: random.Random) -> list[tuple]:
             tick = 10 * step + (150 if step > 60 else 0)
             for sensor in range(3):
                 wave = 60 * (step // 25 % 2) + 20 * math.sin(step / (1 + sensor)) + rng.gauss(0, 2)
-                raw = 5 if sensor == 2 and (log_id % 2 or 20 < step < 60) else round(wave + 400 * (rng.random() < 0.02), 3)
+                stuck = sensor == 2 and (log_id % 2 or 20 < step < 60)
+                raw = 5 if stuck else round(wave + 400 * (rng.random() < 0.02), 3)
                 filtered[sensor] += (0.3 if sensor == 1 else 0.1) * (raw - filtered[sensor])
                 sent.append((tick, f"sensor/s{sensor}", {"value_raw": raw, "value_filtered": filtered[sensor]}))
             counter, rpm = (65500 + step) % 65536, int(4900 + 250 * math.sin(step / 4) + rng.gauss(0, 60))
@@ -202,11 +203,13 @@ def _topic_messages(rng: random.Random) -> list[tuple]:
         texts = [(tick, topic, _spoiled(rng, members)) for tick, topic, members in sent if rng.random() > 0.03]
         texts += [(tick, topic, _spoiled(rng, {"value_raw": 1.5})) for tick, topic, _ in rng.sample(texts, 8)]
         texts += [(rng.randrange(900), rng.choice(["diag", "diag/a", "Sensor/s0"]), text) for text in ODD_TEXTS]
-        texts += [(50 * step, "health", json.dumps({f"fan{log_id % 2}": 1, "t": [1, 1.5, "x"][log_id % 3]})) for step in range(4)]
+        health = json.dumps({f"fan{log_id % 2}": 1, "t": [1, 1.5, "x"][log_id % 3]})
+        texts += [(50 * step, "health", health) for step in range(4)]
         texts.sort(key=lambda entry: entry[0] + (rng.randrange(200) if rng.random() < 0.03 else 0))
         for place, (tick, topic, text) in enumerate(texts):
             published = _start_ns(log_id) + tick * TICK_NS + rng.choice([0] * 30 + [-1, 5_000_000])
-            latency = rng.choice([-7, 50_000_000, 900_000_000]) if rng.random() < 0.02 else rng.randrange(10**6, 5 * 10**6)
+            unusual = rng.random() < 0.02
+            latency = rng.choice([-7, 50_000_000, 900_000_000]) if unusual else rng.randrange(10**6, 5 * 10**6)
             payload = b'{"note": "caf\xe9"}' if rng.random() < 0.003 else None if text is None else text.encode()
             rows.append((log_id, 2 * place + rng.randrange(2), topic, published + latency, published, payload))
     copy = [(_log_ids("topic")[-1], 3 * seq - 40, *rest) for log_id, seq, *rest in rows if log_id == 104]
@@ -229,8 +232,9 @@ def _flight_messages(rng: random.Random) -> list[tuple]:
         for place in range(180):
             clock += rng.choice([0, 0, 0, 0.25, 0.25, 0.5]) - 8 * (rng.random() < 0.01)
             lat, lng = lat + rng.gauss(0, 0.0005), lng + rng.gauss(0, 0.0005)
+            position = {"Lat": lat, "Lng": lng, "Alt": place}
             by_type = {
-                "GPS": {"Status": rng.choice([1, 3, 3, 4.0]), "NSats": rng.randrange(20), "Lat": lat, "Lng": lng, "Alt": place},
+                "GPS": {"Status": rng.choice([1, 3, 3, 4.0]), "NSats": rng.randrange(20), **position},
                 "BAT": {"Volt": rng.uniform(14, 17), "Curr": rng.choice([2, 7.5, "7.5"]), "Temp": None},
                 "ATT": {"Roll": rng.gauss(0, 5), "DesRoll": rng.choice([0, 1.5, None])},
                 "VIBE": {"VibeZ": rng.uniform(0, 30), "Clip": rng.choice([0, [1, 2]]), "ok": rng.random() < 0.5},
@@ -255,7 +259,8 @@ def _wide_rows(rng: random.Random) -> list[tuple]:
             load, warmth = rng.choice([0, 10, 30]) + rng.gauss(0, 1), rng.gauss(0, 3)
             for number in range(1, 7):
                 value = number * load + (3 - number) ** 2 * warmth + rng.gauss(1000, 1) + 90 * (rng.random() < 0.004)
-                entries.append((tick, {f"sensor{number}_value_raw": rng.choice([NAN, INF]) if rng.random() < 0.02 else value}))
+                value = rng.choice([NAN, INF]) if rng.random() < 0.02 else value
+                entries.append((tick, {f"sensor{number}_value_raw": value}))
             entries.append((tick + step % 2, {f"can_001_data_{byte}": rng.randrange(3) for byte in range(step % 4)}))
             entries += [(tick, {"rs232_id": 65})] * (step % 9 == 0)
             entries += [(tick, {"sensor2_value_raw": rng.choice([NAN, 1000.0])})] * (step % 11 == 0)

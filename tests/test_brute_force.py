@@ -97,7 +97,8 @@ def test_exported_lines_read_back_as_the_stored_points(spark, data_dir):
 
 def clipped_baselines(data_dir: str):
     tags = vehicles(data_dir)
-    for key, messages in grouped(load(data_dir, "topic_messages"), lambda m: (tags.get(m["log_id"]), m["topic"])).items():
+    groups = grouped(load(data_dir, "topic_messages"), lambda m: (tags.get(m["log_id"]), m["topic"]))
+    for key, messages in groups.items():
         kept, passes = list(map(latency, messages)), 0
         while True:
             mean = Fraction(sum(kept), len(kept))
@@ -133,7 +134,8 @@ def level_stretches(data_dir: str):
         else:
             yield readings[0][1], readings[0][0], readings[-1][0], len(values), float(values.mean())
 
-    return [(*channel, *part) for channel, readings in channels_of_readings(data_dir).items() for part in split(readings)]
+    channels = channels_of_readings(data_dir)
+    return [(*channel, *part) for channel, readings in channels.items() for part in split(readings)]
 
 
 def test_change_points(spark, data_dir):
@@ -265,7 +267,8 @@ def test_operating_modes_match_the_best_of_many_plain_runs(spark, data_dir):
     points = standardised(samples)
 
     def distances(labels: np.ndarray) -> np.ndarray:
-        return np.array([np.linalg.norm(points - points[labels == no].mean(axis=0), axis=1) for no in np.unique(labels)])
+        means = (points[labels == label].mean(axis=0) for label in np.unique(labels))
+        return np.array([np.linalg.norm(points - mean, axis=1) for mean in means])
 
     def plain_cost(seed: int) -> float:
         starts = np.random.default_rng(seed).choice(points, 4, replace=False)

@@ -10,7 +10,8 @@ def shown(capsys) -> list[list[str]]:
 
 
 def test_load_verify_and_ask(spark, tmp_path, capsys):
-    table(spark, "flight_messages", [(1, seq, "PARM", 1.0, "{}") for seq in range(3)]).write.parquet(f"{tmp_path}/flight")
+    settings = [(1, seq, "PARM", 1.0, "{}") for seq in range(3)]
+    table(spark, "flight_messages", settings).write.parquet(f"{tmp_path}/flight")
     messages = [(1, 0, "a", 9, 5, payload(x=1)), (1, 1, "b", 9, 5, payload(x=2))]
     table(spark, "topic_messages", messages).write.parquet(f"{tmp_path}/topics")
 

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetloom.functions.json_leaves import leaves_of
-from fleetloom.functions.json_schema import fault_name, gravest_fault
-from fleetloom.functions.json_values import as_number, member, with_integer_list, with_json, with_members
+from fleetloom.functions.json_schema import verdict
+from fleetloom.functions.json_values import as_number, member, with_integer_list, with_members
 from tests.brute_force import is_number, parse
 from tests.helpers import assert_same_rows, rows_of
 from tests.rough_tables import BROKEN_TEXTS, ODD_TEXTS
@@ -25,7 +25,8 @@ def texts(draw) -> bytes:
     """A JSON object, sometimes with a few bytes put in or taken out."""
     text = json.dumps(draw(st.dictionaries(keys, values, max_size=4)), ensure_ascii=draw(st.booleans())).encode()
     place, gap = draw(st.integers(0, len(text))), draw(st.sampled_from([0, 0, 1, 99]))
-    return text[:place] + draw(st.sampled_from([b""] * 6 + [*b'0 e . - " \\ \xe9 ,'.split(), b" "])) + text[place + gap :]
+    intruder = draw(st.sampled_from([b""] * 6 + [bytes([byte]) for byte in b'0e.-"\\\xe9, ']))
+    return text[:place] + intruder + text[place + gap :]
 
 
 def expected_leaves(text: bytes | None) -> dict | None:
@@ -84,12 +85,15 @@ def test_typed_access_is_as_strict_as_the_decoder(spark):
 @pytest.mark.parametrize(
     ("schema", "verdicts"),
     [
-        ({"properties": {"a": False}}, {"{}": None, '{"a": null}': "wrong_type"}),
-        ({"properties": {"a": {"items": [{"type": "string"}]}}}, {'{"a": ["x", 1]}': None, '{"a": [1]}': "wrong_type"}),
-        ({"required": "a", "minimum": "1", "properties": 5, "type": "nonsense"}, {"{}": None}),
-        ({"properties": {"a": {"maximum": 10**30}}}, {'{"a": 1e29}': None, '{"a": 1e31}': "out_of_range"}),
+        ({"properties": {"a": False}}, {"{}": "valid", '{"a": null}': "wrong_type"}),
+        (
+            {"properties": {"a": {"items": [{"type": "string"}]}}},
+            {'{"a": ["x", 1]}': "valid", '{"a": [1]}': "wrong_type"},
+        ),
+        ({"required": "a", "minimum": "1", "properties": 5, "type": "nonsense"}, {"{}": "valid"}),
+        ({"properties": {"a": {"maximum": 10**30}}}, {'{"a": 1e29}': "valid", '{"a": 1e31}': "out_of_range"}),
     ],
 )
 def test_unusual_schemas(spark, schema, verdicts):
-    parsed = with_json(spark.createDataFrame([(text,) for text in verdicts], "text string"), F.col("text"), "document")
-    assert dict(rows_of(parsed.select("text", fault_name(gravest_fault(F.col("document"), schema))))) == verdicts
+    rows = spark.createDataFrame([(text,) for text in verdicts], "text string")
+    assert dict(rows_of(rows.select("text", verdict(F.col("text"), F.lit(1), {1: json.dumps(schema)})))) == verdicts

@@ -11,6 +11,7 @@ import pytest
 from fleetloom.sources.flight_binary import read_flight_logs
 from fleetloom.sources.log_lines import import_log_lines, read_log_lines
 from fleetloom.sources.topic_container import read_containers
+from fleetloom.sources.topic_logs import read_topic_messages
 from tests.helpers import assert_same_rows, rows_of
 
 RANGE_SIZES = pytest.mark.parametrize("range_bytes", [701, 2**20])
@@ -141,6 +142,25 @@ def test_lines_are_numbered_across_splits_and_torn_ones_set_aside(spark, tmp_pat
     assert dict(rows_of(quarantined.select("line_no", "torn_line"))) == torn
 
 
+def test_the_files_of_a_rotated_log_are_read_as_one(spark, tmp_path):
+    for part in range(2):
+        channel = record(4, b"\1\0\0\0", sized(b"t%d" % part), sized(b"json"), sized(b""))
+        contents = {
+            "flight": declare(1, 11, f"t{part}", "Q", "TimeUS") + flight_record(1, "Q", 0) * 2,
+            "container": SIGNATURE + chunk("", channel, message(0), message(1)),
+            "lines": b'{"topic": "t%d", "log_time_ns": 0, "publish_time_ns": 0}\n' % part * 2,
+        }
+        for form, content in contents.items():
+            (tmp_path / form).mkdir(exist_ok=True)
+            (tmp_path / form / f"log_id=3.{part}").write_bytes(content)
+
+    expected = [(3, 0, "t0"), (3, 1, "t0"), (3, 2, "t1"), (3, 3, "t1")]
+    assert_same_rows(read_flight_logs(spark, f"{tmp_path}/flight").select("log_id", "seq", "msg_type"), expected)
+    for form in ("container", "lines"):
+        messages = read_topic_messages(spark, f"{tmp_path}/{form}", form)
+        assert_same_rows(messages.select("log_id", "seq", "topic"), expected)
+
+
 @pytest.mark.parametrize("reader", [read_flight_logs, read_containers, read_log_lines])
 def test_a_missing_folder_is_named(spark, tmp_path, reader):
     with pytest.raises(FileNotFoundError, match="nowhere"):

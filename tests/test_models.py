@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from fleetloom.operators.clustering import cluster
 from fleetloom.operators.intervals import overlapping_pairs
 from fleetloom.operators.moments import LinearModel, Moments
 from fleetloom.operators.patches import label_patches
+from fleetloom.operators.segmentation import steady_stretches
 from fleetloom.reports.estimates import daily_latency_sketches, frequent_frames, latency_quantiles, sample_per_topic
 from tests.helpers import assert_same_rows, rows_of
 
@@ -35,7 +37,8 @@ def test_a_winding_patch_is_one_across_all_tiles(spark):
     bends = [(y + step, 21 if y % 8 else -21) for y in range(-20, 20, 4) for step in (1, 2, 3)]
     islands = [(-18, 0), (2, -1)]
     found = label_patches(spark.createDataFrame(rungs + bends + islands, "cell_y int, cell_x int"), tile_sides=(4, 16))
-    assert_same_rows(found, [*((*cell, *min(rungs + bends)) for cell in rungs + bends), *(cell * 2 for cell in islands)])
+    winding = [(*cell, *min(rungs + bends)) for cell in rungs + bends]
+    assert_same_rows(found, winding + [(*cell, *cell) for cell in islands])
 
 
 def test_intervals_of_any_length_are_paired_once(spark):
@@ -43,7 +46,8 @@ def test_intervals_of_any_length_are_paired_once(spark):
     starts = [rng.randrange(-(10**size), 10**size) for size in rng.choices(range(19), k=120)]
     spans = [(None, no, start, start + rng.randrange(10 ** rng.randrange(19))) for no, start in enumerate(starts)]
     lengths = {(a[1], b[1]): min(a[3], b[3]) - max(a[2], b[2]) for a, b in combinations(spans, 2)}
-    found = overlapping_pairs(spark.createDataFrame(spans, "key string, no int, start_ns long, end_ns long"), ["key"], "no")
+    rows = spark.createDataFrame(spans, "key string, no int, start_ns long, end_ns long")
+    found = overlapping_pairs(rows, ["key"], "no")
     assert_same_rows(
         found.select(F.least("earlier", "later"), F.greatest("earlier", "later"), "overlap_ns"),
         [(*pair, length) for pair, length in lengths.items() if length >= 0],
@@ -73,3 +77,32 @@ def test_sketches_hold_their_error_once_they_are_full(busy_topic):
 
 def test_the_sample_does_not_depend_on_row_order(busy_topic):
     assert_same_rows(sample_per_topic(busy_topic.repartition(5)), rows_of(sample_per_topic(busy_topic)))
+
+
+def test_long_series_are_cut_where_scoring_every_place_would_cut_them(spark):
+    rng = np.random.default_rng(2)
+    series = {
+        "wave": 20 * np.sin(np.arange(20_000) / 40) + rng.normal(size=20_000),
+        "walk": 1e6 + np.cumsum(rng.normal(size=30_000)),
+    }
+
+    def final_starts(values: np.ndarray) -> list[int]:
+        starts, pending = [], [(0, len(values))]
+        while pending:
+            start, stop = pending.pop()
+            left = np.arange(10, stop - start - 9)
+            right, sums = stop - start - left, np.cumsum(values[start:stop] - values[start])
+            contrast = sums[left - 1] / left - (sums[-1] - sums[left - 1]) / right
+            gains = contrast**2 * left * right / (stop - start)
+            costs = values[start:stop].var() * (stop - start) - gains
+            if gains.max(initial=0) > 1000:
+                cut = start + left[np.argmax(costs <= costs.min() * (1 + 1e-9))]
+                pending += [(start, cut), (cut, stop)]
+            else:
+                starts.append(int(start))
+        return starts
+
+    rows = [(name, seq, seq, value) for name, values in series.items() for seq, value in enumerate(values.tolist())]
+    readings = spark.createDataFrame(rows, "name string, publish_time_ns long, seq long, level double")
+    found = steady_stretches(readings, ["name"], "level", 10, 1000).select("name", "start_seq")
+    assert_same_rows(found, [(name, start) for name, values in series.items() for start in final_starts(values)])

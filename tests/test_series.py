@@ -22,8 +22,9 @@ def walks() -> dict[str | None, list[tuple[int, int]]]:
     """Per key, (seq, value) with gaps in seq, long runs and backward steps."""
     rng = random.Random(3)
     lengths = {"long": 300, None: 40, "single": 1}
+    steps = [0] * 9 + [4, 9, -7]
     return {
-        key: list(zip(sorted(rng.sample(range(-200, 400), size)), accumulate(rng.choices([0] * 9 + [4, 9, -7], k=size))))
+        key: list(zip(sorted(rng.sample(range(-200, 400), size)), accumulate(rng.choices(steps, k=size))))
         for key, size in lengths.items()
     }
 

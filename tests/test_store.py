@@ -46,8 +46,9 @@ def test_a_failed_write_changes_nothing_and_a_merge_rewrites_only_its_days(spark
     stored.append(days)
     before, first_version = stored.read(), stored.snapshot()
 
+    failing = F.when(F.col("time_ns") > DAY, F.raise_error("disk full")).otherwise("")
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
-        stored.replace(days.withColumn("note", F.when(F.col("time_ns") > DAY, F.raise_error("disk full")).otherwise("")))
+        stored.replace(days.withColumn("note", failing))
     assert stored.snapshot() == first_version
 
     stored.merge(spark.range(DAY + 1, DAY + 2).toDF("time_ns"), lambda _, incoming: incoming)
@@ -81,7 +82,7 @@ def test_tables_have_one_typed_column_per_field(database):
     ("query", "answer"),
     [
         ("SELECT count(*) FROM GPS;", [(3,)]),
-        ("WITH fast AS (SELECT * FROM GPS WHERE Spd > 0) SELECT Spd FROM fast ORDER BY 1 DESC -- end", [(2.5,), (2.0,)]),
+        ("WITH go AS (SELECT * FROM GPS WHERE Spd > 0) SELECT Spd FROM go ORDER BY 1 DESC -- end", [(2.5,), (2.0,)]),
         ("SELECT x, '{DROP}' FROM `odd {name}```", [(1, "{DROP}")]),
         ("VALUES ('{}')", [("{}",)]),
     ],

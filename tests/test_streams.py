@@ -42,7 +42,8 @@ def write(write_id: int, time_ns: int, value: float = 1.0, received_s: int = 1,
 def test_time_repair_continues_from_the_last_time(spark, tmp_path, deliver, monkeypatch):
     monkeypatch.setattr(SeriesTails, "TIDY_AFTER", 1)
     job = TimeRepairStream(spark, f"{tmp_path}/job")
-    messages = [(1, seq, msg_type, time, None) for seq, (msg_type, time) in enumerate(zip("AABAA", (2.0, 2.0, 2.0, 1.0, 3.0)))]
+    sent = [("A", 2.0), ("A", 2.0), ("B", 2.0), ("A", 1.0), ("A", 3.0)]
+    messages = [(1, seq, msg_type, time, None) for seq, (msg_type, time) in enumerate(sent)]
     deliver(job, messages[:3], messages[3:], job.tails.table)
     times = [2 * SECOND, 2 * SECOND + 1, 2 * SECOND, 2 * SECOND + 2, 3 * SECOND]
     assert_same_rows(job.result().select("seq", "time_ns"), enumerate(times))
@@ -78,7 +79,8 @@ def test_frames_pair_across_batches_and_midnight(spark, tmp_path, deliver):
 
     job = FramePairStream(spark, f"{tmp_path}/job")
     reach = DAY - 1 + 5 * MILLISECOND
-    deliver(job, [frame(0, 1, DAY - 1), frame(1, 2, DAY - 1)], [frame(2, 2, reach), frame(3, 2, reach + 1)], job.seen.table)
+    first = [frame(0, 1, DAY - 1), frame(1, 2, DAY - 1)]
+    deliver(job, first, [frame(2, 2, reach), frame(3, 2, reach + 1)], job.seen.table)
     assert_same_rows(job.result().select("temp_seq", "engine_seq"), [(0, 1), (0, 2)])
 
 

@@ -27,12 +27,15 @@ def nanoseconds(*times: int | None) -> pa.Array:
 
 def test_sparse_merge_of_overlapping_deliveries_cut_into_tiny_batches(spark):
     rng = random.Random(5)
+
+    def sometimes(value: object) -> object:
+        return rng.choice([None, None, value])
+
     messages = [
-        (rng.choice(["a", "a", "a", None]), log_id, seq, *(rng.choice([None, None, value]) for value in (seq, f"t{seq}")))
+        (rng.choice([f"k{seq // 15}"] * 3 + [None]), log_id, seq, sometimes(seq), sometimes(f"t{seq}"))
         for log_id in (1, 2)
         for seq in range(60)
     ]
-    messages = [(key and f"{key}{seq // 15}", log_id, seq, *values) for key, log_id, seq, *values in messages]
     expected = {}
     for key, _, _, *values in messages:
         expected[key] = [old if new is None else new for old, new in zip(expected.get(key, values), values)]
@@ -87,7 +90,8 @@ def test_empty_input_gives_an_empty_table_and_missing_input_an_error(spark, tmp_
 def test_a_later_load_overwrites_only_its_own_fields_and_widens_the_table(spark, tmp_path):
     first = {"publish_time": nanoseconds(1000, 1000, 1001, None), "a": [1.5, float("nan"), 2.5, 9], "none": pa.nulls(4)}
     second = {"publish_time": [datetime(1970, 1, 1, 0, 0, 0, 1)] * 2, "a": [None, 7], "A": ["x", None]}
-    for name, columns in {"first": first | {"kept": [True] * 4}, "second": second, "clash": first | {"A": [1] * 4}}.items():
+    deliveries = {"first": first | {"kept": [True] * 4}, "second": second, "clash": first | {"A": [1] * 4}}
+    for name, columns in deliveries.items():
         pq.write_table(pa.table(columns), tmp_path / name, row_group_size=1)
 
     database = Database(spark, f"{tmp_path}/store")
@@ -115,8 +119,12 @@ def test_every_file_of_a_folder_is_judged_even_if_split_among_tasks(spark, tmp_p
     (tmp_path / "_SUCCESS").touch()
 
     source = WideFiles(spark, str(tmp_path), part_bytes=2000)
-    found = source.verdicts().select(F.substring_index("path", "/", -1), "status", "row_count", "column_count", "last_ns")
-    expected = [("sound copy %41.parquet", "accepted", 500, 2, 2**60 + 499), ("timeless", "no_publish_time", 500, 1, None)]
+    name = F.substring_index("path", "/", -1)
+    found = source.verdicts().select(name, "status", "row_count", "column_count", "last_ns")
+    expected = [
+        ("sound copy %41.parquet", "accepted", 500, 2, 2**60 + 499),
+        ("timeless", "no_publish_time", 500, 1, None),
+    ]
     assert_same_rows(found, expected + [(name, "unreadable", None, None, None) for name in ("holed", "cut", "empty")])
     with pytest.raises(UnreadableInput, match="no publish_time"):
         load_wide_files(spark, f"{tmp_path}/timeless", Database(spark, f"{tmp_path}/_store"))
@@ -130,4 +138,5 @@ def test_landing_widens_without_merging(spark, tmp_path):
     landing.land(spark.createDataFrame([("v", 1, 5, None)] * 2, "vehicle string, publish_time long, a short, b int"))
     landing.land(spark.createDataFrame([(None, 1, 0.5)], "vehicle string, publish_time long, b double"))
     assert landing.table.read().dtypes[3:] == [("a", "smallint"), ("b", "double")]
-    assert_same_rows(landing.fill_by_vehicle(), [("v", "a", 2, 2), ("v", "b", 2, 0), (None, "a", 1, 0), (None, "b", 1, 1)])
+    expected = [("v", "a", 2, 2), ("v", "b", 2, 0), (None, "a", 1, 0), (None, "b", 1, 1)]
+    assert_same_rows(landing.fill_by_vehicle(), expected)
