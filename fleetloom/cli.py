@@ -147,6 +147,12 @@ def _tables(spark: SparkSession, args: Arguments) -> DataFrame:
     return Database(spark, args.database).columns()
 
 
+@_command("inventory", "database", "--save")
+def _inventory(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what a database holds per measurement and vehicle."""
+    return Database(spark, args.database).inventory()
+
+
 @_command("sql", "database", "text", "--save")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a read-only SQL query."""
@@ -163,13 +169,13 @@ def _retag(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("rollup", "database", "output")
 def _rollup(spark: SparkSession, args: Arguments) -> None:
     """Write five-second and one-minute rollups of the stored points."""
-    write_rollups(Database(spark, args.database).points.read(), args.output)
+    write_rollups(Database(spark, args.database).cells(), args.output)
 
 
 @_command("export", "database", "output")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the stored points as batches of text lines."""
-    export_lines(Database(spark, args.database).points.read(), args.output)
+    export_lines(Database(spark, args.database).cells(), args.output)
 
 
 @_command("stream", "job", "input", "output", "--interval", "--log-files")
@@ -177,7 +183,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Absorb the files that have arrived in a folder, resuming from the output's checkpoint."""
     job = STREAMS[args.job]
     settings = {"log_files": lambda: _log_files(spark, args)} if job is TopicRateStream else {}
-    job(spark, args.output, **settings).start(args.input, args.interval).awaitTermination()
+    job(spark, args.output, **settings).start(args.input, interval=args.interval).awaitTermination()
 
 
 @_command("query", "name", "data_dir", "--save")

@@ -36,13 +36,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    return path
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name that is not yet taken."""
     filesystem, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
     if filesystem.exists(new):
         raise FileExistsError(target)
-    filesystem.mkdirs(new.getParent())
     if not filesystem.rename(old, new):
         raise OSError(f"Could not rename {source} to {target}")
 

@@ -12,10 +12,15 @@ def _name(text: Column) -> Column:
     return _escape(text, r"[\\, =]")
 
 
-def field_text(name: Column, number: Column, text: Column) -> Column:
-    """`name=value`, where the value is the number if there is one and else the quoted text."""
-    in_quotes = F.concat(F.lit('"'), _escape(text, r'[\\"]'), F.lit('"'))
-    return F.concat(_name(name), F.lit("="), F.coalesce(number.cast("string"), in_quotes))
+def field_text(name: Column, integer: Column, double: Column, boolean: Column, text: Column) -> Column:
+    """`name=value` for the first value that is not null. Integers end in `i` and texts stand in quotes."""
+    spellings = (
+        F.concat(integer.cast("string"), F.lit("i")),
+        double.cast("string"),
+        boolean.cast("string"),
+        F.concat(F.lit('"'), _escape(text, r'[\\"]'), F.lit('"')),
+    )
+    return F.concat(_name(name), F.lit("="), F.coalesce(*spellings))
 
 
 def point_line(measurement: Column, vehicle: Column, fields: Column, time_ns: Column) -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.columns import is_finite
+from fleetloom.functions.columns import evaluate_once, is_finite
 from fleetloom.functions.point_lines import field_text, point_line
 from fleetloom.functions.times import SECOND, floor_div
 from fleetloom.operators.series import Series
-from fleetloom.store.cells import POINT_KEY, cell_number
+from fleetloom.store.cells import POINT_KEY
 from fleetloom.workspace import materialize
 
 LINES_PER_BATCH = 5_000
@@ -21,14 +21,11 @@ def point_lines(cells: DataFrame, lines_per_batch: int = LINES_PER_BATCH) -> Dat
 
     The format has no NaN or infinity; such a cell is exported by its text, or not at all.
     """
-    number = F.when(is_finite(cell_number()), cell_number())
+    finite = F.when(is_finite(F.col("value_double")), F.col("value_double"))
+    values = (F.col("value_int"), finite, F.col("value_bool"), F.col("value_text"))
     fields = F.sort_array(F.collect_list(F.struct("field_name", "text")))["text"]
-    points = (
-        cells.where(number.isNotNull() | F.col("value_text").isNotNull())
-        .withColumn("text", field_text(F.col("field_name"), number, F.col("value_text")))
-        .groupBy(*POINT_KEY)
-        .agg(fields.alias("fields"))
-    )
+    spelled = evaluate_once(cells, text=field_text(F.col("field_name"), *values)).dropna(subset="text")
+    points = materialize(spelled.groupBy(*POINT_KEY).agg(fields.alias("fields")), "points")
     numbered = Series.by_width(points, ["measurement"], ["time_ns", "vehicle"], _BLOCK_NS).numbered("line_no")
     return numbered.rows.select(
         "measurement",

@@ -51,6 +51,13 @@ def readonly_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.sql(CURRENT_BY_SPEED)
 
 
+def store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the journal and list what the store holds per measurement and vehicle, to see what can be asked of it."""
+    database = _new_database(spark)
+    database.points.upsert(_written_cells(spark, data_dir))
+    return database.inventory()
+
+
 def point_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the points as text files of at most 5,000 lines per measurement, and return the lines."""
     return export_lines(winning_cells(_written_cells(spark, data_dir)), work_folder(spark, "export"))

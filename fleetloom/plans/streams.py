@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.operators.topics import ENGINE_TOPIC, TICK_TOPIC
 from fleetloom.sources.tables import read_table
 from fleetloom.streaming.flights import TimeRepairStream
 from fleetloom.streaming.job import StreamJob
@@ -14,7 +15,7 @@ from fleetloom.workspace import work_folder
 
 def _replayed(spark: SparkSession, data_dir: str, job: type[StreamJob], arrival: Column, **settings) -> DataFrame:
     recorded = read_table(spark, data_dir, job.source)
-    return replay(job(spark, work_folder(spark, "stream"), **settings), recorded, arrival)
+    return replay(job(spark, work_folder(spark, "stream"), **settings), arrival, recorded)
 
 
 def strict_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,9 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def can_pair_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair two live CAN topics by time, to see temperature beside engine speed and load."""
-    return _replayed(spark, data_dir, FramePairStream, F.col("log_time_ns"))
+    messages = read_table(spark, data_dir, "topic_messages")
+    feeds = (messages.where(F.col("topic") == topic) for topic in (TICK_TOPIC, ENGINE_TOPIC))
+    return replay(FramePairStream(spark, work_folder(spark, "stream")), F.col("log_time_ns"), *feeds)
 
 
 def latest_values_stream(spark: SparkSession, data_dir: str) -> DataFrame:

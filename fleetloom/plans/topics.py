@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetloom.operators.flatten import explode_leaves, flatten_messages
 from fleetloom.reports import estimates, leaves, timing, topic_logs
 from fleetloom.sources.tables import read_table, read_tables
-from fleetloom.workspace import materialize
+from fleetloom.workspace import save, work_folder
 
 
 def payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def clock_drift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a latency sketch per topic and day, and estimate daily and overall percentiles from those."""
     daily = estimates.daily_latency_sketches(read_table(spark, data_dir, "topic_messages"))
-    return estimates.latency_quantiles(materialize(daily, "latency-sketches"))
+    return estimates.latency_quantiles(save(daily, work_folder(spark, "latency-sketches")))
 
 
 def approx_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,22 @@ def count_points(messages: DataFrame) -> DataFrame:
         .groupBy("msg_type", "log_id")
         .agg(F.count("*").alias("points"), F.min("seq").alias("seq"))
     )
-    sums = (total("points").alias("points"), F.count_distinct("log_id").alias("logs"))
-    # This ranks one row per message type, however many points there are.
-    place = F.row_number().over(Window.orderBy(F.desc("points"), "first_seen"))
-    per_type = (
-        per_log.groupBy("msg_type")
-        .agg(*sums, F.min(F.struct("log_id", "seq")).alias("first_seen"))
-        .select(F.lit(False).alias("is_total"), "msg_type", "points", "logs", place.alias("place"))
+    is_total = F.col("is_total")
+    # The blank row brings about a total even where there are no points.
+    blank = messages.sparkSession.range(1).select(F.lit(0).alias("points"))
+    ranking = Window.partitionBy(is_total).orderBy(F.desc("points"), "first_seen")
+    return (
+        stack(per_log, blank)
+        .rollup("msg_type")
+        .agg(
+            (F.grouping("msg_type") == 1).alias("is_total"),
+            F.sum("points").alias("points"),
+            F.count_distinct("log_id").alias("logs"),
+            F.min(F.struct("log_id", "seq")).alias("first_seen"),
+        )
+        .where(is_total | (F.col("points") > 0))
+        .select(is_total, "msg_type", "points", "logs", F.when(~is_total, F.row_number().over(ranking)).alias("place"))
     )
-    return stack(per_type, per_log.agg(F.lit(True).alias("is_total"), *sums))
 
 
 def repaired_times(messages: DataFrame) -> DataFrame:

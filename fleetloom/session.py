@@ -4,13 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Results depend on these.
 REQUIRED_SETTINGS = {
-    # One log can hold a third of a table, so a join on it must be split even if that costs a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Leaves such as `mode` and `Mode` are different columns.
     "spark.sql.caseSensitive": "true",
-    # The JVM never compiles a longer method, and tables of many columns generate such.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark's timestamps stop at microseconds; nanosecond Parquet times are read as BIGINT.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +15,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Only speed depends on these, so a value that the session already has is left alone.
+PREFERRED_SETTINGS = {
+    # One log can hold a third of a table, so a join on it should be split even if that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and tables of many columns generate such.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Otherwise a small cached micro-batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 class Knob(NamedTuple):
     """A session setting that changes how work is divided, never its result."""
@@ -40,9 +47,11 @@ TASK_ROWS = Knob("spark.fleetloom.taskRows", 2_000_000)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a running session. Every source calls this."""
+    """Apply the library's settings to a running session. Every source calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

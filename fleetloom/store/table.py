@@ -1,8 +1,8 @@
 """A Parquet table whose changes take effect wholly or not at all.
 
 Overwriting Parquet in place loses data when a job stops half way. Here every change writes the
-partitions it touches into a new folder and then publishes one small snapshot file that says
-which folder holds which partitions. Nothing is ever modified or deleted:
+partitions it touches into a new folder and then publishes one small snapshot file that lists the
+partition folders now in force. Nothing is ever modified or deleted:
 
     <path>/data/commit_id=<id>/measurement=GPS/utc_day=2026-03-02/part-*.parquet
     <path>/snapshots/000000000007.json
@@ -13,13 +13,13 @@ A table must have one writer at a time; any number of readers may run beside it.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetloom import files
 from fleetloom.functions.columns import quoted
@@ -30,9 +30,10 @@ from fleetloom.workspace import collect_at_most
 MAX_PARTITIONS = 500_000
 MAX_ROWS_PER_FILE = 20_000_000
 
-_COMMIT = "commit_id"
+Partition = tuple[str, ...]
+
 _DAY = "utc_day"
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,11 @@ class Snapshot:
 
     schema: dict
     version: int = 0
-    partitions: dict[str, list[str]] = field(default_factory=dict)
-    """The partitions that are still current in each commit's folder."""
+    folders: Sequence[str] = ()
+    """The partition folders that hold its rows, relative to `data`."""
     batch_id: int = -1
     """The last streaming batch applied."""
-    fields: list[list[str]] = field(default_factory=list)
+    fields: Sequence[Sequence[str]] = ()
     """In a table of measurements, the fields that each of them has."""
 
 
@@ -67,46 +68,50 @@ class VersionedTable:
     ):
         self.spark = configure(spark)
         self.path = path
-        self._first_schema = StructType.fromDDL(schema)
+        self._data = f"{path}/data"
+        self._latest = Snapshot(StructType.fromDDL(schema).jsonValue())
         self._partition_by = list(partition_by)
         self._day_of = day_of
         self._levels = [*partition_by, _DAY] if day_of else list(partition_by)
         self._sort_by = list(sort_by)
 
     def snapshot(self) -> Snapshot:
-        folder = f"{self.path}/snapshots"
-        published = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not published:
-            return Snapshot(self._first_schema.jsonValue())
-        return Snapshot(**json.loads(files.read_text(self.spark, f"{folder}/{published[-1]}")))
+        """The current version. A stream makes very many, so it is found by probing rather than by listing them."""
+        version, stride = self._latest.version, 1
+        while stride:
+            if files.exists(self.spark, self._snapshot_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._latest.version:
+            self._latest = Snapshot(**json.loads(files.read_text(self.spark, self._snapshot_path(version))))
+        return self._latest
 
     def columns(self) -> list[str]:
         return StructType.fromJson(self.snapshot().schema).names
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows, named by their values joined with slashes."""
-        return {partition for held in self.snapshot().partitions.values() for partition in held}
+    def partitions(self) -> set[Partition]:
+        """The values of the partitions that hold rows, with the day as an ISO date."""
+        return set(map(partition_of, self.snapshot().folders))
 
-    def partitions_between(self, first_ns: int, last_ns: int = 2**63 - 1) -> set[str]:
+    def partitions_between(self, first_ns: int, last_ns: int = 2**63 - 1) -> set[Partition]:
         """The partitions of the days that a span of time touches."""
         first, last = (str(date(1970, 1, 1) + timedelta(time_ns // DAY)) for time_ns in (first_ns, last_ns))
-        return {partition for partition in self.partitions() if first <= partition.rpartition("/")[2] <= last}
+        return {partition for partition in self.partitions() if first <= partition[-1] <= last}
 
-    def touched_by(self, rows: DataFrame) -> set[str]:
+    def touched_by(self, rows: DataFrame) -> set[Partition]:
         """The existing partitions that `rows` fall into."""
         existing = self.partitions()
         if not existing or not self._levels:
             return existing
-        names = self._with_day(rows).select(self._partition_name()).distinct()
-        return existing & {row[0] for row in collect_at_most(names, MAX_PARTITIONS, "partitions in one write")}
+        values = self._with_day(rows).select(*self._levels).distinct()
+        found = collect_at_most(values, MAX_PARTITIONS, "partitions in one write")
+        return existing & {tuple(map(str, row)) for row in found}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes do not change the result."""
         snapshot = self.snapshot()
-        wanted = {
-            commit: [partition for partition in held if partitions is None or partition in partitions]
-            for commit, held in snapshot.partitions.items()
-        }
+        wanted = [folder for folder in snapshot.folders if partitions is None or partition_of(folder) in partitions]
         return self._scan(wanted, StructType.fromJson(snapshot.schema))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -119,85 +124,78 @@ class VersionedTable:
         touched = self.touched_by(rows)
         self.replace(combine(self.read(touched), rows), touched, batch_id)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch_id: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None, batch_id: int | None = None
+    ) -> None:
         """Put `rows` in the place of some partitions, or of the whole table."""
         base = self.snapshot()
         if batch_id is not None and batch_id <= base.batch_id:
             return
         schema = _widened(StructType.fromJson(base.schema), rows.schema)
-        commit = uuid.uuid4().hex
-        written = self._write(rows, self._folder(commit))
-
-        current = {commit: written}
-        fields = self._fields_of(commit, written, rows.schema)
+        folders = self._write(rows)
+        fields = self._fields_of(folders, rows.schema)
         if partitions is not None:
-            current |= {old: sorted(set(held) - set(partitions)) for old, held in base.partitions.items()}
+            folders += (folder for folder in base.folders if partition_of(folder) not in partitions)
             fields |= set(map(tuple, base.fields))
-        snapshot = Snapshot(
-            schema=schema.jsonValue(),
-            version=base.version + 1,
-            partitions={folder: held for folder, held in current.items() if held},
-            batch_id=base.batch_id if batch_id is None else batch_id,
-            fields=sorted(map(list, fields)),
-        )
-        target = f"{self.path}/snapshots/{snapshot.version:012d}.json"
-        files.publish_text(self.spark, target, json.dumps(asdict(snapshot)))
+
+        last_batch = base.batch_id if batch_id is None else batch_id
+        snapshot = Snapshot(schema.jsonValue(), base.version + 1, folders, last_batch, sorted(fields))
+        files.publish_text(self.spark, self._snapshot_path(snapshot.version), json.dumps(asdict(snapshot)))
 
     def consolidate(self) -> None:
-        """Rewrite a table that many small appends have built into a single folder of well-sized files."""
+        """Rewrite a table that many small appends have built into well-sized files."""
         self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the current version does not read. With no job running they may be removed."""
-        used = set(map(self._folder, self.snapshot().partitions))
-        present = (f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
-        return [folder for folder in present if folder not in used]
+        """The commits of which the current version reads nothing. With no job running they may be removed."""
+        used = {folder.partition("/")[0] for folder in self.snapshot().folders}
+        return [f"{self._data}/{name}" for name in files.list_names(self.spark, self._data) if name not in used]
 
-    def _fields_of(self, commit: str, partitions: list[str], schema: StructType) -> set[tuple[str, ...]]:
-        """Facts about a new commit to keep in the snapshot; a plain table keeps none."""
+    def _fields_of(self, folders: list[str], schema: StructType) -> set[tuple[str, ...]]:
+        """Facts about newly written folders to keep in the snapshot; a plain table keeps none."""
         return set()
 
-    def _scan(self, partitions: dict[str, list[str]], schema: StructType) -> DataFrame:
-        """Read the given partitions of each commit."""
-        folders = [self._folder(commit) for commit, held in partitions.items() if held]
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        hidden = [StructField(name, StringType()) for name in (_COMMIT, *self._levels) if name not in schema.names]
-        reader = self.spark.read.schema(StructType([*schema, *hidden])).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*folders)
-        if self._levels:
-            origins = [f"{commit}/{partition}" for commit, held in partitions.items() for partition in held]
-            rows = rows.where(F.concat_ws("/", _COMMIT, self._partition_name()).isin(origins))
+        # Spark escapes every character of a partition value that a path pattern could misread, except this one.
+        paths = (f"{self._data}/{folder}".replace("}", "\\}") for folder in folders)
+        rows = self.spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
         # Partitioning moves columns to the end, and turns an empty text into null.
         restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self._partition_by})
         return restored.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write `rows` as well-sized sorted files and return the partitions that they fill."""
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write `rows` as well-sized sorted files of a new commit and return its partition folders."""
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
         laid_out = self._with_day(rows).hint("rebalance", *self._levels) if self._levels else rows
         if self._sort_by:
             laid_out = laid_out.sortWithinPartitions(*self._levels, *self._sort_by)
-        laid_out.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self._levels).parquet(folder)
+        commit = f"commit_id={uuid.uuid4()}"
+        writer = laid_out.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self._levels)
+        writer.parquet(f"{self._data}/{commit}")
 
-        found = {folder: []}
+        folders = [commit]
         for level in self._levels:
-            found = {
-                f"{parent}/{name}": [*values, unquote(name.partition("=")[2]).replace(_EMPTY_PARTITION, "")]
-                for parent, values in found.items()
-                for name in files.list_names(self.spark, parent)
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_names(self.spark, f"{self._data}/{folder}")
                 if name.startswith(f"{level}=")
-            }
-        return ["/".join(values) for values in found.values()]
+            ]
+        return folders
 
-    def _folder(self, commit: str) -> str:
-        return f"{self.path}/data/{_COMMIT}={commit}"
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.path}/snapshots/{version:012d}.json"
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_DAY, utc_day(F.col(self._day_of))) if self._day_of else rows
 
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *(F.coalesce(F.col(level).cast("string"), F.lit("")) for level in self._levels))
+
+def partition_of(folder: str) -> Partition:
+    """The values in the name of a partition folder."""
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

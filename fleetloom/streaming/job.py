@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetloom import files
+from fleetloom.operators.keyed import stack
 from fleetloom.session import configure
 from fleetloom.sources.tables import SCHEMAS
 
@@ -55,15 +56,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files under `landing`, every `interval` or else only until all are absorbed."""
-        arrivals = (
+    def start(self, *landings: str, interval: str | None = None) -> StreamingQuery:
+        """Follow the Parquet files in the `landings` folders, every `interval` or else only until all are absorbed."""
+        reader = (
             self.spark.readStream.schema(SCHEMAS[self.source])
             .option("recursiveFileLookup", "true")
             # By default Spark ignores a file that was written a week before the newest it has seen.
             .option("maxFileAge", "36500d")
-            .parquet(files.require(self.spark, landing))
         )
+        arrivals = stack(*(reader.parquet(files.require(self.spark, landing)) for landing in landings))
         writer = self.prepare(arrivals).writeStream.foreachBatch(self.absorb)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -63,7 +63,7 @@ class SeriesTails:
 
     def remember(self, rows: DataFrame, batch_id: int) -> None:
         rows = rows.select(*self.table.columns())
-        if len(self.table.snapshot().partitions) < self.TIDY_AFTER:
+        if len(self.table.snapshot().folders) < self.TIDY_AFTER:
             self.table.append(latest(rows, self._keys, ["seq"]), batch_id)
         else:
             self.table.merge(rows, lambda old, new: latest(stack(old, new), self._keys, ["seq"]), batch_id)

@@ -1,25 +1,30 @@
 """Replaying a recorded table through a streaming job, to fill its tables from history or to try out its settings."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetloom import files
+from fleetloom.operators.keyed import stack
 from fleetloom.operators.ranges import quantile_cuts, range_no
 from fleetloom.streaming.job import StreamJob
 from fleetloom.workspace import work_folder
 
 
-def replay(job: StreamJob, recorded: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
-    """Deliver all of `recorded` in order of the integer `arrival`, and return the job's result.
+def replay(job: StreamJob, arrival: Column, *feeds: DataFrame, deliveries: int = 3) -> DataFrame:
+    """Deliver all rows of each feed, as a stream of its own, in order of the integer `arrival`; return the result.
 
     The job is started from its checkpoint for each delivery and stops after it, as a scheduled one would.
     """
     spark = job.spark
     folder = work_folder(spark, "replay")
+    landings = [files.make_folder(spark, f"{folder}/landing-{feed_no}") for feed_no in range(len(feeds))]
+    recorded = stack(*(feed.withColumn("feed", F.lit(feed_no)) for feed_no, feed in enumerate(feeds)))
     cuts = quantile_cuts(recorded, arrival, deliveries)
-    recorded.withColumn("delivery", range_no(arrival, cuts)).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    scheduled = recorded.withColumn("delivery", range_no(arrival, cuts))
+    scheduled.write.partitionBy("delivery", "feed").parquet(f"{folder}/due")
     for delivery in range(len(cuts) + 1):
-        waiting = f"{folder}/waiting/delivery={delivery}"
-        if files.exists(spark, waiting):
-            files.rename(spark, waiting, f"{folder}/landing/{delivery}")
-            job.start(f"{folder}/landing").awaitTermination()
+        for feed_no, landing in enumerate(landings):
+            if files.exists(spark, due := f"{folder}/due/delivery={delivery}/feed={feed_no}"):
+                files.rename(spark, due, f"{landing}/{delivery}")
+        job.start(*landings).awaitTermination()
     return job.result()

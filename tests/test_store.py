@@ -12,7 +12,7 @@ from fleetloom.jobs.upkeep import retag_vehicles
 from fleetloom.sources.tables import UnreadableInput
 from fleetloom.store.cells import CELL_SCHEMA
 from fleetloom.store.database import Database, NotAQuery
-from fleetloom.store.table import VersionedTable
+from fleetloom.store.table import VersionedTable, partition_of
 from tests.helpers import assert_same_rows, rows_of, table
 
 
@@ -53,7 +53,8 @@ def test_a_failed_write_changes_nothing_and_a_merge_rewrites_only_its_days(spark
 
     stored.merge(spark.range(DAY + 1, DAY + 2).toDF("time_ns"), lambda _, incoming: incoming)
     assert_same_rows(stored.read(), [(0,), (DAY + 1,), (2 * DAY,)])
-    assert sorted(stored.snapshot().partitions.values()) == [["1970-01-01", "1970-01-03"], ["1970-01-02"]]
+    untouched = set(stored.snapshot().folders) & set(first_version.folders)
+    assert set(map(partition_of, untouched)) == {("1970-01-01",), ("1970-01-03",)}
     assert_same_rows(before, rows_of(days))
 
     unused = len(stored.unused_folders())
@@ -158,11 +159,11 @@ def test_retagging_in_place_merges_split_points_and_is_final(spark, tmp_path):
 
 
 def test_export_writes_one_file_per_batch_in_time_order(spark, tmp_path):
-    entries = [("GPS", vehicle, time_ns, "x", 1.5) for time_ns in (-DAY, DAY) for vehicle in ("ü", None)]
+    entries = [("GPS", vehicle, time_ns, "x", 15) for time_ns in (-DAY, DAY) for vehicle in ("ü", None)]
     export_lines(cells(spark, *entries), f"{tmp_path}/out", lines_per_batch=3)
     batches = {file.parent.name: file.read_text("utf-8") for file in tmp_path.glob("out/measurement=GPS/*/part-*")}
     assert len(list(tmp_path.rglob("part-*"))) == 2
     assert batches == {
-        "batch_no=0": f"GPS x=1.5 {-DAY}\nGPS,vehicle=ü x=1.5 {-DAY}\nGPS x=1.5 {DAY}\n",
-        "batch_no=1": f"GPS,vehicle=ü x=1.5 {DAY}\n",
+        "batch_no=0": f"GPS x=15i {-DAY}\nGPS,vehicle=ü x=15i {-DAY}\nGPS x=15i {DAY}\n",
+        "batch_no=1": f"GPS,vehicle=ü x=15i {DAY}\n",
     }

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetloom.jobs.line_export import point_lines
 from fleetloom.jobs.topic_convert import convert_topic_logs
 from fleetloom.jobs.verify import CountMismatch, require_stored_once
 from fleetloom.jobs.wide_load import WideLanding, load_wide_files
@@ -103,6 +104,8 @@ def test_a_later_load_overwrites_only_its_own_fields_and_widens_the_table(spark,
     stored = database.table("sensor_data")
     assert stored.columns == ["vehicle", "time_ns", "A", "a", "kept", "log_time"]
     assert_same_rows(stored, [(None, 1000, "x", 7.0, True, None), (None, 1001, None, 2.5, True, None)])
+    lines = point_lines(database.cells()).select("line")
+    assert_same_rows(lines, [('sensor_data A="x",a=7.0,kept=true 1000',), ("sensor_data a=2.5,kept=true 1001",)])
     with pytest.raises(CountMismatch, match="1 pushed"):
         require_stored_once(database.wide, database.wide.point_keys().withColumn("time_ns", F.col("time_ns") + 1))
 
