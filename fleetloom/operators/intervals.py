@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.operators.keyed import join_null_safe
+from fleetloom.operators.keyed import join_salted
 from fleetloom.operators.series import Fold, Series
 
 # Grids whose cells are 2 to the power of these many nanoseconds wide; the last has just two cells.
@@ -36,7 +36,7 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], identity: str) -> D
     )
     earlier, later = F.col("earlier"), F.col("later")
     return (
-        join_null_safe(filed, starts, ["cell", "shift", *keys])
+        join_salted(filed, starts, ["cell", "shift", *keys])
         .where((earlier < later) & (later["start_ns"] <= earlier["end_ns"]))
         .select(
             *keys,

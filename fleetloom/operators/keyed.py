@@ -33,6 +33,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_null_safe(rows, summary.hint("rebalance"), keys, how)
 
 
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], share_rows: int = 256) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides, which Spark cannot tell from their bytes.
+
+    A key's left rows are dealt into shares of about `share_rows`, and its right rows are sent to each share.
+    """
+    shares = left.groupBy(*keys).agg(F.ceil(F.count("*") / share_rows).alias("_shares"))
+    dealt = join_summary(left, shares, keys).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), "_shares"))
+    sent = join_summary(right, shares, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return join_null_safe(dealt.drop("_shares"), sent.drop("_shares").hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of `parts`, matched by column name, with null where a part lacks a column.
 

@@ -12,14 +12,19 @@ def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
     return sorted(set(rows.agg(F.percentile_approx(value, shares)).first()[0] or []))
 
 
-def range_no(value: Column, cuts: list[int]) -> Column:
-    """How many of the rising `cuts` lie below `value`, found by bisection."""
+def range_no(value: Column, cuts: list[int] | list[list[int]]) -> Column:
+    """How many of the rising `cuts` lie below `value`, an integer or a list of them; found by bisection."""
     if not cuts:
         return F.lit(0)
-    bounds = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
+    bounds = F.expr(_literal(cuts))
     strides = F.array(*(F.lit(1 << power) for power in reversed(range(len(cuts).bit_length()))))
 
     def advance(found: Column, stride: Column) -> Column:
         return F.when(F.get(bounds, found + stride - 1) < value, found + stride).otherwise(found)
 
     return F.aggregate(strides, F.lit(0), advance)
+
+
+def _literal(value: int | list) -> str:
+    """Thousands of values reach Spark much faster as one SQL text than one by one."""
+    return f"array({', '.join(map(_literal, value))})" if isinstance(value, list) else f"{value}L"

@@ -15,13 +15,20 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fleetloom import files
 from fleetloom.functions.times import MILLISECOND
+from fleetloom.operators.keyed import join_null_safe
 from fleetloom.operators.ranges import quantile_cuts, range_no
-from fleetloom.session import BLOCK_MESSAGES, BLOCK_MILLIS
+from fleetloom.session import BLOCK_MESSAGES, BLOCK_MILLIS, TASK_ROWS, shuffle_partitions
 from fleetloom.workspace import materialize
 
 BLOCK = "_block"
 
+# An input that a single task could read needs no check for crowded blocks.
+SMALL_INPUT_BYTES = 128 * 2**20
+_LANDMARKS_PER_TASK = 32
+_CUTS_PER_PARTITION = 4
+
 
 class Fold(NamedTuple):
     """An aggregate that can be applied to its own partial results, such as sum, min or max."""
@@ -55,8 +62,11 @@ class Series:
 
     @classmethod
     def by_time(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Series whose first order column is a time in nanoseconds."""
-        return cls.by_width(rows, keys, order, BLOCK_MILLIS.get(rows.sparkSession) * MILLISECOND)
+        """Series ordered by integers, first a time in nanoseconds. Runs a light job if the input is large."""
+        spark = rows.sparkSession
+        series = cls.by_width(rows, keys, order, BLOCK_MILLIS.get(spark) * MILLISECOND)
+        small = files.fit_within(spark, rows.inputFiles(), SMALL_INPUT_BYTES)
+        return series if small else series.with_crowded_blocks_split()
 
     @classmethod
     def by_seq(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -72,8 +82,7 @@ class Series:
     def by_quantile(cls, rows: DataFrame, keys: Sequence[str], column: str) -> Self:
         """Series along an integer with no natural spacing, such as an id. Runs a job to place the cuts."""
         rows = materialize(rows, "series")
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cuts = quantile_cuts(rows, F.col(column), parts)
+        cuts = quantile_cuts(rows, F.col(column), _CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         return cls(rows.withColumn(BLOCK, range_no(F.col(column), cuts)), keys, [column])
 
     @property
@@ -94,6 +103,22 @@ class Series:
     def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
+    def with_crowded_blocks_split(self) -> Self:
+        """Add cuts inside blocks that are too large for a task, as when a stuck clock gives a whole log one time.
+
+        Every so many rows, picked by hash, serve as landmarks. A block is crowded if it has many of them, and
+        they then show where to cut it. Spark applies the hash test at the scan, so no other row is parsed.
+        """
+        spark = self.rows.sparkSession
+        block, position = [BLOCK, *self.keys], F.array(*(F.col(name).cast("bigint") for name in self.order))
+        ticket = F.xxhash64(*self.order, *self.keys)
+        spacing = max(TASK_ROWS.get(spark) // _LANDMARKS_PER_TASK, 1)
+        landmarks = self.rows.select(*block, *self.order).where(ticket <= -(2**63) + (2**64 - 1) // spacing)
+        crowded = landmarks.groupBy(*block).count().where(F.col("count") > _LANDMARKS_PER_TASK)
+        inside = join_null_safe(landmarks, crowded, block, "semi").orderBy(ticket).select(position)
+        cuts = sorted(cut for (cut,) in inside.take(_CUTS_PER_PARTITION * shuffle_partitions(spark)))
+        return self.with_columns(**{BLOCK: F.col(BLOCK) + range_no(position, cuts)}) if cuts else self
+
     def with_seeds(self, seeds: DataFrame) -> Self:
         """Put a row in front of each block that stands for all earlier blocks.
 

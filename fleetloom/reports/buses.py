@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.columns import evaluate_once
 from fleetloom.functions.frames import FRAME_BYTES, additive_checksum, big_endian, clamp, load_pct, rpm
 from fleetloom.functions.times import MILLISECOND, floor_to
+from fleetloom.operators.keyed import join_summary
 from fleetloom.operators.series import Fold
 from fleetloom.operators.tags import tag_logs
 from fleetloom.operators.topics import (
@@ -100,9 +101,9 @@ def check_toggle_flags(messages: DataFrame) -> DataFrame:
         .when((flag == EVEN_FLAG) == (tick % 2 == 0), "correct")
         .otherwise("wrong")
     )
+    nodes = can_frames(messages.where(~F.col("topic").isin(TICK_TOPIC, ENGINE_TOPIC)))
     return (
-        can_frames(messages.where(~F.col("topic").isin(TICK_TOPIC, ENGINE_TOPIC)))
-        .join(ticks, instant, "left")
+        join_summary(nodes, ticks, instant, "left")
         .groupBy(*CHANNEL)
         .agg(
             F.count("*").alias("frames"),

@@ -127,7 +127,7 @@ def find_overlaps(messages: DataFrame, log_files: DataFrame) -> DataFrame:
     spans = messages.groupBy("log_id").agg(
         F.min("publish_time_ns").alias("start_ns"), F.max("publish_time_ns").alias("end_ns")
     )
-    overlaps = overlapping_pairs(tag_logs(spans, log_files), target, "log_id").select(
+    overlaps = overlapping_pairs(materialize(tag_logs(spans, log_files), "log-spans"), target, "log_id").select(
         F.least("earlier", "later").alias("log_a"), F.greatest("earlier", "later").alias("log_b"), *target, "overlap_ns"
     )
     overlaps = materialize(overlaps, "overlaps")
@@ -143,6 +143,7 @@ def find_overlaps(messages: DataFrame, log_files: DataFrame) -> DataFrame:
         .groupBy("logs")
         .agg(F.count("*").alias("instants"))
         .select("*", F.posexplode("logs").alias("place", "log_b"))
+        .repartition("log_b")
         .select("instants", "log_b", F.explode(F.slice("logs", 1, F.col("place"))).alias("log_a"))
         .groupBy(*pair)
         .agg(F.sum("instants").alias("shared_instants"))

@@ -43,7 +43,11 @@ BLOCK_MESSAGES = Knob("spark.fleetloom.blockMessages", 65_536)
 """Length of the blocks into which a series in file order is cut."""
 
 TASK_ROWS = Knob("spark.fleetloom.taskRows", 2_000_000)
-"""Largest group that an iterative method finishes inside one task; larger ones stay distributed."""
+"""Most rows of one group that a task takes on; larger groups are cut further or stay distributed."""
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetloom import files
 from fleetloom.functions.times import floor_div
-from fleetloom.session import configure
+from fleetloom.session import configure, shuffle_partitions
 
 RANGE_BYTES = 16 * 2**20
 
@@ -70,7 +70,7 @@ def byte_ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
 def spread(ranges: DataFrame) -> DataFrame:
     """Deal byte ranges out to tasks in turn. Left alone, Spark would judge the rows by their size and use one task."""
     spark = ranges.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return ranges.repartitionById(tasks, ((F.col("file_no") + F.col("range_no")) % tasks).cast("int"))
 
 

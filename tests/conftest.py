@@ -11,11 +11,11 @@ from tests.rough_tables import write_rough_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session with tiny blocks, so that even short series are cut many times."""
+    """A local session with tiny blocks, so that even short series are cut many times, and two tries per task."""
     session = build_session(
         "fleetloom-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -54,6 +54,12 @@ def test_intervals_of_any_length_are_paired_once(spark):
     )
 
 
+def test_a_crowd_of_equal_intervals_is_paired_in_full(spark):
+    copies = spark.range(700).selectExpr("'same' AS key", "id", "5L AS start_ns", "9L AS end_ns")
+    pairs = overlapping_pairs(copies, ["key"], "id")
+    assert rows_of(pairs.agg(F.count("*"), F.count_distinct("earlier", "later"))) == [(700 * 699 // 2,) * 2]
+
+
 @pytest.fixture(scope="module")
 def busy_topic(spark):
     """200,000 frames over two days, with latencies 0 and up; every 40th is the same idle frame."""

@@ -11,7 +11,7 @@ from fleetloom.operators.ranges import range_no
 from fleetloom.operators.series import Fold, Series
 from fleetloom.operators.smoothing import with_moving_average
 from fleetloom.operators.strict_time import with_strict_time
-from fleetloom.session import BLOCK_MESSAGES
+from fleetloom.session import BLOCK_MESSAGES, TASK_ROWS
 from tests.helpers import assert_same_rows, rows_of
 
 WIDTHS = pytest.mark.parametrize("width", [1, 9, 10**6])
@@ -114,6 +114,15 @@ def test_one_long_series_is_shared_among_tasks(spark):
     assert max(load for _, load in loads) < 40_000 / 5
 
 
+def test_a_block_that_a_stuck_clock_has_crowded_is_cut_further(spark, turn):
+    turn(TASK_ROWS, 1000)
+    rows = spark.range(20_000).selectExpr("id AS seq", "CASE WHEN id % 50 = 0 THEN id ELSE 7777 END AS time_ns")
+    series = Series.by_time(rows, [], ["time_ns", "seq"]).with_crowded_blocks_split()
+    assert max(size for _, size in rows_of(series.per_block().count())) < 20_000 / 5
+    in_order = [seq for _, seq in sorted(rows_of(rows.select("time_ns", "seq")))]
+    assert_same_rows(series.numbered("place").rows.select("place", "seq"), enumerate(in_order, 1))
+
+
 def test_range_numbers(spark):
     cuts = [-3, 0, 1, 5, 6]
     found = spark.range(-5, 9).select("id", range_no(F.col("id"), cuts))

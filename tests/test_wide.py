@@ -2,10 +2,12 @@
 
 import random
 from datetime import datetime
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fleetloom.jobs.line_export import point_lines
@@ -18,6 +20,7 @@ from fleetloom.reports.wide_logs import digest_rows
 from fleetloom.sources.tables import UnreadableInput
 from fleetloom.sources.wide_files import WideFiles
 from fleetloom.store.database import Database
+from fleetloom.store.wide_output import write_wide_files
 from tests.helpers import assert_same_rows, payload, rows_of, table
 from tests.rig_log import rig_log
 
@@ -80,6 +83,18 @@ def test_conversion_against_a_saved_schema_sets_misfits_aside(spark, tmp_path):
         convert_topic_logs(spark, f"{tmp_path}/log", f"{tmp_path}/wide", f"{tmp_path}/schema")
 
 
+def test_tasks_that_die_while_writing_leave_no_rows_doubled_or_lost(spark, tmp_path):
+    def widen_or_die(batch: pa.RecordBatch):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost for the test")
+        return schema.widen(batch)
+
+    schema = WideSchema({"rs232/0x41/id": "integer"})
+    doomed = SimpleNamespace(columns=schema.columns, to_arrow=schema.to_arrow, widen=widen_or_die)
+    write_wide_files(rig_log(spark, 200), doomed, f"{tmp_path}/wide", f"{tmp_path}/rejected")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/wide").select("seq"), rows_of(rig_log(spark, 200).select("seq")))
+
+
 def test_empty_input_gives_an_empty_table_and_missing_input_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="log"):
         convert_topic_logs(spark, f"{tmp_path}/log", f"{tmp_path}/wide")
