@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,9 @@ ARGUMENTS = {
     "--binary": {"action": "store_true", "help": "the input is binary flight logs, not a Parquet table"},
     "--waves": {"type": int, "default": 1, "help": "record progress this many times"},
     "--interval": {"help": "keep running with a batch every so often, such as '1 minute'"},
+    "--batch-bytes": {"type": int, "help": "take a backlog in batches of about this size"},
+    "--since": {"type": date.fromisoformat, "default": date.min, "help": "first UTC day to read"},
+    "--until": {"type": date.fromisoformat, "default": date.max, "help": "last UTC day to read"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "root": {"help": "folder that holds the databases"},
     "tables": {"nargs": "+", "metavar": "DATABASE/MEASUREMENT"},
@@ -153,10 +157,10 @@ def _inventory(spark: SparkSession, args: Arguments) -> DataFrame:
     return Database(spark, args.database).inventory()
 
 
-@_command("sql", "database", "text", "--save")
+@_command("sql", "database", "text", "--since", "--until", "--save")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a read-only SQL query."""
-    return Database(spark, args.database).sql(args.text)
+    return Database(spark, args.database).sql(args.text, (args.since, args.until))
 
 
 @_command("retag", "database")
@@ -178,12 +182,13 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     export_lines(Database(spark, args.database).cells(), args.output)
 
 
-@_command("stream", "job", "input", "output", "--interval", "--log-files")
+@_command("stream", "job", "input", "output", "--interval", "--batch-bytes", "--log-files")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Absorb the files that have arrived in a folder, resuming from the output's checkpoint."""
     job = STREAMS[args.job]
     settings = {"log_files": lambda: _log_files(spark, args)} if job is TopicRateStream else {}
-    job(spark, args.output, **settings).start(args.input, interval=args.interval).awaitTermination()
+    query = job(spark, args.output, **settings).start(args.input, interval=args.interval, batch_bytes=args.batch_bytes)
+    query.awaitTermination()
 
 
 @_command("query", "name", "data_dir", "--save")

@@ -10,8 +10,15 @@ from fleetloom.operators.ranges import quantile_cuts, range_no
 from fleetloom.operators.strict_time import with_strict_time
 from fleetloom.reports.flight_logs import count_points
 from fleetloom.sources.flight_binary import read_flight_logs
-from fleetloom.sources.tables import read_as
-from fleetloom.store.cells import CELL_KEY, POINT_KEY, cell_number, cells_of_flights, winning_cells
+from fleetloom.sources.tables import UnreadableInput, read_as
+from fleetloom.store.cells import (
+    CELL_KEY,
+    POINT_KEY,
+    cell_number,
+    cells_of_flights,
+    stored_flight_points,
+    winning_cells,
+)
 from fleetloom.store.database import Database
 from fleetloom.store.table import VersionedTable
 from fleetloom.workspace import materialize, save
@@ -35,9 +42,11 @@ def load_flight_logs(
     """
     if binary:
         messages = materialize(read_flight_logs(spark, input_path), "flight-messages")
+        if messages.isEmpty():
+            raise UnreadableInput(f"{input_path} holds no binary flight log.")
     else:
         messages = read_as(spark, input_path, "flight_messages")
-    database.points.upsert(cells_of_flights(messages, log_files, vehicle))
+    database.points.upsert(cells_of_flights(messages, log_files, vehicle), outline=stored_flight_points(messages))
     return save(count_points(messages), f"{database.path}/load_reports/{database.points.snapshot().version}")
 
 
@@ -62,7 +71,8 @@ class Backlog:
         return materialize(arrived.union(listed).distinct(), "pending-logs")
 
     def store(self, logs: DataFrame) -> None:
-        self.database.points.upsert(cells_of_flights(self.messages.join(logs, "log_id", "semi"), self.log_files))
+        messages = self.messages.join(logs, "log_id", "semi")
+        self.database.points.upsert(cells_of_flights(messages, self.log_files), outline=stored_flight_points(messages))
 
     def record(self, logs: DataFrame) -> None:
         messages = self.messages.join(logs, "log_id", "semi")

@@ -1,7 +1,7 @@
 """Looking a fixed time back: as-of joins, forward fills and trailing aggregates.
 
-Time is cut into short slots and only neighbouring slots meet, so the work spreads evenly however
-long a series is, and rows are never paired off against each other.
+All are running aggregates over short stretches of time, so the work spreads evenly however long a
+series is, and rows are never paired off against each other.
 """
 
 from collections.abc import Sequence
@@ -12,44 +12,27 @@ from pyspark.sql import functions as F
 from fleetloom.functions.columns import quoted
 from fleetloom.functions.times import floor_div
 from fleetloom.operators.keyed import stack
-from fleetloom.operators.series import Fold, so_far
+from fleetloom.operators.series import Fold, Series, so_far
+from fleetloom.workspace import materialize
 
 # A slot is this many look-backs long, so about one row in so many is also needed by the next slot.
 SLOT_LOOKBACKS = 16
 
 
-def _slots_reached(time: Column, lookback_ns: int) -> Column:
-    width = SLOT_LOOKBACKS * lookback_ns
-    return F.sequence(floor_div(time, width), floor_div(time + lookback_ns, width))
-
-
 def join_as_of(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, tolerance_ns: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], order: Sequence[str], tolerance_ns: int
 ) -> DataFrame:
-    """Give each left row the columns of the latest right row of its key that is at most `tolerance_ns` old.
+    """Give each left row the other columns of the latest right row of its key that is at most `tolerance_ns` old.
 
-    They are null without one. `right` must have one row per key and time; null keys match each other.
+    They are null without one. Both sides have the integer `order` columns: a time, then what settles equal times.
     """
-    found = F.struct(*(name for name in right.columns if name not in keys))
-    offers = right.select(
-        *keys,
-        F.col(right_time).alias("_time"),
-        found.alias("_offer"),
-        F.explode(_slots_reached(F.col(right_time), tolerance_ns)).alias("_slot"),
-    )
-    requests = left.withColumns(
-        {"_time": F.col(left_time), "_slot": floor_div(F.col(left_time), SLOT_LOOKBACKS * tolerance_ns)}
-    )
-    is_request = F.col("_offer").isNull()
-    window = Window.partitionBy("_slot", *keys).orderBy("_time", is_request)
-    match = F.col("_match")
-    return (
-        stack(requests, offers)
-        .withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far(window)))
-        .where(is_request)
-        .withColumn("_match", F.when(F.col("_time") - match[right_time] <= tolerance_ns, match))
-        .select(*left.columns, "_match.*")
-    )
+    time, *ties = order
+    offered = [name for name in right.columns if name not in (*keys, *order)]
+    offers = right.select(*keys, *order, F.struct(time, *offered).alias("_offer"), F.lit(False).alias("_asks"))
+    both = materialize(stack(left.withColumn("_asks", F.lit(True)), offers), "as-of")
+    held = Series.by_time(both, keys, [time, "_asks", *ties]).holding("_match", F.col("_offer")).rows
+    match = F.when(F.col(time) - F.col("_match")[time] <= tolerance_ns, F.col("_match"))
+    return held.where("_asks").select(*left.columns, *(match[name].alias(name) for name in offered))
 
 
 def fill_forward(rows: DataFrame, keys: Sequence[str], time: str, max_age_ns: int) -> DataFrame:
@@ -57,7 +40,7 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], time: str, max_age_ns: in
 
     `rows` has one row per key and time; every other column is filled.
     """
-    now = F.col(time)
+    now, width = F.col(time), SLOT_LOOKBACKS * max_age_ns
     frame = so_far(Window.partitionBy("_slot", *keys).orderBy(time))
 
     def filled(name: str) -> Column:
@@ -66,9 +49,9 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], time: str, max_age_ns: in
         return F.when(age <= max_age_ns, F.last(value, ignorenulls=True).over(frame)).alias(name)
 
     return (
-        rows.withColumn("_slot", F.explode(_slots_reached(now, max_age_ns)))
+        rows.withColumn("_slot", F.explode(F.sequence(floor_div(now, width), floor_div(now + max_age_ns, width))))
         .select("_slot", *keys, time, *(filled(name) for name in rows.columns if name not in (*keys, time)))
-        .where(F.col("_slot") == floor_div(now, SLOT_LOOKBACKS * max_age_ns))
+        .where(F.col("_slot") == floor_div(now, width))
         .drop("_slot")
     )
 

@@ -17,7 +17,6 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetloom import files
 from fleetloom.functions.times import MILLISECOND
-from fleetloom.operators.keyed import join_null_safe
 from fleetloom.operators.ranges import quantile_cuts, range_no
 from fleetloom.session import BLOCK_MESSAGES, BLOCK_MILLIS, TASK_ROWS, shuffle_partitions
 from fleetloom.workspace import materialize
@@ -110,13 +109,15 @@ class Series:
         they then show where to cut it. Spark applies the hash test at the scan, so no other row is parsed.
         """
         spark = self.rows.sparkSession
-        block, position = [BLOCK, *self.keys], F.array(*(F.col(name).cast("bigint") for name in self.order))
-        ticket = F.xxhash64(*self.order, *self.keys)
+        ticket, position = F.xxhash64(*self.order), F.array(*(F.col(name).cast("bigint") for name in self.order))
         spacing = max(TASK_ROWS.get(spark) // _LANDMARKS_PER_TASK, 1)
-        landmarks = self.rows.select(*block, *self.order).where(ticket <= -(2**63) + (2**64 - 1) // spacing)
-        crowded = landmarks.groupBy(*block).count().where(F.col("count") > _LANDMARKS_PER_TASK)
-        inside = join_null_safe(landmarks, crowded, block, "semi").orderBy(ticket).select(position)
-        cuts = sorted(cut for (cut,) in inside.take(_CUTS_PER_PARTITION * shuffle_partitions(spark)))
+        crowded = (
+            self.rows.where(ticket <= -(2**63) + (2**64 - 1) // spacing)
+            .withColumn("_landmarks", F.count("*").over(Window.partitionBy(BLOCK, *self.keys)))
+            .where(F.col("_landmarks") > _LANDMARKS_PER_TASK)
+        )
+        chosen = crowded.orderBy(ticket).select(position).take(_CUTS_PER_PARTITION * shuffle_partitions(spark))
+        cuts = sorted(cut for (cut,) in chosen)
         return self.with_columns(**{BLOCK: F.col(BLOCK) + range_no(position, cuts)}) if cuts else self
 
     def with_seeds(self, seeds: DataFrame) -> Self:

@@ -9,7 +9,7 @@ from fleetloom.operators.ranges import quantile_cuts, range_no
 from fleetloom.sources.tables import read_table
 from fleetloom.store.cells import cells_of_writes, winning_cells
 from fleetloom.store.database import Database
-from fleetloom.workspace import work_folder
+from fleetloom.workspace import materialize, work_folder
 
 CURRENT_BY_SPEED = """
     SELECT GPS.vehicle, CAST(GPS.Spd - GPS.Spd % 5 AS INT) AS speed_band,
@@ -71,7 +71,8 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the points under cleaned vehicle tags, and report what became of each old tag's cells."""
-    return retag_vehicles(winning_cells(_written_cells(spark, data_dir)), _new_database(spark).points)
+    stored = materialize(winning_cells(_written_cells(spark, data_dir)), "cells")
+    return retag_vehicles(stored, _new_database(spark).points)
 
 
 def field_downsample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from fleetloom.operators.topics import (
     in_family,
     with_data_bytes,
 )
+from fleetloom.workspace import materialize
 
 # The flag byte of a node's frame, and its value on even and on odd ticks.
 FLAG_BYTE = 4
@@ -146,7 +147,7 @@ def high_speed_episodes(messages: DataFrame, start_rpm: int = 5000, end_rpm: int
     # A frame between the two limits decides nothing and inherits the last decision.
     decision = F.when(speed >= start_rpm, True).when(speed < end_rpm, False)
     return (
-        channel_series(can_frames(messages, ENGINE_TOPIC))
+        channel_series(materialize(can_frames(messages, ENGINE_TOPIC), "frames"))
         .holding("high", decision)
         .where(F.col("high").isNotNull())
         .runs("high", end_ns=Fold(F.max, F.col("publish_time_ns")), peak_rpm=Fold(F.max, speed))

@@ -7,7 +7,7 @@ from fleetloom.functions.columns import total
 from fleetloom.functions.geo import great_circle_m
 from fleetloom.functions.json_values import as_integer, as_string
 from fleetloom.functions.times import SECOND, is_usable
-from fleetloom.operators.flights import Field, of_type, point_values, position_fixes
+from fleetloom.operators.flights import Field, flight_points, of_type, point_values, position_fixes
 from fleetloom.operators.keyed import join_summary, stack
 from fleetloom.operators.lookback import aggregate_before
 from fleetloom.operators.patches import label_patches
@@ -59,7 +59,7 @@ def mode_segments(messages: DataFrame) -> DataFrame:
         messages, new_mode=Field("MODE", "Mode", as_integer), roll=Field("ATT", "Roll"), demand=Field("ATT", "DesRoll")
     ).withColumn("error", F.col("roll") - F.col("demand"))
     segments = (
-        Series.by_seq(points, ["log_id"])
+        Series.by_seq(materialize(points.select("log_id", "seq", "raw_ns", "new_mode", "error"), "points"), ["log_id"])
         .holding("flight_mode", F.col("new_mode"))
         .where(F.col("flight_mode").isNotNull())
         .runs(
@@ -93,7 +93,8 @@ def conditions_before_errors(messages: DataFrame, span_ns: int = 5 * SECOND) ->
         "max_vibe": Fold(F.max, F.col("vibe")),
         "min_sats": Fold(F.min, F.col("sats")),
     }
-    conditions = aggregate_before(errors, context, ["log_id"], "raw_ns", span_ns, **folds).fillna(0, "context_points")
+    instants = flight_points(of_type(messages, "ERR"))
+    conditions = aggregate_before(instants, context, ["log_id"], "raw_ns", span_ns, **folds).fillna(0, "context_points")
     return join_summary(errors, conditions, ["log_id", "raw_ns"]).select("log_id", "seq", "raw_ns", *codes, *folds)
 
 

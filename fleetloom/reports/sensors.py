@@ -9,7 +9,6 @@ from fleetloom.functions.times import MILLISECOND, SECOND, floor_div, floor_to
 from fleetloom.operators.correlation import correlate, pair_moments
 from fleetloom.operators.deadband import thin_by_deadband
 from fleetloom.operators.flights import position_fixes
-from fleetloom.operators.keyed import latest
 from fleetloom.operators.lookback import join_as_of
 from fleetloom.operators.segmentation import steady_stretches
 from fleetloom.operators.series import BLOCK, Fold, Series
@@ -61,12 +60,10 @@ def geotag(
 ) -> DataFrame:
     """Every reading with its vehicle's latest position fix, if there is one at most `max_age_ns` old."""
     fixes = tag_logs(position_fixes(flight_messages), log_files).dropna(subset="vehicle")
-    positions = latest(fixes, ["raw_ns", "vehicle"], ["log_id", "seq"])
-    positions = positions.select("vehicle", F.col("raw_ns").alias("fix_ns"), "lat", "lng", F.lit(None).alias("salt"))
-    # Untagged logs can match nothing, and are kept apart so that they do not pile up in one group.
-    salt = F.when(F.col("vehicle").isNull(), F.col("log_id"))
-    readings = tag_logs(sensor_readings(messages), log_files).withColumn("salt", salt)
-    placed = join_as_of(readings, positions, ["vehicle", "salt"], "publish_time_ns", "fix_ns", max_age_ns)
+    order = ["publish_time_ns", "log_id", "seq"]
+    times = {"publish_time_ns": F.col("raw_ns"), "fix_ns": F.col("raw_ns")}
+    positions = fixes.withColumns(times).select("vehicle", *order, "fix_ns", "lat", "lng")
+    placed = join_as_of(tag_logs(sensor_readings(messages), log_files), positions, ["vehicle"], order, max_age_ns)
     return placed.select("log_id", "seq", "vehicle", "value_raw", "fix_ns", "lat", "lng")
 
 

@@ -47,7 +47,7 @@ _LAYOUT = pa.schema(
     | {name: pa.string() for name in ("name", "codes", "fields")}
 )
 _RECORD = pa.schema(
-    dict.fromkeys(("log_id", "part_no", "range_no", "offset"), pa.int64())
+    dict.fromkeys(("log_id", "file_no", "range_no", "offset"), pa.int64())
     | {"msg_type": pa.string(), "boot_us": pa.float64(), "fields_json": pa.string()}
 )
 
@@ -72,7 +72,7 @@ def read_flight_logs(spark: SparkSession, path: str, range_bytes: int = RANGE_BY
 
 
 def _with_clock(records: DataFrame) -> DataFrame:
-    position = F.struct("part_no", "offset")
+    position = F.struct("file_no", "offset")
     week, boot_us = as_number(member("GWk")), F.col("boot_us")
     booted_s = GPS_EPOCH_S + week * GPS_WEEK_S + as_number(member("GMS")) / 1e3 - GPS_LEAP_S - boot_us / 1e6
     boots = (
@@ -81,7 +81,7 @@ def _with_clock(records: DataFrame) -> DataFrame:
         .groupBy("log_id")
         .agg(F.min_by(booted_s, position).alias("booted_s"))
     )
-    ordered = Series.by_prefix(records, ["log_id"], ["part_no", "range_no", "offset"]).running(
+    ordered = Series.by_prefix(records, ["log_id"], ["file_no", "range_no", "offset"]).running(
         place=Fold(F.sum, F.lit(1)), clock=Fold(F.max, F.when(boot_us.isNotNull(), F.struct(position, boot_us)))
     )
     return ordered.rows.join(materialize(boots, "boot-times"), "log_id", "left").select(
@@ -181,7 +181,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bodies = {type_no: body for type_no, (_, body, _) in layouts.items()} | {FMT_TYPE: FMT_BODY}
         lengths = {type_no: _HEADER_BYTES + body.size for type_no, body in bodies.items()}
         base, data = _read_around(part, _run_up(part, lengths), part["stop"])
-        origin, records = (part["log_id"], part["part_no"], part["range_no"]), []
+        origin, records = (part["log_id"], part["file_no"], part["range_no"]), []
         for start in _record_starts(data, lengths):
             if part["start"] <= base + start < part["stop"] and data[start + 2] in layouts:
                 layout, body, names = layouts[data[start + 2]]

@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom import files
@@ -40,7 +40,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or all files under a folder, as file_no, path, size, log_id and part_no within the log.
+    """A file, or all files under a folder, as file_no in path order, path, size and log_id.
 
     Unlike Spark's own sources this lists empty files too. Names starting with `.` or `_` are skipped.
     """
@@ -49,14 +49,13 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     entry = filesystem.get_file_info(root)
     entries = [entry] if entry.is_file else filesystem.get_file_info(fs.FileSelector(root, recursive=True))
     sizes = {entry.path.removeprefix(root): entry.size for entry in entries if entry.is_file}
-    visible = {uri + name: size for name, size in sizes.items() if "/." not in name and "/_" not in name}
+    visible = {uri + name: size for name, size in sorted(sizes.items()) if "/." not in name and "/_" not in name}
     listing = {
         "file_no": pa.array(range(len(visible)), pa.int64()),
         "path": pa.array(list(visible), pa.string()),
         "size": pa.array(list(visible.values()), pa.int64()),
     }
-    found = spark.createDataFrame(pa.table(listing)).withColumn("log_id", log_id_of(F.col("path")))
-    return found.withColumn("part_no", F.row_number().over(Window.partitionBy("log_id").orderBy("path")) - 1)
+    return spark.createDataFrame(pa.table(listing)).withColumn("log_id", log_id_of(F.col("path")))
 
 
 def byte_ranges(listing: DataFrame, range_bytes: int) -> DataFrame:

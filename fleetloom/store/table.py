@@ -118,10 +118,17 @@ class VersionedTable:
         self.replace(rows, partitions=(), batch_id=batch_id)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+        outline: DataFrame | None = None,
     ) -> None:
-        """Rewrite the partitions that `rows` fall into as `combine(their stored rows, rows)`."""
-        touched = self.touched_by(rows)
+        """Rewrite the partitions that `rows` fall into as `combine(their stored rows, rows)`.
+
+        Finding those takes a pass over `rows`, or over a cheaper `outline` that falls into the same ones.
+        """
+        touched = self.touched_by(rows if outline is None else outline)
         self.replace(combine(self.read(touched), rows), touched, batch_id)
 
     def replace(

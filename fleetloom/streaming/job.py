@@ -56,14 +56,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, *landings: str, interval: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files in the `landings` folders, every `interval` or else only until all are absorbed."""
+    def start(self, *landings: str, interval: str | None = None, batch_bytes: int | None = None) -> StreamingQuery:
+        """Follow the Parquet files in the `landings` folders, every `interval` or else only until all are absorbed.
+
+        With `batch_bytes` a backlog is taken in batches of about that size, oldest files first.
+        """
         reader = (
             self.spark.readStream.schema(SCHEMAS[self.source])
             .option("recursiveFileLookup", "true")
             # By default Spark ignores a file that was written a week before the newest it has seen.
             .option("maxFileAge", "36500d")
         )
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         arrivals = stack(*(reader.parquet(files.require(self.spark, landing)) for landing in landings))
         writer = self.prepare(arrivals).writeStream.foreachBatch(self.absorb)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

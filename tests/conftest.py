@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "fleetloom-tests",
         {
             "spark.master": "local[*,2]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,19 +1,36 @@
 """Every named query against its statement in plain SQL, on the fleet's tables with very dirty rows mixed in."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fleetloom.plans.catalog import named_queries
 from fleetloom.plans.statements import plain_statements
-from tests.helpers import assert_same_rows, duckdb_over
+from tests.helpers import assert_same_rows, duckdb_over, rows_of
 
 STATEMENTS = plain_statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The columns and rows of the selected queries. One small query leaves most cores idle, so several run at once."""
+
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        result = named_queries()[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_statement_says(spark, data_dir, name):
-    result = named_queries()[name](spark, data_dir)
-    expected = duckdb_over(data_dir).sql(STATEMENTS[name])
-    assert result.columns == expected.columns
-    rows = expected.fetchall()
-    assert rows, "these tables give the query nothing to find"
-    assert_same_rows(result, rows)
+def test_query_returns_what_its_statement_says(results, data_dir, name):
+    statement = duckdb_over(data_dir).sql(STATEMENTS[name])
+    expected = statement.fetchall()
+    assert expected, "these tables give the query nothing to find"
+    columns, rows = results[name].result()
+    assert columns == statement.columns
+    assert_same_rows(rows, expected)

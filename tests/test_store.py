@@ -1,5 +1,7 @@
 """The store: atomic and repeatable writes, tables by name, and read-only SQL."""
 
+from datetime import date
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -92,6 +94,12 @@ def test_queries_are_answered(database, query, answer):
     assert rows_of(database.sql(query)) == answer
 
 
+def test_only_the_days_and_the_table_asked_for_are_read(database):
+    first_day, later = (database.sql("TABLE gps", (day, day)) for day in (date(1970, 1, 1), date(1970, 1, 2)))
+    assert (len(first_day.inputFiles()), first_day.count()) == (1, 1)
+    assert (later.inputFiles(), later.count()) == ([], 0)
+
+
 @pytest.mark.parametrize(
     "statement",
     [
@@ -131,6 +139,8 @@ def test_flight_load_names_what_is_wrong_with_its_input(spark, tmp_path):
         load_flight_logs(spark, f"{tmp_path}/nowhere", stored)
     with pytest.raises(UnreadableInput, match="junk"):
         load_flight_logs(spark, f"{tmp_path}/junk", stored)
+    with pytest.raises(UnreadableInput, match="no binary flight log"):
+        load_flight_logs(spark, f"{tmp_path}/junk", stored, binary=True)
     with pytest.raises(UnreadableInput, match="lacks fields_json"):
         load_flight_logs(spark, f"{tmp_path}/other", stored)
     assert stored.measurements() == []

@@ -103,3 +103,12 @@ def test_a_late_write_unites_two_sessions(spark, tmp_path, deliver):
     first = [write(1, -DAY), write(2, DAY - 10 * SECOND), write(3, DAY + 10 * SECOND)]
     deliver(job, first, [write(4, DAY, measurement="GPS")], job.seen.table)
     assert_same_rows(job.result(), [("v", -DAY, -DAY, 1, 1), ("v", DAY - 10 * SECOND, DAY + 10 * SECOND, 3, 2)])
+
+
+def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path):
+    for write_id in range(3):
+        table(spark, "point_writes", [write(write_id, 0)]).coalesce(1).write.parquet(f"{tmp_path}/landing/{write_id}")
+    job = LatestValuesStream(spark, f"{tmp_path}/job")
+    job.start(f"{tmp_path}/landing", batch_bytes=1).awaitTermination()
+    assert job.values.snapshot().batch_id == 2
+    assert_same_rows(job.result().select("write_id"), [(2,)])

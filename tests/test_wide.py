@@ -78,7 +78,7 @@ def test_conversion_against_a_saved_schema_sets_misfits_aside(spark, tmp_path):
     conversion = convert_topic_logs(spark, f"{tmp_path}/log", f"{tmp_path}/wide", f"{tmp_path}/schema")
     assert_same_rows(conversion.table(), [(2, 1, None, None, 2.0, 1, 0), (4, 3, None, None, None, 1, 1)])
     misfits = [(1, 0, "t/data[0]", 300, None, None, None), (1, 1, "t/level", None, None, None, "high")]
-    assert_same_rows(conversion.rejected, misfits)
+    assert_same_rows(conversion.rejected, [*misfits, (1, 0, "t/extra", 1, None, None, None)])
     with pytest.raises(FileExistsError):
         convert_topic_logs(spark, f"{tmp_path}/log", f"{tmp_path}/wide", f"{tmp_path}/schema")
 
