@@ -19,6 +19,9 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # One log can hold a third of a table, so a join on it should be split even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry packs into a dozen bytes a message, so a few megabytes are already worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
     # The JVM never compiles a longer method, and tables of many columns generate such.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Otherwise a small cached micro-batch is written as one file per shuffle partition.
@@ -54,7 +57,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. Every source calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    # Left alone, Spark starts a task for each partition folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    for key, value in (PREFERRED_SETTINGS | listing).items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
@@ -65,6 +70,8 @@ def build_session(app_name: str = "fleetloom", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Recording a Python call site for each expression is slow on tables of hundreds of columns.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Enough that a stream need not compile its code again for every batch.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName(app_name).config(map=tuned | (settings or {}))
     return configure(builder.getOrCreate())
