@@ -103,7 +103,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("convert", "input", "output", "--schema", "--format")
 def _convert(spark: SparkSession, args: Arguments) -> DataFrame:
     """Convert topic logs to a wide Parquet table."""
-    return convert_topic_logs(spark, args.input, args.output, args.schema, args.format).column_report()
+    conversion = convert_topic_logs(spark, args.input, args.output, args.schema, args.format)
+    return conversion.column_report().orderBy("column_no")
 
 
 @_command("freeze-schema", "input", "log_files", "output", "--format")

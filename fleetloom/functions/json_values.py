@@ -98,8 +98,8 @@ def with_integer_list(rows: DataFrame, raw: Column, key: str) -> DataFrame:
 
 
 def holds_no_scalar(value: Column) -> Column:
-    """Whether a variant consists of nothing but keys, brackets and nulls."""
-    return F.to_json(value).rlike(r'(?s)\A(?:"(?:[^"\\]++|\\.)*+":|null|[{}\[\],])*+\z')
+    """Whether an object or list consists of nothing but keys, brackets and nulls."""
+    return value.cast("string").rlike(r'(?s)\A(?:"(?:[^"\\]++|\\.)*+":|null|[{}\[\],])*+\z')
 
 
 def value_type() -> Column:

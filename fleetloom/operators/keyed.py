@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.session import shuffle_partitions
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is last by `order`. Losers are dropped before the shuffle.
@@ -39,9 +41,16 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], share_ro
     A key's left rows are dealt into shares of about `share_rows`, and its right rows are sent to each share.
     """
     shares = left.groupBy(*keys).agg(F.ceil(F.count("*") / share_rows).alias("_shares"))
-    dealt = join_summary(left, shares, keys).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), "_shares"))
-    sent = join_summary(right, shares, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    return join_null_safe(dealt.drop("_shares"), sent.drop("_shares").hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = join_summary(rows, shares, keys).withColumn("_salt", salt)
+        keyed = marked.select(*rows.columns, F.struct(*keys, "_salt").alias("_share"))
+        # A fixed number of partitions keeps Spark from merging them again for being small.
+        return keyed.repartition(shuffle_partitions(rows.sparkSession), "_share")
+
+    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), "_shares"))
+    sent = salted(right, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return dealt.join(sent.drop(*keys), "_share").drop("_share")
 
 
 def stack(*parts: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetloom.operators.keyed import join_summary, stack
 from fleetloom.operators.series import Fold, Series
@@ -23,6 +24,8 @@ ORDER = ("publish_time_ns", "seq")
 # Costs closer than this share are equal, and the earliest cut wins.
 _TIE = 1e-9
 
+_PARTS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "mean": pa.float64()}))
+
 
 def steady_stretches(rows: DataFrame, keys: Sequence[str], value: str, min_length: int, min_gain: float) -> DataFrame:
     """Split each series at its best cut for as long as that lowers the cost by more than `min_gain`.
@@ -110,8 +113,8 @@ class _Splitter:
             chunks = np.pad(centred, (0, -len(values) % self.CHUNK)).reshape(-1, self.CHUNK)
             self.sag = np.abs(np.cumsum(chunks - chunks.mean(axis=1, keepdims=True), axis=1)).max(axis=1)
 
-    def stretches(self, min_gain: float) -> Iterator[tuple[int, int]]:
-        """The start and stop of each final stretch."""
+    def stretches(self, min_gain: float) -> Iterator[tuple[int, int, float]]:
+        """The start, stop and mean of each final stretch."""
         pending = [(0, len(self.values))]
         while pending:
             start, stop = pending.pop()
@@ -122,7 +125,7 @@ class _Splitter:
                 if gains[best] > min_gain:
                     pending += [(start, start + places[best]), (start + places[best], stop)]
                     continue
-            yield start, stop
+            yield start, stop, self.values[start:stop].mean()
 
     def _score_all(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, float]:
         """The places where a stretch may be cut, their gains, and its cost."""
@@ -149,19 +152,25 @@ class _Splitter:
 
 
 def _split_in_tasks(rows: DataFrame, keys: Sequence[str], min_length: int, min_gain: float) -> DataFrame:
-    def split(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by([(name, "ascending") for name in ORDER])
-        values = ordered["value"].to_numpy()
-        starts, stops = np.array(list(_Splitter(values, min_length).stretches(min_gain))).T
-        figures = {
-            "start_seq": ordered["seq"].take(starts),
-            "start_ns": ordered["publish_time_ns"].take(starts),
-            "end_ns": ordered["publish_time_ns"].take(stops - 1),
-            "length": stops - starts,
-            "mean": [values[start:stop].mean() for start, stop in zip(starts, stops)],
-        }
-        return pa.table({key: ordered[key].take(starts) for key in keys} | figures)
-
-    key_schema = rows.select(*keys).schema.toDDL()
-    schema = f"{key_schema}, start_seq bigint, start_ns bigint, end_ns bigint, length bigint, mean double"
-    return rows.groupBy(*keys, "_skipped").applyInArrow(split, schema)
+    """Finish stretches that are known to fit a task. As lists, thousands of short ones travel in one batch."""
+
+    def split_each(stretches: pa.Array) -> pa.Array:
+        splitters = (_Splitter(stretch.values.to_numpy(), min_length) for stretch in stretches)
+        return pa.array([list(splitter.stretches(min_gain)) for splitter in splitters], _PARTS)
+
+    def described(part: Column) -> Column:
+        first, last = F.get("readings", part["start"]), F.get("readings", part["stop"] - 1)
+        return F.struct(
+            first["seq"].alias("start_seq"),
+            first["publish_time_ns"].alias("start_ns"),
+            last["publish_time_ns"].alias("end_ns"),
+            (part["stop"] - part["start"]).cast("bigint").alias("length"),
+            part["mean"].alias("mean"),
+        )
+
+    return (
+        rows.groupBy(*keys, "_skipped")
+        .agg(F.sort_array(F.collect_list(F.struct(*ORDER, "value"))).alias("readings"))
+        .withColumn("parts", F.arrow_udf(split_each, from_arrow_type(_PARTS))("readings.value"))
+        .select(*keys, F.inline(F.transform("parts", described)))
+    )

@@ -63,6 +63,7 @@ def leaf_changes(messages: DataFrame, log_files: DataFrame) -> DataFrame:
         .join(sizes, channel, "right")
         .withColumn("leaf", F.when(2 * F.col("cells") > F.col("readable_messages"), F.struct("column_name", "type")))
     )
+    # A channel has fewer usual leaves than twice those of its average message, so this map stays small.
     shapes = usual.groupBy(*channel).agg(F.map_from_entries(F.collect_list("leaf")).alias("shape"))
     types = F.map_zip_with(
         "previous_shape", "shape", lambda _, old, new: F.struct(old.alias("old_type"), new.alias("new_type"))

@@ -133,6 +133,7 @@ def find_overlaps(messages: DataFrame, log_files: DataFrame) -> DataFrame:
     overlaps = materialize(overlaps, "overlaps")
 
     # Instants are counted per combination of logs, so pairs are formed once per combination and not per instant.
+    # The logs of a combination all overlap, which makes its list far shorter than their share of the result.
     involved = overlaps.select(F.explode(F.array(*pair)).alias("log_id")).distinct()
     instants = messages.join(involved, "log_id", "semi").select("log_id", "publish_time_ns").distinct()
     shared = (

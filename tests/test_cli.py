@@ -1,7 +1,12 @@
 """The command line, from raw input to answers."""
 
+import shutil
+from datetime import datetime
+
 from fleetloom.cli import main
+from fleetloom.streaming.topics import TopicRateStream
 from tests.helpers import payload, table
+from tests.rough_tables import write_tables
 
 
 def shown(capsys) -> list[list[str]]:
@@ -34,3 +39,43 @@ def test_a_named_query_can_be_saved(spark, rough_dir, tmp_path):
 def test_a_mistake_is_one_line_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["load-wide", f"{tmp_path}/nowhere", str(tmp_path)]) == 1
     assert capsys.readouterr().err == f"fleetloom: Input not found: {tmp_path}/nowhere\n"
+
+
+def test_every_other_command_runs(spark, tmp_path, capsys):
+    landed = datetime(2026, 3, 2)
+    write_tables(
+        tmp_path,
+        {
+            "log_files": [(1, "path", "flight", " Kite", None, landed), (2, "path", "topic", "kite", None, landed)],
+            "flight_messages": [(1, 0, "BAT", 1.0, '{"Volt": 12}')],
+            "topic_messages": [(2, 0, "t", 2, 1, payload(x=1))],
+            "point_writes": [(1, landed, "BAT", "kite", 10**9, "Curr", 3.0, None)],
+        },
+    )
+    (tmp_path / "landing").mkdir()
+    shutil.copy(tmp_path / "topic_messages.parquet", tmp_path / "landing")
+
+    def run(command: str) -> list[list[str]]:
+        assert main([word.replace("@", f"{tmp_path}/") for word in command.split()]) == 0
+        return shown(capsys)
+
+    run("load-writes @point_writes.parquet @db")
+    run("load-backlog @flight_messages.parquet @log_files.parquet @db")
+    run("backfill @flight_messages.parquet @log_files.parquet @db")
+    run("retag @db")
+    run("freeze-schema @topic_messages.parquet @log_files.parquet @schema.json")
+    run("convert @topic_messages.parquet @wide --schema @schema.json")
+    assert run("admit @wide @verdicts") == []
+    run("load-wide @wide @db --log-files @log_files.parquet")
+    assert [row[2] for row in run("tables @db") if row[0] == "BAT"] == ["vehicle", "time_ns", "Curr", "Volt"]
+    assert sorted(row[:3] for row in run("inventory @db")) == [["BAT", "kite", "1"], ["sensor_data", "kite", "1"]]
+
+    run("rollup @db @rollups")
+    run("export @db @lines")
+    lines = sorted(file.read_text() for file in (tmp_path / "lines").rglob("part-*"))
+    assert lines == [
+        "BAT,vehicle=kite Curr=3.0,Volt=12.0 1000000000\n",
+        "sensor_data,vehicle=kite log_time=2i,t/x=1i 1\n",
+    ]
+    run("stream topic-rates @landing @rates --log-files @log_files.parquet")
+    assert TopicRateStream(spark, f"{tmp_path}/rates").result().where("vehicle = 'kite'").count() == 2
