@@ -1,6 +1,6 @@
 """What all streaming jobs share: a folder of arriving files, a checkpoint, and tables updated once per batch.
 
-Telemetry comes hours or days late and must still count, so most jobs can set no watermark, and
+Telemetry comes hours or days late and must still count, so the jobs can set no watermark, and
 one endless log can fill a third of a batch. Spark's state store would then grow without limit
 and push that log through one task. The jobs therefore keep what they must remember in tables and
 absorb each micro-batch with the same split-up operators as the batch jobs.

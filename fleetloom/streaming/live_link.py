@@ -19,6 +19,10 @@ _FIELD = ("measurement", "vehicle", "field_name")
 _FIELD_SCHEMA = "measurement string, vehicle string, field_name string"
 
 
+def _seen_writes(spark: SparkSession, folder: str, time: str) -> SeenRows:
+    return SeenRows(spark, f"{folder}/seen", f"write_id bigint, {time} bigint", ["write_id"], time)
+
+
 class LatestValuesStream(StreamJob):
     """The newest value of every field of every vehicle. A late write about an older time replaces nothing."""
 
@@ -43,44 +47,33 @@ class LatestValuesStream(StreamJob):
 class LiveRollupStream(StreamJob):
     """Rolls numeric writes up into ten-second windows. Writes over a minute late are only counted, and set aside.
 
-    Files must land in order of receipt, give or take `landing_disorder`. A retry carries the receipt time
-    of its original, so Spark's own deduplication can forget a write as soon as that much time has passed.
+    A retry carries the receipt time of its original, so while files land in order of receipt, hardly any
+    earlier write has to be looked at to recognise one.
     """
 
     source = "point_writes"
     WINDOW_NS = 10 * SECOND
     LATE_NS = 60 * SECOND
 
-    def __init__(self, spark: SparkSession, folder: str, landing_disorder: str = "1 hour"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
             f"{_FIELD_SCHEMA}, window_start_ns bigint, on_time bigint, late bigint, "
             "min_value double, max_value double, value_sum double"
         )
-        self.landing_disorder = landing_disorder
         self.windows = VersionedTable(spark, f"{folder}/windows", schema, day_of="window_start_ns")
         self.late_writes = VersionedTable(spark, f"{folder}/late_writes", SCHEMAS[self.source])
+        self.seen = _seen_writes(spark, folder, "received_ns")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        deadline_us = floor_div(F.col("time_ns"), MICROSECOND) + self.LATE_NS // MICROSECOND
-        received_us = F.unix_micros(F.col("received_at").cast("timestamp"))
-        return (
-            arrivals.where(is_finite(F.col("value_num")))
-            .withColumn("is_late", received_us > deadline_us)
-            # A watermark starts at 1970 and would drop what a receiver without a clock has dated earlier.
-            .withColumn("received", F.timestamp_micros(F.greatest(received_us, F.lit(1))))
-            .withWatermark("received", self.landing_disorder)
-            .dropDuplicates(["write_id", "received"])
-        )
+        received_ns = F.unix_micros(F.col("received_at").cast("timestamp")) * MICROSECOND
+        return arrivals.where(is_finite(F.col("value_num"))).withColumn("received_ns", received_ns)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("is_late")
+        is_late = F.col("received_ns") - self.LATE_NS > F.col("time_ns")
         timely = F.when(~is_late, F.col("value_num"))
-        with cached(batch):
-            # Counting also lets the deduplication commit its state when no table needs the batch.
-            if not batch.count():
-                return
-            single_writes = batch.select(
+        with cached(self.seen.unseen(batch)) as new:
+            single_writes = new.select(
                 "measurement",
                 blank_as_null(F.col("vehicle")).alias("vehicle"),
                 "field_name",
@@ -89,8 +82,9 @@ class LiveRollupStream(StreamJob):
                 is_late.cast("bigint").alias("late"),
                 *(timely.alias(name) for name in ("min_value", "max_value", "value_sum")),
             )
-            self.late_writes.append(batch.where(is_late).select(*self.late_writes.columns()), batch_id)
+            self.late_writes.append(new.where(is_late).select(*self.late_writes.columns()), batch_id)
             self.windows.merge(single_writes, self._combine, batch_id)
+            self.seen.remember(new, batch_id)
 
     @staticmethod
     def _combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -112,7 +106,7 @@ class LinkSessionStream(StreamJob):
         schema = "vehicle string, start_ns bigint, end_ns bigint, writes bigint, measurements array<string>"
         self.max_gap_ns = max_gap_ns
         self.sessions = VersionedTable(spark, f"{folder}/sessions", schema, day_of="end_ns")
-        self.seen = SeenRows(spark, f"{folder}/seen", "write_id bigint, time_ns bigint", ["write_id"], "time_ns")
+        self.seen = _seen_writes(spark, folder, "time_ns")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(F.col("vehicle") != "").select("write_id", "vehicle", "time_ns", "measurement")

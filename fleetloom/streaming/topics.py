@@ -30,7 +30,8 @@ from fleetloom.streaming.memory import SeenRows, SeriesTails
 _MESSAGE = "log_id bigint, seq bigint, topic string, publish_time_ns bigint"
 
 
-def _seen_messages(spark: SparkSession, folder: str, schema: str = "log_id bigint, seq bigint, publish_time_ns bigint"):
+def _seen_messages(spark: SparkSession, folder: str, *more_columns: str) -> SeenRows:
+    schema = ", ".join(["log_id bigint, seq bigint, publish_time_ns bigint", *more_columns])
     return SeenRows(spark, f"{folder}/seen", schema, ["log_id", "seq"], "publish_time_ns")
 
 
@@ -176,7 +177,7 @@ class FramePairStream(StreamJob):
         )
         self.tolerance_ns = tolerance_ns
         self.pairs = VersionedTable(spark, f"{folder}/pairs", pair)
-        self.seen = _seen_messages(spark, folder, f"{_MESSAGE}, word bigint")
+        self.seen = _seen_messages(spark, folder, "topic string", "word bigint")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(F.col("topic").isin(TICK_TOPIC, ENGINE_TOPIC))
