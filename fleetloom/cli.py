@@ -128,10 +128,11 @@ def _load_wide(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command("load-topics", "input", "database", "--measurement", "--vehicle", "--log-files", "--schema", "--format")
-def _load_topics(spark: SparkSession, args: Arguments) -> None:
-    """Convert topic logs, load them and verify the counts."""
-    database, log_files = Database(spark, args.database), _log_files(spark, args)
-    load_topic_logs(spark, args.input, database, args.measurement, args.vehicle, log_files, args.schema, args.format)
+def _load_topics(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Convert topic logs, load them, verify the counts and show how many values were set aside."""
+    target = (Database(spark, args.database), args.measurement, args.vehicle, _log_files(spark, args))
+    conversion = load_topic_logs(spark, args.input, *target, args.schema, args.format)
+    return conversion.rejected.groupBy("column_name").count().withColumnRenamed("count", "rejected")
 
 
 @_command("load-writes", "input", "database")

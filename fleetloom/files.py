@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Iterable
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -39,11 +38,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def fit_within(spark: SparkSession, uris: Iterable[str], limit_bytes: int) -> bool:
-    """Whether files, named as by `DataFrame.inputFiles`, are together no larger than `limit_bytes`."""
+def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The size of a few files, named as by `DataFrame.inputFiles`."""
     located = (_resolve(spark, unquote(uri)) for uri in uris)
-    sizes = (filesystem.getFileStatus(location).getLen() for filesystem, location in located)
-    return all(so_far <= limit_bytes for so_far in accumulate(sizes))
+    return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in located)
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -24,6 +24,7 @@ from fleetloom.workspace import materialize
 BLOCK = "_block"
 
 # An input that a single task could read needs no check for crowded blocks.
+SMALL_INPUT_FILES = 128
 SMALL_INPUT_BYTES = 128 * 2**20
 _LANDMARKS_PER_TASK = 32
 _CUTS_PER_PARTITION = 4
@@ -64,7 +65,8 @@ class Series:
         """Series ordered by integers, first a time in nanoseconds. Runs a light job if the input is large."""
         spark = rows.sparkSession
         series = cls.by_width(rows, keys, order, BLOCK_MILLIS.get(spark) * MILLISECOND)
-        small = files.fit_within(spark, rows.inputFiles(), SMALL_INPUT_BYTES)
+        inputs = rows.inputFiles()
+        small = len(inputs) <= SMALL_INPUT_FILES and files.total_bytes(spark, inputs) <= SMALL_INPUT_BYTES
         return series if small else series.with_crowded_blocks_split()
 
     @classmethod

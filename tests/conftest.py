@@ -1,11 +1,11 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetloom.session import BLOCK_MESSAGES, BLOCK_MILLIS, Knob, build_session
+from fleetloom.session import BLOCK_MESSAGES, BLOCK_MILLIS, build_session
 from tests.rough_tables import write_rough_tables
 
 
@@ -29,17 +29,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def turn(spark: SparkSession) -> Iterator:
-    """Set a knob for the length of one test."""
+def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for the length of one test."""
     before = {}
 
-    def set_knob(knob: Knob, value: int) -> None:
-        before.setdefault(knob.key, knob.get(spark))
-        spark.conf.set(knob.key, value)
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
 
-    yield set_knob
+    yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

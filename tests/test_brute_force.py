@@ -114,8 +114,8 @@ def test_clipped_latency(spark, data_dir):
     assert_same_rows(topics.latency_clipped_baseline(spark, data_dir), clipped_baselines(data_dir))
 
 
-def test_clipped_latency_of_groups_too_large_for_a_task(spark, rough_dir, turn):
-    turn(TASK_ROWS, 100)
+def test_clipped_latency_of_groups_too_large_for_a_task(spark, rough_dir, setting):
+    setting(TASK_ROWS.key, 100)
     assert_same_rows(topics.latency_clipped_baseline(spark, rough_dir), clipped_baselines(rough_dir))
 
 
@@ -142,8 +142,8 @@ def test_change_points(spark, data_dir):
     assert_same_rows(sensors.sensor_change_points(spark, data_dir), level_stretches(data_dir))
 
 
-def test_change_points_of_series_too_long_for_a_task(spark, rough_dir, turn):
-    turn(TASK_ROWS, 60)
+def test_change_points_of_series_too_long_for_a_task(spark, rough_dir, setting):
+    setting(TASK_ROWS.key, 60)
     assert_same_rows(sensors.sensor_change_points(spark, rough_dir), level_stretches(rough_dir))
 
 

@@ -17,12 +17,13 @@ def shown(capsys) -> list[list[str]]:
 def test_load_verify_and_ask(spark, tmp_path, capsys):
     settings = [(1, seq, "PARM", 1.0, "{}") for seq in range(3)]
     table(spark, "flight_messages", settings).write.parquet(f"{tmp_path}/flight")
-    messages = [(1, 0, "a", 9, 5, payload(x=1)), (1, 1, "b", 9, 5, payload(x=2))]
+    messages = [(1, 0, "a", 9, 5, payload(x=1)), (1, 1, "b", 9, 5, payload(x=2)), (1, 2, "b", 9, 5, payload(x="?"))]
     table(spark, "topic_messages", messages).write.parquet(f"{tmp_path}/topics")
 
     assert main(["load-flights", f"{tmp_path}/flight", f"{tmp_path}/flights", "--vehicle", "kite"]) == 0
     assert [row[1:3] for row in shown(capsys)] == [["PARM", "3"], ["NULL", "3"]]
     assert main(["load-topics", f"{tmp_path}/topics", f"{tmp_path}/sensors", "--measurement", "trial"]) == 0
+    assert shown(capsys) == [["b/x", "1"]]
 
     assert main(["verify", str(tmp_path), "flights/PARM", "sensors/trial", "nowhere/trial"]) == 0
     counts = [["flights", "PARM", "3", "ok"], ["nowhere", "trial", "NULL", "missing"], ["sensors", "trial", "1", "ok"]]

@@ -114,7 +114,7 @@ def test_containers_are_decoded_around_damage(spark, tmp_path, range_bytes):
     assert_same_rows(decoded.damage.select("log_id"), [(1,), (1,), (2,), (3,)])
 
 
-def test_lines_are_numbered_across_splits_and_torn_ones_set_aside(spark, tmp_path):
+def test_lines_are_numbered_across_splits_and_torn_ones_set_aside(spark, tmp_path, setting):
     def line(place: int) -> str:
         content = base64.b64encode(bytes([place % 256]) * (place % 3)).decode()
         return json.dumps({"topic": "a\nb", "log_time_ns": 2**60 + place, "publish_time_ns": place, "payload": content})
@@ -125,11 +125,8 @@ def test_lines_are_numbered_across_splits_and_torn_ones_set_aside(spark, tmp_pat
         text = "\n".join(torn.get(place, line(place)) for place in range(1, 301))
         (tmp_path / "logs" / f"log_id={log_id}.jsonl").write_text(text)
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
-    try:
-        lines = import_log_lines(spark, f"{tmp_path}/logs", f"{tmp_path}/out")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    setting("spark.sql.files.maxPartitionBytes", 3000)
+    lines = import_log_lines(spark, f"{tmp_path}/logs", f"{tmp_path}/out")
     assert_same_rows(
         lines.where("line_ok").select("log_id", "line_no", "topic", "log_time_ns", "payload"),
         [
@@ -161,6 +158,13 @@ def test_the_files_of_a_rotated_log_are_read_as_one(spark, tmp_path):
         assert_same_rows(messages.select("log_id", "seq", "topic"), expected)
 
 
+@pytest.mark.parametrize("form", ["container", "lines"])
+def test_skipped_damage_is_warned_of(spark, tmp_path, caplog, form):
+    (tmp_path / "log").write_text("junk")
+    assert read_topic_messages(spark, str(tmp_path), form).isEmpty()
+    assert "Skipped 1 " in caplog.text
+
+
 @pytest.mark.parametrize("reader", [read_flight_logs, read_containers, read_log_lines])
 def test_a_missing_folder_is_named(spark, tmp_path, reader):
     with pytest.raises(FileNotFoundError, match="nowhere"):

@@ -4,20 +4,21 @@ import re
 
 import pytest
 
+from fleetloom.operators.keyed import join_summary
+from fleetloom.operators.tags import tag_logs
 from fleetloom.plans import buses, flights, sensors, topics
 
 
 @pytest.fixture
-def executed_plan(spark, rough_dir, capsys):
+def executed_plan(spark, rough_dir, capsys, setting):
     def explain(query) -> str:
         result = query(spark, rough_dir)
         result.collect()
         result.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    yield explain
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    return explain
 
 
 @pytest.mark.parametrize("query", [sensors.sensor_ema, sensors.sensor_spikes, buses.can_byte_profile])
@@ -37,3 +38,14 @@ def test_time_repair_orders_messages_only_within_blocks(executed_plan):
     windows = re.findall(r"windowspecdefinition\(([^()]*)", executed_plan(flights.strict_time_repair))
     by_message = [window for window in windows if "seq#" in window]
     assert by_message and all(window.startswith("_block") for window in by_message)
+
+
+def test_a_hot_log_is_split_in_joins_whose_other_side_is_too_large_to_broadcast(spark, executed_plan, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    messages = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 9 = 0, id, 0) AS log_id", "id AS seq")
+    register = spark.range(1000).selectExpr("id AS log_id", "string(id) AS vehicle", "'' AS measurement")
+    assert "skew=true" in executed_plan(lambda *_: tag_logs(messages, register).distinct())
+    sizes = messages.groupBy("log_id").count()
+    assert "skew=true" in executed_plan(lambda *_: join_summary(messages, sizes, ["log_id"]))

@@ -78,8 +78,8 @@ def test_strict_time_of_the_worked_example(spark):
 
 
 @WIDTHS
-def test_strict_time(spark, walks, width, turn):
-    turn(BLOCK_MESSAGES, width)
+def test_strict_time(spark, walks, width, setting):
+    setting(BLOCK_MESSAGES.key, width)
     expected = [
         (key, seq, time)
         for key, walk in walks.items()
@@ -104,18 +104,15 @@ def test_deadband_carries_the_held_value_through_noise_and_slow_ramps(spark):
     assert_same_rows(thin_by_deadband(series, "value", 5).select("key", "seq"), expected)
 
 
-def test_one_long_series_is_shared_among_tasks(spark):
+def test_one_long_series_is_shared_among_tasks(spark, setting):
     points = spark.range(40_000).selectExpr("id % 1 AS log_id", "'IMU' AS msg_type", "id AS seq", "id % 5 AS raw_ns")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        loads = rows_of(with_strict_time(points).groupBy(F.spark_partition_id()).agg(F.count("time_ns")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    loads = rows_of(with_strict_time(points).groupBy(F.spark_partition_id()).agg(F.count("time_ns")))
     assert max(load for _, load in loads) < 40_000 / 5
 
 
-def test_a_block_that_a_stuck_clock_has_crowded_is_cut_further(spark, turn):
-    turn(TASK_ROWS, 1000)
+def test_a_block_that_a_stuck_clock_has_crowded_is_cut_further(spark, setting):
+    setting(TASK_ROWS.key, 1000)
     rows = spark.range(20_000).selectExpr("id AS seq", "CASE WHEN id % 50 = 0 THEN id ELSE 7777 END AS time_ns")
     series = Series.by_time(rows, [], ["time_ns", "seq"]).with_crowded_blocks_split()
     assert max(size for _, size in rows_of(series.per_block().count())) < 20_000 / 5

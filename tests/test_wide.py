@@ -29,7 +29,7 @@ def nanoseconds(*times: int | None) -> pa.Array:
     return pa.array(times, pa.timestamp("ns"))
 
 
-def test_sparse_merge_of_overlapping_deliveries_cut_into_tiny_batches(spark):
+def test_sparse_merge_of_overlapping_deliveries_cut_into_tiny_batches(spark, setting):
     rng = random.Random(5)
 
     def sometimes(value: object) -> object:
@@ -46,11 +46,8 @@ def test_sparse_merge_of_overlapping_deliveries_cut_into_tiny_batches(spark):
 
     delivered = messages[::2] + messages[20:50] + messages[1::2] + messages[70:80]
     rows = spark.createDataFrame(delivered, "key string, log_id bigint, seq bigint, `v.max` bigint, text string")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    try:
-        found = rows_of(merge_sparse(condense(rows, ["key"]), ["key"]))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    found = rows_of(merge_sparse(condense(rows, ["key"]), ["key"]))
     assert_same_rows(found, [(key, *values) for key, values in expected.items()])
 
 
