@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.llm import arrays, texts
@@ -45,11 +45,11 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     char_guard_words: int = 20
-    max_char_distance: float = 0.2
-    char_allowance: float = 2.0
+    max_char_distance: float = 0.15
+    char_allowance: float = 3.5
     word_guard_words: int = 50
-    max_word_distance: float = 0.3
-    word_allowance: float = 4.0
+    max_word_distance: float = 0.25
+    word_allowance: float = 5.0
 
 
 class Reference(NamedTuple):
@@ -73,7 +73,7 @@ def learn_references(
     tallies = labelled.toDF("language", "text").mapInArrow(_tally, "language string, word string, share long, n long")
     tallies = stage(tallies.groupBy("language", "word", "share").agg(F.sum("n").alias("n")), "language-tallies")
 
-    def median_share(number: int):
+    def median_share(number: int) -> Column:
         share = F.col("share") - number * (_SHARE_STEPS + 1)
         return F.percentile(F.when(share.between(0, _SHARE_STEPS), share), 0.5, F.col("n"))
 
@@ -128,7 +128,7 @@ def assess_quality(
     measure = partial(_measure, list(references.values()), rules)
     measured, measures = documents.withColumn(held, texts.over_texts(measure, _MEASURES, text)), F.col(held)
 
-    def too_far(name: str, most: float, allowance: float):
+    def too_far(name: str, most: float, allowance: float) -> Column:
         return F.coalesce((measures[name] ** 2 - most**2) * measures["n_words"] > allowance, F.lit(False))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(texts.WORD))
