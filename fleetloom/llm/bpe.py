@@ -32,7 +32,7 @@ class Vocabulary:
         tokens = sorted(ranks, key=ranks.get)
         if sorted(ranks.values()) != list(range(len(ranks))) or sum(len(token) == 1 for token in tokens) < 256:
             raise ValueError("Ranks must count from 0 without a gap and cover every single byte.")
-        self._tokens = pa.array(tokens, pa.large_binary())
+        self.tokens = pa.array(tokens, pa.large_binary())
         self._whole = PerfectHash(tokens)
         self._byte_ids = [ranks[bytes([value])] for value in range(256)]
         self._merges = {
@@ -59,11 +59,6 @@ class Vocabulary:
                 ids += [whole_id] if whole_id >= 0 else self._merge(pre_token)
             yield ids
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The bytes of each row of ids. An id that is no token is an error."""
-        data, token_bounds = arrays.flat_bytes(self._tokens.take(ids))
-        return arrays.binary_array(data, token_bounds[bounds])
-
     def _merge(self, pre_token: bytes) -> list[int]:
         """Merge the pair of lowest rank, the leftmost among equals, until none is left: O(n log n) for n bytes."""
         merged = self._merges.get
@@ -96,12 +91,11 @@ def encode_texts(
     There are no special tokens. A null or empty text has no ids; a text or single word of any length is encoded
     whole. Every row is returned, repeated ones too, an empty table stays empty, and nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    memo = PieceMemo(lambda pieces: shared.value.encode(pieces), safe_cuts())
+    memo = PieceMemo(vocabulary.encode, safe_cuts())
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, bounds = memo(texts)
-        decoded = {"decoded": shared.value.decode(ids, bounds)} if round_trip else {}
+        decoded = {"decoded": _decode(vocabulary.tokens, ids, bounds)} if round_trip else {}
         return arrays.struct_array(ids=arrays.list_array(ids, bounds), **decoded)
 
     returns = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
@@ -113,10 +107,15 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "id
 
     A null list decodes to no bytes and null ids are skipped. An id that is no token fails the job.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    tokens = vocabulary.tokens
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(*arrays.flat_items(ids))
+        return _decode(tokens, *arrays.flat_items(ids))
 
     return rows.withColumn("decoded", decode(F.array_compact(column(ids_column))))
+
+
+def _decode(tokens: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    data, token_bounds = arrays.flat_bytes(tokens.take(ids))
+    return arrays.binary_array(data, token_bounds[bounds])

@@ -90,9 +90,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, text_colum
     is `und` with score 0. A tie goes to the language with more training text. Every row is returned, repeated ones
     too, an empty table stays empty, and nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     text, returns = texts.whole_text(text_column), "lang_pred string, score double"
-    return with_fields(documents, texts.over_texts(lambda portion: _predict(shared.value, portion), returns, text))
+    return with_fields(documents, texts.over_texts(partial(_predict, model), returns, text))
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:

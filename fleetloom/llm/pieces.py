@@ -1,7 +1,7 @@
 """Tokenizing each distinct piece of text once, for tokenizers that split by SPLIT_PATTERN."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from struct import pack
 
 import numpy as np
@@ -12,7 +12,8 @@ from fleetloom.llm import arrays
 # The pre-tokens of byte-level BPE: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 88 << 20
+_LASTING_BYTES = 64 << 20
 _ENTRY_BYTES = 120
 
 # The last UTF-8 bytes of all white space beyond ASCII.
@@ -37,12 +38,16 @@ def safe_cuts(unbroken: Iterable[bytes] = ()) -> np.ndarray:
 
 
 class PieceMemo:
-    """Cuts texts into pieces and calls `encode` only for those that it does not remember. Its memory is bounded."""
+    """Cuts texts into pieces and calls `encode` only for those that it does not remember.
+
+    Its memory is bounded. Common pieces are met early, so when it is full it forgets those that came last.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cuts: np.ndarray):
         self._encode, self._cuts = encode, cuts.ravel()
         self._known: dict[bytes, bytes] = {}
         self._held = 0
+        self._lasting_entries = self._lasting_bytes = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, and the texts' bounds among them."""
@@ -57,8 +62,10 @@ class PieceMemo:
         return ids.view("<i4"), piece_bounds[edges.searchsorted(bounds)] // 4
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if self._held > MEMO_BYTES:
-            self._known, self._held = {}, 0
+        if self._held <= _LASTING_BYTES:
+            self._lasting_entries, self._lasting_bytes = len(self._known), self._held
+        elif self._held > MEMO_BYTES:
+            self._known, self._held = dict(islice(self._known.items(), self._lasting_entries)), self._lasting_bytes
         found = list(map(self._known.get, pieces))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for place, ids in zip(missing, self._encode([pieces[place].decode() for place in missing]), strict=True):

@@ -1,12 +1,14 @@
 """Whole texts: as Spark columns and, inside tasks, as arrays of words and characters."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.llm import arrays
@@ -46,14 +48,28 @@ def portions_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Sc
                 yield label, texts[portion]
 
 
+class _WithCode:
+    """Unpickles as the value that it wraps. A plain broadcast would need this package on the executors."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def over_texts(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
-    """A column that `kernel` computes from portions of `text`, which must not be null."""
+    """A column that `kernel` computes from portions of `text`, which must not be null.
+
+    The kernel is broadcast, so whatever it holds must be of bounded size. A worker keeps it from task to task.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(_WithCode(kernel))
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for portion in text_portions(texts):
-                yield kernel(texts[portion])
+                yield shared.value(texts[portion])
 
     # Otherwise Catalyst would call it again for each filter on its result.
     return apply.asNondeterministic()(text)
