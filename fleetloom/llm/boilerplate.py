@@ -7,6 +7,9 @@ from fleetloom.functions.columns import evaluate_once
 from fleetloom.llm.frames import column, stage, unused_name
 from fleetloom.llm.texts import row_key
 
+MAX_LISTED_LINES = 20_000
+"""Up to this much boilerplate travels to the tasks as a set, so that no text is shuffled. More is joined by page."""
+
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
@@ -34,37 +37,51 @@ def remove_boilerplate(
     it stands. Pages without a host form one site. A null text stays null and has no lines. Ids may be null or
     repeated, and an empty table stays empty.
     """
-    site = F.xxhash64(column(host) if isinstance(host, str) else host)
-    page = F.struct(site.alias("site"), row_key(id_column, text_column).alias("row"))
-    lines = F.split(column(text_column), "\n")
-    hashed = stage(pages.select(page.alias("page"), F.transform(lines, _line_hash).alias("lines")), "line-hashes")
-
-    placed = hashed.select("page", "page.site", F.posexplode("lines").alias("place", "line"))
-    marked = placed.join(_frequent_lines(hashed, max_ratio, min_pages), ["site", "line"], "left_semi")
-    cuts = marked.groupBy("page").agg(F.collect_set("place").alias("places"))
-
-    cut_name, lines_name = unused_name(pages, "cut"), unused_name(pages, "lines")
-    cuts = stage(cuts.select(F.struct("page", "places").alias(cut_name)), "line-cuts")
-    joined = evaluate_once(pages.join(cuts, page == F.col(cut_name)["page"], "left"), **{lines_name: lines})
-    places, lines = F.col(cut_name)["places"], F.col(lines_name)
+    site_name, lines_name, cut_name = (unused_name(pages, name) for name in ("site", "lines", "cut"))
+    sited = pages.withColumn(site_name, F.xxhash64(column(host) if isinstance(host, str) else host))
+    page = F.struct(F.col(site_name).alias("site"), row_key(id_column, text_column).alias("row"))
+    lines, hashes = F.col(lines_name), _line_hashes(site_name, lines_name)
+
+    def with_lines(rows: DataFrame) -> DataFrame:
+        return evaluate_once(rows, **{lines_name: F.split(column(text_column), "\n")})
+
+    hashed = stage(with_lines(sited).select(page.alias("page"), F.expr(hashes).alias("lines")), "line-hashes")
+    frequent = _frequent_lines(hashed, max_ratio, min_pages)
+    if frequent.count() <= MAX_LISTED_LINES:
+        listed = ", ".join(["NULL", *(f"{line}L" for (line,) in frequent.collect())])
+        marked = with_lines(sited)
+        places = F.expr(f"array_compact(transform({hashes}, (hash, place) -> if(hash IN ({listed}), place, NULL)))")
+    else:
+        marked = with_lines(sited.join(_cuts(hashed, frequent, cut_name), page == F.col(cut_name)["page"], "left"))
+        places = F.col(cut_name)["places"]
+
+    places_name = unused_name(pages, "places")
+    marked, places = evaluate_once(marked, **{places_name: places}), F.col(places_name)
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda place: lines[place])
     outputs = {
-        text_column: F.when(places.isNull(), column(text_column)).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        "n_lines_removed": F.coalesce(F.array_size(places), F.lit(0)).cast("long"),
+        text_column: F.when(F.array_size(places) > 0, F.array_join(kept, "\n")).otherwise(column(text_column)),
+        "n_lines": F.zeroifnull(F.array_size(lines)).cast("long"),
+        "n_lines_removed": F.zeroifnull(F.array_size(places)).cast("long"),
     }
-    return joined.withColumns(outputs).drop(cut_name, lines_name)
+    return marked.withColumns(outputs).drop(site_name, lines_name, cut_name, places_name)
+
+
+def _line_hashes(site: str, lines: str) -> str:
+    """SQL for a hash of each line together with its site; null for a blank line."""
+    return f"transform({lines}, line -> nullif(xxhash64({site}, btrim(line, '{_WHITE_SPACE}')), xxhash64({site}, '')))"
 
 
-def _line_hash(line: Column) -> Column:
-    """Null for a blank line."""
-    return F.nullif(F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE))), F.xxhash64(F.lit("")))
+def _cuts(hashed: DataFrame, frequent: DataFrame, name: str) -> DataFrame:
+    """One column, `name`, with each page that has boilerplate and the places of those lines."""
+    placed = hashed.select("page", F.posexplode("lines").alias("place", "line")).join(frequent, "line", "left_semi")
+    cuts = placed.groupBy("page").agg(F.collect_set("place").alias("places"))
+    return stage(cuts.select(F.struct("page", "places").alias(name)), "line-cuts")
 
 
 def _frequent_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """(site, line) of all boilerplate. Both counts are summed before their shuffle, so no site meets in one task."""
+    """The hashes of all boilerplate. Both counts are summed before their shuffle, so no site meets in one task."""
     held = hashed.select("page.site", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
     repeated = held.groupBy("site", "line").count().where(F.col("count") >= min_pages)
     totals = hashed.groupBy("page.site").agg(F.count("*").alias("total")).hint("rebalance")
     frequent = repeated.join(totals, "site").where(F.col("count") / F.col("total") > max_ratio)
-    return stage(frequent.select("site", "line"), "boilerplate")
+    return stage(frequent.select("line"), "boilerplate")

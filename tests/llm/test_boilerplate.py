@@ -1,12 +1,20 @@
 """Line dedup by frequency within a site. The pages and their addresses are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from fleetloom.llm import boilerplate
 from fleetloom.llm.boilerplate import remove_boilerplate, url_host
 from tests.helpers import assert_same_rows
 from tests.llm.samples import with_clashing_columns
 
 
+@pytest.fixture(autouse=True, params=["listed", "joined"])
+def either_way(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(boilerplate, "MAX_LISTED_LINES", 0)
+
+
 def test_lines_go_only_where_their_site_repeats_them(spark):
     long_page = "\n".join(f"line {no}" for no in range(30_000))
     cases = [
