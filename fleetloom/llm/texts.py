@@ -25,10 +25,6 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
-def word_count(name: str) -> Column:
-    return F.regexp_count(whole_text(name), F.lit(WORD)).cast("long")
-
-
 def row_key(id_column: str, text_column: str) -> Column:
     """A join key that is never null, tells different texts under one id apart, and spreads copies of one text."""
     return F.struct(column(id_column).alias("id"), F.xxhash64(column(text_column)).alias("text"))
@@ -75,6 +71,19 @@ def over_texts(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Colum
     return apply.asNondeterministic()(text)
 
 
+def word_count(name: str) -> Column:
+    """The number of matches of WORD. On bytes this is many times faster than by Spark's regular expressions."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        data, bounds = arrays.flat_bytes(texts)
+        is_space = (data == 0x20) | (data - 0x09 <= 4)
+        follows_space = np.append(True, is_space)
+        follows_space[bounds] = True
+        return pa.array(np.diff(np.flatnonzero(follows_space[:-1] & ~is_space).searchsorted(bounds)))
+
+    return over_texts(count, "long", whole_text(name))
+
+
 class Words(NamedTuple):
     """The words of some texts, each as its place in their common vocabulary."""
 
