@@ -1,75 +1,102 @@
 """Deadband thinning: keep a reading only when it has moved away from the last one kept.
 
-Starting afresh in each block could keep any number of needless readings, so the held value is
-carried across blocks exactly. Whatever is held on entering a stretch, the first reading kept in
-it is one that sets a new high or low for the stretch, and from there on the choice is fixed. A
-stretch is therefore summed up by those few *entries*, each with the value held at its end.
+Starting afresh on each page could keep any number of needless readings, so the held value is
+carried across pages exactly. Whatever is held on entering a page, the first reading kept on it
+is one that sets a new high or low for the page, and from there on the choice is fixed. A page is
+therefore summed up by its range and its first few such *entries*, each with the value held at its
+end. Only where none of them is kept, as on a slow ramp, is the page itself looked at again.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import floor_div
-from fleetloom.operators.series import BLOCK, Series, so_far, with_state_before
+from fleetloom.functions.chains import follow, last_places
+from fleetloom.operators.keyed import join_null_safe
+from fleetloom.operators.pages import PAGE_ROWS, PagedValues, Pages
+from fleetloom.operators.series import Series
 
-STRETCH_ROWS = 1024
+SUMMARY_ENTRIES = 32
 
 
-def _passages(values: list[float], tolerance: float) -> list[list[float]]:
-    """[entry, value held at the end] for each reading that can be the first one kept, in order."""
-    held_at_end: dict[int, float] = {}
+def thin_by_deadband(series: Series, value: str, tolerance: float) -> DataFrame:
+    """Keep each series' first and last row, and every row more than `tolerance` from the last one kept."""
+    pages = Pages(series, value)
 
-    def follow(start: int) -> float:
-        kept = [start]
-        for place in range(start + 1, len(values)):
-            if kept[-1] in held_at_end:
-                break
-            if abs(values[place] - values[kept[-1]]) > tolerance:
-                kept.append(place)
-        held = held_at_end.get(kept[-1], values[kept[-1]])
-        held_at_end.update(dict.fromkeys(kept, held))
-        return held
+    def held_on_entering(paged: PagedValues) -> Iterator[dict]:
+        held = [paged.page(0)[0]]
+        for page_no, summary in enumerate(paged.summaries[:-1]):
+            entries, ends = summary[2:].reshape(2, -1)
+            if _moved(summary[:2], held[-1], tolerance).any() and not _moved(entries, held[-1], tolerance).any():
+                entries, ends = _entries(paged.page(page_no), tolerance)
+            held.append(next(iter(ends[_moved(entries, held[-1], tolerance)]), held[-1]))
+        yield {"page_no": np.arange(len(held)), "held": held, "goes_on": np.arange(len(held)) < len(held) - 1}
 
-    passages = []
-    low, high = float("inf"), float("-inf")
-    for place, value in enumerate(values):
-        if not low <= value <= high:
-            passages.append([value, follow(place)])
-            low, high = min(low, value), max(high, value)
-            # No held value lies within reach of both ends of so wide a range, rounding included.
-            if high - low > 2.001 * tolerance:
-                break
-    return passages
+    def places_kept(lists: pa.Array) -> pa.Array:
+        starts = np.flatnonzero(np.diff(lists.offsets.to_numpy()[:-1] // PAGE_ROWS, prepend=-1)).tolist()
+        return pa.concat_arrays([_places_kept(lists[a:b], tolerance) for a, b in pairwise([*starts, len(lists)])])
 
+    carried = pages.walk_long_series(
+        lambda values: summarise_page(values, tolerance), held_on_entering, "page_no long, held double, goes_on boolean"
+    )
+    # The held value stands at place 0, so the readings count from 1.
+    entered = F.array_prepend(pages.values, F.coalesce("held", pages.values[0]))
+    ends = F.array(F.when(F.col("page_no") == 0, 1), F.when(~F.col("goes_on").eqNullSafe(True), F.size("readings")))
+    judged = join_null_safe(pages.rows, carried, [*pages.keys, "page_no"], "left")
+    judged = judged.withColumn("moves", F.arrow_udf(places_kept, "array<int>")(entered))
+    places = F.array_union(F.array_remove("moves", 0), F.array_compact(ends))
+    kept = F.transform(places, lambda place: F.element_at("readings", place))
+    return judged.select(*pages.keys, F.inline(kept)).drop("_place")
 
-def thin_by_deadband(series: Series, value: str, tolerance: float) -> DataFrame:
-    """Keep each series' first and last row, and every row more than `tolerance` from the last one kept."""
 
-    def past_row(held: float | None, reading: float | None) -> float | None:
-        return reading if held is None or abs(reading - held) > tolerance else held
+def summarise_page(values: np.ndarray, tolerance: float) -> np.ndarray:
+    """The least and greatest value, the first entries, and what each of those leaves held."""
+    return np.append([values.min(), values.max()], _entries(values, tolerance)[:, :SUMMARY_ENTRIES])
 
-    def past_stretch(held: float | None, passages: list[list[float]]) -> float | None:
-        return next((end for entry, end in passages if held is None or abs(entry - held) > tolerance), held)
 
-    def summarise(stretches: pa.Array) -> pa.Array:
-        summaries = [_passages(values, tolerance) for values in stretches.to_pylist()]
-        return pa.array(summaries, pa.list_(pa.list_(pa.float64())))
+def _places_kept(lists: pa.ListArray, tolerance: float) -> pa.ListArray:
+    """In each list, the places that are kept when its first value is."""
+    bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    next_list = np.repeat(bounds[1:], np.diff(bounds))
+    kept = follow(np.minimum(_next_moves(lists.flatten().to_numpy(), tolerance), next_list), 0)
+    firsts = kept.searchsorted(bounds)
+    return pa.ListArray.from_arrays(firsts, (kept - np.repeat(bounds[:-1], np.diff(firsts))).astype(np.int32))
 
-    place = F.row_number().over(series.in_block) - 1
-    in_order = F.sort_array(F.collect_list(F.struct("_place", value)))[value]
-    stretches = (
-        series.with_columns(_place=place)
-        .rows.groupBy(BLOCK, *series.keys, floor_div(F.col("_place"), STRETCH_ROWS).alias("_stretch"))
-        .agg(in_order.alias("_values"))
-        .withColumn("_passages", F.arrow_udf(summarise, "array<array<double>>")("_values"))
-        .drop("_values")
-    )
-    entered = with_state_before(stretches, series.keys, [BLOCK, "_stretch"], value, past_stretch, ["_passages"])
-    is_last_block = F.lead(BLOCK).over(series.across_blocks).isNull()
-    seeds = entered.where(F.col("_stretch") == 0).select(*series.keys, BLOCK, value, is_last_block.alias("_last"))
-    is_last_row = F.first("_last").over(so_far(series.in_block)) & F.lead(BLOCK).over(series.in_block).isNull()
-    judged = series.with_seeds(seeds).with_columns(_last=is_last_row).scan_blocks("_held", past_row, [value])
-
-    moved = F.col("_held").isNull() | (F.nanvl(F.abs(F.col(value) - F.col("_held")), F.lit(0.0)) > tolerance)
-    return judged.without_seeds().rows.where(moved | F.col("_last")).drop(BLOCK, "_held", "_last")
+
+def _moved(values: np.ndarray, held: np.ndarray | float, tolerance: float) -> np.ndarray:
+    with np.errstate(invalid="ignore", over="ignore"):
+        return np.abs(values - held) > tolerance
+
+
+def _entries(values: np.ndarray, tolerance: float) -> np.ndarray:
+    earlier = values[:-1]
+    is_entry = np.append(True, (values[1:] > np.maximum.accumulate(earlier)) | (values[1:] < np.minimum.accumulate(earlier)))
+    return np.array([values, values[last_places(_next_moves(values, tolerance))]])[:, is_entry]
+
+
+def _next_moves(values: np.ndarray, tolerance: float) -> np.ndarray:
+    """For each place, the next one whose value has moved away from it, or the end.
+
+    All places search at once in a binary tree of ranges: up and to the right while a node is calm, then down into
+    the first node that is not.
+    """
+    leaves = 1 << len(values).bit_length()
+    lows = np.pad(values, (leaves, leaves - len(values)), "edge")
+    highs = lows.copy()
+    for level in (leaves >> depth for depth in range(1, leaves.bit_length())):
+        lows[level : 2 * level] = np.minimum(*lows[2 * level : 4 * level].reshape(-1, 2).T)
+        highs[level : 2 * level] = np.maximum(*highs[2 * level : 4 * level].reshape(-1, 2).T)
+
+    found, searching = np.full(len(values), len(values)), np.arange(len(values))
+    nodes = searching + leaves + 1
+    while len(searching):
+        moved = _moved(lows[nodes], values[searching], tolerance) | _moved(highs[nodes], values[searching], tolerance)
+        arrived, at_end = moved & (nodes >= leaves), ~moved & (nodes & nodes + 1 == 0)
+        found[searching[arrived]] = nodes[arrived] - leaves
+        nodes = np.where(moved, 2 * nodes, nodes + 1 >> nodes % 2)
+        searching, nodes = searching[~arrived & ~at_end], nodes[~arrived & ~at_end]
+    return found

@@ -2,11 +2,16 @@
 
 A stretch's cost is the sum of the squared differences of its values from their mean. With `drift`
 the sum of those differences up to place k of n, a cut after k lowers the cost by
-drift² · n / (k · (n - k)), so one running sum scores every cut. Stretches that fit one task are
-split to the end there. Longer ones are cut once per pass by Spark until their parts do.
+drift² · n / (k · (n - k)), so one running sum scores every cut. A stretch is always scored from its own
+values alone, so that one huge reading cannot spoil the rest of its series.
+
+Long series are first cut, from the summaries of their pages, until the parts fit a page. All parts and
+all short series are then split to the end side by side.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetloom.operators.keyed import join_summary, stack
-from fleetloom.operators.series import Fold, Series
-from fleetloom.session import TASK_ROWS
-from fleetloom.workspace import materialize
+from fleetloom.functions.times import floor_div
+from fleetloom.operators.keyed import join_null_safe, stack
+from fleetloom.operators.pages import PagedValues, Pages
+from fleetloom.operators.series import Series
 
 ORDER = ("publish_time_ns", "seq")
 
 # Costs closer than this share are equal, and the earliest cut wins.
 _TIE = 1e-9
+_CHUNK = 128
+_PAGES_HELD = 8
 
 _PARTS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "mean": pa.float64()}))
 
@@ -33,130 +40,150 @@ def steady_stretches(rows: DataFrame, keys: Sequence[str], value: str, min_lengt
     Series run in (publish_time_ns, seq) order, and no side of a cut is shorter than `min_length`.
     Returns per final stretch the keys, start_seq, start_ns, end_ns, length and mean.
     """
-    # A stretch is known by the number of rows of its series that come before it.
-    stretch = [*keys, "_skipped"]
-    too_long = F.col("length") > TASK_ROWS.get(rows.sparkSession)
-    pending = rows.select(*keys, F.lit(0).cast("bigint").alias("_skipped"), *ORDER, F.col(value).alias("value"))
-    finished = []
-    while True:
-        pending = materialize(pending, "stretches")
-        long = materialize(_describe(pending, stretch).where(too_long), "long-stretches")
-        finished.append(_split_in_tasks(pending.join(long, stretch, "anti"), keys, min_length, min_gain))
-        if long.isEmpty():
-            return stack(*finished)
-
-        scored = _score_cuts(pending.join(long, stretch), stretch, min_length)
-        cuts = _best_cuts(scored, stretch, min_gain)
-        whole = pending.join(long.join(cuts, stretch, "anti"), stretch)
-        finished.append(
-            whole.groupBy(*stretch, "length", "mean")
-            .agg(
-                F.min_by("seq", F.struct(*ORDER)).alias("start_seq"),
-                F.min("publish_time_ns").alias("start_ns"),
-                F.max("publish_time_ns").alias("end_ns"),
-            )
-            .drop("_skipped")
-        )
-        skipped = F.col("_skipped") + F.when(F.col("place") > F.col("cut"), F.col("cut")).otherwise(0)
-        pending = scored.join(cuts, stretch).withColumn("_skipped", skipped).select(*pending.columns)
-
-
-def _gain(drift, place, length):
-    """By how much a cut lowers the cost; for columns and arrays alike."""
-    return drift * drift / place * length / (length - place)
+    pages = Pages(Series.by_time(rows.select(*keys, *ORDER, F.col(value).alias("value")), keys, ORDER), "value")
+    page_rows = pages.size
+
+    def cut_to_page_size(series: PagedValues) -> Iterator[dict]:
+        for parts in batched(_Splitter(series, min_length, min_gain).stretches(longer_than=page_rows), 10_000):
+            yield dict(zip(("start", "stop"), np.array(parts).T))
+
+    shares = _shares_of_pages(pages, pages.walk_long_series(_summarise, cut_to_page_size, "start long, stop long"))
+    readings = F.flatten(F.sort_array(F.collect_list(F.struct("page_no", "readings")))["readings"])
+    unfinished = shares.where(F.col("length") <= page_rows).groupBy(*keys, "start").agg(readings.alias("readings"))
+    first, last = F.element_at("readings", 1), F.element_at("readings", -1)
+    steady = shares.where(F.col("length") > page_rows).groupBy(*keys, "start", "length").agg(
+        F.min_by(first["seq"], "page_no").alias("start_seq"),
+        F.min(first["publish_time_ns"]).alias("start_ns"),
+        F.max(last["publish_time_ns"]).alias("end_ns"),
+        (F.sum(F.aggregate(pages.values, F.lit(0.0), lambda total, item: total + item)) / F.col("length")).alias("mean"),
+    )
+    split = _split_in_tasks(stack(pages.of_short_series(), unfinished), keys, min_length, min_gain)
+    return stack(split, steady.drop("start"))
 
 
-def _describe(rows: DataFrame, stretch: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*stretch).agg(
-        F.count("*").alias("length"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("*")).alias("cost")
-    )
+def _shares_of_pages(pages: Pages, stretches: DataFrame) -> DataFrame:
+    """For each stretch, by its `start` and `length`, the `readings` that it has on each page."""
+    touched = F.sequence(floor_div(F.col("start"), pages.size), floor_div(F.col("stop") - 1, pages.size))
+    page = [*pages.keys, "page_no"]
+    listed = stretches.withColumn("page_no", F.explode(touched)).groupBy(*page)
+    listed = listed.agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
 
+    def share(stretch: Column) -> Column:
+        before = F.col("page_no") * pages.size
+        start, stop = F.greatest(stretch["start"] - before, F.lit(0)), F.least(stretch["stop"] - before, F.lit(pages.size))
+        return F.struct(
+            stretch["start"].alias("start"),
+            (stretch["stop"] - stretch["start"]).alias("length"),
+            F.slice("readings", (start + 1).cast("int"), (stop - start).cast("int")).alias("readings"),
+        )
 
-def _score_cuts(rows: DataFrame, stretch: Sequence[str], min_length: int) -> DataFrame:
-    """Add each row's `place` and `cost_after`, the cost if the stretch is cut behind it; null where it may not be."""
-    place, length, drift = F.col("place"), F.col("length"), F.col("drift")
-    summed = Series.by_time(rows, stretch, ORDER).running(
-        place=Fold(F.sum, F.lit(1)), drift=Fold(F.sum, F.col("value") - F.col("mean"))
-    )
-    cost_after = F.when(place.between(min_length, length - min_length), F.col("cost") - _gain(drift, place, length))
-    return materialize(summed.rows.withColumn("cost_after", cost_after), "cut-scores")
+    return join_null_safe(pages.rows, listed, page).select(*page, F.inline(F.transform("stretches", share)))
 
 
-def _best_cuts(scored: DataFrame, stretch: Sequence[str], min_gain: float) -> DataFrame:
-    least = F.col("least")
-    worthwhile = (
-        scored.groupBy(*stretch, "cost")
-        .agg(F.min("cost_after").alias("least"))
-        .where(F.nanvl(F.col("cost") - least, F.lit(0.0)) > min_gain)
-    )
-    tied = F.col("cost_after") <= least + _TIE * F.abs(least)
-    best = join_summary(scored, worthwhile.drop("cost"), stretch).where(tied)
-    return materialize(best.groupBy(*stretch).agg(F.min("place").alias("cut")), "cuts")
+def _summarise(values: np.ndarray) -> np.ndarray:
+    """Along the last axis: the count, mean and cost, and the sag, which is the largest drift."""
+    offsets = values - values[..., :1]
+    mean = offsets.mean(axis=-1)
+    centred = offsets - mean[..., None]
+    count, sag = np.full_like(mean, values.shape[-1]), np.abs(centred.cumsum(axis=-1)).max(axis=-1)
+    return np.array([count, values[..., 0] + mean, np.square(centred).sum(axis=-1), sag])
 
 
 class _Splitter:
-    """Splits one series that is held in memory.
+    """Splits one series.
 
-    An oscillating series sheds one short piece per cut, and scoring all of the rest each time would take
-    quadratic time. In a long stretch, a chunk's cuts are therefore scored only if they could win: the
-    drift inside a chunk strays from the line between its ends by at most the chunk's `sag`.
+    An oscillating series sheds one short part per cut, and scoring all of the rest each time would take
+    quadratic time. A stretch is therefore taken as a row of pieces: whole pages, whole chunks of a page and
+    single values. Inside a piece the drift strays from the line between its ends by no more than the sag, so a
+    piece is opened only if a cut in it could win.
     """
 
-    CHUNK = 128
-    SHORT = 64 * CHUNK
+    def __init__(self, series: PagedValues, min_length: int, min_gain: float):
+        self._page, self._min_length, self._min_gain = series.page, min_length, min_gain
+        self._pages = np.array(series.summaries).T
+        self._page_rows = int(self._pages[0, 0])
+
+        @lru_cache(_PAGES_HELD)
+        def chunks(page_no: int) -> np.ndarray:
+            values = series.page(page_no)
+            return _summarise(values[: len(values) // _CHUNK * _CHUNK].reshape(-1, _CHUNK))
 
-    def __init__(self, values: np.ndarray, min_length: int):
-        self.values, self.min_length = values, min_length
-        if len(values) > self.SHORT:
-            centred = values - values.mean()
-            self.sums, self.squares = (np.append(0, np.cumsum(centred**power)) for power in (1, 2))
-            chunks = np.pad(centred, (0, -len(values) % self.CHUNK)).reshape(-1, self.CHUNK)
-            self.sag = np.abs(np.cumsum(chunks - chunks.mean(axis=1, keepdims=True), axis=1)).max(axis=1)
+        self._chunks = chunks
 
-    def stretches(self, min_gain: float) -> Iterator[tuple[int, int, float]]:
-        """The start, stop and mean of each final stretch."""
-        pending = [(0, len(self.values))]
+    def stretches(self, longer_than: int = 0) -> Iterator[tuple[int, int]]:
+        """The start and stop of each stretch that is final, or no longer than given."""
+        pending = [(0, int(self._pages[0].sum()))]
         while pending:
             start, stop = pending.pop()
-            if stop - start >= 2 * self.min_length:
-                score = self._score_all if stop - start <= self.SHORT + 2 * self.min_length else self._score_likely
-                places, gains, cost = score(start, stop)
-                best = np.argmax(gains >= gains.max() - _TIE * abs(cost - gains.max()))
-                if gains[best] > min_gain:
-                    pending += [(start, start + places[best]), (start + places[best], stop)]
-                    continue
-            yield start, stop, self.values[start:stop].mean()
-
-    def _score_all(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, float]:
-        """The places where a stretch may be cut, their gains, and its cost."""
-        centred = self.values[start:stop] - self.values[start:stop].mean()
-        places = np.arange(self.min_length, len(centred) - self.min_length + 1)
-        return places, _gain(np.cumsum(centred)[places - 1], places, len(centred)), np.square(centred).sum()
-
-    def _score_likely(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, float]:
-        length, mean = stop - start, (self.sums[stop] - self.sums[start]) / (stop - start)
-        cost = self.squares[stop] - self.squares[start] - length * mean * mean
-
-        def drift(places: np.ndarray) -> np.ndarray:
-            return np.abs(self.sums[start + places] - self.sums[start] - places * mean)
-
-        chunks = np.arange((start + self.min_length) // self.CHUNK + 1, (stop - self.min_length) // self.CHUNK + 1)
-        ends = chunks * self.CHUNK - start
-        at_ends = drift(ends)
-        highest = np.maximum(at_ends[:-1], at_ends[1:]) + self.sag[chunks[:-1]]
-        ceiling = np.maximum(_gain(highest, ends[:-1], length), _gain(highest, ends[1:], length))
-        likely = ends[:-1][ceiling >= _gain(at_ends, ends, length).max() - 2 * _TIE * abs(cost)]
-        inner = (likely[:, None] + np.arange(self.CHUNK)).ravel()
-        places = np.r_[self.min_length : ends[0], inner, ends[-1] : length - self.min_length + 1]
-        return places, _gain(drift(places), places, length), cost
-
-
-def _split_in_tasks(rows: DataFrame, keys: Sequence[str], min_length: int, min_gain: float) -> DataFrame:
-    """Finish stretches that are known to fit a task. As lists, thousands of short ones travel in one batch."""
-
-    def split_each(stretches: pa.Array) -> pa.Array:
-        splitters = (_Splitter(stretch.values.to_numpy(), min_length) for stretch in stretches)
-        return pa.array([list(splitter.stretches(min_gain)) for splitter in splitters], _PARTS)
+            if stop - start > max(longer_than, 2 * self._min_length - 1) and (cut := self._best_cut(start, stop)):
+                pending += sorted([(start, cut), (cut, stop)], key=lambda part: part[0] - part[1])
+            else:
+                yield start, stop
+
+    def _pieces(self, start: int, stop: int, largest: int) -> np.ndarray:
+        """The summaries of consecutive pieces, none longer than `largest`, that make up a range."""
+        size, parts = self._page_rows, [np.empty((4, 0))]
+        while start < stop:
+            page_no, offset = divmod(start, size)
+            on_page = min(stop - start, size - offset)
+            if on_page == size <= largest:
+                parts.append(self._pages[:, page_no : stop // size])
+            elif offset % _CHUNK == 0 and _CHUNK <= min(on_page, largest):
+                parts.append(self._chunks(page_no)[:, offset // _CHUNK : (offset + on_page) // _CHUNK])
+            else:
+                singles = np.zeros((4, min(on_page, _CHUNK - offset % _CHUNK)))
+                singles[0], singles[1] = 1, self._page(page_no)[offset : offset + singles.shape[1]]
+                parts.append(singles)
+            start += int(parts[-1][0].sum())
+        return np.concatenate(parts, axis=1)
+
+    def _best_cut(self, start: int, stop: int) -> int | None:
+        low, high, length = start + self._min_length, stop - self._min_length, stop - start
+        head, middle, tail = (self._pieces(*part, length) for part in ((start, low), (low, high), (high, stop)))
+        counts, means, costs, _ = np.concatenate([head, middle, tail], axis=1)
+        origin = means[0]
+        level = counts @ (means - origin) / length
+        cost = costs.sum() + counts @ np.square(means - origin - level)
+        best, scored = self._min_gain, []
+
+        def gain(drift: np.ndarray, cut: np.ndarray) -> np.ndarray:
+            return drift * drift / (cut - start) * length / (stop - cut)
+
+        def tied_with_best() -> float:
+            return best - _TIE * abs(cost - best)
+
+        def score(pieces: np.ndarray, first_cut: float, first_drift: float) -> None:
+            nonlocal best
+            counts, means, _, sags = pieces
+            cuts = np.concatenate([[first_cut], counts]).cumsum()
+            drifts = np.concatenate([[first_drift], counts * (means - origin - level)]).cumsum()
+            gains = gain(drifts, cuts)
+            best = max(best, gains.max())
+            scored.append(np.array([cuts, gains])[:, gains >= tied_with_best()])
+            farthest = np.maximum(np.abs(drifts[:-1]), np.abs(drifts[1:])) + sags
+            ceilings = np.maximum(gain(farthest, cuts[:-1]), gain(farthest, cuts[1:])) * (1 + _TIE)
+            for piece in sorted(np.flatnonzero((counts > 1) & (ceilings >= tied_with_best())), key=(-ceilings).item):
+                if ceilings[piece] >= tied_with_best():
+                    inside = self._pieces(int(cuts[piece]), int(cuts[piece + 1]), counts[piece] - 1)
+                    score(inside, cuts[piece], drifts[piece])
+
+        if np.isfinite(cost) and cost > self._min_gain:
+            score(middle, low, head[0] @ (head[1] - origin - level))
+        if not self._min_gain < best < np.inf:
+            return None
+        cuts, gains = np.concatenate(scored, axis=1)
+        return int(cuts[gains >= tied_with_best()].min())
+
+
+def _split_in_tasks(stretches: DataFrame, keys: Sequence[str], min_length: int, min_gain: float) -> DataFrame:
+    """Finish stretches whose `readings` fit a page. As lists, thousands of short ones travel in one batch."""
+
+    def split(values: np.ndarray) -> list[tuple[int, int, float]]:
+        splitter = _Splitter(PagedValues([_summarise(values)], lambda _: values), min_length, min_gain)
+        return [(start, stop, values[start:stop].mean()) for start, stop in splitter.stretches()]
+
+    def split_each(lists: pa.Array) -> pa.Array:
+        return pa.array([split(values.values.to_numpy()) for values in lists], _PARTS)
 
     def described(part: Column) -> Column:
         first, last = F.get("readings", part["start"]), F.get("readings", part["stop"] - 1)
@@ -168,9 +195,5 @@ def _split_in_tasks(rows: DataFrame, keys: Sequence[str], min_length: int, min_g
             part["mean"].alias("mean"),
         )
 
-    return (
-        rows.groupBy(*keys, "_skipped")
-        .agg(F.sort_array(F.collect_list(F.struct(*ORDER, "value"))).alias("readings"))
-        .withColumn("parts", F.arrow_udf(split_each, from_arrow_type(_PARTS))("readings.value"))
-        .select(*keys, F.inline(F.transform("parts", described)))
-    )
+    parts = F.arrow_udf(split_each, from_arrow_type(_PARTS))("readings.value")
+    return stretches.withColumn("parts", parts).select(*keys, F.inline(F.transform("parts", described)))
