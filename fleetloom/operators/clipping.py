@@ -1,13 +1,14 @@
 """Sigma clipping: discarding outliers again and again until there are none.
 
 Groups are reduced to histograms first. A histogram that fits one task is clipped to the end
-there, in exact integer arithmetic. A larger one is clipped a pass at a time by Spark; since what
-remains is always a range of values, only its two limits are carried from pass to pass.
+there. A larger one is summed a pass at a time by Spark; since what remains is always a range of
+values, only its two limits are carried from pass to pass. Both use one rule, in exact integers.
 """
 
 import math
 from collections import deque
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,25 @@ from fleetloom.workspace import materialize
 _FIGURES = ("size", "kept", "rounds", "mean", "std")
 
 
+class _Sums(NamedTuple):
+    """The number of values, their sum and the sum of their squares."""
+
+    count: int
+    total: int
+    squares: int
+
+    def figures(self, deviations: int) -> dict:
+        """Their `mean` and `std`, and the least and greatest integer within so many deviations: `low` and `high`."""
+        scatter = self.count * self.squares - self.total**2
+        reach = math.isqrt(deviations**2 * scatter)
+        return {
+            "low": max(-((reach - self.total) // self.count), -(2**63)),
+            "high": min((self.total + reach) // self.count, 2**63 - 1),
+            "mean": self.total / self.count,
+            "std": math.sqrt(scatter) / self.count,
+        }
+
+
 def clip_outliers(rows: DataFrame, keys: Sequence[str], value: str, deviations: int = 3) -> DataFrame:
     """Per key, drop integers more than `deviations` population standard deviations from the mean of the rest.
 
@@ -49,17 +69,16 @@ def _clip_in_tasks(histogram: DataFrame, keys: Sequence[str], deviations: int) -
         sums = [sum(weight * value**power for value, weight in bins) for power in range(3)]
         size, passes = sums[0], 0
         while True:
-            kept, value_sum, square_sum = sums
-            scatter = kept * square_sum - value_sum**2
-            dropped = []
-            for end, take in ((0, bins.popleft), (-1, bins.pop)):
-                while (kept * bins[end][0] - value_sum) ** 2 > deviations**2 * scatter:
-                    dropped.append(take())
+            found, dropped = _Sums(*sums).figures(deviations), []
+            while bins[0][0] < found["low"]:
+                dropped.append(bins.popleft())
+            while bins[-1][0] > found["high"]:
+                dropped.append(bins.pop())
             if not dropped:
                 break
             passes += 1
             sums = [sums[power] - sum(weight * value**power for value, weight in dropped) for power in range(3)]
-        figures = ([size], [kept], pa.array([passes], pa.int32()), [value_sum / kept], [math.sqrt(scatter) / kept])
+        figures = ([size], sums[:1], pa.array([passes], pa.int32()), [found["mean"]], [found["std"]])
         return pa.table({key: group[key].slice(0, 1) for key in keys} | dict(zip(_FIGURES, figures)))
 
     key_schema = histogram.select(*keys).schema.toDDL()
@@ -69,30 +88,27 @@ def _clip_in_tasks(histogram: DataFrame, keys: Sequence[str], deviations: int) -
 
 def _clip_in_passes(histogram: DataFrame, limits: DataFrame, keys: Sequence[str], deviations: int) -> list[DataFrame]:
     """The results for the groups in `limits`, as one DataFrame per pass."""
-    value, weight, low, high = map(F.col, ("value", "weight", "low", "high"))
-    # Counting from the lower limit keeps the doubles exact when all values share a large offset.
-    offset = (value - low).cast("double")
-    group = (*keys, "size", "low", "high")
+    value = F.col("value")
+    # Squares of 64-bit values would overflow a decimal, so they are summed by products of their halves.
+    upper, lower = (half.cast("decimal(10)") for half in (F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)))
+    terms = (upper, lower, upper * upper, upper * lower, lower * lower)
+    partial_sums = F.array(*(F.sum(term * F.col("weight")) for term in terms))
+
+    @F.arrow_udf("low long, high long, mean double, std double")
+    def figures(counts: pa.Array, parts: pa.Array) -> pa.Array:
+        whole = ((count, *map(int, sums)) for count, sums in zip(counts.to_pylist(), parts.to_pylist()))
+        joined = (_Sums(n, (a << 32) + b, (aa << 64) + (ab << 33) + bb) for n, a, b, aa, ab, bb in whole)
+        return pa.array([sums.figures(deviations) for sums in joined])
+
     settled = []
     while not limits.isEmpty():
-        remaining = join_null_safe(histogram, limits, keys).where(value.between(low, high))
-        means = remaining.groupBy(*keys).agg((F.sum(weight * offset) / F.sum(weight)).alias("centre"))
-        spreads = materialize(
-            join_null_safe(remaining, materialize(means, "means"), keys)
-            .groupBy(*keys, "centre")
-            .agg(F.sqrt(F.sum(weight * F.pow(offset - F.col("centre"), 2)) / F.sum(weight)).alias("std")),
-            "spreads",
+        remaining = join_null_safe(histogram, limits, keys).where("value BETWEEN low AND high")
+        summed = remaining.groupBy(*keys, "size").agg(
+            F.sum("weight").alias("kept"), F.min(value).alias("least"), F.max(value).alias("most"), partial_sums.alias("sums")
         )
-        inlier = F.when(F.abs(offset - F.col("centre")) <= deviations * F.col("std"), value)
-        outcome = materialize(
-            join_null_safe(remaining, spreads, keys)
-            .groupBy(*group, (low + F.col("centre")).alias("mean"), "std")
-            .agg(F.sum(weight).alias("kept"), F.min(inlier).alias("next_low"), F.max(inlier).alias("next_high")),
-            "limits",
-        )
-        unchanged = (F.col("next_low") == low) & (F.col("next_high") == high)
+        outcome = materialize(summed.withColumn("sums", figures("kept", "sums")).select("*", "sums.*"), "limits")
+        unchanged = F.expr("low <= least AND most <= high")
         settled.append(outcome.where(unchanged).withColumn("rounds", F.lit(len(settled))).select(*keys, *_FIGURES))
-        limits = outcome.where(~unchanged).select(
-            *keys, "size", F.col("next_low").alias("low"), F.col("next_high").alias("high")
-        )
+        narrowed = (F.greatest("low", "least").alias("low"), F.least("high", "most").alias("high"))
+        limits = outcome.where(~unchanged).select(*keys, "size", *narrowed)
     return settled

@@ -1,119 +1,70 @@
-"""K-means over a few standardised columns.
-
-K-means needs many starts to avoid a poor optimum, and each would cost many passes over the data.
-So the starts are tried on a summary instead: all rows pooled into the cells of a fixed grid, whose
-size does not depend on their number. The best start is then refined on the rows themselves.
-"""
+"""K-means over a few standardised columns, by MLlib."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Grid lines in standard deviations; the outer ones keep outliers from blurring into the bulk.
-GRID_LINES = (-8, -3, -1, -0.3, 0.3, 1, 3, 8)
-MAX_GRID_CELLS = 1_000_000
-STARTS = 32
+from fleetloom.session import TASK_ROWS
+
+# One start easily ends in a poor optimum.
+STARTS = 12
 MAX_PASSES = 100
 
-# Refinement ends when no more than this share of the rows would still change its cluster.
+# A clustering has settled when no more than this share of the rows would still change its cluster.
 SETTLED_SHARE = 0.005
 
+Centres = Sequence[Sequence[float]]
+
+
+class NotSettled(RuntimeError):
+    """K-means was still moving rows between clusters after its last pass."""
+
 
 def cluster(rows: DataFrame, columns: Sequence[str], clusters: int, seed: int = 0) -> DataFrame:
     """Add `cluster_no` and `distance`, the Euclidean distance to the mean of the row's cluster.
 
-    There are fewer than `clusters` only if there are fewer distinct rows. `rows` is read several times.
+    There are fewer than `clusters` if there are fewer distinct rows. `rows` is read several times.
     """
-    centres = _best_start(rows, columns, clusters, np.random.default_rng(seed))
-    if not len(centres):
+    if not (size := rows.count()):
         return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-
-    means, _ = _refine(rows, columns, clusters, centres, centres)
-    for _ in range(MAX_PASSES):
-        next_means, moved_share = _refine(rows, columns, clusters, means, centres)
-        if moved_share <= SETTLED_SHARE and len(centres) == len(means):
-            break
-        centres, means = means, next_means
-    cluster_no = _nearest(columns, centres)
-    return rows.withColumns({"cluster_no": cluster_no, "distance": F.sqrt(_distances(columns, means)[cluster_no])})
-
-
-def _distances(columns: Sequence[str], centres: np.ndarray) -> Column:
+    centres = _best_centres(rows.select(*columns), size // TASK_ROWS.get(rows.sparkSession) + 1, clusters, seed)
+    found = sorted(rows.groupBy(_nearest(columns, centres)).agg(F.array(*map(F.avg, columns))).collect())
+    occupied, means = zip(*found)
+    cluster_no = (F.array_position(F.lit(list(occupied)), _nearest(columns, centres)) - 1).cast("int")
+    clustered = rows.withColumn("cluster_no", cluster_no)
+    if (moving := clustered.where(F.col("cluster_no") != _nearest(columns, means)).count()) > SETTLED_SHARE * size:
+        raise NotSettled(f"After {MAX_PASSES} passes, {moving:,} of {size:,} rows would still change their cluster.")
+    return clustered.withColumn("distance", F.sqrt(_distances(columns, means)[F.col("cluster_no")]))
+
+
+def _best_centres(points: DataFrame, partitions: int, clusters: int, seed: int) -> Centres:
+    # MLlib draws its starts by a row's place, so a fixed layout makes reruns agree.
+    weighted = points.groupBy(F.array(*points.columns).alias("point")).agg(F.count("*").alias("weight"))
+    laid_out = weighted.repartition(partitions, "point").sortWithinPartitions("point")
+    features = laid_out.select(array_to_vector(F.col("point")).alias("features"), "weight").persist()
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="weight", maxIter=MAX_PASSES, tol=1e-3, seed=seed + start).fit(features)
+
+    try:
+        features.count()
+        with ThreadPoolExecutor(STARTS) as pool:
+            best = min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    finally:
+        features.unpersist()
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _distances(columns: Sequence[str], centres: Centres) -> Column:
     """A row's squared distance to each centre."""
-    sums = (" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(columns, row)) for row in centres.tolist())
+    sums = (" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(columns, centre)) for centre in centres)
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> Column:
+def _nearest(columns: Sequence[str], centres: Centres) -> Column:
     distances = _distances(columns, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _refine(
-    rows: DataFrame, columns: Sequence[str], clusters: int, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """One pass: the means of the rows nearest to each centre, and the share of rows that `earlier` placed otherwise.
-
-    A centre without rows is dropped. While clusters are lacking, the worst-placed row founds a new one.
-    """
-    nearest = _nearest(columns, centres)
-    outlier = F.struct(F.array_min(_distances(columns, centres)).alias("distance"), F.array(*columns).alias("point"))
-    groups = sorted(
-        rows.groupBy(nearest.alias("cluster_no"))
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if(nearest != _nearest(columns, earlier)).alias("moved"),
-            F.array(*map(F.avg, columns)).alias("mean"),
-            F.max(outlier if len(centres) < clusters else F.lit(None)).alias("outlier"),
-            F.max(F.xxhash64(*columns)).eqNullSafe(F.min(F.xxhash64(*columns))).alias("uniform"),
-        )
-        .collect()
-    )
-    means = [group.mean for group in groups]
-    mixed = [group.outlier for group in groups if not group.uniform]
-    if len(groups) == len(centres) < clusters and mixed:
-        means.append(max(mixed).point)
-    return np.array(means), sum(group.moved for group in groups) / sum(group.size for group in groups)
-
-
-def _best_start(rows: DataFrame, columns: Sequence[str], clusters: int, random: np.random.Generator) -> np.ndarray:
-    if (len(GRID_LINES) + 1) ** len(columns) > MAX_GRID_CELLS:
-        raise ValueError(f"{len(columns)} columns are too many to cluster on a grid.")
-    cell = [F.expr(" + ".join(f"int({name} > {line})" for line in GRID_LINES)) for name in columns]
-    summary = (
-        rows.groupBy(F.concat(*cell).alias("cell"))
-        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in columns))
-        .toArrow()
-        .sort_by("cell")
-    )
-    points, weights = np.column_stack([summary[name].to_numpy() for name in columns]), summary["weight"].to_numpy()
-    if len(points) <= clusters:
-        return points
-    _, centres = min(_weighted_kmeans(points, weights, clusters, random) for _ in range(STARTS))
-    return np.array(centres)
-
-
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """The cost and the sorted centres that Lloyd's method reaches from one k-means++ start."""
-
-    def distances_to(centres: Sequence[np.ndarray]) -> np.ndarray:
-        return np.stack([np.square(points - centre).sum(axis=1) for centre in centres])
-
-    centres = []
-    for _ in range(clusters):
-        odds = weights * distances_to(centres).min(axis=0) if centres else weights
-        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
-
-    assigned = None
-    for _ in range(MAX_PASSES):
-        nearest = distances_to(centres).argmin(axis=0)
-        if np.array_equal(nearest, assigned):
-            break
-        assigned = nearest
-        for place in np.unique(assigned):
-            centres[place] = np.average(points[assigned == place], axis=0, weights=weights[assigned == place])
-    return float(weights @ distances_to(centres).min(axis=0)), sorted(centre.tolist() for centre in centres)

@@ -2,28 +2,47 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetloom.operators.clustering import cluster
+from fleetloom.operators import clustering
+from fleetloom.operators.clipping import clip_outliers
+from fleetloom.operators.clustering import NotSettled, cluster
 from fleetloom.operators.intervals import overlapping_pairs
 from fleetloom.operators.moments import LinearModel, Moments
 from fleetloom.operators.patches import label_patches
 from fleetloom.operators.segmentation import steady_stretches
 from fleetloom.reports.estimates import daily_latency_sketches, frequent_frames, latency_quantiles, sample_per_topic
+from fleetloom.session import TASK_ROWS
 from tests.helpers import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 6])
-def test_there_are_as_many_clusters_as_the_rows_allow_even_within_one_grid_cell(spark, distinct):
+def test_there_are_as_many_clusters_as_the_rows_allow_even_if_they_lie_close(spark, distinct):
     rows = spark.range(5 * distinct).selectExpr("0.1D + (id div 5) / 1000 AS x")
     found = rows_of(cluster(rows, ["x"], 4).select("x", "cluster_no").distinct())
     assert len(found) == distinct
     assert {cluster_no for _, cluster_no in found} == set(range(min(distinct, 4)))
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(NotSettled):
+        cluster(spark.range(3000).selectExpr("sin(id) AS x", "sin(id * id) AS y", "cos(id / 3) AS z"), "xyz", 12)
+
+
+@pytest.mark.parametrize("task_rows", [1, 100])
+def test_a_value_at_exactly_three_deviations_stays_in_groups_of_any_size(spark, setting, task_rows):
+    setting(TASK_ROWS.key, task_rows)
+    groups = {"edge": [0] * 9 + [7], "beyond": [0] * 10 + [7], "vast": [2**63 - 1] * 9 + [-(2**63)]}
+    rows = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, value long")
+    found = clip_outliers(rows, ["name"], "value").select("name", "kept", "rounds")
+    assert_same_rows(found, [("edge", 10, 0), ("beyond", 10, 1), ("vast", 10, 0)])
+
+
 def test_constant_and_repeated_columns_neither_upset_a_fit_nor_make_anomalies(spark, tmp_path):
     rows = spark.range(100).selectExpr("id / 7 AS x", "id / 3 AS twin", "0.1D AS constant", "1e6 + id AS target")
     LinearModel.fit(rows, ["x", "twin", "constant"], "target").save(spark, f"{tmp_path}/model")
@@ -85,30 +104,51 @@ def test_the_sample_does_not_depend_on_row_order(busy_topic):
     assert_same_rows(sample_per_topic(busy_topic.repartition(5)), rows_of(sample_per_topic(busy_topic)))
 
 
-def test_long_series_are_cut_where_scoring_every_place_would_cut_them(spark):
+def starts_by_scoring_every_place(values: np.ndarray) -> list[int]:
+    starts, pending = [], [(0, len(values))]
+    while pending:
+        start, stop = pending.pop()
+        left = np.arange(10, stop - start - 9)
+        right, sums = stop - start - left, np.cumsum(values[start:stop] - values[start])
+        contrast = sums[left - 1] / left - (sums[-1] - sums[left - 1]) / right
+        gains = contrast**2 * left * right / (stop - start)
+        costs = values[start:stop].var() * (stop - start) - gains
+        if gains.max(initial=0) > 1000:
+            cut = start + left[np.argmax(costs <= costs.min() * (1 + 1e-9))]
+            pending += [(start, cut), (cut, stop)]
+        else:
+            starts.append(int(start))
+    return starts
+
+
+def found_starts(spark, series: dict[str, np.ndarray]) -> list[tuple]:
+    rows = [(name, seq, seq, value) for name, values in series.items() for seq, value in enumerate(values.tolist())]
+    readings = spark.createDataFrame(rows, "name string, publish_time_ns long, seq long, level double")
+    return rows_of(steady_stretches(readings, ["name"], "level", 10, 1000).select("name", "start_seq"))
+
+
+@pytest.mark.parametrize("task_rows", [3000, TASK_ROWS.default])
+def test_long_series_are_cut_where_scoring_every_place_would_cut_them(spark, setting, task_rows):
+    setting(TASK_ROWS.key, task_rows)
     rng = np.random.default_rng(2)
     series = {
         "wave": 20 * np.sin(np.arange(20_000) / 40) + rng.normal(size=20_000),
         "walk": 1e6 + np.cumsum(rng.normal(size=30_000)),
+        "flat": np.full(9000, 1e18 / 3),
     }
-
-    def final_starts(values: np.ndarray) -> list[int]:
-        starts, pending = [], [(0, len(values))]
-        while pending:
-            start, stop = pending.pop()
-            left = np.arange(10, stop - start - 9)
-            right, sums = stop - start - left, np.cumsum(values[start:stop] - values[start])
-            contrast = sums[left - 1] / left - (sums[-1] - sums[left - 1]) / right
-            gains = contrast**2 * left * right / (stop - start)
-            costs = values[start:stop].var() * (stop - start) - gains
-            if gains.max(initial=0) > 1000:
-                cut = start + left[np.argmax(costs <= costs.min() * (1 + 1e-9))]
-                pending += [(start, cut), (cut, stop)]
-            else:
-                starts.append(int(start))
-        return starts
-
-    rows = [(name, seq, seq, value) for name, values in series.items() for seq, value in enumerate(values.tolist())]
-    readings = spark.createDataFrame(rows, "name string, publish_time_ns long, seq long, level double")
-    found = steady_stretches(readings, ["name"], "level", 10, 1000).select("name", "start_seq")
-    assert_same_rows(found, [(name, start) for name, values in series.items() for start in final_starts(values)])
+    expected = [(name, start) for name, values in series.items() for start in starts_by_scoring_every_place(values)]
+    for spike in (1e15, 1e18, 3.4e38):
+        series[str(spike)] = np.where(np.arange(40_000) == 50, spike, np.repeat([10.0, 60.0], 20_000))
+        expected += [(str(spike), start) for start in (0, 41, 51, 20_000)]
+    assert_same_rows(found_starts(spark, series), expected)
+
+
+def test_a_sine_takes_the_same_few_passes_however_many_periods_it_has(spark, setting):
+    setting(TASK_ROWS.key, 2000)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    for length in (2600, 26_000):
+        wave, before = 20 * np.sin(np.arange(length) / 8), set(shared.iterdir())
+        found = found_starts(spark, {"sine": wave})
+        assert_same_rows(found, [("sine", start) for start in starts_by_scoring_every_place(wave)])
+        written = sorted(folder.name.rpartition("-")[0] for folder in set(shared.iterdir()) - before)
+        assert written == ["page-values", "page-walk", "pages"]
