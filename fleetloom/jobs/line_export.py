@@ -16,6 +16,12 @@ LINES_PER_BATCH = 5_000
 _BLOCK_NS = 10 * SECOND
 
 
+def in_line_order(points: DataFrame) -> Series:
+    """Each measurement's points by time and vehicle, in blocks that not even a stuck clock makes large."""
+    blocks = Series.by_width(points, ["measurement"], ["time_ns"], _BLOCK_NS).with_crowded_blocks_split()
+    return Series(blocks.rows, blocks.keys, ["time_ns", "vehicle"])
+
+
 def point_lines(cells: DataFrame, lines_per_batch: int = LINES_PER_BATCH) -> DataFrame:
     """One `line` per point, with a `batch_no` that rises along each measurement's time.
 
@@ -26,8 +32,7 @@ def point_lines(cells: DataFrame, lines_per_batch: int = LINES_PER_BATCH) -> Dat
     fields = F.sort_array(F.collect_list(F.struct("field_name", "text")))["text"]
     spelled = evaluate_once(cells, text=field_text(F.col("field_name"), *values)).dropna(subset="text")
     points = materialize(spelled.groupBy(*POINT_KEY).agg(fields.alias("fields")), "points")
-    numbered = Series.by_width(points, ["measurement"], ["time_ns", "vehicle"], _BLOCK_NS).numbered("line_no")
-    return numbered.rows.select(
+    return in_line_order(points).numbered("line_no").rows.select(
         "measurement",
         "vehicle",
         "time_ns",

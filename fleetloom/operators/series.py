@@ -6,27 +6,27 @@ parallel, and passes only a few rows per block along the series. The results equ
 plain window, wherever the cuts fall.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fleetloom import files
 from fleetloom.functions.times import MILLISECOND
 from fleetloom.operators.ranges import quantile_cuts, range_no
 from fleetloom.session import BLOCK_MESSAGES, BLOCK_MILLIS, TASK_ROWS, shuffle_partitions
-from fleetloom.workspace import materialize
+from fleetloom.workspace import collect_at_most, materialize
 
 BLOCK = "_block"
 
-# An input that a single task could read needs no check for crowded blocks.
-SMALL_INPUT_FILES = 128
-SMALL_INPUT_BYTES = 128 * 2**20
+# Files with fewer bytes than this for each row that a task takes on cannot hold a crowded block.
+_LEAST_ROW_BYTES = 8
+_FILES_WORTH_MEASURING = 128
 _LANDMARKS_PER_TASK = 32
+_LANDMARKS_PER_CUT = 6
+_MAX_CUTS = 2_000_000
 _CUTS_PER_PARTITION = 4
 
 
@@ -62,11 +62,11 @@ class Series:
 
     @classmethod
     def by_time(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Series ordered by integers, first a time in nanoseconds. Runs a light job if the input is large."""
+        """Series ordered by integers, first a time in nanoseconds. Runs a light job unless the input is small."""
         spark = rows.sparkSession
         series = cls.by_width(rows, keys, order, BLOCK_MILLIS.get(spark) * MILLISECOND)
-        inputs = rows.inputFiles()
-        small = len(inputs) <= SMALL_INPUT_FILES and files.total_bytes(spark, inputs) <= SMALL_INPUT_BYTES
+        inputs, task_bytes = rows.inputFiles(), TASK_ROWS.get(spark) * _LEAST_ROW_BYTES
+        small = 0 < len(inputs) <= _FILES_WORTH_MEASURING and files.total_bytes(spark, inputs) <= task_bytes
         return series if small else series.with_crowded_blocks_split()
 
     @classmethod
@@ -113,13 +113,17 @@ class Series:
         spark = self.rows.sparkSession
         ticket, position = F.xxhash64(*self.order), F.array(*(F.col(name).cast("bigint") for name in self.order))
         spacing = max(TASK_ROWS.get(spark) // _LANDMARKS_PER_TASK, 1)
+
+        def one_in(rows: int) -> Column:
+            return ticket <= -(2**63) + (2**64 - 1) // rows
+
         crowded = (
-            self.rows.where(ticket <= -(2**63) + (2**64 - 1) // spacing)
+            self.rows.where(one_in(spacing))
             .withColumn("_landmarks", F.count("*").over(Window.partitionBy(BLOCK, *self.keys)))
             .where(F.col("_landmarks") > _LANDMARKS_PER_TASK)
         )
-        chosen = crowded.orderBy(ticket).select(position).take(_CUTS_PER_PARTITION * shuffle_partitions(spark))
-        cuts = sorted(cut for (cut,) in chosen)
+        chosen = crowded.where(one_in(spacing * _LANDMARKS_PER_CUT)).select(position)
+        cuts = sorted(cut for (cut,) in collect_at_most(chosen, _MAX_CUTS, "places to cut crowded blocks at"))
         return self.with_columns(**{BLOCK: F.col(BLOCK) + range_no(position, cuts)}) if cuts else self
 
     def with_seeds(self, seeds: DataFrame) -> Self:
@@ -216,38 +220,3 @@ class Series:
             .where(long_enough)
             .drop("_lane", "_run")
         )
-
-    def scan_blocks(self, name: str, step: Callable[..., float | None], inputs: Sequence[str]) -> Self:
-        """Run `with_state_before` inside every block; seeds supply the state of earlier blocks."""
-        scanned = with_state_before(self.rows, [BLOCK, *self.keys], self.order, name, step, inputs)
-        return replace(self, rows=scanned)
-
-
-def with_state_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    step: Callable[..., float | None],
-    inputs: Sequence[str],
-) -> DataFrame:
-    """Add the state of a recurrence just before each row, for those that no window aggregate can express.
-
-    The state starts as None in every group and becomes `step(state, *inputs)` at each row. Sorted
-    partitions stream through in Arrow batches, so no group is held in memory.
-    """
-    starts = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
-    ordered = rows.repartition(*keys).withColumn("_starts", starts).sortWithinPartitions(*keys, *order)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
-        for batch in batches:
-            states = []
-            arguments = zip(*(batch[column].to_pylist() for column in inputs))
-            for is_start, values in zip(batch["_starts"].to_pylist(), arguments):
-                states.append(None if is_start else state)
-                state = step(states[-1], *values)
-            yield batch.append_column(name, pa.array(states, pa.float64()))
-
-    schema = StructType([*ordered.schema, StructField(name, DoubleType())])
-    return ordered.mapInArrow(scan, schema).drop("_starts")

@@ -1,13 +1,23 @@
 """Exponential moving averages over series of any length."""
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fleetloom.operators.series import BLOCK, Series, with_state_before
+from fleetloom.operators.series import BLOCK, Series
 
 # The weight that the devices' own filters give to a new reading.
 DEFAULT_ALPHA = 0.1
 
+_Scan = Callable[[float | None, pa.RecordBatch], pa.Array]
+"""From the average before a batch, the average after each of its rows. `_starts` marks where a new one begins."""
+
 
 def with_moving_average(series: Series, value: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Add `ema_before` and `ema`, the average just before and just after each row.
@@ -18,15 +28,19 @@ def with_moving_average(series: Series, value: str, alpha: float = DEFAULT_ALPHA
     """
     keep = 1 - alpha
 
-    def past_block(average: float | None, first: float | None, decay: float, gain: float | None) -> float | None:
-        if first is None:
-            return average
-        return decay * (first if average is None else average) + gain
+    def past_blocks(average: float | None, blocks: pa.RecordBatch) -> pa.Array:
+        averages = []
+        for block in blocks.select(["_starts", "first", "decay", "gain"]).to_pylist():
+            if block["_starts"] or average is None:
+                average = block["first"]
+            if block["first"] is not None:
+                average = block["decay"] * average + block["gain"]
+            averages.append(average)
+        return pa.array(averages, pa.float64())
 
-    def past_row(average: float | None, reading: float | None) -> float | None:
-        if reading is None:
-            return average
-        return reading if average is None else alpha * reading + keep * average
+    def past_rows(average: float | None, rows: pa.RecordBatch) -> pa.Array:
+        readings = pa.concat_arrays([pa.array([average], pa.float64()), rows[value].cast(pa.float64())])
+        return _smooth(readings, np.append(True, rows["_starts"].to_numpy(zero_copy_only=False)).cumsum(), alpha)[1:]
 
     reading = F.col(value)
     backwards = Window.partitionBy(BLOCK, *series.keys).orderBy(*map(F.desc, series.order))
@@ -40,8 +54,38 @@ def with_moving_average(series: Series, value: str, alpha: float = DEFAULT_ALPHA
             F.sum(alpha * reading * F.pow(F.lit(keep), "_later")).alias("gain"),
         )
     )
-    seeds = with_state_before(effects, series.keys, [BLOCK], value, past_block, ["first", "decay", "gain"])
+    seeds = _with_average_before(effects, series.keys, [BLOCK], value, past_blocks)
     seeded = series.with_seeds(seeds.select(*series.keys, BLOCK, value))
-    rows = seeded.scan_blocks("ema_before", past_row, [value]).without_seeds().rows
+    scanned = _with_average_before(seeded.rows, [BLOCK, *series.keys], series.order, "ema_before", past_rows)
+    rows = Series(scanned, series.keys, series.order).without_seeds().rows
     before = F.col("ema_before")
     return rows.drop(BLOCK).withColumn("ema", F.coalesce(alpha * reading + keep * before, reading, before))
+
+
+def _smooth(readings: pa.Array, runs: np.ndarray, alpha: float) -> pa.Array:
+    """The average after each reading, apart for each of the `runs`, which are numbered upward from 1."""
+    values, given = readings.to_numpy(zero_copy_only=False), readings.is_valid().to_numpy(zero_copy_only=False)
+    averages = pd.Series(values).groupby(runs).ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
+
+    def so_far(marked: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(runs * marked) == runs
+
+    # Pandas skips values that are not finite, whereas an average never recovers from one.
+    above, below = so_far(given & ~(values < np.inf)), so_far(given & ~(values > -np.inf))
+    return pa.array(np.select([above & below, above, below], [np.nan, np.inf, -np.inf], averages), mask=~so_far(given))
+
+
+def _with_average_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, scan: _Scan) -> DataFrame:
+    """Sorted partitions stream through `scan` in Arrow batches, so no group is held in memory."""
+    starts = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    ordered = rows.repartition(*keys).withColumn("_starts", starts).sortWithinPartitions(*keys, *order)
+
+    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = pa.nulls(1, pa.float64())
+        for batch in filter(len, batches):
+            after = scan(carried[0].as_py(), batch)
+            yield batch.append_column(name, pc.if_else(batch["_starts"], None, pa.concat_arrays([carried, after[:-1]])))
+            carried = after[-1:]
+
+    schema = StructType([*ordered.schema, StructField(name, DoubleType())])
+    return ordered.mapInArrow(scan_partition, schema).drop("_starts")

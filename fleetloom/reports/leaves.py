@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.columns import total
-from fleetloom.operators.flatten import flatten_messages, is_byte_path, leaf_census, widest_type
+from fleetloom.operators.flatten import flatten_messages, is_byte_path, leaf_census, widest_type, with_leaves
 from fleetloom.operators.keyed import stack
 from fleetloom.operators.series import Fold, Series
 from fleetloom.operators.tags import tag_logs
@@ -80,7 +80,7 @@ def leaf_changes(messages: DataFrame, log_files: DataFrame) -> DataFrame:
 def column_growth(messages: DataFrame, log_files: DataFrame, column_limit: int = COLUMN_LIMIT) -> DataFrame:
     """Per log in load order: its columns, those that are new to its measurement, and the width reached."""
     filled_name = F.when(F.col("value_type").isNotNull(), F.col("column_name")).alias("column_name")
-    used = leaf_census(flatten_messages(messages)).select("log_id", filled_name).distinct()
+    used = leaf_census(with_leaves(messages)).select("log_id", filled_name).distinct()
     used = materialize(tag_logs(used, log_files), "log-columns")
     introduced = used.dropna(subset="column_name").groupBy("measurement", F.col("column_name").alias("new_name"))
     per_log = (

@@ -9,8 +9,11 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from fleetloom.jobs.line_export import point_lines
 from fleetloom.plans import buses, flights, loads, sensors, store, topics, wide
 from fleetloom.session import TASK_ROWS
+from fleetloom.sources.tables import read_table
+from fleetloom.store.cells import cells_of_writes, winning_cells
 from tests.brute_force import channels_of_readings, core_samples, grouped, is_number, load, parse, vehicles
 from tests.helpers import assert_same_rows, duckdb_over, rows_of
 
@@ -95,6 +98,13 @@ def test_exported_lines_read_back_as_the_stored_points(spark, data_dir):
         assert field_count == len(kept[tuple(key)])
 
 
+def test_exported_lines_fill_their_batches_in_time_order(spark, data_dir):
+    cells = winning_cells(cells_of_writes(read_table(spark, data_dir, "point_writes")))
+    for lines in grouped(point_lines(cells, lines_per_batch=50).collect(), lambda line: line.measurement).values():
+        in_order = sorted(lines, key=lambda line: (line.time_ns, line.vehicle or ""))
+        assert [line.batch_no for line in in_order] == [place // 50 for place in range(len(lines))]
+
+
 def clipped_baselines(data_dir: str):
     tags = vehicles(data_dir)
     groups = grouped(load(data_dir, "topic_messages"), lambda m: (tags.get(m["log_id"]), m["topic"]))

@@ -2,16 +2,16 @@
 
 import pytest
 
-from fleetloom.operators import series
 from fleetloom.plans.catalog import named_queries
 from fleetloom.plans.statements import plain_statements
 from fleetloom.session import BLOCK_MILLIS, TASK_ROWS
 from tests.helpers import assert_same_rows, duckdb_over
 
+CUT_BY_TIME = ["sensor_ema", "sensor_geotag", "parameter_history", "stuck_sensor_runs", "sensor_spikes", "topic_cadence"]
 
-@pytest.mark.parametrize("name", ["sensor_ema", "sensor_geotag", "parameter_history"])
-def test_extra_cuts_change_no_result(spark, rough_dir, setting, monkeypatch, name):
-    monkeypatch.setattr(series, "SMALL_INPUT_BYTES", 0)
+
+@pytest.mark.parametrize("name", CUT_BY_TIME)
+def test_extra_cuts_change_no_result(spark, rough_dir, setting, name):
     setting(BLOCK_MILLIS.key, BLOCK_MILLIS.default)
     setting(TASK_ROWS.key, 32)
     expected = duckdb_over(rough_dir).sql(plain_statements()[name]).fetchall()

@@ -3,10 +3,12 @@
 import random
 from itertools import accumulate, groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetloom.operators.deadband import thin_by_deadband
+from fleetloom.jobs.line_export import in_line_order
+from fleetloom.operators.deadband import summarise_page, thin_by_deadband
 from fleetloom.operators.ranges import range_no
 from fleetloom.operators.series import Fold, Series
 from fleetloom.operators.smoothing import with_moving_average
@@ -96,7 +98,21 @@ def test_moving_average_of_a_series_long_enough_to_underflow_its_decay(spark):
     assert_same_rows(found.select("seq", "ema"), enumerate(expected))
 
 
-def test_deadband_carries_the_held_value_through_noise_and_slow_ramps(spark):
+def test_moving_average_across_batches_never_recovers_from_an_infinity(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    values = [1.0, 2.0, 3.0, 4.0, np.inf, 5.0, 6.0, -np.inf, 7.0, 8.0, 9.0]
+    found = with_moving_average(series_of(spark, dict.fromkeys("ab", list(enumerate(values))), 99, float), "value")
+    expected = list(enumerate(accumulate(values, lambda average, value: 0.1 * value + 0.9 * average)))
+    assert_same_rows(found.select("seq", "ema"), expected * 2)
+
+
+def test_the_summary_of_a_slow_ramp_stays_short():
+    assert len(summarise_page(np.arange(60_000) / 1e5, 5)) < 100
+
+
+@pytest.mark.parametrize("task_rows", [500, TASK_ROWS.default])
+def test_deadband_carries_the_held_value_through_noise_and_slow_ramps(spark, setting, task_rows):
+    setting(TASK_ROWS.key, task_rows)
     noise = [0, *[4, -4] * 1500]
     ramp = [place / 256 for place in range(3000)]
     series = series_of(spark, {"noise": list(enumerate(noise)), "ramp": list(enumerate(ramp))}, 1100, float)
@@ -114,12 +130,18 @@ def test_one_long_series_is_shared_among_tasks(spark, setting):
 def test_a_block_that_a_stuck_clock_has_crowded_is_cut_further(spark, setting):
     setting(TASK_ROWS.key, 1000)
     rows = spark.range(20_000).selectExpr("id AS seq", "CASE WHEN id % 50 = 0 THEN id ELSE 7777 END AS time_ns")
-    series = Series.by_time(rows, [], ["time_ns", "seq"]).with_crowded_blocks_split()
-    assert max(size for _, size in rows_of(series.per_block().count())) < 20_000 / 5
+    series = Series.by_time(rows, [], ["time_ns", "seq"])
+    assert max(size for _, size in rows_of(series.per_block().count())) < 2000
     in_order = [seq for _, seq in sorted(rows_of(rows.select("time_ns", "seq")))]
     assert_same_rows(series.numbered("place").rows.select("place", "seq"), enumerate(in_order, 1))
 
 
+def test_lines_of_a_repaired_stuck_clock_are_numbered_by_many_tasks(spark, setting):
+    setting(TASK_ROWS.key, 1000)
+    points = spark.range(20_000).selectExpr("'IMU' AS measurement", "'kite' AS vehicle", "id AS time_ns")
+    assert max(size for *_, size in rows_of(in_line_order(points).per_block().count())) < 2000
+
+
 def test_range_numbers(spark):
     cuts = [-3, 0, 1, 5, 6]
     found = spark.range(-5, 9).select("id", range_no(F.col("id"), cuts))
