@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.jobs.flight_load import Backlog, backfill_flights, load_flight_logs
+from fleetloom.jobs.flight_load import Backlog, backfill_flights, load_flight_files, load_flight_logs
 from fleetloom.jobs.line_export import export_lines
+from fleetloom.jobs.schema_evolution import EvolvingMeasurements
 from fleetloom.jobs.topic_convert import convert_topic_logs, freeze_schema, load_topic_logs
-from fleetloom.jobs.upkeep import compact_writes, retag_vehicles, write_rollups
+from fleetloom.jobs.upkeep import compact_writes, retag_vehicles, retag_wide_rows, write_rollups
 from fleetloom.jobs.verify import CountMismatch, verify_counts
 from fleetloom.jobs.wide_load import admit_wide_files, load_wide_files
 from fleetloom.plans.catalog import named_queries
@@ -46,7 +47,7 @@ ARGUMENTS = {
     "--measurement": {"help": "table for all logs of this load (default: the log's own, else sensor_data)"},
     "--schema": {"help": "convert against this saved schema instead of discovering one"},
     "--format": {"choices": TOPIC_FORMATS, "default": "parquet", "help": "form of the topic logs"},
-    "--binary": {"action": "store_true", "help": "the input is binary flight logs, not a Parquet table"},
+    "--set-aside": {"action": "store_true", "help": "report files without any message instead of failing"},
     "--waves": {"type": int, "default": 1, "help": "record progress this many times"},
     "--interval": {"help": "keep running with a batch every so often, such as '1 minute'"},
     "--batch-bytes": {"type": int, "help": "take a backlog in batches of about this size"},
@@ -76,14 +77,23 @@ def _log_files(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return read_as(spark, args.log_files, "log_files") if args.log_files else None
 
 
-@_command("load-flights", "input", "database", "--vehicle", "--log-files", "--binary")
+@_command("load-flights", "input", "database", "--vehicle", "--log-files")
 def _load_flights(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Load flight logs into one table per message type."""
+    """Load a table of flight messages into one table per message type."""
     database = Database(spark, args.database)
-    report = load_flight_logs(spark, args.input, database, args.vehicle, _log_files(spark, args), args.binary)
+    report = load_flight_logs(spark, args.input, database, args.vehicle, _log_files(spark, args))
     return report.orderBy("is_total", "place")
 
 
+@_command("load-flight-files", "input", "database", "--vehicle", "--log-files", "--set-aside")
+def _load_flight_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load binary flight logs, and show what each has lost."""
+    database = Database(spark, args.database)
+    reports = load_flight_files(args.input, database, args.vehicle, _log_files(spark, args), args.set_aside)
+    reports.points.orderBy("is_total", "place").show(args.rows, truncate=False)
+    return reports.files.orderBy("skipped_bytes", ascending=False)
+
+
 @_command("load-backlog", "input", "log_files", "database", "--waves")
 def _load_backlog(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the flight logs that the database's ledger does not have yet."""
@@ -135,6 +145,14 @@ def _load_topics(spark: SparkSession, args: Arguments) -> DataFrame:
     return conversion.rejected.groupBy("column_name").count().withColumnRenamed("count", "rejected")
 
 
+@_command("evolve", "input", "database", "--measurement", "--vehicle", "--log-files", "--format")
+def _evolve(spark: SparkSession, args: Arguments) -> None:
+    """Load topic logs without rejecting any value, by widening the columns that they do not fit."""
+    messages = read_topic_messages(spark, args.input, args.format)
+    target = EvolvingMeasurements(Database(spark, args.database))
+    target.load(messages, _log_files(spark, args), args.measurement, args.vehicle)
+
+
 @_command("load-writes", "input", "database")
 def _load_writes(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compact a journal of field writes into the database."""
@@ -168,8 +186,9 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("retag", "database")
 def _retag(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite the stored points under trimmed, lower-case vehicle tags."""
-    points = Database(spark, args.database).points
-    return retag_vehicles(points.read(), points)
+    database = Database(spark, args.database)
+    retag_wide_rows(database.wide)
+    return retag_vehicles(database.points.read(), database.points)
 
 
 @_command("rollup", "database", "output")
@@ -189,8 +208,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Absorb the files that have arrived in a folder, resuming from the output's checkpoint."""
     job = STREAMS[args.job]
     settings = {"log_files": lambda: _log_files(spark, args)} if job is TopicRateStream else {}
-    query = job(spark, args.output, **settings).start(args.input, interval=args.interval, batch_bytes=args.batch_bytes)
-    query.awaitTermination()
+    stream = job(spark, args.output, **settings)
+    stream.start(args.input, interval=args.interval, batch_bytes=args.batch_bytes).awaitTermination()
+    if (unused := stream.set_aside()) is not None:
+        print(f"Rows set aside so far: {unused.count():,}")
 
 
 @_command("query", "name", "data_dir", "--save")

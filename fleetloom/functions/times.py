@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 MICROSECOND = 1_000
 MILLISECOND = 1_000_000
 SECOND = 1_000_000_000
+HOUR = 3_600 * SECOND
 DAY = 86_400 * SECOND
 
 # Beyond this many seconds from 1970 a time no longer fits 64 bits of nanoseconds.

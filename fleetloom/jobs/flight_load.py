@@ -1,27 +1,34 @@
 """Loading flight logs: one measurement per message type, with the vehicle as the only tag."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.columns import total
-from fleetloom.operators.flights import flight_points
+from fleetloom.operators.flights import is_metadata, is_point, raw_points
 from fleetloom.operators.keyed import join_null_safe, stack
-from fleetloom.operators.ranges import quantile_cuts, range_no
+from fleetloom.operators.ranges import in_runs
 from fleetloom.operators.strict_time import with_strict_time
 from fleetloom.reports.flight_logs import count_points
-from fleetloom.sources.flight_binary import read_flight_logs
+from fleetloom.sources.flight_binary import FlightLogs, decode_flight_logs
+from fleetloom.sources.log_paths import list_files, list_stored_files, log_id_of
 from fleetloom.sources.tables import UnreadableInput, read_as
 from fleetloom.store.cells import (
     CELL_KEY,
     POINT_KEY,
     cell_number,
-    cells_of_flights,
-    stored_flight_points,
+    cells_of_points,
+    merge_points,
+    points_of_flights,
     winning_cells,
 )
 from fleetloom.store.database import Database
 from fleetloom.store.table import VersionedTable
-from fleetloom.workspace import materialize, save
+from fleetloom.workspace import collect_at_most, materialize, save
+
+_UNNUMBERED_IDS = 2**62
+_MAX_NAMED_FILES = 10_000
 
 LEDGER_SCHEMA = "log_id bigint, messages bigint, points bigint, first_ns bigint, last_ns bigint"
 
@@ -32,24 +39,83 @@ def load_flight_logs(
     database: Database,
     vehicle: str | None = None,
     log_files: DataFrame | None = None,
-    binary: bool = False,
 ) -> DataFrame:
-    """Merge a Parquet table of flight messages, or `binary` log files, into `database`.
+    """Merge a Parquet table of flight messages into `database`.
 
     Logs are tagged `vehicle`, or else as `log_files` says. Repaired times depend only on the log
     itself, so loading it again changes nothing. Returns the points per type and in total, which are
     also kept under `load_reports` in the database.
     """
-    if binary:
-        messages = materialize(read_flight_logs(spark, input_path), "flight-messages")
-        if messages.isEmpty():
-            raise UnreadableInput(f"{input_path} holds no binary flight log.")
-    else:
-        messages = read_as(spark, input_path, "flight_messages")
-    database.points.upsert(cells_of_flights(messages, log_files, vehicle), outline=stored_flight_points(messages))
+    messages = read_as(spark, input_path, "flight_messages")
+    database.points.upsert_points(points_of_flights(messages, log_files, vehicle))
     return save(count_points(messages), f"{database.path}/load_reports/{database.points.snapshot().version}")
 
 
+class FileLoad(NamedTuple):
+    """The reports of a load of binary files, which are also kept in the database."""
+
+    points: DataFrame
+    """The points per type and in total."""
+    files: DataFrame
+    """Per log: its status, its skipped_bytes, what became of its messages, its cells and the time that they span."""
+
+
+def load_flight_files(
+    source: str | DataFrame,
+    database: Database,
+    vehicle: str | None = None,
+    log_files: DataFrame | None = None,
+    set_aside: bool = False,
+) -> FileLoad:
+    """Merge binary flight logs into `database`, and account for all that each file loses.
+
+    `source` is a path, or a table of file_id, source_file, vehicle and content. Of two files that write one cell
+    the greater id wins. A file whose path has no `log_id=` gets an id above those of all earlier loads, so a
+    corrected file wins by being loaded later. A file without any message fails the load before anything is written,
+    unless such files are to be `set_aside`.
+    """
+    if isinstance(source, str):
+        next_id = _UNNUMBERED_IDS + (database.points.snapshot().version << 32) + F.col("file_no")
+        listing = list_files(database.spark, source).withColumn("log_id", log_id_of(F.col("path"), next_id))
+    else:
+        listing = list_stored_files(source)
+        log_files = source.select(F.col("file_id").alias("log_id"), "vehicle", F.lit("").alias("measurement"))
+    logs = decode_flight_logs(listing)
+    if not set_aside:
+        empty = logs.files.where("messages = 0").select("path")
+        if rejected := sorted(path for (path,) in collect_at_most(empty, _MAX_NAMED_FILES, "files without a message")):
+            raise UnreadableInput(f"These files hold no binary flight log: {', '.join(rejected)}")
+    points = materialize(points_of_flights(logs.messages, log_files, vehicle), "points")
+    database.points.merge(points, merge_points)
+    version = database.points.snapshot().version
+    return FileLoad(
+        save(count_points(logs.messages), f"{database.path}/load_reports/{version}"),
+        save(_account_for(logs, points), f"{database.path}/file_reports/{version}"),
+    )
+
+
+def _account_for(logs: FlightLogs, points: DataFrame) -> DataFrame:
+    lost = (is_metadata().alias("is_meta"), (~is_metadata() & ~is_point().eqNullSafe(True)).alias("is_timeless"))
+    stored = points.select("log_id", "time_ns", F.size("fields").alias("cells"))
+    status = F.when(total("messages") == 0, "rejected").when(F.count("time_ns") == 0, "no_points").otherwise("loaded")
+    return (
+        stack(logs.files, logs.messages.select("log_id", *lost), stored)
+        .groupBy("log_id")
+        .agg(
+            F.min("path").alias("path"),
+            status.alias("status"),
+            total("skipped_bytes").alias("skipped_bytes"),
+            total("messages").alias("messages"),
+            F.count_if("is_meta").alias("skipped_meta"),
+            F.count_if("is_timeless").alias("timeless"),
+            F.count("time_ns").alias("points"),
+            total("cells").alias("cells"),
+            F.min("time_ns").alias("first_ns"),
+            F.max("time_ns").alias("last_ns"),
+        )
+    )
+
+
 class Backlog:
     """Loads many flight logs so that a stopped run can simply be started again.
 
@@ -72,13 +138,13 @@ class Backlog:
 
     def store(self, logs: DataFrame) -> None:
         messages = self.messages.join(logs, "log_id", "semi")
-        self.database.points.upsert(cells_of_flights(messages, self.log_files), outline=stored_flight_points(messages))
+        self.database.points.upsert_points(points_of_flights(messages, self.log_files))
 
     def record(self, logs: DataFrame) -> None:
         messages = self.messages.join(logs, "log_id", "semi")
         sizes = messages.groupBy("log_id").agg(F.count_distinct("seq").alias("messages"))
         spans = (
-            with_strict_time(flight_points(messages))
+            with_strict_time(raw_points(messages))
             .groupBy("log_id")
             .agg(F.count("*").alias("points"), F.min("time_ns").alias("first_ns"), F.max("time_ns").alias("last_ns"))
         )
@@ -89,9 +155,7 @@ class Backlog:
         pending = self.pending()
         log_count = pending.count()
         if log_count:
-            cuts = quantile_cuts(pending, F.col("log_id"), waves)
-            for wave in range(len(cuts) + 1):
-                logs = pending.where(range_no(F.col("log_id"), cuts) == wave)
+            for logs in in_runs(pending, "log_id", waves):
                 self.store(logs)
                 self.record(logs)
         return log_count
@@ -124,7 +188,7 @@ def backfill_flights(messages: DataFrame, log_files: DataFrame, database: Databa
     Like the link's, the logs' numbers and booleans are stored as doubles. Returns per measurement and
     vehicle how many cells were inserted, updated, unchanged and kept, and how many are now stored.
     """
-    as_doubles = cells_of_flights(messages, log_files).withColumns(
+    as_doubles = cells_of_points(points_of_flights(messages, log_files).repartition(*POINT_KEY)).withColumns(
         {
             "value_double": cell_number(),
             "value_int": F.lit(None).cast("bigint"),

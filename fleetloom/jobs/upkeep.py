@@ -10,7 +10,7 @@ from fleetloom.functions.times import SECOND, floor_to, utc_day
 from fleetloom.operators.keyed import stack
 from fleetloom.operators.tags import blank_as_null
 from fleetloom.store.cells import cell_number, cells_of_writes, winning_cells
-from fleetloom.store.measurements import PointTable
+from fleetloom.store.measurements import PointTable, WideTable, merge_fields
 from fleetloom.workspace import save
 
 
@@ -68,6 +68,17 @@ def retag_vehicles(cells: DataFrame, table: PointTable) -> DataFrame:
     )
 
 
+def retag_wide_rows(table: WideTable) -> None:
+    """Put the rows of `table` under cleaned tags, rewriting only the days that hold another tag.
+
+    Merged rows do not say which write came later, so where two become one, that with the clean tag wins.
+    """
+    is_clean = clean_tag(F.col("vehicle")).eqNullSafe(F.col("vehicle"))
+    if days := table.touched_by(table.read().where(~is_clean)):
+        ranks = {"log_id": is_clean.cast("bigint"), "seq": F.xxhash64("vehicle")}
+        table.replace(merge_fields(table.read(days).withColumns(ranks | {"vehicle": clean_tag(F.col("vehicle"))})), days)
+
+
 def write_rollups(cells: DataFrame, output_path: str, bucket_seconds: Sequence[int] = (5, 60)) -> DataFrame:
     """Write one table of count, range, mean, open and close per resolution, and return them all.
 

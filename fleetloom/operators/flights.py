@@ -29,6 +29,11 @@ def is_point() -> Column:
     return ~is_metadata() & is_usable(F.col("timestamp_s"))
 
 
+def raw_points(messages: DataFrame) -> DataFrame:
+    """The messages that a load stores, with their time as `raw_ns`, and repeated if they were delivered twice."""
+    return messages.where(is_point()).withColumn("raw_ns", seconds_to_ns(F.col("timestamp_s")))
+
+
 def flight_points(messages: DataFrame) -> DataFrame:
     """The messages that a load stores, each once, with their time as `raw_ns`.
 
@@ -66,21 +71,28 @@ def of_type(messages: DataFrame, msg_type: str) -> DataFrame:
     return messages.where(F.col("msg_type") == msg_type)
 
 
-def explode_fields(points: DataFrame) -> DataFrame:
-    """One row per point and field, with `field_no` from 0, `field_name` and the typed value columns.
+def with_fields(points: DataFrame) -> DataFrame:
+    """Set `fields` to the list of what a load stores of each point: structs of `path` and the value columns.
 
-    Fields are the top-level numbers, booleans and strings. A point without any gets a placeholder.
+    These are the numbers, booleans and strings among its decoded `fields`, or at the top of its `fields_json`.
+    A point without any gets a placeholder.
     """
-    parsed = points.withColumn("_fields", top_level_scalars(F.col("fields_json"), except_key=TYPE_KEY))
+    if "fields" in points.columns:
+        scalars = F.transform(
+            F.filter("fields", lambda field: field["value_list"].isNull()), lambda field: field.dropFields("value_list")
+        )
+    else:
+        scalars = top_level_scalars(F.col("fields_json"), except_key=TYPE_KEY)
     one = (F.lit(1 if name == "value_int" else None).cast(kind).alias(name) for name, kind in VALUE_COLUMNS.items())
     placeholder = F.array(F.struct(F.lit(PLACEHOLDER_FIELD).alias("path"), *one))
-    fields = F.when(F.array_size("_fields") > 0, F.col("_fields")).otherwise(placeholder)
-    kept = [name for name in points.columns if name != "fields_json"]
-    return (
-        parsed.select(*kept, F.posexplode(fields).alias("field_no", "_field"))
-        .select(*kept, "field_no", "_field.*")
-        .withColumnRenamed("path", "field_name")
-    )
+    fields = F.when(F.array_size("fields") > 0, F.col("fields")).otherwise(placeholder)
+    return points.withColumn("fields", scalars).withColumn("fields", fields).drop("fields_json")
+
+
+def explode_fields(points: DataFrame) -> DataFrame:
+    """One row per point and stored field, with `field_no` from 0, `field_name` and the typed value columns."""
+    exploded = with_fields(points).select("*", F.posexplode("fields").alias("field_no", "_field"))
+    return exploded.select("*", "_field.*").drop("fields", "_field").withColumnRenamed("path", "field_name")
 
 
 def position_fixes(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Dividing rows into consecutive ranges of similar size."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
     return sorted(set(rows.agg(F.percentile_approx(value, shares)).first()[0] or []))
 
 
+def in_runs(rows: DataFrame, column: str, runs: int) -> list[DataFrame]:
+    """All `rows` as up to `runs` consecutive ranges of the integer `column`, each a filter that reaches the scan."""
+    lasts = [*quantile_cuts(rows, F.col(column), runs), 2**63 - 1]
+    return [rows.where(f"{column} > {before} AND {column} <= {last}") for before, last in pairwise([-(2**63) - 1, *lasts])]
+
+
 def range_no(value: Column, cuts: list[int] | list[list[int]]) -> Column:
     """How many of the rising `cuts` lie below `value`, an integer or a list of them; found by bisection."""
     if not cuts:

@@ -15,16 +15,18 @@ def with_strict_time(points: DataFrame, keys: Sequence[str] = ("log_id", "msg_ty
     other. The rule looks sequential but unrolls to `place + max(raw_ns - place)` over all rows so
     far, a running maximum. Each block starts from the last time of the blocks before it, which
     the same formula gives from one row per block. `previous_raw_ns` is added along the way.
+
+    Rows that repeat a `seq` count once. The sort that is needed anyway finds them, so they cost no shuffle.
     """
     series = Series.by_seq(points.withColumn("time_ns", F.col("raw_ns")), keys)
-    place = F.row_number().over(series.in_block)
+    place = F.dense_rank().over(series.in_block)
     headroom = F.max(F.col("time_ns") - F.col("_place"))
 
     earlier = series.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
         series.with_columns(_place=place)
         .per_block()
-        .agg(F.count("*").alias("size"), headroom.alias("headroom"), F.max_by("raw_ns", "seq").alias("raw_ns"))
+        .agg(F.max("_place").alias("size"), headroom.alias("headroom"), F.max_by("raw_ns", "seq").alias("raw_ns"))
         .withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
         .select(
             *keys,
@@ -34,9 +36,11 @@ def with_strict_time(points: DataFrame, keys: Sequence[str] = ("log_id", "msg_ty
         )
         .where(F.col("time_ns").isNotNull())
     )
+    repeats = F.coalesce(F.col("seq") == F.lag("seq").over(series.in_block), F.lit(False))
     repaired = (
         series.with_seeds(seeds)
-        .with_columns(_place=place, previous_raw_ns=F.lag("raw_ns").over(series.in_block))
+        .with_columns(_place=place, _repeats=repeats, previous_raw_ns=F.lag("raw_ns").over(series.in_block))
+        .where(~F.col("_repeats"))
         .with_columns(time_ns=F.col("_place") + headroom.over(so_far(series.in_block)))
     )
-    return repaired.without_seeds().rows.drop("_place")
+    return repaired.without_seeds().rows.drop("_place", "_repeats")

@@ -4,7 +4,8 @@ A grouped `max_by` per column would update every column for every row, null or n
 therefore works on Arrow batches, column by column, and touches only the values.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,19 @@ def leaf_columns(wide: DataFrame) -> list[str]:
     return [name for name in wide.columns if name not in MESSAGE_COLUMNS]
 
 
+def typed_name(name: str, kind: str) -> str:
+    """The column for a field's values of one type. No key or helper column has such a name."""
+    return f"{kind}:{name}"
+
+
+def types_by_field(columns: Iterable[str]) -> dict[str, list[str]]:
+    """The fields behind the `typed_name`s among `columns`, in code-point order, each with its types."""
+    types = defaultdict(list)
+    for kind, name in sorted({tuple(column.split(":", 1)) for column in columns if ":" in column}):
+        types[name].append(kind)
+    return dict(sorted(types.items()))
+
+
 def scatter(values: pa.Array, sources: np.ndarray, targets: np.ndarray, length: int) -> pa.Array:
     """A column of `length` nulls, but for `values[sources]` at the rising places `targets`."""
     empty = pa.nulls(length, values.type)
@@ -32,6 +46,8 @@ def scatter(values: pa.Array, sources: np.ndarray, targets: np.ndarray, length:
         return empty
     chosen = np.zeros(length, bool)
     chosen[targets] = True
+    if pa.types.is_nested(values.type):
+        return values.take(pa.array(sources[chosen.cumsum() - 1], mask=~chosen))
     return pc.replace_with_mask(empty, pa.array(chosen), values.take(sources))
 
 

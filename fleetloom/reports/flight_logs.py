@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.columns import total
 from fleetloom.functions.json_values import is_nested, value_type, with_members
-from fleetloom.operators.flights import TYPE_KEY, explode_fields, flight_points, is_metadata, is_point
+from fleetloom.operators.flights import TYPE_KEY, explode_fields, flight_points, is_metadata, is_point, raw_points
 from fleetloom.operators.keyed import stack
 from fleetloom.operators.series import Fold, Series
 from fleetloom.operators.strict_time import with_strict_time
@@ -41,7 +41,7 @@ def count_points(messages: DataFrame) -> DataFrame:
 def repaired_times(messages: DataFrame) -> DataFrame:
     """Every point's raw and repaired time, and `bump_ns`, how far it was moved."""
     bump = F.col("time_ns") - F.col("raw_ns")
-    return with_strict_time(flight_points(messages)).select(
+    return with_strict_time(raw_points(messages)).select(
         "log_id", "seq", "msg_type", "raw_ns", "time_ns", bump.alias("bump_ns")
     )
 
@@ -51,7 +51,7 @@ def time_bumps(messages: DataFrame) -> DataFrame:
     keys = ("log_id", "msg_type")
     bump = F.col("time_ns") - F.col("raw_ns")
     runs = (
-        Series(with_strict_time(flight_points(messages)), keys, ["seq"])
+        Series(with_strict_time(raw_points(messages)), keys, ["seq"])
         .with_columns(moved=bump > 0)
         .runs(
             "moved",

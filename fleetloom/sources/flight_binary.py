@@ -1,191 +1,170 @@
-"""Binary flight logs in the self-describing DataFlash format.
+"""Binary flight logs as messages with times.
 
-A record is a two-byte mark, a type number and packed fields; FMT records say how each type is
-laid out. Files are read in byte ranges, so that one long log is decoded by many tasks: a first pass
-gathers each file's layouts, a second decodes with them, and Spark then puts the clock together.
+Files are read in byte ranges, so that one long log is decoded by many tasks: a first pass gathers
+each file's layouts, a second decodes with them, and Spark then puts the clock together.
 """
 
-import json
-import math
-import re
-import struct
 from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetloom.functions.json_values import as_number, member, with_members
-from fleetloom.operators.series import Fold, Series
-from fleetloom.sources.log_paths import RANGE_BYTES, byte_ranges, each_row, list_files, open_file, spread
+from fleetloom.functions.columns import total
+from fleetloom.operators.keyed import stack
+from fleetloom.sources.flight_records import FIELD, FMT, LONGEST_RECORD, Layout, Records, Stretch, decode_fields
+from fleetloom.sources.log_paths import RANGE_BYTES, byte_ranges, each_row, list_files, open_listed, spread
 from fleetloom.workspace import materialize
 
-# The record mark, and the type number and layout of a FMT record: type, length, name, field codes, field names.
-MARK = b"\xa3\x95"
-FMT_TYPE = 0x80
-FMT_BODY = struct.Struct("<BB4s16s64s")
-
-# The format's field codes as `struct` codes, and what the scaled ones are divided by.
-FIELD_CODES = {
-    "a": "64s", "b": "b", "B": "B", "c": "h", "C": "H", "d": "d", "e": "i", "E": "I", "f": "f", "g": "e", "h": "h",
-    "H": "H", "i": "i", "I": "I", "L": "i", "M": "B", "n": "4s", "N": "16s", "q": "q", "Q": "Q", "Z": "64s",
-}
-DIVISORS = {"c": 100, "C": 100, "e": 100, "E": 100, "L": 10_000_000}
-
 # GPS time counts weeks from 6 January 1980 and runs ahead of UTC by the leap seconds since.
 GPS_EPOCH_S = 315_964_800
 GPS_WEEK_S = 604_800
 GPS_LEAP_S = 18
 
-_HEADER_BYTES = len(MARK) + 1
-_LONGEST_RECORD = 255
 _MARGIN_BYTES = 4096
+_PIECE_BYTES = 2**21
 
-_LAYOUT = pa.schema(
-    {"path": pa.string(), "offset": pa.int64(), "type_no": pa.int32()}
-    | {name: pa.string() for name in ("name", "codes", "fields")}
-)
+_LAYOUT = "file_no long, offset long, type_no long, name string, codes string, columns string"
+_PIECE = ["log_id", "file_no", "piece"]
 _RECORD = pa.schema(
-    dict.fromkeys(("log_id", "file_no", "range_no", "offset"), pa.int64())
-    | {"msg_type": pa.string(), "boot_us": pa.float64(), "fields_json": pa.string()}
+    dict.fromkeys([*_PIECE, "number", "bytes", "boot_us", "gps_week", "gps_ms"], pa.int64())
+    | {"msg_type": pa.string(), "fields": pa.list_(FIELD)}
 )
 
 
-def read_flight_logs(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Decode a log, or a folder of logs, into the columns of the flight_messages table.
+@dataclass(frozen=True)
+class FlightLogs:
+    """What some binary flight files hold."""
 
-    Damaged stretches are skipped. A message's time is its `TimeUS` since boot, or that of the message
-    before it, set on the calendar by the log's first GPS time; without one the log is dated 1970.
-    """
-    ranges = byte_ranges(list_files(spark, path), range_bytes)
-    layouts = (
-        spread(ranges)
-        .mapInArrow(_find_layouts, from_arrow_schema(_LAYOUT))
-        .groupBy("path", "type_no")
-        .agg(F.min_by(F.struct("type_no", "name", "codes", "fields"), "offset").alias("layout"))
-        .groupBy("path")
-        .agg(F.collect_list("layout").alias("layouts"))
-    )
-    decoded = spread(ranges.join(layouts, "path")).mapInArrow(_decode, from_arrow_schema(_RECORD))
-    return _with_clock(materialize(decoded, "flight-records"))
-
-
-def _with_clock(records: DataFrame) -> DataFrame:
-    position = F.struct("file_no", "offset")
-    week, boot_us = as_number(member("GWk")), F.col("boot_us")
-    booted_s = GPS_EPOCH_S + week * GPS_WEEK_S + as_number(member("GMS")) / 1e3 - GPS_LEAP_S - boot_us / 1e6
-    boots = (
-        with_members(records.where(F.col("msg_type") == "GPS"), F.col("fields_json"))
-        .where((week > 0) & booted_s.isNotNull())
-        .groupBy("log_id")
-        .agg(F.min_by(booted_s, position).alias("booted_s"))
-    )
-    ordered = Series.by_prefix(records, ["log_id"], ["file_no", "range_no", "offset"]).running(
-        place=Fold(F.sum, F.lit(1)), clock=Fold(F.max, F.when(boot_us.isNotNull(), F.struct(position, boot_us)))
-    )
-    return ordered.rows.join(materialize(boots, "boot-times"), "log_id", "left").select(
-        "log_id",
-        (F.col("place") - 1).alias("seq"),
-        "msg_type",
-        (F.zeroifnull("booted_s") + F.col("clock.boot_us") / 1e6).alias("timestamp_s"),
-        "fields_json",
-    )
+    messages: DataFrame
+    """log_id, seq, msg_type, time_us, timestamp_s, and `fields`, each a `path` and one filled value column."""
+    files: DataFrame
+    """Every file, even an empty one: log_id, path, its `messages` and the `skipped_bytes` outside them."""
 
 
-def _read_around(part: dict, before: int, stop: int) -> tuple[int, bytes]:
-    """The offset `before` bytes ahead of a range, and the file from there to a margin beyond `stop`."""
-    base = max(part["start"] - before, 0)
-    with open_file(part["path"]) as stream:
-        return base, stream.read_at(min(stop + _MARGIN_BYTES, part["size"]) - base, base)
+def read_flight_logs(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> FlightLogs:
+    """`decode_flight_logs` for a file or a folder of files."""
+    return decode_flight_logs(list_files(spark, path), range_bytes)
 
 
-def _run_up(part: dict, lengths: dict[int, int]) -> int:
-    """How far ahead of a range to begin so as to be in step with its records.
+def decode_flight_logs(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> FlightLogs:
+    """Decode the listed files once. Every record, FMT included, is a message, and damaged stretches are skipped.
 
-    Fields can happen to spell a mark. The run-up is long enough once every mark that could be the first
-    true one leads to the same record of the range.
+    A message's clock is its integer `TimeUS`, or else `TimeMS`, since boot, or else that of the message before it.
+    The log's first GPS message with a week sets that clock on the calendar; without one the log is dated 1970.
+    Messages before the first clock have no time.
     """
-    before = _MARGIN_BYTES
-    while before < part["start"]:
-        _, data = _read_around(part, before, part["start"])
-        guesses = (mark.start() for mark in re.finditer(MARK, data[: _LONGEST_RECORD + len(MARK)]))
-        walks = (_record_starts(data, lengths, guess) for guess in guesses)
-        arrivals = {next((start for start in walk if start >= before), None) for walk in walks}
-        if len(arrivals) <= 1:
-            break
-        before *= 2
-    return before
-
+    ranges = byte_ranges(listing, range_bytes)
+    if "content" not in listing.columns:
+        ranges = ranges.join(_layouts_by_file(ranges), "file_no", "left")
+    records = materialize(spread(ranges).mapInArrow(_decode, from_arrow_schema(_RECORD)), "flight-records")
+
+    gps_us = f"(decimal(gps_week) * {GPS_WEEK_S} + {GPS_EPOCH_S - GPS_LEAP_S}) * 1000000 + decimal(gps_ms) * 1000"
+    booted = F.expr(f"if(gps_week BETWEEN 1 AND 65535 AND gps_ms BETWEEN 0 AND 4294967295, try_cast({gps_us} - boot_us AS long), NULL)")
+    pieces = records.groupBy(*_PIECE).agg(
+        F.count("*").alias("messages"),
+        F.sum("bytes").alias("bytes"),
+        F.max_by("boot_us", "number").alias("last_us"),
+        F.min_by(booted, F.when(booted.isNotNull(), F.col("number"))).alias("booted_us"),
+    )
+    in_order = Window.partitionBy("log_id").orderBy(*_PIECE)
+    earlier, whole_log = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    carried = {
+        "first_seq": F.zeroifnull(F.sum("messages").over(earlier)),
+        "earlier_us": F.last("last_us", ignorenulls=True).over(earlier),
+        "booted_us": F.first("booted_us", ignorenulls=True).over(whole_log),
+    }
+    pieces = materialize(pieces.withColumns(carried), "flight-pieces")
+
+    time_us = F.try_add(F.zeroifnull("booted_us"), F.coalesce("boot_us", "earlier_us"))
+    times = (time_us.alias("time_us"), (time_us / 1e6).alias("timestamp_s"))
+    accounts = stack(listing.drop("content"), pieces).groupBy("log_id", "file_no")
+    skipped = (total("size") - total("bytes")).alias("skipped_bytes")
+    return FlightLogs(
+        records.join(pieces, _PIECE).select("log_id", F.expr("first_seq + number AS seq"), "msg_type", *times, "fields"),
+        accounts.agg(F.max("path").alias("path"), total("messages").alias("messages"), skipped).drop("file_no"),
+    )
 
-def _text(raw: bytes) -> str:
-    return raw.partition(b"\0")[0].decode(errors="replace")
 
+def _layouts_by_file(ranges: DataFrame) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in each_row(batches):
+            with open_listed(part) as stream:
+                layouts = _read(stream, part["start"], part["stop"]).layouts()
+            if layouts:
+                yield pa.RecordBatch.from_pylist([{"file_no": part["file_no"]} | asdict(each) for each in layouts])
 
-def _body(codes: str) -> struct.Struct:
-    return struct.Struct("<" + "".join(FIELD_CODES[code] for code in codes))
+    said = F.struct("name", "codes", "columns")
+    repeats = said.eqNullSafe(F.lag(said).over(Window.partitionBy("file_no", "type_no").orderBy("offset")))
+    changes = spread(ranges).mapInArrow(find, _LAYOUT).repartition("file_no").withColumn("repeats", repeats)
+    return changes.where("NOT repeats").groupBy("file_no").agg(F.collect_list(F.struct(*asdict(FMT))).alias("layouts"))
 
 
-def _find_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """FMT records need no context to be recognised: their field codes must add up to the length they state."""
-    for part in each_row(batches):
-        base, data = _read_around(part, 0, part["stop"])
-        layouts = []
-        for match in re.finditer(re.escape(MARK + bytes([FMT_TYPE])), data[: -FMT_BODY.size]):
-            type_no, length, *texts = FMT_BODY.unpack_from(data, match.end())
-            name, codes, fields = map(_text, texts)
-            if FIELD_CODES.keys() >= set(codes) and _HEADER_BYTES + _body(codes).size == length:
-                layouts.append((part["path"], base + match.start(), type_no, name, codes, fields))
-        yield pa.RecordBatch.from_struct_array(pa.array(layouts, pa.struct(_LAYOUT)))
+def _read(stream: pa.NativeFile, start: int, stop: int) -> Stretch:
+    """The bytes from `start` to a margin beyond `stop`."""
+    size = min(stop + _MARGIN_BYTES, stream.size()) - start
+    return Stretch(stream.read_at(size, start) if size else b"", start)
 
 
-def _record_starts(data: bytes, lengths: dict[int, int], begin: int = 0) -> Iterator[int]:
-    """The offsets of the sound records in `data`, which may begin anywhere and hold junk.
+def _run_up(stream: pa.NativeFile, start: int, layouts: list[Layout]) -> int:
+    """Where to begin reading so as to be in step with the records from `start` on.
 
-    A record is trusted if another follows at once. One that runs into junk is kept only if it
-    followed a trusted one and no trusted one starts inside it, which would mean that it was cut short.
+    Fields can happen to spell a mark. The run-up is long enough once every mark that could be the first
+    true one leads to the same record.
     """
-
-    def end_of(start: int) -> int | None:
-        known = data.startswith(MARK, start) and start + 2 < len(data) and data[start + 2] in lengths
-        end = start + lengths[data[start + 2]] if known else None
-        return end if known and end <= len(data) else None
-
-    def trusted(start: int) -> bool:
-        end = end_of(start)
-        return end is not None and MARK.startswith(data[end : end + len(MARK)])
-
-    start, expected = data.find(MARK, begin), begin
-    while start >= 0:
-        end = end_of(start)
-        if trusted(start) or (end and start == expected and not any(map(trusted, range(start + 1, end)))):
-            yield start
-            start, expected = data.find(MARK, end), end
-        else:
-            start = data.find(MARK, start + 1)
-
-
-def _value(code: str, raw: bytes | float) -> object:
-    if code == "a":
-        return struct.unpack("<32h", raw)
-    if isinstance(raw, bytes):
-        return _text(raw)
-    if code in DIVISORS:
-        return raw / DIVISORS[code]
-    return raw if math.isfinite(raw) else None
+    before = _MARGIN_BYTES
+    while before < start:
+        stretch = _read(stream, start - before, start)
+        walks = map(Records(stretch, layouts).from_byte, stretch.marks[stretch.marks <= LONGEST_RECORD])
+        if len({tuple(walk[stretch.marks[walk] >= before][:1]) for walk in walks}) <= 1:
+            return start - before
+        before *= 2
+    return 0
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in each_row(batches):
-        layouts = {each["type_no"]: (each, _body(each["codes"]), each["fields"].split(",")) for each in part["layouts"]}
-        bodies = {type_no: body for type_no, (_, body, _) in layouts.items()} | {FMT_TYPE: FMT_BODY}
-        lengths = {type_no: _HEADER_BYTES + body.size for type_no, body in bodies.items()}
-        base, data = _read_around(part, _run_up(part, lengths), part["stop"])
-        origin, records = (part["log_id"], part["file_no"], part["range_no"]), []
-        for start in _record_starts(data, lengths):
-            if part["start"] <= base + start < part["stop"] and data[start + 2] in layouts:
-                layout, body, names = layouts[data[start + 2]]
-                fields = dict(zip(names, map(_value, layout["codes"], body.unpack_from(data, start + _HEADER_BYTES))))
-                boot_us = float(fields["TimeUS"]) if isinstance(fields.get("TimeUS"), int) else None
-                records.append((*origin, base + start, layout["name"], boot_us, json.dumps(fields)))
-        yield pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_RECORD)))
+        with open_listed(part) as stream:
+            found = Stretch(part["content"], 0).layouts() if "content" in part else []
+            layouts = [FMT, *found, *(Layout(**each) for each in part.get("layouts") or [])]
+            for start in range(part["start"], part["stop"], _PIECE_BYTES):
+                stop = min(start + _PIECE_BYTES, part["stop"])
+                stretch = _read(stream, _run_up(stream, start, layouts), stop)
+                piece = dict(zip(_PIECE, (part["log_id"], part["file_no"], start)))
+                if decoded := _decode_piece(stretch, range(start, stop), layouts, piece):
+                    yield pa.concat_batches(decoded)
+
+
+def _decode_piece(stretch: Stretch, offsets: range, layouts: list[Layout], piece: dict) -> list[pa.RecordBatch]:
+    """The records that start at `offsets`, in order, with the clock carried over those that have none."""
+    if not len(stretch.marks):
+        return []
+    records = Records(stretch, layouts)
+    kept = records.from_byte(0)
+    kept = kept[slice(*(stretch.base + stretch.marks[kept]).searchsorted([offsets.start, offsets.stop]))]
+    batches = []
+    for layout_no in np.unique(records.layout_no[kept]):
+        layout, numbers = layouts[layout_no], np.flatnonzero(records.layout_no[kept] == layout_no)
+        fields, size = decode_fields(stretch.bodies(stretch.marks[kept[numbers]], layout), layout), len(numbers)
+        by_record = pa.concat_arrays(fields.values()).take(np.arange(size * len(fields)).reshape(-1, size).T.ravel())
+        constants = {name: pa.repeat(value, size) for name, value in (piece | {"msg_type": layout.name}).items()}
+        columns = {
+            "number": numbers,
+            "bytes": records.lengths[kept[numbers]],
+            "fields": pa.ListArray.from_arrays(np.arange(size + 1) * len(fields), by_record),
+        }
+        batches.append(pa.record_batch(constants | columns | _clock(layout.name, fields, size), _RECORD))
+    rows = pa.Table.from_batches(batches, _RECORD).sort_by("number")
+    return rows.set_column(_RECORD.names.index("boot_us"), "boot_us", pc.fill_null_forward(rows["boot_us"])).to_batches()
+
+
+def _clock(msg_type: str, fields: dict[str, pa.StructArray], size: int) -> dict[str, pa.Array]:
+    def integers(name: str, wanted: bool = True) -> pa.Array:
+        return fields[name].field("value_int") if wanted and name in fields else pa.nulls(size, pa.int64())
+
+    boot_us = pc.coalesce(integers("TimeUS"), pc.multiply(integers("TimeMS"), 1000))
+    return {"boot_us": boot_us, "gps_week": integers("GWk", msg_type == "GPS"), "gps_ms": integers("GMS")}

@@ -1,28 +1,34 @@
-"""Log files as rows: their ids, and byte ranges by which tasks share a large one."""
+"""Log files as rows: their ids, and byte ranges by which tasks share a large one.
+
+A *listing* has one row per file: file_no, log_id, path and size. Its files lie in a folder, or in a table,
+in which case the listing also has their `content`.
+"""
 
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom import files
 from fleetloom.functions.times import floor_div
 from fleetloom.session import configure, shuffle_partitions
+from fleetloom.workspace import materialize
 
 RANGE_BYTES = 16 * 2**20
 
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
+
 
-def log_id_of(path: Column) -> Column:
-    """The number after the last `log_id=` in a path; for a path without one, a hash of it.
+def log_id_of(path: Column, otherwise: Column | None = None) -> Column:
+    """The number after the last `log_id=` in a path; for a path without one, `otherwise` or a hash of the path.
 
-    Where two logs write the same field, the greater id wins, so number the files if that order matters.
     Files with the same number are the parts of one rotated log, in the order of their paths.
     """
     numbered = F.regexp_extract(path, r"log_id=(-?\d+)(?!.*log_id=)", 1).try_cast("bigint")
-    return F.coalesce(numbered, F.shiftrightunsigned(F.xxhash64(path), 1))
+    return F.coalesce(numbered, F.shiftrightunsigned(F.xxhash64(path), 1) if otherwise is None else otherwise)
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -31,6 +37,11 @@ def open_file(uri: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def open_listed(row: dict) -> pa.NativeFile:
+    """Open the file of a listing's row, wherever it lies."""
+    return pa.BufferReader(row["content"]) if "content" in row else open_file(row["path"])
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path, whose file names are not URL-encoded."""
     scheme, authority = urlsplit(uri)[:2]
@@ -40,39 +51,66 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or all files under a folder, as file_no in path order, path, size and log_id.
+    """The listing of a file, or of all files under a folder, with file_no in path order.
 
     Unlike Spark's own sources this lists empty files too. Names starting with `.` or `_` are skipped.
+    Only the top folder is listed here; the folders in it are listed by tasks.
     """
-    uri = files.qualified(configure(spark), files.require(spark, path))
+    top = _entries(files.qualified(configure(spark), files.require(spark, path)), recursive=False)
+    found = spark.createDataFrame(top)
+    if top["size"].null_count:
+
+        def descend(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for folder in each_row(folders):
+                yield from _entries(folder["path"], recursive=True).to_batches()
+
+        folders = found.where("size IS NULL").repartition(min(top["size"].null_count, _tasks(spark)))
+        found = materialize(found.union(folders.mapInArrow(descend, found.schema)).dropna(), "listing")
+    file_no = (F.row_number().over(Window.orderBy("path")) - 1).cast("bigint")
+    return found.coalesce(1).select(file_no.alias("file_no"), log_id_of(F.col("path")).alias("log_id"), "path", "size")
+
+
+def list_stored_files(stored: DataFrame) -> DataFrame:
+    """The listing of a table of file_id, source_file and content. Each file is a log with its file_id."""
+    ids = (F.col("file_id").alias(name) for name in ("file_no", "log_id"))
+    return stored.select(*ids, F.col("source_file").alias("path"), F.length("content").cast("bigint").alias("size"), "content")
+
+
+def _entries(uri: str, recursive: bool) -> pa.Table:
+    """The file `uri`, or what is in the folder; folders have no size."""
     filesystem, root = locate(uri)
     entry = filesystem.get_file_info(root)
-    entries = [entry] if entry.is_file else filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-    sizes = {entry.path.removeprefix(root): entry.size for entry in entries if entry.is_file}
-    visible = {uri + name: size for name, size in sorted(sizes.items()) if "/." not in name and "/_" not in name}
-    listing = {
-        "file_no": pa.array(range(len(visible)), pa.int64()),
-        "path": pa.array(list(visible), pa.string()),
-        "size": pa.array(list(visible.values()), pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing)).withColumn("log_id", log_id_of(F.col("path")))
+    entries = [entry] if entry.is_file else filesystem.get_file_info(fs.FileSelector(root, recursive=recursive))
+    sizes = {entry.path.removeprefix(root): entry.size if entry.is_file else None for entry in entries}
+    visible = {uri + name: size for name, size in sizes.items() if "/." not in name and "/_" not in name}
+    return pa.table([list(visible), list(visible.values())], schema=_ENTRY)
 
 
 def byte_ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
-    """One row per file of `list_files` and range of it: `range_no` from 0, and its bytes from `start` up to `stop`."""
-    last = floor_div(F.greatest(F.col("size") - 1, F.lit(0)), range_bytes)
-    start = F.col("range_no") * range_bytes
-    ranges = listing.withColumn("range_no", F.explode(F.sequence(F.lit(0), last)))
-    return ranges.withColumns({"start": start, "stop": F.least(start + range_bytes, F.col("size"))})
+    """One row per file and range of it: its bytes from `start` up to `stop`, and `range_no`, counted over all files.
+
+    A file that lies in a table is already in one task's hands, and so is a single range.
+    """
+    if "content" in listing.columns:
+        return listing.withColumns({"start": F.lit(0), "stop": F.col("size"), "range_no": F.col("file_no")})
+    count = floor_div(F.greatest(F.col("size") - 1, F.lit(0)), range_bytes) + 1
+    counted = listing.withColumn("earlier", F.sum(count).over(Window.orderBy("path")) - count)
+    start = F.col("place") * range_bytes
+    ranges = counted.withColumn("place", F.explode(F.sequence(F.lit(0), count - 1)))
+    bounds = {"start": start, "stop": F.least(start + range_bytes, F.col("size")), "range_no": F.expr("earlier + place")}
+    return ranges.withColumns(bounds).drop("earlier", "place")
+
+
+def spread(rows: DataFrame, number: str = "range_no") -> DataFrame:
+    """Deal numbered rows out to tasks in turn. Left alone, Spark would judge them by their size and use one task."""
+    tasks = _tasks(rows.sparkSession)
+    return rows.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
 
 
-def spread(ranges: DataFrame) -> DataFrame:
-    """Deal byte ranges out to tasks in turn. Left alone, Spark would judge the rows by their size and use one task."""
-    spark = ranges.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return ranges.repartitionById(tasks, ((F.col("file_no") + F.col("range_no")) % tasks).cast("int"))
+def _tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The ranges that a task has been dealt."""
+    """The files or ranges that a task has been dealt."""
     return (row for batch in batches for row in batch.to_pylist())

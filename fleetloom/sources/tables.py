@@ -25,6 +25,9 @@ SCHEMAS = {
     "can_signals": (
         "signal_name string, topic string, start_byte int, byte_count int, min_value bigint, max_value bigint"
     ),
+    # One whole binary file per row.
+    "flight_files": "file_id bigint, source_file string, vehicle string, content binary",
+    "topic_containers": "file_id bigint, source_file string, vehicle string, content binary",
     # Followed by any number of leaf columns.
     "wide_rows": "log_id bigint, seq bigint, log_time bigint, publish_time bigint",
     "point_writes": (

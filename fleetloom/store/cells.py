@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.json_values import VALUE_COLUMNS
-from fleetloom.operators.flights import explode_fields, flight_points
+from fleetloom.operators.flights import raw_points, with_fields
 from fleetloom.operators.keyed import latest
 from fleetloom.operators.strict_time import with_strict_time
 from fleetloom.operators.tags import blank_as_null, tag_logs
@@ -54,16 +54,27 @@ def stored_flight_points(
     messages: DataFrame, log_files: DataFrame | None = None, vehicle: str | None = None
 ) -> DataFrame:
     """Flight points under the identity that they are stored by: type as measurement, tag and repaired time."""
-    tagged = tag_logs(with_strict_time(flight_points(messages)), log_files, vehicle)
+    tagged = tag_logs(with_strict_time(raw_points(messages)), log_files, vehicle)
     return tagged.withColumn("measurement", F.col("msg_type"))
 
 
-def cells_of_flights(messages: DataFrame, log_files: DataFrame | None = None, vehicle: str | None = None) -> DataFrame:
-    """Flight messages as cells, including those that another log supersedes."""
-    return explode_fields(stored_flight_points(messages, log_files, vehicle)).select(
-        "measurement", "vehicle", "time_ns", "field_name", *VALUE_COLUMNS, "log_id", F.col("seq").alias("write_no")
-    )
+def points_of_flights(messages: DataFrame, log_files: DataFrame | None = None, vehicle: str | None = None) -> DataFrame:
+    """Flight messages with the point key, their rank and the list of their `fields`."""
+    points = with_fields(stored_flight_points(messages, log_files, vehicle))
+    return points.select(*POINT_KEY, "log_id", F.col("seq").alias("write_no"), "fields")
+
+
+def cells_of_points(points: DataFrame) -> DataFrame:
+    cells = points.select("measurement", "vehicle", "time_ns", F.inline_outer("fields"), *CELL_RANK)
+    return cells.withColumnRenamed("path", "field_name")
 
 
 def winning_cells(cells: DataFrame) -> DataFrame:
     return latest(cells, CELL_KEY, CELL_RANK)
+
+
+def merge_points(stored: DataFrame, points: DataFrame) -> DataFrame:
+    """The winning cells of `stored` cells and new `points`, which are shuffled whole and exploded only afterwards."""
+    field = F.array(F.struct(F.col("field_name").alias("path"), *VALUE_COLUMNS))
+    writes = points.unionByName(stored.select(*POINT_KEY, *CELL_RANK, field.alias("fields")))
+    return winning_cells(cells_of_points(writes.repartition(*POINT_KEY)))

@@ -4,38 +4,68 @@ Overwriting Parquet in place loses data when a job stops half way. Here every ch
 partitions it touches into a new folder and then publishes one small snapshot file that lists the
 partition folders now in force. Nothing is ever modified or deleted:
 
-    <path>/data/commit_id=<id>/measurement=GPS/utc_day=2026-03-02/part-*.parquet
+    <path>/data/commit_id=<tier>_<id>/measurement=GPS/utc_day=2026-03-02/part-*.parquet
     <path>/snapshots/000000000007.json
 
+Appends would make that list grow for ever. So when a partition has gathered several folders of one
+tier, they are rewritten as one of the next, and its folders grow only with the logarithm of the appends.
+
 A table must have one writer at a time; any number of readers may run beside it.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fleetloom import files
 from fleetloom.functions.columns import quoted
-from fleetloom.functions.times import DAY, utc_day
+from fleetloom.functions.times import DAY, HOUR, SECOND, floor_div
 from fleetloom.session import configure
 from fleetloom.workspace import collect_at_most
 
 MAX_PARTITIONS = 500_000
 MAX_ROWS_PER_FILE = 20_000_000
+FOLDERS_PER_TIER = 8
 
 Partition = tuple[str, ...]
 
-_DAY = "utc_day"
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Period:
+    """A partition level that divides the time in `column` into UTC days or hours."""
+
+    column: str
+    level: str
+    length_ns: int
+    pattern: str
+
+    def of_row(self) -> Column:
+        return F.date_format(F.timestamp_seconds(floor_div(F.col(self.column), SECOND)), self.pattern)
+
+    def span(self, value: str) -> tuple[int, int]:
+        """The first and last nanosecond of one period."""
+        first = (datetime.fromisoformat(value) - datetime(1970, 1, 1)) // timedelta(seconds=1) * SECOND
+        return first, first + self.length_ns - 1
+
+
+def days_of(column: str) -> Period:
+    return Period(column, "utc_day", DAY, "yyyy-MM-dd")
+
+
+def hours_of(column: str) -> Period:
+    return Period(column, "utc_hour", HOUR, "yyyy-MM-dd'T'HH")
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table."""
@@ -51,7 +81,7 @@ class Snapshot:
 
 
 class VersionedTable:
-    """A table partitioned by the text columns `partition_by`, then by the UTC day of the time `day_of`.
+    """A table partitioned by the text columns `partition_by`, then by a `period` of time.
 
     It starts with `schema` and gains columns as rows bring them. Every write accepts a streaming
     `batch_id` and does nothing if that batch has been applied before.
@@ -63,7 +93,7 @@ class VersionedTable:
         path: str,
         schema: str,
         partition_by: Sequence[str] = (),
-        day_of: str | None = None,
+        period: Period | None = None,
         sort_by: Sequence[str] = (),
     ):
         self.spark = configure(spark)
@@ -71,8 +101,8 @@ class VersionedTable:
         self._data = f"{path}/data"
         self._latest = Snapshot(StructType.fromDDL(schema).jsonValue())
         self._partition_by = list(partition_by)
-        self._day_of = day_of
-        self._levels = [*partition_by, _DAY] if day_of else list(partition_by)
+        self.period = period
+        self._levels = [*partition_by, period.level] if period else list(partition_by)
         self._sort_by = list(sort_by)
 
     def snapshot(self) -> Snapshot:
@@ -91,20 +121,21 @@ class VersionedTable:
         return StructType.fromJson(self.snapshot().schema).names
 
     def partitions(self) -> set[Partition]:
-        """The values of the partitions that hold rows, with the day as an ISO date."""
+        """The values of the partitions that hold rows, with the period in ISO form."""
         return set(map(partition_of, self.snapshot().folders))
 
-    def partitions_between(self, first_ns: int, last_ns: int = 2**63 - 1) -> set[Partition]:
-        """The partitions of the days that a span of time touches."""
-        first, last = (str(date(1970, 1, 1) + timedelta(time_ns // DAY)) for time_ns in (first_ns, last_ns))
-        return {partition for partition in self.partitions() if first <= partition[-1] <= last}
+    def partitions_between(self, spans: Iterable[tuple[int, int]]) -> set[Partition]:
+        """The partitions of the periods that any of some short spans of time touches."""
+        length = self.period.length_ns
+        touched = {number for first, last in spans for number in range(first // length, last // length + 1)}
+        return {partition for partition in self.partitions() if self.period.span(partition[-1])[0] // length in touched}
 
     def touched_by(self, rows: DataFrame) -> set[Partition]:
         """The existing partitions that `rows` fall into."""
         existing = self.partitions()
         if not existing or not self._levels:
             return existing
-        values = self._with_day(rows).select(*self._levels).distinct()
+        values = self._with_period(rows).select(*self._levels).distinct()
         found = collect_at_most(values, MAX_PARTITIONS, "partitions in one write")
         return existing & {tuple(map(str, row)) for row in found}
 
@@ -146,6 +177,7 @@ class VersionedTable:
             fields |= set(map(tuple, base.fields))
 
         last_batch = base.batch_id if batch_id is None else batch_id
+        folders = self._with_full_tiers_merged(folders, schema)
         snapshot = Snapshot(schema.jsonValue(), base.version + 1, folders, last_batch, sorted(fields))
         files.publish_text(self.spark, self._snapshot_path(snapshot.version), json.dumps(asdict(snapshot)))
 
@@ -162,6 +194,18 @@ class VersionedTable:
         """Facts about newly written folders to keep in the snapshot; a plain table keeps none."""
         return set()
 
+    def _with_full_tiers_merged(self, folders: list[str], schema: StructType) -> list[str]:
+        tiers = defaultdict(list)
+        for folder in folders:
+            tiers[_tier_of(folder), partition_of(folder)].append(folder)
+        full = [(tier, members) for (tier, _), members in tiers.items() if len(members) >= FOLDERS_PER_TIER]
+        if not full:
+            return folders
+        lowest = min(tier for tier, _ in full)
+        merging = {folder for tier, members in full if tier == lowest for folder in members}
+        merged = self._write(self._scan(sorted(merging), schema).hint("rebalance"), lowest + 1)
+        return self._with_full_tiers_merged([*merged, *(folder for folder in folders if folder not in merging)], schema)
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -172,13 +216,13 @@ class VersionedTable:
         restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self._partition_by})
         return restored.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
         """Write `rows` as well-sized sorted files of a new commit and return its partition folders."""
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-        laid_out = self._with_day(rows).hint("rebalance", *self._levels) if self._levels else rows
+        laid_out = self._with_period(rows).hint("rebalance", *self._levels) if self._levels else rows
         if self._sort_by:
             laid_out = laid_out.sortWithinPartitions(*self._levels, *self._sort_by)
-        commit = f"commit_id={uuid.uuid4()}"
+        commit = f"commit_id={tier}_{uuid.uuid4()}"
         writer = laid_out.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self._levels)
         writer.parquet(f"{self._data}/{commit}")
 
@@ -195,8 +239,8 @@ class VersionedTable:
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:012d}.json"
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_DAY, utc_day(F.col(self._day_of))) if self._day_of else rows
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.period.level, self.period.of_row()) if self.period else rows
 
 
 def partition_of(folder: str) -> Partition:
@@ -205,6 +249,10 @@ def partition_of(folder: str) -> Partition:
     return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)
 
 
+def _tier_of(folder: str) -> int:
+    return int(folder.partition("/")[0].removeprefix("commit_id=").rpartition("_")[0] or 0)
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """`stored` plus the new columns of `incoming`. A column never changes its type."""
     types = {column.name: column.dataType for column in stored}

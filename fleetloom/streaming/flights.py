@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.operators.flights import flight_points
+from fleetloom.operators.flights import raw_points
 from fleetloom.operators.strict_time import with_strict_time
 from fleetloom.store.table import VersionedTable
-from fleetloom.streaming.job import StreamJob, cached
+from fleetloom.streaming.job import StreamJob
 from fleetloom.streaming.memory import SeriesTails
 
 _POINT = "log_id bigint, seq bigint, msg_type string, raw_ns bigint"
@@ -15,7 +15,7 @@ _POINT = "log_id bigint, seq bigint, msg_type string, raw_ns bigint"
 class TimeRepairStream(StreamJob):
     """Appends every flight point with its repaired time, as the batch repair of the finished log would give it.
 
-    A log's messages must first arrive in seq order; repeats may come at any time.
+    Repeats may come at any time. A message that first comes after later ones of its type is set aside in `tails.late`.
     """
 
     source = "flight_messages"
@@ -23,15 +23,18 @@ class TimeRepairStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.points = VersionedTable(spark, f"{folder}/points", f"{_POINT}, time_ns bigint")
-        self.tails = SeriesTails(spark, f"{folder}/tails", _POINT, ["log_id", "msg_type"])
+        self.tails = SeriesTails(spark, folder, _POINT, ["log_id", "msg_type"], "raw_ns")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        points = flight_points(batch).select(*self.tails.table.columns())
-        repaired = with_strict_time(self.tails.continued(points)).where("is_new").select(*self.points.columns())
-        with cached(repaired):
-            self.points.append(repaired, batch_id)
+        def emit(repaired: DataFrame) -> DataFrame:
+            self.points.append(repaired.select(*self.points.columns()), batch_id)
             # A tail stands at its repaired time, which the next point has to pass.
-            self.tails.remember(repaired.withColumn("raw_ns", F.col("time_ns")), batch_id)
+            return repaired.withColumn("raw_ns", F.col("time_ns"))
+
+        self.tails.advance(raw_points(batch).select(*self.tails.table.columns()), batch_id, with_strict_time, emit)
+
+    def set_aside(self) -> DataFrame:
+        return self.tails.late.read()
 
     def result(self) -> DataFrame:
         return self.points.read()

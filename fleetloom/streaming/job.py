@@ -56,6 +56,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def set_aside(self) -> DataFrame | None:
+        """The rows that the job could not use, if it is one that can meet such."""
+        return None
+
     def start(self, *landings: str, interval: str | None = None, batch_bytes: int | None = None) -> StreamingQuery:
         """Follow the Parquet files in the `landings` folders, every `interval` or else only until all are absorbed.
 

@@ -1,5 +1,7 @@
 """Streaming jobs over the field writes that vehicles send by radio: latest values, rollups and sessions."""
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from fleetloom.operators.series import Fold
 from fleetloom.operators.tags import blank_as_null
 from fleetloom.sources.tables import SCHEMAS
 from fleetloom.store.cells import has_value
-from fleetloom.store.table import VersionedTable
+from fleetloom.store.table import Partition, VersionedTable, hours_of
 from fleetloom.streaming.job import StreamJob, cached
-from fleetloom.streaming.memory import SeenRows
+from fleetloom.streaming.memory import SeenRows, hourly_spans
 
 _FIELD = ("measurement", "vehicle", "field_name")
 _FIELD_SCHEMA = "measurement string, vehicle string, field_name string"
@@ -61,7 +63,7 @@ class LiveRollupStream(StreamJob):
             f"{_FIELD_SCHEMA}, window_start_ns bigint, on_time bigint, late bigint, "
             "min_value double, max_value double, value_sum double"
         )
-        self.windows = VersionedTable(spark, f"{folder}/windows", schema, day_of="window_start_ns")
+        self.windows = VersionedTable(spark, f"{folder}/windows", schema, period=hours_of("window_start_ns"))
         self.late_writes = VersionedTable(spark, f"{folder}/late_writes", SCHEMAS[self.source])
         self.seen = _seen_writes(spark, folder, "received_ns")
 
@@ -95,17 +97,25 @@ class LiveRollupStream(StreamJob):
     def result(self) -> DataFrame:
         return self.windows.read().withColumn("mean_value", F.try_divide("value_sum", "on_time")).drop("value_sum")
 
+    def set_aside(self) -> DataFrame:
+        return self.late_writes.read()
+
 
 class LinkSessionStream(StreamJob):
-    """Each tagged vehicle's sessions: stretches of writes at most `max_gap_ns` apart, which late writes may unite."""
+    """Each tagged vehicle's sessions: stretches of writes at most `max_gap_ns` apart, which late writes may unite.
+
+    Sessions are partitioned by the hours of their start and end, which tells those that a batch
+    can reach without reading any other.
+    """
 
     source = "point_writes"
+    _START = hours_of("start_ns")
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_ns: int = 10 * SECOND):
         super().__init__(spark, folder)
         schema = "vehicle string, start_ns bigint, end_ns bigint, writes bigint, measurements array<string>"
         self.max_gap_ns = max_gap_ns
-        self.sessions = VersionedTable(spark, f"{folder}/sessions", schema, day_of="end_ns")
+        self.sessions = VersionedTable(spark, f"{folder}/sessions", f"{schema}, start_hour string", ["start_hour"], hours_of("end_ns"))
         self.seen = _seen_writes(spark, folder, "time_ns")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -116,8 +126,7 @@ class LinkSessionStream(StreamJob):
             return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name))))
 
         with cached(self.seen.unseen(batch)) as new:
-            earliest = new.agg(F.min("time_ns")).first()[0]
-            if earliest is None:
+            if not (spans := sorted(hourly_spans(new, "time_ns", self.max_gap_ns))):
                 return
             # Writes within one stretch as short as the gap are certain to share a session.
             bursts = new.groupBy("vehicle", floor_div(F.col("time_ns"), self.max_gap_ns).alias("slot")).agg(
@@ -126,7 +135,7 @@ class LinkSessionStream(StreamJob):
                 F.count("*").alias("writes"),
                 F.sort_array(F.collect_set("measurement")).alias("measurements"),
             )
-            reachable = self.sessions.partitions_between(earliest - self.max_gap_ns)
+            reachable = {partition for partition in self.sessions.partitions() if self._meets(partition, spans)}
             united = unite_intervals(
                 stack(self.sessions.read(reachable), bursts),
                 ["vehicle"],
@@ -134,8 +143,13 @@ class LinkSessionStream(StreamJob):
                 writes=Fold(F.sum, F.col("writes")),
                 measurements=Fold(all_names, F.col("measurements")),
             )
-            self.sessions.replace(united, reachable, batch_id)
+            self.sessions.replace(united.withColumn("start_hour", self._START.of_row()), reachable, batch_id)
             self.seen.remember(new, batch_id)
 
+    def _meets(self, partition: Partition, spans: list[tuple[int, int]]) -> bool:
+        (first, _), (_, last) = self._START.span(partition[0]), self.sessions.period.span(partition[1])
+        place = bisect_left(spans, first, key=lambda span: span[1])
+        return place < len(spans) and spans[place][0] <= last
+
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumn("measurements", F.size("measurements").cast("bigint"))
+        return self.sessions.read().drop("start_hour").withColumn("measurements", F.size("measurements").cast("bigint"))

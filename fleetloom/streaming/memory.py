@@ -1,25 +1,34 @@
 """What streaming jobs remember between batches, kept in tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import utc_day
+from fleetloom.functions.times import HOUR, floor_div
 from fleetloom.operators.keyed import join_summary, latest, stack
-from fleetloom.store.table import MAX_PARTITIONS, VersionedTable
+from fleetloom.store.table import MAX_PARTITIONS, VersionedTable, hours_of
+from fleetloom.streaming.job import cached
 from fleetloom.workspace import collect_at_most
 
+_Step = Callable[[DataFrame], DataFrame]
+
+
+def hourly_spans(batch: DataFrame, time: str, margin_ns: int = 0) -> list[tuple[int, int]]:
+    """For each hour that `batch` has rows in, their first and last time, moved apart by `margin_ns`."""
+    spans = batch.groupBy(floor_div(F.col(time), HOUR)).agg(F.min(time), F.max(time))
+    found = collect_at_most(spans, MAX_PARTITIONS, "hours in one batch")
+    return [(first - margin_ns, last + margin_ns) for _, first, last in found]
+
 
 class SeenRows:
     """Recognises rows that were delivered before, however long ago.
 
-    A copy has the same time as its original, so a batch is checked only against the stored rows of its own
-    days and, by the files' statistics, of its own hours.
+    A copy has the same time as its original, so a batch is checked only against the stored rows of its own hours.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, identity: Sequence[str], time: str):
-        self.table = VersionedTable(spark, path, schema, day_of=time)
+        self.table = VersionedTable(spark, path, schema, period=hours_of(time))
         self._identity = list(identity)
         self._time = time
 
@@ -27,11 +36,7 @@ class SeenRows:
         """The stored rows that may lie within `margin_ns` of a row of `batch`."""
         if not self.table.partitions():
             return self.table.read()
-        time = F.col(self._time)
-        per_day = batch.groupBy(utc_day(time)).agg(F.min(time) - margin_ns, F.max(time) + margin_ns)
-        spans = [span for _, *span in collect_at_most(per_day, MAX_PARTITIONS, "days in one batch")]
-        stored = self.table.read({day for span in spans for day in self.table.partitions_between(*span)})
-        return stored.where(time.between(min(spans)[0], max(spans)[1])) if spans else stored
+        return self.table.read(self.table.partitions_between(hourly_spans(batch, self._time, margin_ns)))
 
     def unseen(self, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         """Each new row of `batch` once. `stored` is the result of `near`, if that is at hand."""
@@ -43,27 +48,39 @@ class SeenRows:
 
 
 class SeriesTails:
-    """The last row of every series whose rows first arrive in `seq` order, to carry on from."""
+    """Carries a rule along series of messages from batch to batch, by the last row of each.
+
+    A rule cannot go back, so a message that first arrives when its series is already past its `seq` is kept in the
+    table `late` instead, to be counted or to be loaded with its whole log.
+    """
 
     # Tails are appended batch by batch, and superseded ones cleared out after this many batches.
     TIDY_AFTER = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.table = VersionedTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], time: str):
+        self.table = VersionedTable(spark, f"{folder}/tails", schema)
+        self.late = VersionedTable(spark, f"{folder}/late", schema)
+        self.seen = SeenRows(spark, f"{folder}/seen", f"log_id bigint, seq bigint, {time} bigint", ["log_id", "seq"], time)
         self._keys = list(keys)
 
-    def continued(self, batch: DataFrame) -> DataFrame:
-        """The rows of `batch` that lie beyond their series' tail, marked `is_new`, together with those tails."""
-        keys = self._keys
-        tails = latest(self.table.read().join(batch.select(*keys).distinct(), keys, "semi"), keys, ["seq"])
-        reached = F.col("_reached")
-        beyond = join_summary(batch, tails.select(*keys, F.col("seq").alias("_reached")), keys, "left")
-        new = beyond.where(reached.isNull() | (F.col("seq") > reached)).drop("_reached")
-        return stack(new.withColumn("is_new", F.lit(True)), tails.withColumn("is_new", F.lit(False)))
+    def advance(self, batch: DataFrame, batch_id: int, rule: _Step, emit: _Step) -> None:
+        """Apply `rule` to the rows beyond the tails, marked `is_new`, together with those tails.
 
-    def remember(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*self.table.columns())
-        if len(self.table.snapshot().folders) < self.TIDY_AFTER:
+        `emit` stores the new rows of the outcome and returns them as the tails should hold them.
+        """
+        keys = self._keys
+        with cached(self.seen.unseen(batch)) as unseen:
+            tails = latest(self.table.read().join(unseen.select(*keys).distinct(), keys, "semi"), keys, ["seq"])
+            placed = join_summary(unseen, tails.select(*keys, F.col("seq").alias("_reached")), keys, "left")
+            new = placed.where("_reached IS NULL OR seq > _reached").drop("_reached")
+            continued = stack(new.withColumn("is_new", F.lit(True)), tails.withColumn("is_new", F.lit(False)))
+            self.late.append(placed.where("seq <= _reached").select(*self.late.columns()), batch_id)
+            with cached(rule(continued).where("is_new")) as outcome:
+                self._remember(emit(outcome).select(*self.table.columns()), batch_id)
+            self.seen.remember(unseen, batch_id)
+
+    def _remember(self, rows: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % self.TIDY_AFTER:
             self.table.append(latest(rows, self._keys, ["seq"]), batch_id)
         else:
             self.table.merge(rows, lambda old, new: latest(stack(old, new), self._keys, ["seq"]), batch_id)

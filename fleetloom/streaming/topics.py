@@ -9,7 +9,7 @@ from fleetloom.functions.frames import load_pct, rpm, temperature
 from fleetloom.functions.json_values import VALUE_COLUMNS, value_type
 from fleetloom.functions.times import MILLISECOND, SECOND, floor_div, floor_to, latency_ns
 from fleetloom.operators.flatten import explode_leaves, widest_type, with_leaves
-from fleetloom.operators.keyed import stack
+from fleetloom.operators.keyed import join_salted, stack
 from fleetloom.operators.series import Series
 from fleetloom.operators.smoothing import with_moving_average
 from fleetloom.operators.tags import tag_logs
@@ -23,7 +23,7 @@ from fleetloom.operators.topics import (
     sensor_readings,
 )
 from fleetloom.sources.tables import SCHEMAS
-from fleetloom.store.table import VersionedTable
+from fleetloom.store.table import VersionedTable, hours_of
 from fleetloom.streaming.job import StreamJob, cached
 from fleetloom.streaming.memory import SeenRows, SeriesTails
 
@@ -81,6 +81,9 @@ class LeafIngestStream(StreamJob):
     def result(self) -> DataFrame:
         return self.registry.read()
 
+    def set_aside(self) -> DataFrame:
+        return self.quarantine.read()
+
 
 class TopicRateStream(StreamJob):
     """Messages, bytes and worst latency per vehicle and topic in ten-second windows that start every five seconds.
@@ -99,7 +102,7 @@ class TopicRateStream(StreamJob):
             "messages bigint, payload_bytes bigint, max_latency_ns bigint"
         )
         self.log_files = log_files
-        self.windows = VersionedTable(spark, f"{folder}/windows", schema, day_of="window_start_ns")
+        self.windows = VersionedTable(spark, f"{folder}/windows", schema, period=hours_of("window_start_ns"))
         self.seen = _seen_messages(spark, folder)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -136,29 +139,36 @@ class TopicRateStream(StreamJob):
 class SensorAlertStream(StreamJob):
     """Appends an alert for each reading more than `threshold` away from its channel's moving average so far.
 
-    A log's messages must first arrive in seq order; repeats may come at any time.
+    Repeats may come at any time. A reading that first comes after later ones of its topic is set aside in `tails.late`.
     """
 
     source = "topic_messages"
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 30):
         super().__init__(spark, folder)
-        tail = "log_id bigint, topic string, seq bigint, value_raw double"
         self.threshold = threshold
         self.alerts = VersionedTable(spark, f"{folder}/alerts", f"{_MESSAGE}, value_raw double, ema_before double")
-        self.tails = SeriesTails(spark, f"{folder}/tails", tail, CHANNEL)
+        self.tails = SeriesTails(spark, folder, f"{_MESSAGE}, value_raw double", CHANNEL, "publish_time_ns")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(in_family(SENSOR_TOPICS))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         leaps = F.abs(F.col("value_raw") - F.col("ema_before")) > self.threshold
+
+        def smooth(readings: DataFrame) -> DataFrame:
+            return with_moving_average(Series.by_seq(readings, CHANNEL), "value_raw")
+
+        def emit(smoothed: DataFrame) -> DataFrame:
+            self.alerts.append(smoothed.where(leaps).select(*self.alerts.columns()), batch_id)
+            # An average starts at its first value, so a tail holding the average carries it on.
+            return smoothed.withColumn("value_raw", F.col("ema"))
+
         with cached(sensor_readings(batch)) as readings:
-            series = Series.by_seq(self.tails.continued(readings), CHANNEL)
-            with cached(with_moving_average(series, "value_raw").where("is_new")) as smoothed:
-                self.alerts.append(smoothed.where(leaps).select(*self.alerts.columns()), batch_id)
-                # An average starts at its first value, so a tail holding the average carries it on.
-                self.tails.remember(smoothed.withColumn("value_raw", F.col("ema")), batch_id)
+            self.tails.advance(readings, batch_id, smooth, emit)
+
+    def set_aside(self) -> DataFrame:
+        return self.tails.late.read()
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -190,7 +200,7 @@ class FramePairStream(StreamJob):
             self.seen.remember(new, batch_id)
 
     def _new_pairs(self, frames: DataFrame) -> DataFrame:
-        """The pairs with at least one new frame. Frames meet in short slots of time, never a whole log at once."""
+        """The pairs with at least one new frame. Frames meet in short slots of time, and a crowded slot is split."""
         time, word, reach = F.col("publish_time_ns"), F.col("word"), self.tolerance_ns
         slot_ns = 4 * reach + 1
         temperatures = frames.where(F.col("topic") == TICK_TOPIC).select(
@@ -211,7 +221,7 @@ class FramePairStream(StreamJob):
             F.col("is_new").alias("engine_is_new"),
         )
         return (
-            temperatures.join(engines, ["log_id", "slot"])
+            join_salted(temperatures, engines, ["log_id", "slot"])
             .where((F.abs(time - F.col("engine_ns")) <= reach) & (F.col("is_new") | F.col("engine_is_new")))
             .select(*self.pairs.columns())
         )

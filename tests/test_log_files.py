@@ -4,14 +4,20 @@ import base64
 import json
 import struct
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from fleetloom.jobs.flight_load import load_flight_files
 from fleetloom.sources.flight_binary import read_flight_logs
 from fleetloom.sources.log_lines import import_log_lines, read_log_lines
+from fleetloom.sources.log_paths import byte_ranges, list_files, spread
+from fleetloom.sources.tables import UnreadableInput
 from fleetloom.sources.topic_container import read_containers
 from fleetloom.sources.topic_logs import read_topic_messages
+from fleetloom.store.database import Database
 from tests.helpers import assert_same_rows, rows_of
 
 RANGE_SIZES = pytest.mark.parametrize("range_bytes", [701, 2**20])
@@ -55,16 +61,73 @@ def test_flight_logs_are_decoded_around_damage(spark, tmp_path, range_bytes):
         ("GPS", booted + 1, {"TimeUS": 1_000_000, "GWk": 0, "GMS": 0, "Lat": 0.0, "Spd": 0.0}),
         ("GPS", booted + 4, {"TimeUS": 4_000_000, "GWk": 2400, "GMS": 18_000, "Lat": -35.3632621, "Spd": 12.34}),
         *(
-            ("IMU", booted + 5 + place / 4, {"TimeUS": 5_000_000 + 250_000 * place, "X": place, "Raw": 0x000295A3})
+            ("IMU", booted + 5 + place / 4, {"TimeUS": 5_000_000 + 250_000 * place, "X": float(place), "Raw": 0x000295A3})
             for place in (*range(600), 601)
         ),
-        ("MSG", booted + 5 + 601 / 4, {"Text": "grün", "Level": None}),
-    ]
-    found = sorted(rows_of(read_flight_logs(spark, str(tmp_path), range_bytes)))
-    assert [(*row[:4], json.loads(row[4])) for row in found] == [
-        *((7, seq, *message) for seq, message in enumerate(expected)),
-        (8, 0, "EV", 1.5, {"TimeUS": 1_500_000}),
+        ("MSG", booted + 5 + 601 / 4, {"Text": "grün", "Level": float("nan")}),
     ]
+    logs = read_flight_logs(spark, str(tmp_path), range_bytes)
+    found = sorted(rows_of(logs.messages.drop("time_us")))
+    assert [seq for _, seq, *_ in found] == [*range(len(expected) + 3), 0, 1]
+
+    def as_dict(fields: list[dict]) -> dict:
+        return {field.pop("path"): next(value for value in field.values() if value is not None) for field in fields}
+
+    data = [(msg_type, time, as_dict(fields)) for _, _, msg_type, time, fields in found if msg_type != "FMT"]
+    assert repr(data) == repr([*expected, ("EV", 1.5, {"TimeUS": 1_500_000})])
+    assert_same_rows(logs.files.drop("path"), [(7, len(expected) + 3, 13 + 7 + 18), (8, 2, 0), (9, 0, 0)])
+
+
+def battery_log(volts: float, clock: str = "TimeUS") -> bytes:
+    return declare(1, 15, "BAT", "Iff", f"{clock},Volt,Temp") + flight_record(1, "Iff", 2000, volts, float("inf"))
+
+
+def test_a_binary_load_names_files_without_messages_or_sets_them_aside(spark, tmp_path):
+    contents = {
+        "good": battery_log(12) + b"noise",
+        "deeper/still/junk": b"not a log",
+        "deeper/undeclared": flight_record(1, "Iff", 0, 0, 0) * 100,
+        "millis": battery_log(11, "TimeMS"),
+        "untimed": battery_log(10, "Count"),
+        "redefined": declare(1, 11, "OLD", "Q", "TimeUS") + flight_record(1, "Q", 5) + battery_log(9, "Count"),
+    }
+    for name, content in contents.items():
+        (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "logs" / name).write_bytes(content)
+    database = Database(spark, f"{tmp_path}/store")
+    with pytest.raises(UnreadableInput, match="still/junk, .*/undeclared$"):
+        load_flight_files(f"{tmp_path}/logs", database)
+    assert database.measurements() == []
+
+    report = load_flight_files(f"{tmp_path}/logs", database, set_aside=True).files
+    assert_same_rows(
+        report.select(F.substring_index("path", "/", -1), "status", "skipped_bytes", "timeless", "points", "last_ns"),
+        [
+            ("good", "loaded", 5, 0, 1, 2_000_000),
+            ("junk", "rejected", 9, 0, 0, None),
+            ("undeclared", "rejected", 1500, 0, 0, None),
+            ("millis", "loaded", 0, 0, 1, 2_000_000_000),
+            ("untimed", "no_points", 0, 1, 0, None),
+            ("redefined", "loaded", 0, 0, 2, 5000),
+        ],
+    )
+
+
+def test_the_file_loaded_last_wins_whatever_its_name(spark, tmp_path):
+    database = Database(spark, f"{tmp_path}/store")
+    for name, volts in (("b", 1.0), ("a", 2.0), ("b", 3.0)):
+        (tmp_path / name).write_bytes(battery_log(volts))
+        load_flight_files(str(tmp_path / name), database, "kite")
+        assert_same_rows(database.table("BAT").select("vehicle", "Volt", "Temp"), [("kite", volts, float("inf"))])
+
+
+def test_byte_ranges_of_many_large_files_are_spread_evenly(spark, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", 250)
+    for number in range(32):
+        (tmp_path / str(number)).write_bytes(bytes(32))
+    ranges = spread(byte_ranges(list_files(spark, str(tmp_path)), 1))
+    loads = Counter(task for (task,) in ranges.select(F.spark_partition_id()).collect())
+    assert (loads.total(), len(loads), max(loads.values())) == (32 * 32, 250, 5)
 
 
 def record(opcode: int, *parts: bytes) -> bytes:
@@ -152,7 +215,8 @@ def test_the_files_of_a_rotated_log_are_read_as_one(spark, tmp_path):
             (tmp_path / form / f"log_id=3.{part}").write_bytes(content)
 
     expected = [(3, 0, "t0"), (3, 1, "t0"), (3, 2, "t1"), (3, 3, "t1")]
-    assert_same_rows(read_flight_logs(spark, f"{tmp_path}/flight").select("log_id", "seq", "msg_type"), expected)
+    flight = read_flight_logs(spark, f"{tmp_path}/flight").messages.where("log_id = 3").select("seq", "msg_type")
+    assert_same_rows(flight, enumerate(["FMT", "t0", "t0", "FMT", "t1", "t1"]))
     for form in ("container", "lines"):
         messages = read_topic_messages(spark, f"{tmp_path}/{form}", form)
         assert_same_rows(messages.select("log_id", "seq", "topic"), expected)

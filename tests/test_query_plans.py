@@ -7,6 +7,8 @@ import pytest
 from fleetloom.operators.keyed import join_summary
 from fleetloom.operators.tags import tag_logs
 from fleetloom.plans import buses, flights, sensors, topics
+from fleetloom.sources.tables import read_table
+from fleetloom.store.cells import CELL_SCHEMA, merge_points, points_of_flights
 
 
 @pytest.fixture
@@ -40,6 +42,17 @@ def test_time_repair_orders_messages_only_within_blocks(executed_plan):
     assert by_message and all(window.startswith("_block") for window in by_message)
 
 
+def test_a_flight_load_repairs_time_once_and_explodes_fields_after_its_last_shuffle(executed_plan):
+    def cells_to_write(spark, data_dir):
+        nothing_stored = spark.createDataFrame([], CELL_SCHEMA).limit(0)
+        return merge_points(nothing_stored, points_of_flights(read_table(spark, data_dir, "flight_messages")))
+
+    after_exploding, _, before = executed_plan(cells_to_write).partition("Generate")
+    assert "Exchange" not in after_exploding
+    assert len(re.findall(r"FileScan.*fields_json", before)) == before.count("ArrowEvalPython") == 1
+    assert before.count("Exchange") <= 4
+
+
 def test_a_hot_log_is_split_in_joins_whose_other_side_is_too_large_to_broadcast(spark, executed_plan, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -8,13 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import DAY
-from fleetloom.jobs.flight_load import Backlog, load_flight_logs
+from fleetloom.jobs.flight_load import Backlog, load_flight_files, load_flight_logs
 from fleetloom.jobs.line_export import export_lines
 from fleetloom.jobs.upkeep import retag_vehicles
 from fleetloom.sources.tables import UnreadableInput
 from fleetloom.store.cells import CELL_SCHEMA
 from fleetloom.store.database import Database, NotAQuery
-from fleetloom.store.table import VersionedTable, partition_of
+from fleetloom.store.table import VersionedTable, days_of, partition_of
 from tests.helpers import assert_same_rows, rows_of, table
 
 
@@ -43,7 +43,7 @@ def database(spark, tmp_path_factory) -> Database:
 
 
 def test_a_failed_write_changes_nothing_and_a_merge_rewrites_only_its_days(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), "time_ns bigint", day_of="time_ns")
+    stored = VersionedTable(spark, str(tmp_path), "time_ns bigint", period=days_of("time_ns"))
     days = spark.range(0, 3 * DAY, DAY).toDF("time_ns")
     stored.append(days)
     before, first_version = stored.read(), stored.snapshot()
@@ -65,6 +65,15 @@ def test_a_failed_write_changes_nothing_and_a_merge_rewrites_only_its_days(spark
     assert stored.read().count() == 3
 
 
+def test_snapshots_stay_small_over_a_hundred_batches(spark, tmp_path):
+    stored, sizes = VersionedTable(spark, str(tmp_path), "id bigint"), []
+    for batch_id in range(100):
+        stored.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        sizes.append(len(stored.snapshot().folders))
+    assert max(sizes) <= 14
+    assert_same_rows(stored.read(), zip(range(100)))
+
+
 def test_tables_have_one_typed_column_per_field(database):
     assert_same_rows(
         database.columns().where("column_no > 2 AND lower(measurement) = 'gps'"),
@@ -100,6 +109,22 @@ def test_only_the_days_and_the_table_asked_for_are_read(database):
     assert (later.inputFiles(), later.count()) == ([], 0)
 
 
+def test_conditions_on_time_choose_the_files_to_read(spark, tmp_path):
+    stored = Database(spark, str(tmp_path))
+    stored.points.upsert(cells(spark, *(("GPS", "a", day * DAY + 5, "Spd", day) for day in range(-1, 9))))
+    for condition, files_read, answer in (
+        (f"time_ns BETWEEN {3 * DAY} AND {3 * DAY} + 60", 1, [3]),
+        (f"time_ns >= {DAY} AND time_ns < {2 * DAY}", 1, [1]),
+        (f"{7 * DAY} < time_ns", 2, [7, 8]),
+        (f"time_ns = {5 - DAY}", 1, [-1]),
+        ("time_ns = 5 OR Spd = 8", 10, [0, 8]),
+        ("time_ns = 5 AND (SELECT max(Spd) FROM GPS) = 8", 10, [0]),
+    ):
+        found = stored.sql(f"SELECT Spd FROM GPS WHERE {condition}")
+        assert len(found.inputFiles()) == files_read
+        assert_same_rows(found, zip(answer))
+
+
 @pytest.mark.parametrize(
     "statement",
     [
@@ -140,7 +165,7 @@ def test_flight_load_names_what_is_wrong_with_its_input(spark, tmp_path):
     with pytest.raises(UnreadableInput, match="junk"):
         load_flight_logs(spark, f"{tmp_path}/junk", stored)
     with pytest.raises(UnreadableInput, match="no binary flight log"):
-        load_flight_logs(spark, f"{tmp_path}/junk", stored, binary=True)
+        load_flight_files(f"{tmp_path}/junk", stored)
     with pytest.raises(UnreadableInput, match="lacks fields_json"):
         load_flight_logs(spark, f"{tmp_path}/other", stored)
     assert stored.measurements() == []

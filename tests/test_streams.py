@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from fleetloom.functions.times import DAY, MILLISECOND, SECOND
+from fleetloom.functions.times import DAY, HOUR, MILLISECOND, SECOND
 from fleetloom.store.table import VersionedTable
 from fleetloom.streaming.flights import TimeRepairStream
 from fleetloom.streaming.job import StreamJob
@@ -44,7 +45,7 @@ def test_time_repair_continues_from_the_last_time(spark, tmp_path, deliver, monk
     job = TimeRepairStream(spark, f"{tmp_path}/job")
     sent = [("A", 2.0), ("A", 2.0), ("B", 2.0), ("A", 1.0), ("A", 3.0)]
     messages = [(1, seq, msg_type, time, None) for seq, (msg_type, time) in enumerate(sent)]
-    deliver(job, messages[:3], messages[3:], job.tails.table)
+    deliver(job, messages[:3], messages[3:], job.tails.seen.table)
     times = [2 * SECOND, 2 * SECOND + 1, 2 * SECOND, 2 * SECOND + 2, 3 * SECOND]
     assert_same_rows(job.result().select("seq", "time_ns"), enumerate(times))
     assert_same_rows(job.tails.table.read().select("msg_type", "seq"), [("A", 4), ("B", 2)])
@@ -69,7 +70,7 @@ def test_rates_count_late_messages_but_no_repeats(spark, tmp_path, deliver):
 def test_alerts_continue_from_the_last_average(spark, tmp_path, deliver):
     job = SensorAlertStream(spark, f"{tmp_path}/job")
     messages = [(1, seq, "sensor/a", 0, 0, payload(value_raw=value)) for seq, value in enumerate((0, 100, 40, 44))]
-    deliver(job, messages[:2], messages[2:], job.tails.table)
+    deliver(job, messages[:2], messages[2:], job.tails.seen.table)
     assert_same_rows(job.result().select("seq", "ema_before"), [(1, 0.0), (3, 13.0)])
 
 
@@ -105,6 +106,35 @@ def test_a_late_write_unites_two_sessions(spark, tmp_path, deliver):
     assert_same_rows(job.result(), [("v", -DAY, -DAY, 1, 1), ("v", DAY - 10 * SECOND, DAY + 10 * SECOND, 3, 2)])
 
 
+def test_a_stretch_that_comes_after_later_messages_is_set_aside_once(spark, tmp_path):
+    job = TimeRepairStream(spark, str(tmp_path))
+    for batch_id, seqs in enumerate([(0, 1, 4, 5), (1, 2, 3), (3, 6)]):
+        job.absorb(table(spark, job.source, [(1, seq, "A", 1.0, None) for seq in seqs]), batch_id)
+    assert_same_rows(job.result().select("seq"), zip((0, 1, 4, 5, 6)))
+    assert_same_rows(job.set_aside().select("seq"), zip((2, 3)))
+
+
+@pytest.mark.parametrize(("kind", "main_table"), [(LinkSessionStream, "sessions"), (LiveRollupStream, "windows")])
+def test_a_batch_rewrites_only_the_hours_that_it_touches(spark, tmp_path, kind, main_table):
+    job = kind(spark, str(tmp_path))
+    times = [day * DAY + hour * HOUR + 60 * SECOND for day in range(0, 20_000, 5000) for hour in range(3)]
+    job.absorb(job.prepare(table(spark, job.source, map(write, range(12), times))), 0)
+    before = set(getattr(job, main_table).snapshot().folders)
+    late = job.prepare(table(spark, job.source, [write(99, 61 * SECOND)]))
+    assert len(job.seen.near(late).inputFiles()) == 1
+    job.absorb(late, 1)
+    assert (len(before), len(before - set(getattr(job, main_table).snapshot().folders))) == (12, 1)
+    assert job.result().count() == 12
+
+
+def test_frames_of_a_stuck_clock_are_paired_by_several_tasks(spark, tmp_path):
+    job = FramePairStream(spark, str(tmp_path))
+    frames = [(1, seq, f"can/0x00{1 + (seq < 5)}", 0, 7, payload(data=[0] * 8)) for seq in range(8005)]
+    job.absorb(table(spark, job.source, frames), 0)
+    loads = [count for _, count in job.result().groupBy(F.input_file_name()).count().collect()]
+    assert sum(loads) == 40_000 and max(loads) < 40_000 / 3
+
+
 def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path):
     for write_id in range(3):
         table(spark, "point_writes", [write(write_id, 0)]).coalesce(1).write.parquet(f"{tmp_path}/landing/{write_id}")

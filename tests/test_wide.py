@@ -1,7 +1,8 @@
 """From topic logs to wide files, and from wide files to merged measurements."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -10,15 +11,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from fleetloom.functions.times import DAY
 from fleetloom.jobs.line_export import point_lines
+from fleetloom.jobs.schema_evolution import EvolvingMeasurements
 from fleetloom.jobs.topic_convert import convert_topic_logs
+from fleetloom.jobs.upkeep import retag_wide_rows
 from fleetloom.jobs.verify import CountMismatch, require_stored_once
 from fleetloom.jobs.wide_load import WideLanding, load_wide_files
 from fleetloom.operators.wide import condense, merge_sparse
 from fleetloom.operators.wide_schema import WideSchema
 from fleetloom.reports.wide_logs import digest_rows
 from fleetloom.sources.tables import UnreadableInput
-from fleetloom.sources.wide_files import WideFiles
+from fleetloom.sources.wide_files import judge_wide_files, read_wide_files
 from fleetloom.store.database import Database
 from fleetloom.store.wide_output import write_wide_files
 from tests.helpers import assert_same_rows, payload, rows_of, table
@@ -63,7 +67,7 @@ def test_rig_log_converts_and_merges_into_one_row_per_tick(spark, tmp_path):
 
     database = Database(spark, f"{tmp_path}/store")
     load_wide_files(spark, conversion.path, database, "bench", "rig")
-    figures = digest_rows(database.wide.read()).agg(F.count("*"), F.sum("filled"), F.min("time_ns"))
+    figures = digest_rows(database.wide.rows()).agg(F.count("*"), F.sum("filled"), F.min("time_ns"))
     assert rows_of(figures) == [(200, 17_270, 1772409600000000001)]
 
 
@@ -88,7 +92,7 @@ def test_tasks_that_die_while_writing_leave_no_rows_doubled_or_lost(spark, tmp_p
 
     schema = WideSchema({"rs232/0x41/id": "integer"})
     doomed = SimpleNamespace(columns=schema.columns, to_arrow=schema.to_arrow, widen=widen_or_die)
-    write_wide_files(rig_log(spark, 200), doomed, f"{tmp_path}/wide", f"{tmp_path}/rejected")
+    write_wide_files(rig_log(spark, 200), [doomed], f"{tmp_path}/wide", f"{tmp_path}/rejected")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/wide").select("seq"), rows_of(rig_log(spark, 200).select("seq")))
 
 
@@ -103,25 +107,75 @@ def test_empty_input_gives_an_empty_table_and_missing_input_an_error(spark, tmp_
 def test_a_later_load_overwrites_only_its_own_fields_and_widens_the_table(spark, tmp_path):
     first = {"publish_time": nanoseconds(1000, 1000, 1001, None), "a": [1.5, float("nan"), 2.5, 9], "none": pa.nulls(4)}
     second = {"publish_time": [datetime(1970, 1, 1, 0, 0, 0, 1)] * 2, "a": [None, 7], "A": ["x", None]}
-    deliveries = {"first": first | {"kept": [True] * 4}, "second": second, "clash": first | {"A": [1] * 4}}
+    deliveries = {"first": first | {"kept": [True] * 4}, "second": second}
     for name, columns in deliveries.items():
         pq.write_table(pa.table(columns), tmp_path / name, row_group_size=1)
 
     database = Database(spark, f"{tmp_path}/store")
     load_wide_files(spark, f"{tmp_path}/first", database)
     load_wide_files(spark, f"{tmp_path}/second", database)
-    with pytest.raises(TypeError, match="'A' is stored as string"):
-        load_wide_files(spark, f"{tmp_path}/clash", database)
 
     stored = database.table("sensor_data")
-    assert stored.columns == ["vehicle", "time_ns", "A", "a", "kept", "log_time"]
-    assert_same_rows(stored, [(None, 1000, "x", 7.0, True, None), (None, 1001, None, 2.5, True, None)])
+    assert stored.columns == ["vehicle", "time_ns", "A", "a", "kept"]
+    assert_same_rows(stored, [(None, 1000, "x", 7.0, True), (None, 1001, None, 2.5, True)])
     lines = point_lines(database.cells()).select("line")
     assert_same_rows(lines, [('sensor_data A="x",a=7.0,kept=true 1000',), ("sensor_data a=2.5,kept=true 1001",)])
     with pytest.raises(CountMismatch, match="1 pushed"):
         require_stored_once(database.wide, database.wide.point_keys().withColumn("time_ns", F.col("time_ns") + 1))
 
 
+def test_columns_named_like_keys_are_ordinary_fields(spark, tmp_path):
+    own = {"vehicle": ["x", "y"], "measurement": ["m", "n"], "seq": [9, 1], "time_ns": [7, 8], "utc_day": [1, None]}
+    pq.write_table(pa.table({"publish_time": nanoseconds(5, 5)} | own), tmp_path / "file")
+    database = Database(spark, f"{tmp_path}/store")
+    load_wide_files(spark, f"{tmp_path}/file", database, "trial", " Kite")
+    retag_wide_rows(database.wide)
+    expected = {"vehicle": "kite", "time_ns": 5, "measurement": "n", "seq": 1, "time_ns_": 8, "utc_day": 1, "vehicle_": "y"}
+    assert [row.asDict() for row in database.table("trial").collect()] == [expected]
+
+
+def test_each_measurement_widens_its_own_columns(spark, tmp_path):
+    register = table(spark, "log_files", [(no, "path", "topic", None, f"m{no % 2}", None) for no in range(4)])
+    first = [(0, 0, "s", 0, 1, payload(v=1, f=True)), (0, 1, "s", 0, DAY, payload(v=2, f=False))]
+    first += [(1, 0, "s", 0, 1, payload(v=2**60 + 1, own=3))]
+    later = [(2, 0, "s", 0, 1, payload(v=0.5)), (2, 1, "s", 0, 2, payload(f="on")), (2, 2, "s", 0, 3, payload(f=7))]
+    target = EvolvingMeasurements(Database(spark, str(tmp_path)))
+    for run in (first, later):
+        target.load(table(spark, "topic_messages", run), register)
+    widened, untouched = (target.database.table(name).drop("vehicle", "log_time") for name in ("m0", "m1"))
+    assert widened.dtypes[1:] == [("s/f", "string"), ("s/v", "double")]
+    assert_same_rows(widened, [(1, "true", 0.5), (2, "on", None), (3, "7", None), (DAY, "false", 2.0)])
+    assert [row.asDict() for row in untouched.collect()] == [{"time_ns": 1, "s/own": 3, "s/v": 2**60 + 1}]
+
+
+def test_every_admitted_file_loads_and_the_others_are_refused_by_name(spark, tmp_path):
+    second = datetime(1970, 1, 1, 0, 0, 1)
+    admitted = {
+        "text+time": {"publish_time": ["1970-01-01T01:00:00.000000002+01:00"], "v": [[1, 2]]},
+        "plain text [1]": {"publish_time": ["1970-01-01 00:00:00.5"], "v": [{"a b": 0.5}]},
+        "seconds": {"publish_time": pa.array([second], pa.timestamp("s", "UTC")), "v": [Decimal("1.25")]},
+        "deeper/unsigned": {"publish_time": [3], "v": pa.array([2**63 - 1], pa.uint64())},
+        "coded": {"publish_time": [4.0], "v": pa.array(["x"]).dictionary_encode()},
+        "dated": {"publish_time": [5], "v": [date(2026, 3, 2)]},
+        "bytes": {"publish_time": [6], "v": [b"\xff"]},
+    }
+    (tmp_path / "good" / "deeper").mkdir(parents=True)
+    for name, columns in admitted.items():
+        pq.write_table(pa.table(columns), tmp_path / "good" / name)
+    pq.write_table(pa.table({"publish_time": ["soon"]}), tmp_path / "vague")
+    pq.write_table(pa.table({"publish_time": [1], "half": pa.array([1.0]).cast(pa.float16())}), tmp_path / "half")
+
+    refused = judge_wide_files(spark, str(tmp_path)).where("status != 'accepted'")
+    assert_same_rows(refused.select(F.substring_index("path", "/", -1)), [("vague",), ("half",)])
+    database = Database(spark, f"{tmp_path}/_store")
+    with pytest.raises(UnreadableInput, match="Column 'half'"):
+        load_wide_files(spark, f"{tmp_path}/half", database)
+    load_wide_files(spark, f"{tmp_path}/good", database)
+    assert dict(rows_of(database.table("sensor_data").drop("vehicle"))) == {
+        2: "[1,2]", 5 * 10**8: '{"a b":0.5}', 10**9: "1.25", 3: str(2**63 - 1), 4: "x", 5: "2026-03-02", 6: "FF"
+    }
+
+
 def test_every_file_of_a_folder_is_judged_even_if_split_among_tasks(spark, tmp_path):
     # The damaged files are made up for the test.
     sound = pa.table({"publish_time": nanoseconds(*range(2**60, 2**60 + 500)), "a": range(500)})
@@ -133,9 +187,9 @@ def test_every_file_of_a_folder_is_judged_even_if_split_among_tasks(spark, tmp_p
     (tmp_path / "empty").touch()
     (tmp_path / "_SUCCESS").touch()
 
-    source = WideFiles(spark, str(tmp_path), part_bytes=2000)
+    verdicts = judge_wide_files(spark, str(tmp_path), part_bytes=2000)
     name = F.substring_index("path", "/", -1)
-    found = source.verdicts().select(name, "status", "row_count", "column_count", "last_ns")
+    found = verdicts.select(name, "status", "row_count", "column_count", "last_ns")
     expected = [
         ("sound copy %41.parquet", "accepted", 500, 2, 2**60 + 499),
         ("timeless", "no_publish_time", 500, 1, None),
@@ -144,7 +198,7 @@ def test_every_file_of_a_folder_is_judged_even_if_split_among_tasks(spark, tmp_p
     with pytest.raises(UnreadableInput, match="no publish_time"):
         load_wide_files(spark, f"{tmp_path}/timeless", Database(spark, f"{tmp_path}/_store"))
 
-    places = WideFiles(spark, f"{tmp_path}/sound copy %41.parquet", part_bytes=2000).publish_times().drop("log_id")
+    places = read_wide_files(spark, f"{tmp_path}/sound copy %41.parquet").select("seq", "time_ns")
     assert_same_rows(places, enumerate(range(2**60, 2**60 + 500)))
 
 
