@@ -117,7 +117,7 @@ def _word_grams(vocabulary: pa.Array, longest: int) -> Iterator[tuple[np.ndarray
 def _count_grams(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, portion in texts.portions_by_label(batches):
         words = texts.split_words(portion)
-        occurrences = np.bincount(words.codes)
+        occurrences = np.bincount(words.codes, np.repeat(texts.learning_weights(portion), words.counts))
         for grams, of_word in _word_grams(words.vocabulary, longest):
             distinct = pa.array(grams.view(np.int64)).dictionary_encode()
             n = np.bincount(distinct.indices.to_numpy(), occurrences[of_word]).astype(np.int64)

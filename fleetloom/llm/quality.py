@@ -1,7 +1,8 @@
 """Quality rules that compare a document's characters and common words with what is usual in its language.
 
-The references are learned from the corpus itself, in one pass over all of it: per language, the median share of
-each character class, which junk does not shift, and the shares of its most frequent words.
+The references are learned from the corpus itself, in one pass over all documents that meet the base rules. Per
+language they hold the median share of each character class, which junk does not shift, and the shares of the words
+that most documents use more than once, which a text copied a million times hardly changes.
 """
 
 import unicodedata
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetloom.llm import arrays, texts
 from fleetloom.llm.frames import column, stage, unused_name, with_fields
@@ -30,6 +32,10 @@ MAX_LANGUAGES = 2000
 
 _SHARE_STEPS = 1000
 _REPEAT_WINDOW = 5
+_TALLY = pa.schema(
+    dict.fromkeys(("language", "word"), pa.string())
+    | dict.fromkeys(("char_class", "share", "documents", "weight"), pa.int64())
+)
 _MEASURES = "n_words long, word_chars long, n_repeat_words long, char_distance double, word_distance double"
 
 
@@ -51,6 +57,9 @@ class QualityRules:
     max_word_distance: float = 0.25
     word_allowance: float = 5.0
 
+    def base_failed(self, n_words: Column | np.ndarray, n_repeat_words: Column | np.ndarray) -> Column | np.ndarray:
+        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
+
 
 class Reference(NamedTuple):
     """What is usual in one language. `word_shares` ends with the share of all words that are not `common_words`."""
@@ -62,34 +71,36 @@ class Reference(NamedTuple):
 
 def learn_references(
     documents: DataFrame,
+    rules: QualityRules = QualityRules(),
     *,
     n_common_words: int = 32,
     min_documents: int = 10,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> dict[str | None, Reference]:
-    """A reference for each language, null included, that has at least `min_documents` documents with words."""
+    """A reference for each language, null included, in which at least `min_documents` meet the base rules."""
     labelled = documents.select(column(language_column).cast("string"), texts.whole_text(text_column))
-    tallies = labelled.toDF("language", "text").mapInArrow(_tally, "language string, word string, share long, n long")
-    tallies = stage(tallies.groupBy("language", "word", "share").agg(F.sum("n").alias("n")), "language-tallies")
+    tallies = labelled.toDF("language", "text").mapInArrow(partial(_tally, rules), from_arrow_schema(_TALLY))
+    sums = (F.sum(name).alias(name) for name in ("documents", "weight"))
+    tallies = stage(tallies.groupBy("language", "word", "char_class", "share").agg(*sums), "language-tallies")
 
     def median_share(number: int) -> Column:
-        share = F.col("share") - number * (_SHARE_STEPS + 1)
-        return F.percentile(F.when(share.between(0, _SHARE_STEPS), share), 0.5, F.col("n"))
+        return F.percentile(F.when(F.col("char_class") == number, F.col("share")), 0.5, F.col("documents"))
 
     n_classes = len(CHARACTER_CLASSES)
     profiles = tallies.where("share IS NOT NULL").groupBy("language")
-    profiles = profiles.agg(F.sum("n").alias("n"), F.array(*map(median_share, range(n_classes))).alias("medians"))
+    usual = F.array(*map(median_share, range(n_classes))).alias("medians")
+    profiles = profiles.agg(F.sum("documents").alias("n"), usual)
     profiles = profiles.where(F.col("n") >= min_documents * n_classes).drop("n")
     medians = dict(collect_at_most(profiles, MAX_LANGUAGES, "languages"))
 
     words = tallies.where("word IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
-    top = words.where("word != ''").withColumn("place", place).where(F.col("place") <= n_common_words).drop("place")
-    totals = words.groupBy("language").agg(F.sum("n").alias("total"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("documents"), "word"))
+    top = words.where("word != '' AND documents > 1").withColumn("place", place).where(F.col("place") <= n_common_words)
+    totals = words.groupBy("language").agg(F.sum("weight").alias("total"))
     common = defaultdict(list)
     for row in join_summary(top, join_summary(totals, profiles, ["language"]), ["language"]).sort("word").collect():
-        common[row.language].append((row.word, row.n / row.total))
+        common[row.language].append((row.word, row.weight / row.total))
 
     def reference(language: str | None) -> Reference:
         chars, shares = np.array(medians[language]) + 1e-9, [share for _, share in common[language]]
@@ -122,7 +133,7 @@ def assess_quality(
     measured whole. Every row is returned, repeated ones too, and an empty table stays empty.
     """
     if references is None:
-        references = learn_references(documents, text_column=text_column, language_column=language_column)
+        references = learn_references(documents, rules, text_column=text_column, language_column=language_column)
     text, language = texts.whole_text(text_column), column(language_column).cast("string")
     held = unused_name(documents, "measures")
     measure = partial(_measure, list(references.values()), rules)
@@ -132,8 +143,7 @@ def assess_quality(
         return F.coalesce((measures[name] ** 2 - most**2) * measures["n_words"] > allowance, F.lit(False))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(texts.WORD))
-    repetitive = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * measures["n_words"]
-    base_failed = (measures["n_words"] < rules.min_words) | repetitive
+    base_failed = rules.base_failed(measures["n_words"], measures["n_repeat_words"])
     judged = language.isNull() | language.isin([name for name in references if name is not None])
     odd_characters = too_far("char_distance", rules.max_char_distance, rules.char_allowance)
     odd_words = too_far("word_distance", rules.max_word_distance, rules.word_allowance)
@@ -189,29 +199,46 @@ def _plain_forms(vocabulary: pa.Array) -> pa.Array:
     return pc.if_else(pc.utf8_is_alpha(bare), bare, "")
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language, how often each word occurs, and how many documents have each share of each character class."""
+def _tally(rules: QualityRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, portion in texts.portions_by_label(batches):
         words = texts.split_words(portion)
-        forms = _plain_forms(words.vocabulary).dictionary_encode()
-        counts = np.bincount(forms.indices.to_numpy()[words.codes], minlength=len(forms.dictionary))
-        classes = _class_histograms(portion)[words.counts > 0]
-        steps = np.rint(classes * _SHARE_STEPS / classes.sum(axis=1, keepdims=True)).astype(np.int64)
-        shares, documents = np.unique(steps + np.arange(classes.shape[1]) * (_SHARE_STEPS + 1), return_counts=True)
-        for word, share, n in (
-            (forms.dictionary.cast(pa.string()), pa.nulls(len(counts), pa.int64()), counts),
-            (pa.nulls(len(shares), pa.string()), shares, documents),
-        ):
-            yield pa.record_batch({"language": pa.repeat(language, len(n)), "word": word, "share": share, "n": n})
-
-
-def _repeated_words(windows: np.ndarray) -> int:
-    ordered = np.sort(windows)
-    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-    if not len(repeated):
-        return 0
-    starts = np.flatnonzero(np.isin(windows, repeated))
-    return _REPEAT_WINDOW + np.minimum(np.diff(starts), _REPEAT_WINDOW).sum()
+        sound = ~rules.base_failed(words.counts, _repeated_words(words)) & (words.counts > 0)
+        for columns in (_tally_words(words, texts.learning_weights(portion) * sound), _tally_shares(portion, sound)):
+            size = len(columns["documents"])
+            blanks = {field.name: pa.nulls(size, field.type) for field in _TALLY}
+            yield pa.record_batch(blanks | columns | {"language": pa.repeat(language, size)}, _TALLY)
+
+
+def _tally_words(words: texts.Words, weights: np.ndarray) -> dict:
+    """Each word, the `weight` of its occurrences, and the number of `documents` with weight that repeat it."""
+    forms = _plain_forms(words.vocabulary).dictionary_encode()
+    codes, rows, size = forms.indices.to_numpy()[words.codes], arrays.row_numbers(words.bounds), len(forms.dictionary)
+    uses = np.sort((rows * size + codes)[weights[rows] > 0])
+    again = np.append(False, uses[1:] == uses[:-1])
+    return {
+        "word": forms.dictionary.cast(pa.string()),
+        "documents": np.bincount(uses[1:][again[1:] & ~again[:-1]] % size, minlength=size),
+        "weight": np.bincount(codes, weights[rows], size).astype(np.int64),
+    }
+
+
+def _tally_shares(portion: pa.Array, sound: np.ndarray) -> dict:
+    """How many of the `sound` documents have each share of each character class."""
+    classes = _class_histograms(portion)[sound]
+    steps = np.rint(classes * _SHARE_STEPS / classes.sum(axis=1, keepdims=True)).astype(np.int64)
+    cells, documents = np.unique(steps + np.arange(classes.shape[1]) * (_SHARE_STEPS + 1), return_counts=True)
+    return {"char_class": cells // (_SHARE_STEPS + 1), "share": cells % (_SHARE_STEPS + 1), "documents": documents}
+
+
+def _repeated_words(words: texts.Words) -> np.ndarray:
+    """Per text, how many of its words lie in a window that it holds more than once."""
+    counts = np.zeros(len(words.counts), np.int64)
+    for row, windows in enumerate(texts.window_hashes(words, _REPEAT_WINDOW)):
+        ordered = np.sort(windows)
+        if len(repeated := ordered[1:][ordered[1:] == ordered[:-1]]):
+            starts = np.flatnonzero(np.isin(windows, repeated))
+            counts[row] = _REPEAT_WINDOW + np.minimum(np.diff(starts), _REPEAT_WINDOW).sum()
+    return counts
 
 
 def _measure(references: list[Reference], rules: QualityRules, portion: pa.Array) -> pa.Array:
@@ -226,7 +253,7 @@ def _measure(references: list[Reference], rules: QualityRules, portion: pa.Array
     return arrays.struct_array(
         n_words=words.counts,
         word_chars=classes.sum(axis=1) - classes[:, CHARACTER_CLASSES.index("white space")],
-        n_repeat_words=np.array(list(map(_repeated_words, texts.window_hashes(words, _REPEAT_WINDOW))), np.int64),
+        n_repeat_words=_repeated_words(words),
         char_distance=pa.array(char_distance, mask=np.isnan(char_distance) | (words.counts < rules.char_guard_words)),
         word_distance=pa.array(word_distance, mask=np.isnan(word_distance) | (words.counts < rules.word_guard_words)),
     )

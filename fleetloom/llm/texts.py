@@ -44,6 +44,14 @@ def portions_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Sc
                 yield label, texts[portion]
 
 
+def learning_weights(texts: pa.Array) -> np.ndarray:
+    """What each word of a text counts for in a model: less beyond 8 KB, so that no single text outweighs a language.
+
+    The weights are integers, which add up alike in any order.
+    """
+    return np.maximum(2**23 // np.maximum(pc.binary_length(texts).to_numpy(), 2**13), 1)
+
+
 class _WithCode:
     """Unpickles as the value that it wraps. A plain broadcast would need this package on the executors."""
 

@@ -55,6 +55,14 @@ def test_junk_goes_and_prose_of_any_language_stays_unchanged(spark):
     assert_same_rows(kept, table.collect()[: len(clean)])
 
 
+def test_neither_copies_nor_one_vast_text_turn_the_references_against_prose(spark):
+    rng = random.Random(15)
+    clean = [prose(rng, rng.randrange(50, 2000)) for _ in range(60)] + [prose(rng, 150)] * 200
+    vast = " ".join(f"spam {no}" for no in range(500_000))
+    kept = keep_good_documents(documents(spark, [*clean, vast, *["buy now " * 500] * 200]))
+    assert_same_rows(kept.select("doc_id"), zip(range(len(clean))))
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, corpus_dir):
     judged = quality_verdicts(spark, corpus_dir).join(spark.read.parquet(f"{corpus_dir}/labels.parquet"), "doc_id")
     kept_share = judged.where("NOT base_failed").toPandas().groupby("quality")["kept"].mean()
