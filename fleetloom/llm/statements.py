@@ -7,9 +7,9 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 3, 2)), lambda at_word: array_to_string(words[at_word:at_word + 4], ' '))
-    ) AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda place: array_to_string(words[place:place + 4], ' ')
+    )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -46,7 +46,9 @@ CHAT_TRAINING_TEXTS_SQL = """
 WITH turns AS (
     SELECT *, '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS rendered,
            (sum(length(rendered)) OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, md5(text)))::BIGINT AS stop
-    FROM (SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text FROM conversations)
+    FROM (
+        SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text FROM conversations
+    )
 ), chats AS (
     SELECT conv_id, list([role, text] ORDER BY stop) AS said, string_agg(rendered, '' ORDER BY stop) AS whole,
            list({'start': stop - length(text || '<|im_end|>' || chr(10)), 'end': stop} ORDER BY stop)

@@ -97,8 +97,8 @@ def _build_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("id")
     values = _matrix(rows["vector"].combine_chunks())
     floors = values.min(axis=0)
-    slices = bit_slices.slice_attributes(values - floors).tobytes()
-    return pa.table({"block": rows["block"][:1], "ids": [rows["id"].to_numpy()], "floors": [floors], "slices": [slices]})
+    ids, slices = rows["id"].to_numpy(), bit_slices.slice_attributes(values - floors).tobytes()
+    return pa.table({"block": rows["block"][:1], "ids": [ids], "floors": [floors], "slices": [slices]})
 
 
 def _search_units(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,8 @@ def test_lines_go_only_where_their_site_repeats_them(spark):
         *[(9, "not an address", "no host", "", 1, 1)] * 3,
         (10, None, "", "", 1, 0),
     ]
-    pages = with_clashing_columns(spark.createDataFrame([case[:3] for case in cases], "page long, url string, body string"))
+    plain = spark.createDataFrame([case[:3] for case in cases], "page long, url string, body string")
+    pages = with_clashing_columns(plain)
     found = remove_boilerplate(pages, url_host("url"), max_ratio=0.5, id_column="page", text_column="body")
     assert found.columns == [*pages.columns, "n_lines_removed"]
     expected = [(*case[:2], *case[3:], "own lines", "own cut") for case in cases]

@@ -42,7 +42,8 @@ def test_odd_and_long_texts_encode_and_decode(spark, vocabulary):
     rows = with_clashing_columns(documents(spark, texts))
     found = decode_ids(encode_texts(rows, vocabulary), vocabulary)
     assert found.columns == [*rows.columns, "decoded"]
-    expected = [(no, rank_encoding().encode_ordinary(text or ""), (text or "").encode()) for no, text in enumerate(texts)]
+    whole = [text or "" for text in texts]
+    expected = [(no, rank_encoding().encode_ordinary(text), text.encode()) for no, text in enumerate(whole)]
     assert_same_rows(found.select("doc_id", "ids", "decoded"), expected)
 
 

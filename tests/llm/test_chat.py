@@ -42,7 +42,9 @@ def test_odd_turns_are_rendered_in_a_fixed_order_with_their_spans(spark):
 
 
 def test_an_endless_conversation_comes_in_bounded_parts(spark):
-    turns = spark.range(1999).selectExpr("id % 2 AS conv_id", "id div 2 * 3 AS turn", "'user' AS role", "string(turn) AS text")
+    turns = spark.range(1999).selectExpr(
+        "id % 2 AS conv_id", "id div 2 * 3 AS turn", "'user' AS role", "string(turn) AS text"
+    )
     parts = sorted(format_conversations(turns, ChatTemplate("", "", ";"), part_turns=50).collect())
     assert {part.conv_id for part in parts} == {0}
     assert max(part.n_turns for part in parts) < 100

@@ -14,7 +14,9 @@ from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, with_clash
 
 def all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
     worded = [re.findall(rb"\S+", (text or "").encode().lower()) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in worded]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in worded
+    ]
     components, links = list(range(len(sets))), [0] * len(sets)
     for a, b in combinations(range(len(sets)), 2):
         shared = len(sets[a] & sets[b])
@@ -76,5 +78,6 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     nodes = random.Random(3).sample(range(1000), 60)
     edges = [*zip(nodes, nodes[1:]), *((5000, spoke) for spoke in range(2000, 2300)), (7777, 7777)]
-    expected = [(node, min(nodes)) for node in sorted(nodes)[1:]] + [(node, 2000) for node in (*range(2001, 2300), 5000)]
+    expected = [(node, min(nodes)) for node in sorted(nodes)[1:]]
+    expected += [(node, 2000) for node in (*range(2001, 2300), 5000)]
     assert_same_rows(connected_components(spark.createDataFrame(edges, "a long, b long")), expected)

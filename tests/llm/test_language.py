@@ -45,8 +45,8 @@ def test_hits_by_chance_are_taken_off_and_a_tie_goes_to_the_commonest_language(s
 
 
 def test_empty_tables(spark, model):
-    untrained = train_language_model(documents(spark, []))
-    assert_same_rows(identify_languages(documents(spark, ["text"]), untrained).select("lang_pred", "score"), [("und", 0.0)])
+    untrained = identify_languages(documents(spark, ["text"]), train_language_model(documents(spark, [])))
+    assert_same_rows(untrained.select("lang_pred", "score"), [("und", 0.0)])
     assert identify_languages(documents(spark, []), model).collect() == []
 
 

@@ -6,7 +6,7 @@ import re
 from fleetloom.llm.license_templates import NOTICES
 from fleetloom.llm.licenses import find_license_spans, scan_licenses
 from fleetloom.llm.queries import license_labels
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, with_clashing_columns
 
 PHRASES = {(b"mit", b"license"): "mit", (b"apache", b"license"): "apache", (b"general", b"public", b"license"): "gpl"}
@@ -18,7 +18,7 @@ def words_of(text: str | None) -> tuple[bytes, ...]:
 
 def base_figures(text: str | None) -> tuple:
     words = words_of(text)
-    found = [(at, label) for at in range(len(words)) for key, label in PHRASES.items() if words[at : at + len(key)] == key]
+    found = [(at, PHRASES[key]) for at in range(len(words)) for key in PHRASES if words[at : at + len(key)] == key]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 
@@ -30,16 +30,16 @@ def test_phrases_are_found_wherever_their_words_stand_in_a_row(spark):
     texts += [" ".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(200)]
     rows = [*enumerate(texts), (8, "mit license"), (8, "the apache license"), (None, "mit license"), (None, "none")]
     table = with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS))
-    found = rows_of(scan_licenses(table))
+    found = scan_licenses(table).collect()
     assert_same_rows([row[:6] for row in found], [(doc_id, *base_figures(text)) for doc_id, text in rows])
-    assert all(labels == base_labels and score == bool(n_base) for _, _, n_base, _, _, base_labels, labels, score in found)
+    assert all(row.labels == row.base_labels and row.score == bool(row.n_base) for row in found)
 
 
 def test_notices_are_found_across_edits_but_not_from_scattered_words(spark):
     notice = [word.decode() for word in words_of(NOTICES[0].text)]
     size = len(notice)
     edited = [*notice[:10], "two", "more", *notice[10:30], "changed", *notice[31:50], *notice[53:]]
-    shuffled = [word for start in range(0, size, 8) for word in notice[start + 4 : start + 8] + notice[start : start + 4]]
+    shuffled = [word for at in range(0, size, 8) for word in notice[at + 4 : at + 8] + notice[at : at + 4]]
     texts = [["intro"] * 3 + notice + ["gap"] * 20 + notice, ["intro", *edited, "outro"], notice[:30], shuffled]
     found = find_license_spans(documents(spark, map(" ".join, texts)), NOTICES).drop("template")
     expected = [(0, "mit", 3, size + 2, 1.0), (0, "mit", size + 23, 2 * size + 22, 1.0)]

@@ -50,8 +50,8 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, name, end_
     texts = [*ODD_TEXTS, "the" + " the" * 100_000, *(prose(rng, rng.randrange(300)) for _ in range(80))]
     rows = [(None, "no id"), (-(2**63), "first"), *[(-1, "twice")] * 2, *enumerate(texts)]
     table = spark.createDataFrame([(*row, None, None) for row in rng.sample(rows, len(rows))], DOCUMENTS)
-    folder = tmp_path / "odd %41 name"
-    manifest = write_token_files(with_clashing_columns(table), str(folder), tokenizer_path(name), end_id, file_bytes=30_000)
+    table, folder = with_clashing_columns(table), tmp_path / "odd %41 name"
+    manifest = write_token_files(table, str(folder), tokenizer_path(name), end_id, file_bytes=30_000)
     assert_same_rows(read_token_files(spark, str(folder)), stored_rows(rows, tokenizer_path(name), end_id))
 
     names = [name for name, *_ in rows_of(manifest.orderBy("start"))]

@@ -29,17 +29,21 @@ def test_results_are_those_of_scoring_every_row(spark, k, block_rows):
     usable |= {no: [rng.gauss(0, 1) for _ in range(rng.randrange(7))] for no in range(200, 300)}
     usable |= {300: [0.0] * 4, 310: [1e15, -1e15], 311: [1e15], 320: []}
     unusable = [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [math.inf]), (440, [1e30]), (None, [9.0])]
-    rows = with_clashing_columns(spark.createDataFrame([*usable.items(), (0, usable[0]), (10, [5.0]), *unusable], VECTORS))
+    repeated = [(0, usable[0]), (10, [5.0])]
+    rows = with_clashing_columns(spark.createDataFrame([*usable.items(), *repeated, *unusable], VECTORS))
 
     whole = {no: [math.floor(256 * x) for x in vector] for no, vector in usable.items()}
     expected = []
     for query in (no for no in whole if no % 10 == 0):
         scores = {no: sum(a * b for a, b in zip(whole[query], vector)) for no, vector in whole.items() if no != query}
         best = sorted(scores, key=lambda no: (-scores[no], no))[:k]
-        expected += [(query, rank, no, scores[no] if abs(scores[no]) < 2**63 else None) for rank, no in enumerate(best, 1)]
-    assert_same_rows(search_top_k(rows, rows.where("vec_id % 10 = 0"), k, block_rows=block_rows, block_queries=9), expected)
+        for rank, no in enumerate(best, 1):
+            expected.append((query, rank, no, scores[no] if abs(scores[no]) < 2**63 else None))
+    found = search_top_k(rows, rows.where("vec_id % 10 = 0"), k, block_rows=block_rows, block_queries=9)
+    assert_same_rows(found, expected)
 
 
 def test_nothing_is_found_without_candidates_or_queries(spark):
     one = spark.createDataFrame([(0, [1.0])], VECTORS)
-    assert [search_top_k(*sides, 5).count() for sides in ((one, one), (one.limit(0), one), (one, one.limit(0)))] == [0] * 3
+    for vectors, queries in ((one, one), (one.limit(0), one), (one, one.limit(0))):
+        assert search_top_k(vectors, queries, 5).count() == 0
