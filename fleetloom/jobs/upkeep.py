@@ -76,7 +76,8 @@ def retag_wide_rows(table: WideTable) -> None:
     is_clean = clean_tag(F.col("vehicle")).eqNullSafe(F.col("vehicle"))
     if days := table.touched_by(table.read().where(~is_clean)):
         ranks = {"log_id": is_clean.cast("bigint"), "seq": F.xxhash64("vehicle")}
-        table.replace(merge_fields(table.read(days).withColumns(ranks | {"vehicle": clean_tag(F.col("vehicle"))})), days)
+        retagged = table.read(days).withColumns(ranks | {"vehicle": clean_tag(F.col("vehicle"))})
+        table.replace(merge_fields(retagged), days)
 
 
 def write_rollups(cells: DataFrame, output_path: str, bucket_seconds: Sequence[int] = (5, 60)) -> DataFrame:

@@ -104,7 +104,10 @@ def _clip_in_passes(histogram: DataFrame, limits: DataFrame, keys: Sequence[str]
     while not limits.isEmpty():
         remaining = join_null_safe(histogram, limits, keys).where("value BETWEEN low AND high")
         summed = remaining.groupBy(*keys, "size").agg(
-            F.sum("weight").alias("kept"), F.min(value).alias("least"), F.max(value).alias("most"), partial_sums.alias("sums")
+            F.sum("weight").alias("kept"),
+            F.min(value).alias("least"),
+            F.max(value).alias("most"),
+            partial_sums.alias("sums"),
         )
         outcome = materialize(summed.withColumn("sums", figures("kept", "sums")).select("*", "sums.*"), "limits")
         unchanged = F.expr("low <= least AND most <= high")

@@ -73,8 +73,9 @@ def _moved(values: np.ndarray, held: np.ndarray | float, tolerance: float) -> np
 
 
 def _entries(values: np.ndarray, tolerance: float) -> np.ndarray:
-    earlier = values[:-1]
-    is_entry = np.append(True, (values[1:] > np.maximum.accumulate(earlier)) | (values[1:] < np.minimum.accumulate(earlier)))
+    """Two rows: the values that set a new high or low, and what is held at the end if each is kept."""
+    highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
+    is_entry = np.append(True, (values[1:] > highs[:-1]) | (values[1:] < lows[:-1]))
     return np.array([values, values[last_places(_next_moves(values, tolerance))]])[:, is_entry]
 
 

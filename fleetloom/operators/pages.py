@@ -75,7 +75,8 @@ class Pages:
         values.write.option("maxRecordsPerFile", _PAGES_PER_FILE).parquet(folder)
         files.remove_at_exit(spark, folder)
         summary = F.arrow_udf(summarise_each, "array<double>")("page").alias("summary")
-        listing = spark.read.parquet(folder).select(*keys, "page_no", summary, "_metadata.file_path", "_metadata.row_index")
+        address = ("_metadata.file_path", "_metadata.row_index")
+        listing = spark.read.parquet(folder).select(*keys, "page_no", summary, *address)
         return materialize(listing.groupBy(*keys).applyInArrow(walk_along, schema), "page-walk")
 
 

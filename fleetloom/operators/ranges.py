@@ -16,8 +16,8 @@ def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
 
 def in_runs(rows: DataFrame, column: str, runs: int) -> list[DataFrame]:
     """All `rows` as up to `runs` consecutive ranges of the integer `column`, each a filter that reaches the scan."""
-    lasts = [*quantile_cuts(rows, F.col(column), runs), 2**63 - 1]
-    return [rows.where(f"{column} > {before} AND {column} <= {last}") for before, last in pairwise([-(2**63) - 1, *lasts])]
+    lasts = [-(2**63) - 1, *quantile_cuts(rows, F.col(column), runs), 2**63 - 1]
+    return [rows.where(f"{column} > {before} AND {column} <= {last}") for before, last in pairwise(lasts)]
 
 
 def range_no(value: Column, cuts: list[int] | list[list[int]]) -> Column:

@@ -51,11 +51,12 @@ def steady_stretches(rows: DataFrame, keys: Sequence[str], value: str, min_lengt
     readings = F.flatten(F.sort_array(F.collect_list(F.struct("page_no", "readings")))["readings"])
     unfinished = shares.where(F.col("length") <= page_rows).groupBy(*keys, "start").agg(readings.alias("readings"))
     first, last = F.element_at("readings", 1), F.element_at("readings", -1)
+    page_sum = F.aggregate(pages.values, F.lit(0.0), lambda total, item: total + item)
     steady = shares.where(F.col("length") > page_rows).groupBy(*keys, "start", "length").agg(
         F.min_by(first["seq"], "page_no").alias("start_seq"),
         F.min(first["publish_time_ns"]).alias("start_ns"),
         F.max(last["publish_time_ns"]).alias("end_ns"),
-        (F.sum(F.aggregate(pages.values, F.lit(0.0), lambda total, item: total + item)) / F.col("length")).alias("mean"),
+        (F.sum(page_sum) / F.col("length")).alias("mean"),
     )
     split = _split_in_tasks(stack(pages.of_short_series(), unfinished), keys, min_length, min_gain)
     return stack(split, steady.drop("start"))
@@ -70,7 +71,8 @@ def _shares_of_pages(pages: Pages, stretches: DataFrame) -> DataFrame:
 
     def share(stretch: Column) -> Column:
         before = F.col("page_no") * pages.size
-        start, stop = F.greatest(stretch["start"] - before, F.lit(0)), F.least(stretch["stop"] - before, F.lit(pages.size))
+        start = F.greatest(stretch["start"] - before, F.lit(0))
+        stop = F.least(stretch["stop"] - before, F.lit(pages.size))
         return F.struct(
             stretch["start"].alias("start"),
             (stretch["stop"] - stretch["start"]).alias("length"),

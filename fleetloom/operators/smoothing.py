@@ -75,7 +75,9 @@ def _smooth(readings: pa.Array, runs: np.ndarray, alpha: float) -> pa.Array:
     return pa.array(np.select([above & below, above, below], [np.nan, np.inf, -np.inf], averages), mask=~so_far(given))
 
 
-def _with_average_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, scan: _Scan) -> DataFrame:
+def _with_average_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, scan: _Scan
+) -> DataFrame:
     """Sorted partitions stream through `scan` in Arrow batches, so no group is held in memory."""
     starts = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
     ordered = rows.repartition(*keys).withColumn("_starts", starts).sortWithinPartitions(*keys, *order)

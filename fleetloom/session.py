@@ -30,7 +30,7 @@ PREFERRED_SETTINGS = {
 
 
 class Knob(NamedTuple):
-    """A session setting that changes how work is divided, never its result."""
+    """A session setting that changes only how work is divided."""
 
     key: str
     default: int

@@ -63,8 +63,9 @@ def decode_flight_logs(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> Fl
         ranges = ranges.join(_layouts_by_file(ranges), "file_no", "left")
     records = materialize(spread(ranges).mapInArrow(_decode, from_arrow_schema(_RECORD)), "flight-records")
 
-    gps_us = f"(decimal(gps_week) * {GPS_WEEK_S} + {GPS_EPOCH_S - GPS_LEAP_S}) * 1000000 + decimal(gps_ms) * 1000"
-    booted = F.expr(f"if(gps_week BETWEEN 1 AND 65535 AND gps_ms BETWEEN 0 AND 4294967295, try_cast({gps_us} - boot_us AS long), NULL)")
+    week, millis = F.col("gps_week"), F.col("gps_ms")
+    gps_us = ((week * GPS_WEEK_S + GPS_EPOCH_S - GPS_LEAP_S) * 1000 + millis) * 1000
+    booted = F.when(week.between(1, 2**16) & millis.between(0, 2**32), F.try_subtract(gps_us, "boot_us"))
     pieces = records.groupBy(*_PIECE).agg(
         F.count("*").alias("messages"),
         F.sum("bytes").alias("bytes"),
@@ -72,7 +73,8 @@ def decode_flight_logs(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> Fl
         F.min_by(booted, F.when(booted.isNotNull(), F.col("number"))).alias("booted_us"),
     )
     in_order = Window.partitionBy("log_id").orderBy(*_PIECE)
-    earlier, whole_log = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_log = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = {
         "first_seq": F.zeroifnull(F.sum("messages").over(earlier)),
         "earlier_us": F.last("last_us", ignorenulls=True).over(earlier),
@@ -81,11 +83,12 @@ def decode_flight_logs(listing: DataFrame, range_bytes: int = RANGE_BYTES) -> Fl
     pieces = materialize(pieces.withColumns(carried), "flight-pieces")
 
     time_us = F.try_add(F.zeroifnull("booted_us"), F.coalesce("boot_us", "earlier_us"))
+    seq = (F.col("first_seq") + F.col("number")).alias("seq")
     times = (time_us.alias("time_us"), (time_us / 1e6).alias("timestamp_s"))
     accounts = stack(listing.drop("content"), pieces).groupBy("log_id", "file_no")
     skipped = (total("size") - total("bytes")).alias("skipped_bytes")
     return FlightLogs(
-        records.join(pieces, _PIECE).select("log_id", F.expr("first_seq + number AS seq"), "msg_type", *times, "fields"),
+        records.join(pieces, _PIECE).select("log_id", seq, "msg_type", *times, "fields"),
         accounts.agg(F.max("path").alias("path"), total("messages").alias("messages"), skipped).drop("file_no"),
     )
 
@@ -159,7 +162,8 @@ def _decode_piece(stretch: Stretch, offsets: range, layouts: list[Layout], piece
         }
         batches.append(pa.record_batch(constants | columns | _clock(layout.name, fields, size), _RECORD))
     rows = pa.Table.from_batches(batches, _RECORD).sort_by("number")
-    return rows.set_column(_RECORD.names.index("boot_us"), "boot_us", pc.fill_null_forward(rows["boot_us"])).to_batches()
+    carried = pc.fill_null_forward(rows["boot_us"])
+    return rows.set_column(_RECORD.names.index("boot_us"), "boot_us", carried).to_batches()
 
 
 def _clock(msg_type: str, fields: dict[str, pa.StructArray], size: int) -> dict[str, pa.Array]:

@@ -73,7 +73,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def list_stored_files(stored: DataFrame) -> DataFrame:
     """The listing of a table of file_id, source_file and content. Each file is a log with its file_id."""
     ids = (F.col("file_id").alias(name) for name in ("file_no", "log_id"))
-    return stored.select(*ids, F.col("source_file").alias("path"), F.length("content").cast("bigint").alias("size"), "content")
+    size = F.length("content").cast("bigint")
+    return stored.select(*ids, F.col("source_file").alias("path"), size.alias("size"), "content")
 
 
 def _entries(uri: str, recursive: bool) -> pa.Table:
@@ -97,8 +98,8 @@ def byte_ranges(listing: DataFrame, range_bytes: int) -> DataFrame:
     counted = listing.withColumn("earlier", F.sum(count).over(Window.orderBy("path")) - count)
     start = F.col("place") * range_bytes
     ranges = counted.withColumn("place", F.explode(F.sequence(F.lit(0), count - 1)))
-    bounds = {"start": start, "stop": F.least(start + range_bytes, F.col("size")), "range_no": F.expr("earlier + place")}
-    return ranges.withColumns(bounds).drop("earlier", "place")
+    bounds = {"start": start, "stop": F.least(start + range_bytes, F.col("size"))}
+    return ranges.withColumns(bounds).withColumn("range_no", F.expr("earlier + place")).drop("earlier", "place")
 
 
 def spread(rows: DataFrame, number: str = "range_no") -> DataFrame:

@@ -113,9 +113,10 @@ class LinkSessionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_ns: int = 10 * SECOND):
         super().__init__(spark, folder)
-        schema = "vehicle string, start_ns bigint, end_ns bigint, writes bigint, measurements array<string>"
+        session = "vehicle string, start_ns bigint, end_ns bigint, writes bigint, measurements array<string>"
+        schema = f"{session}, start_hour string"
         self.max_gap_ns = max_gap_ns
-        self.sessions = VersionedTable(spark, f"{folder}/sessions", f"{schema}, start_hour string", ["start_hour"], hours_of("end_ns"))
+        self.sessions = VersionedTable(spark, f"{folder}/sessions", schema, ["start_hour"], hours_of("end_ns"))
         self.seen = _seen_writes(spark, folder, "time_ns")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

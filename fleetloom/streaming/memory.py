@@ -60,7 +60,8 @@ class SeriesTails:
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], time: str):
         self.table = VersionedTable(spark, f"{folder}/tails", schema)
         self.late = VersionedTable(spark, f"{folder}/late", schema)
-        self.seen = SeenRows(spark, f"{folder}/seen", f"log_id bigint, seq bigint, {time} bigint", ["log_id", "seq"], time)
+        message = f"log_id bigint, seq bigint, {time} bigint"
+        self.seen = SeenRows(spark, f"{folder}/seen", message, ["log_id", "seq"], time)
         self._keys = list(keys)
 
     def advance(self, batch: DataFrame, batch_id: int, rule: _Step, emit: _Step) -> None:

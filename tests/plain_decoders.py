@@ -45,7 +45,8 @@ def flight_messages(data: bytes) -> list[tuple[str, int | None, dict, int]]:
         values = struct.unpack_from("<" + "".join(map(PACKING.get, codes)), data, at + 3)
         fields = dict(zip(columns.split(","), map(flight_value, codes, values)))
         if data[at + 2] == 128 and fields["Type"] != 128 and fields["Name"] and set(fields["Format"]) <= set(PACKING):
-            names, size = fields["Columns"].split(","), struct.calcsize("<" + "".join(map(PACKING.get, fields["Format"])))
+            names = fields["Columns"].split(",")
+            size = struct.calcsize("<" + "".join(map(PACKING.get, fields["Format"])))
             if all(names) and len(set(names)) == len(names) == len(fields["Format"]) and size + 3 == fields["Length"]:
                 layouts[fields["Type"]] = tuple(fields.values())[1:]
         for key, unit in (("TimeMS", 1000), ("TimeUS", 1)):

@@ -7,7 +7,14 @@ from fleetloom.plans.statements import plain_statements
 from fleetloom.session import BLOCK_MILLIS, TASK_ROWS
 from tests.helpers import assert_same_rows, duckdb_over
 
-CUT_BY_TIME = ["sensor_ema", "sensor_geotag", "parameter_history", "stuck_sensor_runs", "sensor_spikes", "topic_cadence"]
+CUT_BY_TIME = [
+    "parameter_history",
+    "sensor_ema",
+    "sensor_geotag",
+    "sensor_spikes",
+    "stuck_sensor_runs",
+    "topic_cadence",
+]
 
 
 @pytest.mark.parametrize("name", CUT_BY_TIME)

@@ -61,8 +61,8 @@ def test_flight_logs_are_decoded_around_damage(spark, tmp_path, range_bytes):
         ("GPS", booted + 1, {"TimeUS": 1_000_000, "GWk": 0, "GMS": 0, "Lat": 0.0, "Spd": 0.0}),
         ("GPS", booted + 4, {"TimeUS": 4_000_000, "GWk": 2400, "GMS": 18_000, "Lat": -35.3632621, "Spd": 12.34}),
         *(
-            ("IMU", booted + 5 + place / 4, {"TimeUS": 5_000_000 + 250_000 * place, "X": float(place), "Raw": 0x000295A3})
-            for place in (*range(600), 601)
+            ("IMU", booted + 5 + no / 4, {"TimeUS": 5_000_000 + 250_000 * no, "X": float(no), "Raw": 0x000295A3})
+            for no in (*range(600), 601)
         ),
         ("MSG", booted + 5 + 601 / 4, {"Text": "grün", "Level": float("nan")}),
     ]

@@ -38,7 +38,8 @@ def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
 def test_a_value_at_exactly_three_deviations_stays_in_groups_of_any_size(spark, setting, task_rows):
     setting(TASK_ROWS.key, task_rows)
     groups = {"edge": [0] * 9 + [7], "beyond": [0] * 10 + [7], "vast": [2**63 - 1] * 9 + [-(2**63)]}
-    rows = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, value long")
+    values = [(name, value) for name in groups for value in groups[name]]
+    rows = spark.createDataFrame(values, "name string, value long")
     found = clip_outliers(rows, ["name"], "value").select("name", "kept", "rounds")
     assert_same_rows(found, [("edge", 10, 0), ("beyond", 10, 1), ("vast", 10, 0)])
 

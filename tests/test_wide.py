@@ -130,8 +130,8 @@ def test_columns_named_like_keys_are_ordinary_fields(spark, tmp_path):
     database = Database(spark, f"{tmp_path}/store")
     load_wide_files(spark, f"{tmp_path}/file", database, "trial", " Kite")
     retag_wide_rows(database.wide)
-    expected = {"vehicle": "kite", "time_ns": 5, "measurement": "n", "seq": 1, "time_ns_": 8, "utc_day": 1, "vehicle_": "y"}
-    assert [row.asDict() for row in database.table("trial").collect()] == [expected]
+    fields = {"measurement": "n", "seq": 1, "time_ns_": 8, "utc_day": 1, "vehicle_": "y"}
+    assert [row.asDict() for row in database.table("trial").collect()] == [{"vehicle": "kite", "time_ns": 5} | fields]
 
 
 def test_each_measurement_widens_its_own_columns(spark, tmp_path):
