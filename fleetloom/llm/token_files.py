@@ -14,15 +14,15 @@ so readers never see the files of a failed attempt, nor anything of a job that d
 """
 
 import json
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from urllib.parse import quote
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,12 +33,14 @@ from fleetloom.llm.frames import column, stage
 from fleetloom.llm.pieces import PieceMemo, safe_cuts
 from fleetloom.llm.texts import over_texts, text_portions, whole_text
 from fleetloom.session import shuffle_partitions
+from fleetloom.sources.log_paths import locate
 
 MAGIC = b"RANKSVB1"
 INDEX_ENTRY = np.dtype([("id", "<i8"), ("has_id", "<u4"), ("n_tokens", "<u4"), ("data_bytes", "<u8")])
 
 _MANIFEST = "file string, part int, number int, tokens_before_in_part long, n_documents long, n_tokens long"
 _PORTION_TOKENS = 1 << 20
+_PIECES_PER_CALL = 64
 
 
 def write_token_files(
@@ -63,11 +65,13 @@ def write_token_files(
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(folder)
-    definition = files.read_text(spark, files.require(spark, tokenizer_path))
-    n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    tokenizer = Tokenizer.from_str(files.read_text(spark, files.require(spark, tokenizer_path)))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
-    ids = over_texts(_DocumentEncoder(definition, end_id, id_type), "binary", whole_text(text_column))
+    ids = over_texts(_document_encoder(tokenizer, end_id, id_type), "binary", whole_text(text_column))
     row = F.monotonically_increasing_id().alias("row")
     tokenized = stage(documents.select(column(id_column).cast("long").alias("id"), ids.alias("ids"), row), "token-ids")
     frequencies = _count_ids(tokenized, n_ids, id_type)
@@ -76,7 +80,7 @@ def write_token_files(
     parts = max(shuffle_partitions(spark), int(frequencies.sum()) * 2 // file_bytes)
     order = ["id", F.xxhash64("control", "data"), "row"]
     ordered = _code(tokenized, id_of_rank, n_ids, id_type).repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    write = partial(_write_part, _uri(spark, files.make_folder(spark, folder)), id_of_rank, file_bytes)
+    write = partial(_write_part, files.qualified(spark, files.make_folder(spark, folder)), id_of_rank, file_bytes)
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -98,32 +102,25 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     """
     listed = read_manifest(spark, folder).select("file", "start").repartition(shuffle_partitions(spark))
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return listed.mapInArrow(partial(_read_files, _uri(spark, folder), packed), schema)
+    return listed.mapInArrow(partial(_read_files, files.qualified(spark, folder), packed), schema)
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    return quote(files.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
+def _document_encoder(tokenizer: Tokenizer, end_id: int, id_type: np.dtype) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their packed ids."""
 
+    def encode_pieces(pieces: list[str]) -> Iterator[list[int]]:
+        for some in batched(pieces, _PIECES_PER_CALL):
+            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-class _DocumentEncoder:
-    """Turns texts into packed ids. The tokenizer is loaded in the task, on first use."""
+    memo = PieceMemo(encode_pieces, _cuts_for(json.loads(tokenizer.to_str())))
 
-    def __init__(self, definition: str, end_id: int, id_type: np.dtype):
-        self._definition, self._end_id, self._id_type = definition, end_id, id_type
-        self._tokenizer = None
-        self._memo = PieceMemo(self._encode, _cuts_for(json.loads(definition)))
+    def encode(texts: pa.Array) -> pa.Array:
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        ids, bounds = memo(texts)
+        return arrays.binary_array(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        ids, bounds = self._memo(texts)
-        ended = np.insert(ids.astype(self._id_type), bounds[1:], self._end_id)
-        return arrays.binary_array(ended, bounds + np.arange(len(bounds)))
-
-    def _encode(self, pieces: list[str]) -> Iterator[list[int]]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return (self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
+    return encode
 
 
 def _cuts_for(tokenizer: dict) -> np.ndarray:
@@ -195,7 +192,7 @@ def _write_part(
     uri: str, id_of_rank: np.ndarray, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one sorted range of documents and yield its rows of the manifest."""
-    filesystem, folder = FileSystem.from_uri(uri)
+    filesystem, folder = locate(uri)
     attempt, before = uuid.uuid4().hex, 0
     for number, rows in enumerate(_filefuls(batches, file_bytes)):
         fields = (rows["id"].fill_null(0), rows["id"].is_valid(), rows["n_tokens"], pc.binary_length(rows["data"]))
@@ -214,7 +211,7 @@ def _write_part(
 
 
 def _read_files(uri: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = FileSystem.from_uri(uri)
+    filesystem, folder = locate(uri)
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with filesystem.open_input_stream(f"{folder}/{listed['file']}") as file:
             yield from _decode_file(file.read(), listed["file"], listed["start"], packed)
