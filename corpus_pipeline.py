@@ -4,13 +4,18 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 columns that they were given, whatever extra ones there are. Null, blank and very short texts go in the first stage;
 null languages and sources are groups of their own; repeated rows are merged in the third stage; and an empty table
 stays empty throughout. The operators' docstrings give the details.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables folder> <new output folder>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.llm import boilerplate, jaccard, mixing, quality, queries
 from fleetloom.llm.frames import stage, unused_name
+from fleetloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(build_session("corpus-pipeline"), tables).write.parquet(output)

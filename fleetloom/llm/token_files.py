@@ -38,7 +38,7 @@ from fleetloom.sources.log_paths import locate
 MAGIC = b"RANKSVB1"
 INDEX_ENTRY = np.dtype([("id", "<i8"), ("has_id", "<u4"), ("n_tokens", "<u4"), ("data_bytes", "<u8")])
 
-_MANIFEST = "file string, part int, number int, tokens_before_in_part long, n_documents long, n_tokens long"
+_MANIFEST = "file string, part int, tokens_before_in_part long, n_documents long, n_tokens long"
 _PORTION_TOKENS = 1 << 20
 _PIECES_PER_CALL = 64
 
@@ -79,7 +79,8 @@ def write_token_files(
 
     parts = max(shuffle_partitions(spark), int(frequencies.sum()) * 2 // file_bytes)
     order = ["id", F.xxhash64("control", "data"), "row"]
-    ordered = _code(tokenized, id_of_rank, n_ids, id_type).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    coded = _code(tokenized, id_of_rank, n_ids, id_type)
+    ordered = coded.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     write = partial(_write_part, files.qualified(spark, files.make_folder(spark, folder)), id_of_rank, file_bytes)
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
@@ -204,9 +205,8 @@ def _write_part(
             file.write(id_of_rank.tobytes() + index.tobytes())
             for chunk in rows["control"].chunks + rows["data"].chunks:
                 file.write(arrays.flat_bytes(chunk)[0])
-        place = {"part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32())}
         counts = {"tokens_before_in_part": [before], "n_documents": [len(index)], "n_tokens": [n_tokens]}
-        yield pa.record_batch({"file": [name]} | place | counts)
+        yield pa.record_batch({"file": [name], "part": rows["part"].chunk(0)[:1]} | counts)
         before += n_tokens
 
 
@@ -234,10 +234,11 @@ def _decode_file(content: bytes, name: str, start: int, packed: bool) -> Iterato
     n_tokens = index["n_tokens"].astype(np.int64)
     starts, quads, offsets = map(arrays.bounds_of, (n_tokens, (n_tokens + 3) // 4, index["data_bytes"]))
     control, data = section(quads[-1], "u1"), section(offsets[-1], "u1")
+    as_rows = arrays.binary_array if packed else arrays.list_array
     for portion in arrays.portions(n_tokens, _PORTION_TOKENS):
         first, end, counts = portion.start, portion.stop, n_tokens[portion]
         ranks = stream_vbyte.decode(control[quads[first] : quads[end]], data[offsets[first] : offsets[end]])
         is_token = np.repeat(np.tile([True, False], len(counts)), np.column_stack([counts, -counts % 4]).ravel())
-        ids = (arrays.binary_array if packed else arrays.list_array)(id_of_rank[ranks[is_token]], arrays.bounds_of(counts))
+        ids = as_rows(id_of_rank[ranks[is_token]], arrays.bounds_of(counts))
         doc_ids = pa.array(index["id"][portion], mask=index["has_id"][portion] == 0)
         yield pa.record_batch({"doc_id": doc_ids, "start": start + starts[portion], "n_tokens": counts, "ids": ids})
