@@ -60,6 +60,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this run has made removed when the application ends."""
     filesystem, location = _resolve(spark, path)
