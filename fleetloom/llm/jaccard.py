@@ -45,7 +45,7 @@ def jaccard_join(
     linked documents. `group_size` changes only how the work is divided.
 
     A null or blank text has no shingles and no links. Long texts count whole. Rows that share an id are one
-    document, which has the largest of their sets; rows without an id are left out. Other columns are ignored, and
+    document, which has the longest of their texts; rows without an id are left out. Other columns are ignored, and
     an empty table gives an empty result.
     """
     if not 0 < min_percent <= 100 or shingle_words < 1 or group_size < 1:
@@ -54,14 +54,13 @@ def jaccard_join(
     texts = texts.where("id IS NOT NULL")
 
     loners = stage(_find_loners(texts, shingle_words, min_percent), "loners")
-    sets = _shingle_sets(texts.join(loners, "id", "left_anti"), shingle_words)
-    sets = stage(sets.withColumn("row", F.monotonically_increasing_id()), "shingles")
-    chosen = sets.groupBy("id").agg(F.max(F.struct("size", "fingerprint", "row")).alias("set")).select("id", "set.*")
-    equal = chosen.where("size > 0").groupBy("fingerprint", "size")
-    classes = equal.agg(F.min("id").alias("id"), F.min_by("row", "id").alias("row"), F.count("*").alias("copies"))
+    rest = texts.join(loners, "id", "left_anti").groupBy("id").agg(F.min(_longest_first(F.col("text"))).alias("first"))
+    sets = stage(_shingle_sets(rest.select("id", "first.text"), shingle_words), "shingles")
+    equal = sets.where("size > 0").groupBy("fingerprint", "size")
+    classes = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
     classes = stage(classes, "equal-sets")
 
-    members = _form_groups(_rank_tokens(sets, classes, min_percent), group_size)
+    members = _form_groups(_rank_tokens(classes, min_percent), group_size)
     queries = _qualifying_queries(members, _token_group_matrix(members), min_percent)
     links = _open_groups(members, queries, min_percent)
 
@@ -73,7 +72,7 @@ def jaccard_join(
         F.coalesce("root", "id").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
     )
-    compared = chosen.join(outcomes, "fingerprint", "left").unionByName(loners, allowMissingColumns=True)
+    compared = sets.join(outcomes, "fingerprint", "left").unionByName(loners, allowMissingColumns=True)
     return compared.select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -95,10 +94,14 @@ def drop_near_duplicates(
     gone, place = unused_name(documents, "gone"), unused_name(documents, "place")
     duplicates = stage(joined.where(ids != F.col("component_id")).select(ids.alias(gone)), "duplicates")
     kept = documents.where(ids.isNotNull()).join(duplicates, ids == F.col(gone), "left_anti")
-    placed = kept.withColumn(place, F.row_number().over(Window.partitionBy(ids).orderBy(F.length(text).desc(), text)))
+    placed = kept.withColumn(place, F.row_number().over(Window.partitionBy(ids).orderBy(_longest_first(text))))
     return placed.where(F.col(place) == 1).drop(place).union(documents.where(ids.isNull()))
 
 
+def _longest_first(text: Column) -> Column:
+    return F.struct((-F.zeroifnull(F.octet_length(text))).alias("shortness"), text.alias("text"))
+
+
 def _reaches(overlap: Column | np.ndarray, size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
     return overlap * 100 >= size * percent
 
@@ -137,14 +140,13 @@ def _find_loners(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return loners.select("id", "size").join(texts.groupBy("id").count().where("count > 1"), "id", "left_anti")
 
 
-def _rank_tokens(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _rank_tokens(classes: DataFrame, percent: int) -> DataFrame:
     """Each distinct set that could have a link, with the tokens that it shares with other sets, rarest first.
 
     Linked sets must agree on one of their first n_probes tokens. The anchor is a min-hash over the tokens about as
     common as the last of these: near copies tend to agree on it, whatever their edits and boilerplate.
     """
-    firsts = sets.join(classes, "row", "left_semi")
-    cells = firsts.select("id", F.explode("tokens").alias("token"))
+    cells = classes.select("id", F.explode("tokens").alias("token"))
     shared = cells.groupBy("token").count().where("count > 1").hint("rebalance")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))
     ranked = cells.join(shared, "token").groupBy("id").agg(rarest_first.alias("ranked")).join(classes, "id")
