@@ -33,9 +33,10 @@ def remove_boilerplate(
     do, which protects small sites. Lines end at \\n and compare by a 64-bit hash, without the white space around
     them. Blank lines always stay, and what stays keeps its order and every byte.
 
-    Every row is a page and is returned, even if repeated or emptied. A line counts once per page and goes wherever
-    it stands. Pages without a host form one site. A null text stays null and has no lines. Ids may be null or
-    repeated, and an empty table stays empty.
+    A host's rows with equal texts count as one page, so that an article is not erased for having been fetched often.
+    A line counts once per page and goes wherever it stands. Every row is returned, even if repeated or emptied.
+    Pages without a host form one site. A null text stays null and has no lines. Ids may be null or repeated, and an
+    empty table stays empty.
     """
     site_name, lines_name, cut_name = (unused_name(pages, name) for name in ("site", "lines", "cut"))
     sited = pages.withColumn(site_name, F.xxhash64(column(host) if isinstance(host, str) else host))
@@ -80,8 +81,9 @@ def _cuts(hashed: DataFrame, frequent: DataFrame, name: str) -> DataFrame:
 
 def _frequent_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The hashes of all boilerplate. Both counts are summed before their shuffle, so no site meets in one task."""
-    held = hashed.select("page.site", F.explode(F.array_distinct("lines")).alias("line")).where("line IS NOT NULL")
+    pages = hashed.select("page.site", "page.row.text", F.array_distinct("lines").alias("lines")).distinct()
+    held = pages.select("site", F.explode("lines").alias("line")).where("line IS NOT NULL")
     repeated = held.groupBy("site", "line").count().where(F.col("count") >= min_pages)
-    totals = hashed.groupBy("page.site").agg(F.count("*").alias("total")).hint("rebalance")
+    totals = pages.groupBy("site").agg(F.count("*").alias("total")).hint("rebalance")
     frequent = repeated.join(totals, "site").where(F.col("count") / F.col("total") > max_ratio)
     return stage(frequent.select("line"), "boilerplate")

@@ -66,12 +66,12 @@ TEXTS_WITHOUT_BOILERPLATE_SQL = """
 WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
     FROM (
-        SELECT doc_id, source, count(*) OVER (PARTITION BY source) AS pages, unnest(parts) AS line,
+        SELECT doc_id, source, page, count(DISTINCT page) OVER (PARTITION BY source) AS pages, unnest(parts) AS line,
                generate_subscripts(parts, 1) AS place
-        FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
+        FROM (SELECT *, coalesce(md5(text), '') AS page, string_split(text, chr(10)) AS parts FROM documents)
     )
 ), judged AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS holders,
+    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, bare) AS holders,
            bare != '' AND holders >= 3 AND 50 * holders > pages AS goes
     FROM lines
 )

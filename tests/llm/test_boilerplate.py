@@ -26,7 +26,8 @@ def test_lines_go_only_where_their_site_repeats_them(spark):
         (6, "http://a.example/6", long_page + "\nMenu" * 30_000, long_page, 60_000, 30_000),
         (7, "http://b.example/1", "Menu\nsmall site", "Menu\nsmall site", 2, 0),
         (8, "http://b.example/2", "Menu", "Menu", 1, 0),
-        *[(9, "not an address", "no host", "", 1, 1)] * 3,
+        *[(8, "http://b.example/2", "fetched often", "fetched often", 1, 0)] * 9,
+        *((9, "not an address", f"no host\n{no}", str(no), 2, 1) for no in range(3)),
         (10, None, "", "", 1, 0),
     ]
     plain = spark.createDataFrame([case[:3] for case in cases], "page long, url string, body string")
@@ -37,10 +38,10 @@ def test_lines_go_only_where_their_site_repeats_them(spark):
     assert_same_rows(found.select("page", "url", "body", "n_lines", "n_lines_removed", "lines", "cut"), expected)
 
 
-def test_copies_of_one_page_of_one_site_are_spread_over_tasks(spark, setting):
+def test_copies_of_a_few_pages_of_one_site_are_spread_over_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    pages = spark.range(8000).selectExpr("id AS doc_id", "'hot' AS source", "'Menu' AS text")
+    pages = spark.range(8000).selectExpr("id AS doc_id", "'hot' AS source", "'Menu\n' || id % 3 AS text")
     loads = remove_boilerplate(pages).groupBy(F.spark_partition_id()).sum("n_lines_removed").collect()
     assert sum(load for _, load in loads) == 8000
     assert max(load for _, load in loads) < 8000 / 5
