@@ -49,6 +49,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     *,
+    special_as_text: bool = False,
     file_bytes: int = 32 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -56,7 +57,8 @@ def write_token_files(
     """Tokenize `documents`, end each with `end_id`, and write them to the new `folder` in ascending order of id.
 
     `tokenizer_path` is a JSON file of the tokenizers library; it adds no special tokens, and neither truncates nor
-    pads. A file holds about `file_bytes` at most, and documents are never split. Returns the manifest.
+    pads. A special token that a text spells out gets its id, unless `special_as_text`. A file holds about
+    `file_bytes` at most, and documents are never split. Returns the manifest.
 
     A null or empty text is the end id alone. Every row is written: those without an id first, those with one id in
     a fixed order. Other columns are ignored, and an empty table gives an empty manifest. `folder` must lie on a file
@@ -71,7 +73,8 @@ def write_token_files(
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
-    ids = over_texts(_document_encoder(tokenizer, end_id, id_type), "binary", whole_text(text_column))
+    encoder = _document_encoder(tokenizer, end_id, id_type, special_as_text)
+    ids = over_texts(encoder, "binary", whole_text(text_column))
     row = F.monotonically_increasing_id().alias("row")
     tokenized = stage(documents.select(column(id_column).cast("long").alias("id"), ids.alias("ids"), row), "token-ids")
     frequencies = _count_ids(tokenized, n_ids, id_type)
@@ -106,10 +109,13 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     return listed.mapInArrow(partial(_read_files, files.qualified(spark, folder), packed), schema)
 
 
-def _document_encoder(tokenizer: Tokenizer, end_id: int, id_type: np.dtype) -> Callable[[pa.Array], pa.Array]:
+def _document_encoder(
+    tokenizer: Tokenizer, end_id: int, id_type: np.dtype, special_as_text: bool
+) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their packed ids."""
 
     def encode_pieces(pieces: list[str]) -> Iterator[list[int]]:
+        tokenizer.encode_special_tokens = special_as_text
         for some in batched(pieces, _PIECES_PER_CALL):
             yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 

@@ -19,7 +19,7 @@ from fleetloom.llm import stream_vbyte, token_files
 from fleetloom.llm.queries import token_file_round_trip
 from fleetloom.llm.token_files import MAGIC, read_token_files, write_token_files
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, rank_encoding, with_clashing_columns
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -82,6 +82,12 @@ def test_files_of_failed_tasks_are_not_read_and_a_cut_file_is_named(spark, tmp_p
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_special_token_in_a_text_can_be_taken_as_ordinary_text(spark, tmp_path):
+    text = "a <|endoftext|> b"
+    write_token_files(documents(spark, [text]), str(tmp_path), tokenizer_path(), 2, special_as_text=True)
+    assert read_token_files(spark, str(tmp_path)).first().ids == [*rank_encoding().encode_ordinary(text), 2]
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer_path(), 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
