@@ -1,15 +1,17 @@
 """DataFrame helpers that the corpus operators share."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom import files
 from fleetloom.functions.columns import quoted
-from fleetloom.workspace import materialize
+from fleetloom.workspace import work_folder
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_STAGING_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def column(name: str) -> Column:
@@ -36,12 +38,20 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, and a lost executor costs only the current one.
     """
-    settings = rows.sparkSession.conf
-    before = {key: settings.get(key) for key in _STAGING_SETTINGS}
+    spark = rows.sparkSession
+    folder, before = work_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        for key, value in _STAGING_SETTINGS.items():
-            settings.set(key, value)
-        return materialize(rows, purpose)
+        rows.write.parquet(folder, compression="zstd")
     finally:
-        for key, value in before.items():
-            settings.set(key, value)
+        spark.conf.set(_FREE_SHUFFLES, before)
+    files.remove_at_exit(spark, folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove results of `stage` that nothing will read again. Any other goes when the application ends."""
+    for rows in staged:
+        files.remove_scratch(rows.sparkSession, _staged_folders.pop(rows))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetloom.llm import arrays
 from fleetloom.llm.components import connected_components
-from fleetloom.llm.frames import column, stage, unused_name
+from fleetloom.llm.frames import column, discard, stage, unused_name
 from fleetloom.llm.texts import over_texts, split_words, whole_text, window_hashes
-from fleetloom.operators.keyed import join_salted, join_summary
+from fleetloom.operators.keyed import join_salted
 from fleetloom.session import shuffle_partitions
 
 TOKENS_PER_SEAT = 512
@@ -51,29 +51,24 @@ def jaccard_join(
     if not 0 < min_percent <= 100 or shingle_words < 1 or group_size < 1:
         raise ValueError("min_percent must lie in 1..100, and shingle_words and group_size must be positive.")
     texts = documents.select(column(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-    texts = texts.where("id IS NOT NULL")
-
-    loners = stage(_find_loners(texts, shingle_words, min_percent), "loners")
-    rest = texts.join(loners, "id", "left_anti").groupBy("id").agg(F.min(_longest_first(F.col("text"))).alias("first"))
-    sets = stage(_shingle_sets(rest.select("id", "first.text"), shingle_words), "shingles")
-    equal = sets.where("size > 0").groupBy("fingerprint", "size")
-    classes = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
-    classes = stage(classes, "equal-sets")
-
-    members = _form_groups(_rank_tokens(classes, min_percent), group_size)
-    queries = _qualifying_queries(members, _token_group_matrix(members), min_percent)
+    texts = texts.where("id IS NOT NULL").withColumn("pick", _longest_first(F.col("text")))
+
+    profiles = stage(_shingle_sets(texts, shingle_words, _screened_share(min_percent)), "profiles")
+    sets, classes = _equal_sets(profiles)
+    candidates = _screen(classes, profiles, min_percent)
+    discard(profiles)
+
+    # The candidates have a row per document, so they are never broadcast, however well their ids compress.
+    chosen = texts.join(candidates.hint("merge"), ["id", "pick"], "left_semi")
+    ranked = _rank_tokens(_shingle_sets(chosen, shingle_words), classes, min_percent)
+    members = _form_groups(ranked, group_size)
+    matrix = _token_group_matrix(members)
+    queries = _qualifying_queries(members, matrix, min_percent)
     links = _open_groups(members, queries, min_percent)
+    outcomes = _components_of_classes(classes, links)
+    discard(classes, candidates, ranked, matrix, queries, links)
 
-    roots = connected_components(links.select("id", "root")).withColumnRenamed("node", "id")
-    degrees = links.groupBy("id").agg(F.sum("links").alias("links"))
-    outcomes = classes.join(degrees, "id", "left").join(roots, "id", "left")
-    outcomes = outcomes.select(
-        "fingerprint",
-        F.coalesce("root", "id").alias("root"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-    )
-    compared = sets.join(outcomes, "fingerprint", "left").unionByName(loners, allowMissingColumns=True)
-    return compared.select(
+    return sets.join(outcomes, "fingerprint", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "id").alias("component_id"),
@@ -99,7 +94,7 @@ def drop_near_duplicates(
 
 
 def _longest_first(text: Column) -> Column:
-    return F.struct((-F.zeroifnull(F.octet_length(text))).alias("shortness"), text.alias("text"))
+    return F.struct((-F.zeroifnull(F.octet_length(text))).alias("shortness"), F.xxhash64(text).alias("hash"))
 
 
 def _reaches(overlap: Column | np.ndarray, size: Column | np.ndarray, percent: int) -> Column | np.ndarray:
@@ -107,7 +102,7 @@ def _reaches(overlap: Column | np.ndarray, size: Column | np.ndarray, percent: i
 
 
 def _shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
-    """(id, size, fingerprint, tokens), where `tokens` lists the shingles in the lowest `share` of all hash values."""
+    """Replace `text` by its set's size, fingerprint and `tokens`: the shingles in the lowest `share` of all hashes."""
     highest = np.uint64(int(share * 2**64) - 1)
 
     def shingle(portion: pa.Array) -> pa.Array:
@@ -123,47 +118,63 @@ def _shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame
         )
 
     made = over_texts(shingle, "size long, fingerprint binary, tokens array<long>", F.col("text"))
-    return texts.select("id", made.alias("set")).select("id", "set.*")
+    return texts.select("id", "pick", made.alias("set")).select("id", "pick", "set.*")
 
 
-def _find_loners(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(id, size) of documents that fail the bound even against the coarsest group, the whole rest of the corpus.
+def _equal_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document with its set's size and fingerprint, and each distinct set with its first document and copies."""
+    first = F.min(F.struct("pick", "size", "fingerprint")).alias("first")
+    sets = stage(profiles.groupBy("id").agg(first, F.count("*").alias("rows")).select("id", "rows", "first.*"), "sets")
+    equal = sets.where("size > 0").groupBy("fingerprint", "size")
+    classes = equal.agg(F.min(F.struct("id", "pick", "rows")).alias("first"), F.count("*").alias("copies"))
+    return sets, stage(classes.select("fingerprint", "size", "copies", "first.*"), "equal-sets")
+
 
-    Only enough tokens are shuffled to prove this of a mostly original text. All others are taken to be shared,
-    so a document is never ruled out wrongly.
+def _screened_share(percent: int) -> float:
+    """A share of all tokens that is large enough to show that a mostly original text has no link."""
+    return min(1.0, 1.4 * (100 - percent) / 100 + 0.04)
+
+
+def _screen(classes: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The sets that pass the bound against the coarsest group, which is the whole rest of the corpus.
+
+    A token is a set's own if just its copies hold it. Tokens that `profiles` leaves out are taken to be shared,
+    and an id with several rows always passes, so no set is ruled out wrongly.
     """
-    share = min(1.0, 1.4 * (100 - percent) / 100 + 0.04)
-    cells = _shingle_sets(texts, width, share).select("id", "size", F.explode("tokens").alias("token"))
-    holders = cells.groupBy("token").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("n"))
-    own = holders.where("n = 1").groupBy("id", "size").count()
-    loners = own.where(~_reaches(F.col("size") - F.col("count"), F.col("size"), percent))
-    return loners.select("id", "size").join(texts.groupBy("id").count().where("count > 1"), "id", "left_anti")
+    cells = profiles.select("id", F.explode("tokens").alias("token"))
+    holders = cells.groupBy("token").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    counted = classes.join(holders.groupBy("id", "copies").agg(F.count("*").alias("own")), ["id", "copies"], "left")
+    passes = _reaches(F.col("size") - F.zeroifnull("own"), F.col("size"), percent) | (F.col("rows") > 1)
+    return stage(counted.where(passes).select("id", "pick"), "candidates")
 
 
-def _rank_tokens(classes: DataFrame, percent: int) -> DataFrame:
+def _rank_tokens(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Each distinct set that could have a link, with the tokens that it shares with other sets, rarest first.
 
     Linked sets must agree on one of their first n_probes tokens. The anchor is a min-hash over the tokens about as
     common as the last of these: near copies tend to agree on it, whatever their edits and boilerplate.
     """
-    cells = classes.select("id", F.explode("tokens").alias("token"))
+    sets = stage(sets.select("id", "tokens"), "shingles")
+    cells = sets.select("id", F.explode("tokens").alias("token"))
     shared = cells.groupBy("token").count().where("count > 1").hint("rebalance")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))
+    rarest_first = F.sort_array(F.collect_set(F.struct("count", "token")))
     ranked = cells.join(shared, "token").groupBy("id").agg(rarest_first.alias("ranked")).join(classes, "id")
     ranked = ranked.withColumn("n_probes", F.expr(f"int(size(ranked) - (size * {percent} + 99) div 100 + 1)"))
     usual = F.element_at("ranked", F.col("n_probes"))["count"]
     typical = F.filter("ranked", lambda cell: cell["count"].between(usual / 2, usual * 2))
     anchor = F.array_min(typical["token"]).alias("anchor")
     tokens = F.col("ranked.token").alias("tokens")
-    return stage(ranked.where("n_probes > 0").select("id", "size", "copies", "n_probes", anchor, tokens), "ranked-sets")
+    ranked = stage(ranked.where("n_probes > 0").select("id", "size", "copies", "n_probes", anchor, tokens), "ranked")
+    discard(sets)
+    return ranked
 
 
 def _form_groups(sets: DataFrame, group_size: int) -> DataFrame:
     """Add `group`: the sets of one anchor, dealt evenly into as many groups as they need."""
-    seats = F.greatest(F.lit(1), F.col("size") / TOKENS_PER_SEAT)
-    parts = sets.groupBy("anchor").agg(F.ceil(F.sum(F.ceil(seats)) / group_size).alias("parts"))
+    seats = F.sum(F.ceil(F.col("size") / TOKENS_PER_SEAT))
+    crowded = sets.groupBy("anchor").agg(F.ceil(seats / group_size).alias("parts")).where("parts > 1")
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "parts"))
-    return stage(join_summary(sets, parts, ["anchor"]).withColumn("group", group).drop("anchor", "parts"), "groups")
+    return sets.join(stage(crowded, "anchors"), "anchor", "left").withColumn("group", group).drop("anchor", "parts")
 
 
 def _token_group_matrix(members: DataFrame) -> DataFrame:
@@ -189,15 +200,17 @@ def _qualifying_queries(members: DataFrame, matrix: DataFrame, percent: int) ->
         & _reaches(F.col("home_sizes.most"), F.col("sizes.least"), percent)
         & _reaches(F.col("sizes.most"), F.col("home_sizes.least"), percent)
     )
-    queries = members.withColumnRenamed("group", "home").join(neighbours.select("home", "group").distinct(), "home")
+    neighbours = stage(neighbours.select("home", "group").distinct(), "neighbours")
+    queries = members.withColumnRenamed("group", "home").join(neighbours, "home")
+    unions = matrix.select("group", "union").join(neighbours, "group", "left_semi")
     bound = F.size(F.array_intersect("union", "tokens")).cast("long")
-    qualifying = queries.join(matrix.select("group", "union"), "group").where(_reaches(bound, F.col("size"), percent))
+    qualifying = queries.join(unions, "group").where(_reaches(bound, F.col("size"), percent))
     return stage(qualifying.drop("union"), "queries")
 
 
 def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
     """Compare each group with itself and with the queries that qualified for it: (id, root, links) per meeting."""
-    hosts = members.join(queries.select("home", "group").distinct(), "group")
+    hosts = members.join(stage(queries.select("home", "group").distinct(), "opened-groups"), "group")
     meetings = (
         members.withColumns({"home": F.col("group"), "asks": F.lit(True), "hosts": F.lit(True)})
         .unionByName(queries.withColumns({"asks": F.lit(True), "hosts": F.lit(False)}))
@@ -209,6 +222,16 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
     return stage(links, "links")
 
 
+def _components_of_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per fingerprint, the root of its component and the links that each of its documents has."""
+    roots = connected_components(links.select("id", "root")).withColumnRenamed("node", "id")
+    degrees = links.groupBy("id").agg(F.sum("links").alias("links"))
+    joined = classes.join(degrees, "id", "left").join(roots, "id", "left")
+    with_copies = F.zeroifnull("links") + F.col("copies") - 1
+    root = F.coalesce("root", "id").alias("root")
+    return stage(joined.select("fingerprint", root, with_copies.alias("links")), "components")
+
+
 def _compare(meeting: pa.Table, percent: int) -> pa.Table:
     """For each linked set of one meeting, a set that stands for its component there and its number of links."""
     ids, sizes, copies, asks, hosts = (meeting[name].to_numpy() for name in ("id", "size", "copies", "asks", "hosts"))
@@ -226,12 +249,12 @@ def _compare(meeting: pa.Table, percent: int) -> pa.Table:
 def _overlaps(sets: pa.ListArray, asks: np.ndarray, hosts: np.ndarray) -> np.ndarray:
     """The size of the intersection of every asking set with every hosting one."""
     tokens, bounds = arrays.flat_items(sets)
-    union, places = np.unique(tokens, return_inverse=True)
-    rows = arrays.row_numbers(bounds)
-    overlap = np.zeros((asks.sum(), hosts.sum()), np.int64)
-    for first in range(0, len(union), _PRODUCT_COLUMNS):
-        inside = (places >= first) & (places < first + _PRODUCT_COLUMNS)
-        holds = np.zeros((len(sets), min(_PRODUCT_COLUMNS, len(union) - first)), np.float32)
+    order = tokens.argsort()
+    rows, places = arrays.row_numbers(bounds)[order], arrays.bounds_of(np.diff(tokens[order]) != 0)
+    overlap, width = np.zeros((asks.sum(), hosts.sum()), np.int64), places[-1] + 1
+    for first in range(0, width, _PRODUCT_COLUMNS):
+        inside = slice(*places.searchsorted([first, first + _PRODUCT_COLUMNS]))
+        holds = np.zeros((len(sets), min(_PRODUCT_COLUMNS, width - first)), np.float32)
         holds[rows[inside], places[inside] - first] = 1
         overlap += (holds[asks] @ holds[hosts].T).astype(np.int64)
     return overlap
