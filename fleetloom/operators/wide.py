@@ -131,11 +131,13 @@ def condense_files(rows: DataFrame, keys: Sequence[str], dense: Sequence[str]) -
     def packed(number: int) -> DataFrame:
         names = list(map(quoted, groups[number]))
         filled = rows.where(" OR ".join(f"{name} IS NOT NULL" for name in names))
-        return filled.selectExpr(*keys, "seq", f"{number} AS _group", f"array({', '.join(names)}) AS `{lists[number]}`")
+        values = f"array({', '.join(names)}) AS `{lists[number]}`"
+        # As a text the number stays out of the generated code, so that alike groups share one compiled class.
+        return filled.selectExpr(*keys, "seq", f"'{number}' AS _group", values)
 
     def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
         columns = {name: batch[name] for name in (*keys, "seq", *dense)}
-        group_nos = batch["_group"].to_numpy()
+        group_nos = batch["_group"].cast(pa.int32()).to_numpy()
         for number in np.unique(group_nos[group_nos >= 0]):
             targets, names = np.flatnonzero(group_nos == number), groups[number]
             values = batch[lists[number]].take(targets).flatten()
@@ -145,7 +147,7 @@ def condense_files(rows: DataFrame, keys: Sequence[str], dense: Sequence[str]) -
         return pa.record_batch(columns | absent, arrow_schema)
 
     last_values = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}") for name in map(quoted, dense))
-    every_key = rows.groupBy(*keys).agg(F.max("seq").alias("seq"), F.lit(-1).alias("_group"), *last_values)
+    every_key = rows.groupBy(*keys).agg(F.max("seq").alias("seq"), F.lit("-1").alias("_group"), *last_values)
     parts = stack(every_key, *map(packed, range(len(groups))))
     block = floor_div(F.col("seq"), BLOCK_MESSAGES.get(rows.sparkSession))
     ordered = parts.repartition(*keys, block).sortWithinPartitions(*reversed(keys), "seq")

@@ -24,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # The JVM never compiles a longer method, and tables of many columns generate such.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stages with equal code then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Otherwise a small cached micro-batch is written as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
