@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetloom.functions.columns import is_finite, total
 from fleetloom.functions.times import SECOND, floor_to, utc_day
 from fleetloom.operators.keyed import stack
+from fleetloom.operators.packing import Packing
 from fleetloom.operators.tags import blank_as_null
 from fleetloom.store.cells import cell_number, cells_of_writes, winning_cells
-from fleetloom.store.measurements import PointTable, WideTable, merge_fields
+from fleetloom.store.measurements import PointTable, WideTable
 from fleetloom.workspace import save
 
 
@@ -77,7 +78,8 @@ def retag_wide_rows(table: WideTable) -> None:
     if days := table.touched_by(table.read().where(~is_clean)):
         ranks = {"log_id": is_clean.cast("bigint"), "seq": F.xxhash64("vehicle")}
         retagged = table.read(days).withColumns(ranks | {"vehicle": clean_tag(F.col("vehicle"))})
-        table.replace(merge_fields(retagged), days)
+        packing = Packing(table.columns())
+        table.replace_merged(packing.pack(retagged), packing, days)
 
 
 def write_rollups(cells: DataFrame, output_path: str, bucket_seconds: Sequence[int] = (5, 60)) -> DataFrame:

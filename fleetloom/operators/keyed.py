@@ -1,7 +1,6 @@
 """Operations on keys in which null, such as a missing vehicle tag, equals null."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,4 +57,8 @@ def stack(*parts: DataFrame) -> DataFrame:
 
     Grouping the result compares tables like a full outer join does, but with map-side aggregation.
     """
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    if len(parts) <= 1:
+        return parts[0]
+    # Spark analyses every union anew, so halving is much quicker than adding the parts one by one.
+    half = len(parts) // 2
+    return stack(*parts[:half]).unionByName(stack(*parts[half:]), allowMissingColumns=True)

@@ -6,20 +6,15 @@ therefore works on Arrow batches, column by column, and touches only the values.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from fleetloom.functions.columns import quoted
-from fleetloom.functions.times import floor_div
-from fleetloom.operators.keyed import stack
-from fleetloom.session import BLOCK_MESSAGES
 
 # The columns of a wide file that say which message a row is; all others are leaves.
 MESSAGE_COLUMNS = ("log_id", "seq", "log_time", "publish_time")
@@ -95,63 +90,12 @@ def _overlay(batch: pa.RecordBatch, keys: Sequence[str], whole_keys: bool) -> pa
     return pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
 
-def condense_batches(batches: Batches, keys: Sequence[str]) -> Batches:
-    """`condense` for code that already has Arrow batches in hand."""
-    return (_overlay(batch, keys, whole_keys=False) for batch in batches if len(batch))
-
-
 def condense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge what can be merged without a shuffle, leaving the outcome of `merge_sparse` as it is.
 
     A log in file order shrinks by its number of channels, and a crowded instant to a few rows per batch.
     """
-    return _map_batches(rows, lambda batches: condense_batches(batches, keys))
-
-
-def narrow_groups(fields: Iterable[StructField]) -> list[list[str]]:
-    """Neighbouring columns of one type, in groups that Spark scans with compiled, vectorised code."""
-    by_type = defaultdict(list)
-    for field in fields:
-        by_type[field.dataType].append(field.name)
-    # Every group reads the files' footers again, so very many columns make for wider groups.
-    width = min(max(sum(map(len, by_type.values())) // 16, 16), 64)
-    return [list(group) for names in by_type.values() for group in batched(names, width)]
-
-
-def condense_files(rows: DataFrame, keys: Sequence[str], dense: Sequence[str]) -> DataFrame:
-    """`condense` for rows that come straight from columnar files, by `keys` that include log_id.
-
-    Spark spends as long on a null as on a value. So it scans each narrow group of columns apart and passes on only
-    the rows that fill it, as short lists. The few `dense` columns, which most rows fill, are merged by Spark itself.
-    """
-    schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-    groups = narrow_groups(field for field in schema if field.name not in (*keys, "seq", *dense))
-    lists, arrow_schema = [schema[names[0]].dataType.simpleString() for names in groups], to_arrow_schema(schema)
-
-    def packed(number: int) -> DataFrame:
-        names = list(map(quoted, groups[number]))
-        filled = rows.where(" OR ".join(f"{name} IS NOT NULL" for name in names))
-        values = f"array({', '.join(names)}) AS `{lists[number]}`"
-        # As a text the number stays out of the generated code, so that alike groups share one compiled class.
-        return filled.selectExpr(*keys, "seq", f"'{number}' AS _group", values)
-
-    def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = {name: batch[name] for name in (*keys, "seq", *dense)}
-        group_nos = batch["_group"].cast(pa.int32()).to_numpy()
-        for number in np.unique(group_nos[group_nos >= 0]):
-            targets, names = np.flatnonzero(group_nos == number), groups[number]
-            values = batch[lists[number]].take(targets).flatten()
-            for place, name in enumerate(names):
-                columns[name] = scatter(values, np.arange(place, len(values), len(names)), targets, len(batch))
-        absent = {field.name: pa.nulls(len(batch), field.type) for field in arrow_schema if field.name not in columns}
-        return pa.record_batch(columns | absent, arrow_schema)
-
-    last_values = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, seq)) AS {name}") for name in map(quoted, dense))
-    every_key = rows.groupBy(*keys).agg(F.max("seq").alias("seq"), F.lit("-1").alias("_group"), *last_values)
-    parts = stack(every_key, *map(packed, range(len(groups))))
-    block = floor_div(F.col("seq"), BLOCK_MESSAGES.get(rows.sparkSession))
-    ordered = parts.repartition(*keys, block).sortWithinPartitions(*reversed(keys), "seq")
-    return ordered.mapInArrow(lambda batches: condense_batches(map(unpacked, batches), keys), schema)
+    return _map_batches(rows, lambda batches: (_overlay(batch, keys, whole_keys=False) for batch in batches if batch))
 
 
 def merge_sparse(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

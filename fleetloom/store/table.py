@@ -36,6 +36,7 @@ MAX_ROWS_PER_FILE = 20_000_000
 FOLDERS_PER_TIER = 8
 
 Partition = tuple[str, ...]
+Projection = Callable[[DataFrame], DataFrame]
 
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,6 +81,10 @@ class Snapshot:
     """In a table of measurements, the fields that each of them has."""
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class VersionedTable:
     """A table partitioned by the text columns `partition_by`, then by a `period` of time.
 
@@ -163,15 +168,23 @@ class VersionedTable:
         self.replace(combine(self.read(touched), rows), touched, batch_id)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[Partition] | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None = None,
+        batch_id: int | None = None,
+        expand: Projection = _unchanged,
     ) -> None:
-        """Put `rows` in the place of some partitions, or of the whole table."""
+        """Put `rows` in the place of some partitions, or of the whole table.
+
+        Rows that are cheaper to shuffle in another form come in that form, and `expand` selects the stored columns.
+        """
         base = self.snapshot()
         if batch_id is not None and batch_id <= base.batch_id:
             return
-        schema = _widened(StructType.fromJson(base.schema), rows.schema)
-        folders = self._write(rows)
-        fields = self._fields_of(folders, rows.schema)
+        written = expand(rows).schema
+        schema = _widened(StructType.fromJson(base.schema), written)
+        folders = self._write(rows, expand=expand)
+        fields = self._fields_of(folders, written)
         if partitions is not None:
             folders += (folder for folder in base.folders if partition_of(folder) not in partitions)
             fields |= set(map(tuple, base.fields))
@@ -216,14 +229,14 @@ class VersionedTable:
         restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self._partition_by})
         return restored.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+    def _write(self, rows: DataFrame, tier: int = 0, expand: Projection = _unchanged) -> list[str]:
         """Write `rows` as well-sized sorted files of a new commit and return its partition folders."""
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
         laid_out = self._with_period(rows).hint("rebalance", *self._levels) if self._levels else rows
         if self._sort_by:
             laid_out = laid_out.sortWithinPartitions(*self._levels, *self._sort_by)
         commit = f"commit_id={tier}_{uuid.uuid4()}"
-        writer = laid_out.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self._levels)
+        writer = expand(laid_out).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self._levels)
         writer.parquet(f"{self._data}/{commit}")
 
         folders = [commit]

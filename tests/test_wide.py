@@ -18,6 +18,7 @@ from fleetloom.jobs.topic_convert import convert_topic_logs
 from fleetloom.jobs.upkeep import retag_wide_rows
 from fleetloom.jobs.verify import CountMismatch, require_stored_once
 from fleetloom.jobs.wide_load import WideLanding, load_wide_files
+from fleetloom.operators.packing import Packing
 from fleetloom.operators.wide import condense, merge_sparse
 from fleetloom.operators.wide_schema import WideSchema
 from fleetloom.reports.wide_logs import digest_rows
@@ -55,6 +56,39 @@ def test_sparse_merge_of_overlapping_deliveries_cut_into_tiny_batches(spark, set
     assert_same_rows(found, [(key, *values) for key, values in expected.items()])
 
 
+def test_packed_merge_keeps_the_last_value_of_any_type_across_blocks_and_batches(spark, setting):
+    rng = random.Random(6)
+    columns = [*(f"bigint:f{no:02d}" for no in range(20)), "double:log_time", "string:f19"]
+    messages, expected = [], {}
+    for log_id, seq in ((log_id, seq) for log_id in (1, 2) for seq in range(150)):
+        time_ns, place = rng.choice([0, seq // 4]), rng.choice([19, 21, rng.randrange(23)])
+        values = [[seq, seq / 2, f"t{seq}"][max(no - 19, 0)] if no == place else None for no in range(22)]
+        messages.append((time_ns, log_id, seq, *values))
+        merged = expected.setdefault(time_ns, [None] * 22)
+        for no in (19, 21) if place in (19, 21) else range(place, min(place + 1, 22)):
+            merged[no] = values[no]
+
+    fields = ", ".join(f"`{name}` {name.partition(':')[0]}" for name in columns)
+    delivered = rng.sample(messages, len(messages)) + messages[40:90]
+    rows = spark.createDataFrame(delivered, f"time_ns bigint, log_id bigint, seq bigint, {fields}")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    packing = Packing([*columns, "boolean:absent"])
+    packed = packing.pack_sparse(rows, ["time_ns", "log_id"], dense=["double:log_time"])
+    found = packing.unpack(packing.merge(packed, ["time_ns"])).select("time_ns", *columns, "boolean:absent")
+    assert_same_rows(found, [(time_ns, *values, None) for time_ns, values in expected.items()])
+
+
+def test_a_file_of_many_columns_without_ids_loads_under_an_awkward_measurement(spark, tmp_path):
+    columns = {f"c.{no:02d}": [no if no % 3 == row else None for row in range(3)] for no in range(80)}
+    others = {"publish_time": nanoseconds(1, 1, 1), "empty": pa.nulls(3, pa.int64()), "long": [None, "x" * 9000, None]}
+    pq.write_table(pa.table(columns | others), tmp_path / "wide")
+    database = Database(spark, f"{tmp_path}/store")
+    load_wide_files(spark, f"{tmp_path}/wide", database, "a b+%/c")
+    stored = database.table("a b+%/c")
+    assert stored.columns == ["vehicle", "time_ns", *columns, "long"]
+    assert_same_rows(stored, [(None, 1, *range(80), "x" * 9000)])
+
+
 def test_rig_log_converts_and_merges_into_one_row_per_tick(spark, tmp_path):
     rig_log(spark, 200).write.parquet(f"{tmp_path}/log")
     conversion = convert_topic_logs(spark, f"{tmp_path}/log", f"{tmp_path}/wide")
