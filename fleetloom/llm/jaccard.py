@@ -4,8 +4,10 @@ Similar documents are put into groups of bounded size, and each group's union of
 a document shares with a union bounds what it shares with any member, so a group is opened only for documents whose
 bound reaches the threshold. The idea is that of Li, Yu and Koudas, "LES3" (VLDB 2021).
 
-Copies of one set are compared once. An opened group yields one row per linked document rather than pairs, so m
-different near copies cost about (m / group_size)^2 / 2 small matrix products, spread over the cluster.
+Copies of one set are compared once. An opened group yields one row per linked document rather than pairs, so counting
+the links of m different near copies costs about (m / group_size)^2 / 2 small matrix products, spread over the cluster.
+Components alone need no such count: a crowd of near copies is first connected in linear time, and its groups then meet
+only those outside it.
 """
 
 import numpy as np
@@ -19,12 +21,15 @@ from fleetloom.llm import arrays
 from fleetloom.llm.components import connected_components
 from fleetloom.llm.frames import column, discard, stage, unused_name
 from fleetloom.llm.texts import over_texts, split_words, whole_text, window_hashes
-from fleetloom.operators.keyed import join_salted
+from fleetloom.operators.keyed import join_salted, stack
 from fleetloom.session import shuffle_partitions
 
 TOKENS_PER_SEAT = 512
 """A long document takes one seat of its group for every so many tokens."""
 
+CROWD_GROUPS = 8
+"""Similar sets that fill more groups than this are cheaper to connect first than to compare group by group."""
+
 _PRODUCT_COLUMNS = 4096
 
 
@@ -34,6 +39,7 @@ def jaccard_join(
     shingle_words: int = 5,
     min_percent: int = 80,
     group_size: int = 512,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -42,7 +48,7 @@ def jaccard_join(
     A document's set holds its distinct runs of `shingle_words` words, with A-Z in lower case, compared by 64-bit
     hashes; a text with fewer words is one shingle. Two documents link when their intersection is at least
     `min_percent` of their union. component_id is the smallest id that links lead to, and n_links counts the directly
-    linked documents. `group_size` changes only how the work is divided.
+    linked documents; without `count_links` that column is left out. `group_size` changes only how work is divided.
 
     A null or blank text has no shingles and no links. Long texts count whole. Rows that share an id are one
     document, which has the longest of their texts; rows without an id are left out. Other columns are ignored, and
@@ -61,19 +67,23 @@ def jaccard_join(
     # The candidates have a row per document, so they are never broadcast, however well their ids compress.
     chosen = texts.join(candidates.hint("merge"), ["id", "pick"], "left_semi")
     ranked = _rank_tokens(_shingle_sets(chosen, shingle_words), classes, min_percent)
-    members = _form_groups(ranked, group_size)
+    crowds = None if count_links else _connect_crowds(ranked, group_size, min_percent)
+    marked = ranked if crowds is None else _mark_crowds(ranked, crowds, group_size)
+    members = _form_groups(marked, group_size).drop("parts")
     matrix = _token_group_matrix(members)
-    queries = _qualifying_queries(members, matrix, min_percent)
+    met = _groups_sharing_probes(matrix) if crowds is None else _groups_across_crowds(matrix, members)
+    queries = _qualifying_queries(members, matrix, met, min_percent)
     links = _open_groups(members, queries, min_percent)
-    outcomes = _components_of_classes(classes, links)
+    outcomes = _components_of_classes(classes, links if crowds is None else stack(links, crowds))
     discard(classes, candidates, ranked, matrix, queries, links)
 
-    return sets.join(outcomes, "fingerprint", "left").select(
+    joined = sets.join(outcomes, "fingerprint", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -85,7 +95,7 @@ def drop_near_duplicates(
     words are linked with nothing and stay.
     """
     ids, text = column(id_column), column(text_column)
-    joined = jaccard_join(documents, id_column=id_column, text_column=text_column, **options)
+    joined = jaccard_join(documents, count_links=False, id_column=id_column, text_column=text_column, **options)
     gone, place = unused_name(documents, "gone"), unused_name(documents, "place")
     duplicates = stage(joined.where(ids != F.col("component_id")).select(ids.alias(gone)), "duplicates")
     kept = documents.where(ids.isNotNull()).join(duplicates, ids == F.col(gone), "left_anti")
@@ -151,8 +161,8 @@ def _screen(classes: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
 def _rank_tokens(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Each distinct set that could have a link, with the tokens that it shares with other sets, rarest first.
 
-    Linked sets must agree on one of their first n_probes tokens. The anchor is a min-hash over the tokens about as
-    common as the last of these: near copies tend to agree on it, whatever their edits and boilerplate.
+    Linked sets must agree on one of their first n_probes tokens. Both anchors are min-hashes over the tokens about as
+    common as the last of these: near copies tend to agree on them, whatever their edits and boilerplate.
     """
     sets = stage(sets.select("id", "tokens"), "shingles")
     cells = sets.select("id", F.explode("tokens").alias("token"))
@@ -162,19 +172,38 @@ def _rank_tokens(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame
     ranked = ranked.withColumn("n_probes", F.expr(f"int(size(ranked) - (size * {percent} + 99) div 100 + 1)"))
     usual = F.element_at("ranked", F.col("n_probes"))["count"]
     typical = F.filter("ranked", lambda cell: cell["count"].between(usual / 2, usual * 2))
-    anchor = F.array_min(typical["token"]).alias("anchor")
+    anchors = F.array_min(typical["token"]).alias("anchor"), F.array_max(typical["token"]).alias("second_anchor")
     tokens = F.col("ranked.token").alias("tokens")
-    ranked = stage(ranked.where("n_probes > 0").select("id", "size", "copies", "n_probes", anchor, tokens), "ranked")
+    ranked = stage(ranked.where("n_probes > 0").select("id", "size", "copies", "n_probes", *anchors, tokens), "ranked")
     discard(sets)
     return ranked
 
 
 def _form_groups(sets: DataFrame, group_size: int) -> DataFrame:
-    """Add `group`: the sets of one anchor, dealt evenly into as many groups as they need."""
+    """Add `group`: the sets of one anchor, dealt evenly into as many groups, `parts`, as they need."""
     seats = F.sum(F.ceil(F.col("size") / TOKENS_PER_SEAT))
     crowded = sets.groupBy("anchor").agg(F.ceil(seats / group_size).alias("parts")).where("parts > 1")
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "parts"))
-    return sets.join(stage(crowded, "anchors"), "anchor", "left").withColumn("group", group).drop("anchor", "parts")
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("anchor", "id"), "parts"))
+    grouped = sets.join(stage(crowded, "anchors"), "anchor", "left").withColumn("group", group)
+    return grouped.drop("anchor", "second_anchor")
+
+
+def _connect_crowds(sets: DataFrame, group_size: int, percent: int) -> DataFrame | None:
+    """(id, root) by the true links that crowded sets have inside their own groups; None if there are none.
+
+    The sets are dealt once by each anchor, so a group of one dealing shares members with many of the other.
+    """
+    anchors = (F.xxhash64(F.lit(name), name) for name in ("anchor", "second_anchor"))
+    dealt = stack(*(_form_groups(sets.withColumn("anchor", anchor), group_size) for anchor in anchors))
+    links = _hold_meetings(_among_themselves(dealt.where(F.col("parts") > CROWD_GROUPS)), percent)
+    return None if links.isEmpty() else connected_components(links.select("id", "root")).withColumnRenamed("node", "id")
+
+
+def _mark_crowds(sets: DataFrame, connected: DataFrame, group_size: int) -> DataFrame:
+    """Add `crowd`, the root of a set that is connected with enough others to fill groups of their own, else null."""
+    large = connected.groupBy("root").count().where(F.col("count") >= group_size).hint("rebalance")
+    crowds = connected.join(large, "root").select("id", F.col("root").alias("crowd"))
+    return stage(sets.join(crowds, "id", "left").withColumn("anchor", F.xxhash64("anchor", "crowd")), "crowds")
 
 
 def _token_group_matrix(members: DataFrame) -> DataFrame:
@@ -191,13 +220,30 @@ def _token_group_matrix(members: DataFrame) -> DataFrame:
     return stage(matrix, "token-groups")
 
 
-def _qualifying_queries(members: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
-    """Each set, from its `home` group, once for every later `group` whose union holds enough of its tokens."""
+def _groups_sharing_probes(matrix: DataFrame) -> DataFrame:
+    """Two groups, `home` and `group`, with their sizes, once for each probe that they share."""
     probes = matrix.select("group", "sizes", F.explode("probes").alias("token"))
-    met = join_salted(probes.withColumnsRenamed({"group": "home", "sizes": "home_sizes"}), probes, ["token"])
+    homes = probes.withColumnsRenamed({"group": "home", "sizes": "home_sizes"})
+    return join_salted(homes, probes, ["token"]).where(F.col("home") < F.col("group"))
+
+
+def _groups_across_crowds(matrix: DataFrame, members: DataFrame) -> DataFrame:
+    """`_groups_sharing_probes`, without ever forming the pairs inside a crowd.
+
+    A side is a crowd, or a group outside all crowds. A probe first finds the other sides, and then their groups.
+    """
+    side = F.struct("crowd", F.when(F.col("crowd").isNull(), F.col("group")).alias("group")).alias("side")
+    sided = matrix.join(members.select("group", "crowd").distinct(), "group")
+    probes = stage(sided.select("group", "sizes", side, F.explode("probes").alias("token")), "probes")
+    homes = probes.withColumnsRenamed({"group": "home", "sizes": "home_sizes", "side": "home_side"})
+    outward = join_salted(homes, probes.select("token", "side").distinct(), ["token"]).where("home_side < side")
+    return join_salted(stage(outward, "outward-probes"), probes, ["token", "side"])
+
+
+def _qualifying_queries(members: DataFrame, matrix: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Each set once for every `group` that its `home` has `met` and whose union holds enough of its tokens."""
     neighbours = met.where(
-        (F.col("home") < F.col("group"))
-        & _reaches(F.col("home_sizes.most"), F.col("sizes.least"), percent)
+        _reaches(F.col("home_sizes.most"), F.col("sizes.least"), percent)
         & _reaches(F.col("sizes.most"), F.col("home_sizes.least"), percent)
     )
     neighbours = stage(neighbours.select("home", "group").distinct(), "neighbours")
@@ -212,12 +258,20 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
     """Compare each group with itself and with the queries that qualified for it: (id, root, links) per meeting."""
     hosts = members.join(stage(queries.select("home", "group").distinct(), "opened-groups"), "group")
     meetings = (
-        members.withColumns({"home": F.col("group"), "asks": F.lit(True), "hosts": F.lit(True)})
+        _among_themselves(members)
         .unionByName(queries.withColumns({"asks": F.lit(True), "hosts": F.lit(False)}))
         .unionByName(hosts.withColumns({"asks": F.lit(False), "hosts": F.lit(True)}))
     )
+    return _hold_meetings(meetings, percent)
+
+
+def _among_themselves(members: DataFrame) -> DataFrame:
+    return members.withColumns({"home": F.col("group"), "asks": F.lit(True), "hosts": F.lit(True)})
+
+
+def _hold_meetings(meetings: DataFrame, percent: int) -> DataFrame:
     # A fixed number of partitions keeps Spark from merging meetings that are small but costly.
-    dealt = meetings.repartition(shuffle_partitions(members.sparkSession), "home", "group").groupBy("home", "group")
+    dealt = meetings.repartition(shuffle_partitions(meetings.sparkSession), "home", "group").groupBy("home", "group")
     links = dealt.applyInArrow(lambda meeting: _compare(meeting, percent), "id long, root long, links long")
     return stage(links, "links")
 

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from fleetloom.llm import jaccard
 from fleetloom.llm.components import connected_components
 from fleetloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.helpers import assert_same_rows
@@ -61,6 +62,25 @@ def test_components_and_links_are_those_of_all_pairs(spark, width, percent, grou
     assert_same_rows(found, all_pairs(texts, width, percent))
 
 
+def test_a_crowd_of_near_copies_is_connected_without_pairing_its_groups_and_no_link_is_lost(spark, monkeypatch):
+    words = prose(random.Random(4), 200).split()
+    crowd = [" ".join([*words[: no % 200], f"edit{no}", *words[no % 200 + 1 :]]) for no in range(600)]
+    # This tail is so long that the text links with just one member of the crowd.
+    straggler = " ".join([crowd[100], *(f"tail{no}" for no in range(49))])
+    texts, opened, open_groups = [*tangled_texts(), *crowd, straggler], [], jaccard._open_groups
+
+    def counted(members, queries, percent):
+        opened.append(queries.select("home", "group").distinct().count())
+        return open_groups(members, queries, percent)
+
+    monkeypatch.setattr(jaccard, "_open_groups", counted)
+    expected = [row[:3] for row in all_pairs(texts, 5, 80)]
+    assert expected[-1][2] == expected[-2][2]
+    assert_same_rows(jaccard_join(documents(spark, texts), group_size=7, count_links=False), expected)
+    pairs_of_groups = (len(crowd) / 7) ** 2 / 2
+    assert opened[0] < pairs_of_groups / 5
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     rng = random.Random(2)
     first, second = prose(rng, 200), prose(rng, 200)
