@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from fleetloom.jobs.flight_load import load_flight_files
 from fleetloom.sources.flight_binary import read_flight_logs
 from fleetloom.sources.log_lines import import_log_lines, read_log_lines
-from fleetloom.sources.log_paths import byte_ranges, list_files, spread
+from fleetloom.sources.log_paths import byte_ranges, list_files, list_stored_files, spread
 from fleetloom.sources.tables import UnreadableInput
-from fleetloom.sources.topic_container import read_containers
+from fleetloom.sources.topic_container import decode_containers, read_containers
 from fleetloom.sources.topic_logs import read_topic_messages
 from fleetloom.store.database import Database
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, table
 
 RANGE_SIZES = pytest.mark.parametrize("range_bytes", [701, 2**20])
 SIGNATURE = b"\x89MCAP0\r\n"
@@ -233,3 +233,19 @@ def test_skipped_damage_is_warned_of(spark, tmp_path, caplog, form):
 def test_a_missing_folder_is_named(spark, tmp_path, reader):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         reader(spark, f"{tmp_path}/nowhere")
+
+
+def test_a_stored_container_cut_at_any_byte_keeps_its_whole_chunks(spark):
+    sound, last = SIGNATURE + chunk("", message(0), message(1)), chunk("", message(2))
+    cuts = range(1, len(last))
+    stored = table(spark, "topic_containers", [(cut, "path", None, sound + last[:cut]) for cut in cuts])
+    decoded = decode_containers(list_stored_files(stored))
+    assert_same_rows(decoded.messages.select("log_id", "seq"), [(cut, seq) for cut in cuts for seq in (0, 1)])
+    assert_same_rows(decoded.damage.select("log_id", "byte_offset"), [(cut, len(sound)) for cut in cuts])
+
+
+def test_stored_files_reach_every_task_whatever_the_spacing_of_their_ids(spark):
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
+    stored = table(spark, "topic_containers", [(no * tasks, "path", None, b"") for no in range(50 * tasks)])
+    ranges = spread(byte_ranges(list_stored_files(stored), 1))
+    assert len(set(rows_of(ranges.select(F.spark_partition_id())))) == tasks
