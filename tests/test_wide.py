@@ -24,6 +24,7 @@ from fleetloom.operators.wide_schema import WideSchema
 from fleetloom.reports.wide_logs import digest_rows
 from fleetloom.sources.tables import UnreadableInput
 from fleetloom.sources.wide_files import judge_wide_files, read_wide_files
+from fleetloom.store import wide_output
 from fleetloom.store.database import Database
 from fleetloom.store.wide_output import write_wide_files
 from tests.helpers import assert_same_rows, payload, rows_of, table
@@ -243,3 +244,18 @@ def test_landing_widens_without_merging(spark, tmp_path):
     assert landing.table.read().dtypes[3:] == [("a", "smallint"), ("b", "double")]
     expected = [("v", "a", 2, 2), ("v", "b", 2, 0), (None, "a", 1, 0), (None, "b", 1, 1)]
     assert_same_rows(landing.fill_by_vehicle(), expected)
+
+
+def test_a_task_starts_a_new_file_before_its_footer_grows_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide_output, "ROW_GROUP_CELLS", 5000)
+    monkeypatch.setattr(wide_output, "FILE_COLUMN_CHUNKS", 200, raising=False)
+    schema = WideSchema({"rs232/0x41/id": "integer"})
+    write_wide_files(rig_log(spark, 200), [schema], f"{tmp_path}/wide", f"{tmp_path}/rejected")
+    assert max(pq.read_metadata(file).num_row_groups for file in tmp_path.glob("wide/*.parquet")) == 2
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/wide").select("seq"), rows_of(rig_log(spark, 200).select("seq")))
+
+
+def test_columns_without_a_value_share_their_memory(spark):
+    messages = rig_log(spark, 200).toArrow().combine_chunks().to_batches()[0]
+    rows, _ = WideSchema({f"absent/{no:03d}": "double" for no in range(500)}).widen(messages)
+    assert rows.get_total_buffer_size() < 100 * len(rows)
