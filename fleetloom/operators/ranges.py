@@ -1,10 +1,26 @@
-"""Dividing rows into consecutive ranges of similar size."""
+"""Dividing rows into parts of similar size."""
 
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.session import TASK_ROWS
+
+# An idle core is worth using for a share this many times smaller than a full one.
+_SMALLEST_SHARE = 32
+
+
+def tasks_for(rows: DataFrame, weight: int) -> int:
+    """How many tasks should share `rows`, if each row is unpacked to the size of `weight` plain ones. Counts them.
+
+    Spark goes by compressed shuffle bytes, and would give a task millions of messages.
+    """
+    spark = rows.sparkSession
+    shares, cores = rows.count() * weight / TASK_ROWS.get(spark), spark.sparkContext.defaultParallelism
+    return max(min(ceil(shares / cores) * cores, ceil(shares * _SMALLEST_SHARE)), 1)
+
 
 def quantile_cuts(rows: DataFrame, value: Column, parts: int) -> list[int]:
     """Rising integers, fewer than `parts`, that divide `rows` about evenly by `value`."""

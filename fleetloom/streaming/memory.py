@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import HOUR, floor_div
 from fleetloom.operators.keyed import join_summary, latest, stack
+from fleetloom.operators.ranges import tasks_for
 from fleetloom.store.table import MAX_PARTITIONS, VersionedTable, hours_of
 from fleetloom.streaming.job import cached
 from fleetloom.workspace import collect_at_most
 
 _Step = Callable[[DataFrame], DataFrame]
 
+_UNPACKED_ROW_WEIGHT = 20
+
 
 def hourly_spans(batch: DataFrame, time: str, margin_ns: int = 0) -> list[tuple[int, int]]:
     """For each hour that `batch` has rows in, their first and last time, moved apart by `margin_ns`."""
@@ -38,10 +41,15 @@ class SeenRows:
             return self.table.read()
         return self.table.read(self.table.partitions_between(hourly_spans(batch, self._time, margin_ns)))
 
-    def unseen(self, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-        """Each new row of `batch` once. `stored` is the result of `near`, if that is at hand."""
+    def unseen(self, batch: DataFrame, stored: DataFrame | None = None, outline: DataFrame | None = None) -> DataFrame:
+        """Each new row of `batch` once, in partitions that are small enough to be unpacked and cached.
+
+        `stored` is the result of `near`, if that is at hand. A cheaper `outline` is counted in the place of `batch`.
+        """
         stored = self.near(batch) if stored is None else stored
-        return batch.dropDuplicates(self._identity).join(stored.select(*self._identity), self._identity, "anti")
+        tasks = tasks_for(batch if outline is None else outline, _UNPACKED_ROW_WEIGHT)
+        dealt = batch.repartition(tasks, *self._identity)
+        return dealt.dropDuplicates(self._identity).join(stored.select(*self._identity), self._identity, "anti")
 
     def remember(self, rows: DataFrame, batch_id: int) -> None:
         self.table.append(rows.select(*self.table.columns()), batch_id)

@@ -194,7 +194,7 @@ class FramePairStream(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.seen.near(batch, self.tolerance_ns)
-        with cached(self.seen.unseen(can_frames(batch), earlier)) as new:
+        with cached(self.seen.unseen(can_frames(batch), earlier, outline=batch)) as new:
             frames = stack(new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False)))
             self.pairs.append(self._new_pairs(frames), batch_id)
             self.seen.remember(new, batch_id)

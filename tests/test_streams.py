@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import DAY, HOUR, MILLISECOND, SECOND
+from fleetloom.session import TASK_ROWS
 from fleetloom.store.table import VersionedTable
 from fleetloom.streaming.flights import TimeRepairStream
 from fleetloom.streaming.job import StreamJob
@@ -142,3 +143,15 @@ def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path):
     job.start(f"{tmp_path}/landing", batch_bytes=1).awaitTermination()
     assert job.values.snapshot().batch_id == 2
     assert_same_rows(job.result().select("write_id"), [(2,)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_a_larger_batch_is_flattened_by_more_tasks_rather_than_larger_ones(spark, tmp_path, setting, broadcast_bytes):
+    setting(TASK_ROWS.key, 2000)
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    job = LeafIngestStream(spark, str(tmp_path))
+    for batch_id, size in enumerate((200, 1500)):
+        job.absorb(table(spark, job.source, [(1, seq, "t", 0, 0, payload(a=1)) for seq in range(size)]), batch_id)
+    stored = job.leaves.read().select(F.input_file_name().alias("file"))
+    sizes = [size for _, size in stored.groupBy("file").count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) <= 130
