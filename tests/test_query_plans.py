@@ -7,6 +7,7 @@ import pytest
 from fleetloom.operators.keyed import join_summary
 from fleetloom.operators.tags import tag_logs
 from fleetloom.plans import buses, flights, sensors, topics
+from fleetloom.sources.log_lines import read_log_lines
 from fleetloom.sources.tables import read_table
 from fleetloom.store.cells import CELL_SCHEMA, merge_points, points_of_flights
 
@@ -62,3 +63,14 @@ def test_a_hot_log_is_split_in_joins_whose_other_side_is_too_large_to_broadcast(
     assert "skew=true" in executed_plan(lambda *_: tag_logs(messages, register).distinct())
     sizes = messages.groupBy("log_id").count()
     assert "skew=true" in executed_plan(lambda *_: join_summary(messages, sizes, ["log_id"]))
+
+
+def test_log_lines_are_numbered_without_being_shuffled(spark, tmp_path, capsys, setting):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    lines = (f'{{"topic": "t", "log_time_ns": {no}, "publish_time_ns": 0}}' for no in range(1, 101))
+    (tmp_path / "log").write_text("\n".join(lines))
+    numbered = read_log_lines(spark, str(tmp_path))
+    assert numbered.where("line_no = log_time_ns").count() == 100
+    numbered.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.search("value|payload", "".join(shuffled))
