@@ -6,7 +6,7 @@ so a downloaded log outranks them. As every cell keeps its rank, the outcome doe
 the order in which batches arrive, nor on a batch arriving twice.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.json_values import VALUE_COLUMNS
@@ -74,7 +74,18 @@ def winning_cells(cells: DataFrame) -> DataFrame:
 
 
 def merge_points(stored: DataFrame, points: DataFrame) -> DataFrame:
-    """The winning cells of `stored` cells and new `points`, which are shuffled whole and exploded only afterwards."""
+    """The winning cells of `stored` cells and new `points`, which are ranked whole and exploded only afterwards."""
     field = F.array(F.struct(F.col("field_name").alias("path"), *VALUE_COLUMNS))
     writes = points.unionByName(stored.select(*POINT_KEY, *CELL_RANK, field.alias("fields")))
-    return winning_cells(cells_of_points(writes.repartition(*POINT_KEY)))
+    # The key is named in the order of the stored files, which leaves their sort little to do.
+    by_rank = Window.partitionBy("measurement", "vehicle", "time_ns").orderBy(*map(F.desc, CELL_RANK))
+    above = by_rank.rowsBetween(Window.unboundedPreceding, -1)
+    names, taken = F.col("fields.path"), F.col("_taken")
+    ranked = writes.withColumn("_taken", F.flatten(F.collect_set(names).over(above)))
+
+    def wins(cell: Column, place: Column) -> Column:
+        return ~F.array_contains(F.concat(taken, F.slice(names, place + 2, F.size(names))), cell["path"])
+
+    unrivalled = (F.size(taken) == 0) & (F.size(F.array_distinct(names)) == F.size(names))
+    winners = ranked.withColumn("fields", F.when(unrivalled, F.col("fields")).otherwise(F.filter("fields", wins)))
+    return cells_of_points(winners).where(F.col("field_name").isNotNull())

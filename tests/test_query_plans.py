@@ -10,6 +10,7 @@ from fleetloom.plans import buses, flights, sensors, topics
 from fleetloom.sources.log_lines import read_log_lines
 from fleetloom.sources.tables import read_table
 from fleetloom.store.cells import CELL_SCHEMA, merge_points, points_of_flights
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture
@@ -74,3 +75,19 @@ def test_log_lines_are_numbered_without_being_shuffled(spark, tmp_path, capsys,
     numbered.explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert shuffled and not re.search("value|payload", "".join(shuffled))
+
+
+def test_writes_are_ranked_whole_and_each_field_still_has_its_own_winner(spark, executed_plan):
+    def write(log_id: int, write_no: int, names: str) -> tuple:
+        return 0, "m", None, log_id, write_no, [(name, no, None, None, None) for no, name in enumerate(names)]
+
+    field = "path string, value_int bigint, value_double double, value_bool boolean, value_text string"
+    point = "time_ns bigint, measurement string, vehicle string, log_id bigint, write_no bigint"
+    writes = [write(1, 9, "abcd"), write(2, 0, "bee"), write(1, 3, "a")]
+    points = spark.createDataFrame(writes, f"{point}, fields array<struct<{field}>>")
+    ranks = {"c": 5, "d": None, "f": None}
+    cells = [("m", None, 0, name, 7, None, None, None, log_id, 99) for name, log_id in ranks.items()]
+    merged = merge_points(spark.createDataFrame(cells, CELL_SCHEMA), points)
+    expected = [("a", 0, 1, 9), ("b", 0, 2, 0), ("c", 7, 5, 99), ("d", 3, 1, 9), ("e", 2, 2, 0), ("f", 7, None, 99)]
+    assert_same_rows(merged.select("field_name", "value_int", "log_id", "write_no"), expected)
+    assert "Sort" not in executed_plan(lambda *_: merged).partition("Generate")[0]
