@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetloom import files
 from fleetloom.jobs.wide_load import load_wide_files
-from fleetloom.operators.flatten import leaf_census, widest_type, with_leaves
+from fleetloom.operators.flatten import first_of_each_form, leaf_census, widest_type, with_leaves
 from fleetloom.operators.tags import tag_logs
 from fleetloom.operators.wide import name_list
 from fleetloom.operators.wide_schema import WideSchema
@@ -32,7 +32,9 @@ def convert_losslessly(
     for integers among doubles, and otherwise string. Returns the first log_id of each measurement, column_name and
     value_type.
     """
-    census = tag_logs(leaf_census(with_leaves(messages)), log_files, measurement=measurement)
+    tagged = tag_logs(messages, log_files, measurement=measurement).drop("vehicle")
+    examples = first_of_each_form(tagged, "measurement")
+    census = tag_logs(leaf_census(with_leaves(examples)), log_files, measurement=measurement)
     sightings = materialize(census.groupBy(*_COLUMN, "value_type").agg(F.min("log_id").alias("log_id")), "sightings")
     column_type = F.when(F.count("value_type") > 0, widest_type(F.collect_set("value_type")))
     columns = defaultdict(dict)
@@ -41,7 +43,6 @@ def convert_losslessly(
 
     schemas = [WideSchema(dict(sorted(types.items())), spell_out=True) for types in columns.values()]
     schema_no = F.array_position(name_list(list(columns)), F.col("measurement")) - 1
-    tagged = tag_logs(messages, log_files, measurement=measurement).drop("vehicle")
     write_wide_files(tagged, schemas, output_path, f"{output_path.rstrip('/')}-rejected", schema_no)
     return sightings.dropna(subset="value_type")
 

@@ -1,6 +1,7 @@
 """From topic logs to wide files, and from wide files to merged measurements."""
 
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -18,6 +19,7 @@ from fleetloom.jobs.topic_convert import convert_topic_logs
 from fleetloom.jobs.upkeep import retag_wide_rows
 from fleetloom.jobs.verify import CountMismatch, require_stored_once
 from fleetloom.jobs.wide_load import WideLanding, load_wide_files
+from fleetloom.operators.flatten import first_of_each_form
 from fleetloom.operators.packing import Packing
 from fleetloom.operators.wide import condense, merge_sparse
 from fleetloom.operators.wide_schema import WideSchema
@@ -259,3 +261,25 @@ def test_columns_without_a_value_share_their_memory(spark):
     messages = rig_log(spark, 200).toArrow().combine_chunks().to_batches()[0]
     rows, _ = WideSchema({f"absent/{no:03d}": "double" for no in range(500)}).widen(messages)
     assert rows.get_total_buffer_size() < 100 * len(rows)
+
+
+def test_only_the_first_message_of_each_form_is_searched_for_columns(spark):
+    messages = [(log_id, seq, "t", 0, 0, payload(a=seq, b=1)) for log_id in (2, 1) for seq in range(50, 0, -1)]
+    others = [payload(a=0.5, b=1), payload(a=1, b=0.5), payload(a=2**63, b=2**63), payload(a=None), None]
+    messages += [(3, seq, "t", 0, 0, text) for seq, text in enumerate(others)] + [(4, 0, "u", 0, 0, payload(a=1, b=1))]
+    rows = table(spark, "topic_messages", messages).coalesce(1)
+    expected = [(1, 1), *((3, seq) for seq in range(5)), (4, 0)]
+    assert_same_rows(first_of_each_form(rows).select("log_id", "seq"), expected)
+    apart = first_of_each_form(rows.withColumn("owner", F.col("log_id") == 2), "owner")
+    assert_same_rows(apart.select("log_id", "seq"), [*expected, (2, 1)])
+    assert first_of_each_form(rows.where("payload IS NULL")).count() == 1
+
+
+def test_stored_cells_are_read_in_narrow_groups_of_columns(spark, tmp_path, setting, capsys):
+    fields = (f"if(id = {no % 3}, {no}L, NULL) AS `bigint:f{no}`" for no in range(60))
+    wide = Database(spark, str(tmp_path)).wide
+    wide.append(spark.range(4).selectExpr("'m' AS measurement", "'v' AS vehicle", "id AS time_ns", *fields))
+    assert_same_rows(wide.cells(), [(no % 3, "m", "v", f"f{no}", no, None, None, None) for no in range(60)])
+    setting("spark.sql.maxMetadataStringLength", 10_000)
+    wide.cells().explain()
+    assert max(scan.count("bigint:f") for scan in re.findall("ReadSchema.*", capsys.readouterr().out)) == 24
