@@ -23,7 +23,8 @@ from fleetloom.operators.flatten import first_of_each_form
 from fleetloom.operators.packing import Packing
 from fleetloom.operators.wide import condense, merge_sparse
 from fleetloom.operators.wide_schema import WideSchema
-from fleetloom.reports.wide_logs import digest_rows
+from fleetloom.reports.wide_logs import digest_rows, merge_conflicts
+from fleetloom.session import TASK_ROWS
 from fleetloom.sources.tables import UnreadableInput
 from fleetloom.sources.wide_files import judge_wide_files, read_wide_files
 from fleetloom.store import wide_output
@@ -283,3 +284,14 @@ def test_stored_cells_are_read_in_narrow_groups_of_columns(spark, tmp_path, sett
     setting("spark.sql.maxMetadataStringLength", 10_000)
     wide.cells().explain()
     assert max(scan.count("bigint:f") for scan in re.findall("ReadSchema.*", capsys.readouterr().out)) == 24
+
+
+def test_conflicts_are_sought_by_as_many_tasks_as_the_rows_need(spark, setting):
+    setting(TASK_ROWS.key, 20)
+    wide = spark.range(0, 1000, 1, 1).selectExpr("1L AS log_id", "id AS seq", "id % 999 AS publish_time", "id AS v")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    conflicts = merge_conflicts(wide, table(spark, "log_files", []))
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= 50
+    assert_same_rows(conflicts, [("sensor_data", None, 0, "v", 2, 1, 0.0, 999.0, 999.0)])
