@@ -295,3 +295,11 @@ def test_conflicts_are_sought_by_as_many_tasks_as_the_rows_need(spark, setting):
     stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= 50
     assert_same_rows(conflicts, [("sensor_data", None, 0, "v", 2, 1, 0.0, 999.0, 999.0)])
+
+
+def test_a_long_log_is_converted_by_as_many_tasks_as_its_messages_need(spark, tmp_path, setting):
+    setting(TASK_ROWS.key, 1600)
+    rig_log(spark, 200).write.parquet(f"{tmp_path}/log")
+    convert_topic_logs(spark, f"{tmp_path}/log", f"{tmp_path}/wide")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("wide/*.parquet")]
+    assert sum(sizes) == 2610 and max(sizes) <= 400
