@@ -1,7 +1,7 @@
 """Tokenizing each distinct piece of text once, for tokenizers that split by SPLIT_PATTERN."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 from struct import pack
 
 import numpy as np
@@ -15,6 +15,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_BYTES = 88 << 20
 _LASTING_BYTES = 64 << 20
 _ENTRY_BYTES = 120
+_PIECES_PER_TEXT = 32
 
 # The last UTF-8 bytes of all white space beyond ASCII.
 _SPACE_ENDINGS = (*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF)
@@ -41,10 +42,16 @@ class PieceMemo:
     """Cuts texts into pieces and calls `encode` only for those that it does not remember.
 
     Its memory is bounded. Common pieces are met early, so when it is full it forgets those that came last.
+    With `token_bytes`, the length of text that each id stands for, new pieces are encoded several to a text.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], cuts: np.ndarray):
-        self._encode, self._cuts = encode, cuts.ravel()
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[Sequence[int]]],
+        cuts: np.ndarray,
+        token_bytes: np.ndarray | None = None,
+    ):
+        self._encode, self._cuts, self._token_bytes = encode, cuts.ravel(), token_bytes
         self._known: dict[bytes, bytes] = {}
         self._held = 0
         self._lasting_entries = self._lasting_bytes = 0
@@ -68,7 +75,23 @@ class PieceMemo:
             self._known, self._held = dict(islice(self._known.items(), self._lasting_entries)), self._lasting_bytes
         found = list(map(self._known.get, pieces))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode([pieces[place].decode() for place in missing]), strict=True):
-            found[place] = self._known[pieces[place]] = pack(f"<{len(ids)}i", *ids)
-            self._held += _ENTRY_BYTES + len(pieces[place]) + 4 * len(ids)
+        if new := [pieces[place] for place in missing]:
+            packed = self._encode_singly(new) if self._token_bytes is None else self._encode_joined(new)
+            self._known.update(zip(new, packed, strict=True))
+            self._held += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, packed))
+            for place, ids in zip(missing, packed):
+                found[place] = ids
         return found
+
+    def _encode_singly(self, pieces: list[bytes]) -> list[bytes]:
+        return [pack(f"<{len(ids)}i", *ids) for ids in self._encode([piece.decode() for piece in pieces])]
+
+    def _encode_joined(self, pieces: list[bytes]) -> list[bytes]:
+        """Join neighbours only where a cut would be safe, so that each keeps its ids, and part those by length."""
+        data, bounds = arrays.flat_bytes(pa.array(pieces, pa.large_binary()))
+        is_edge, seams = np.ones(len(bounds), bool), bounds[1:-1]
+        is_edge[1:-1] = ~self._cuts[data[seams - 1].astype(np.uint16) << 8 | data[seams]]
+        is_edge[::_PIECES_PER_TEXT] = True
+        texts = [text.decode() for text in arrays.as_bytes(arrays.binary_array(data, bounds[is_edge]))]
+        ids = np.fromiter(chain.from_iterable(self._encode(texts)), "<i4")
+        return arrays.as_bytes(arrays.binary_array(ids, arrays.bounds_of(self._token_bytes[ids]).searchsorted(bounds)))

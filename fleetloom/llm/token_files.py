@@ -26,12 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetloom import files
 from fleetloom.llm import arrays, stream_vbyte
 from fleetloom.llm.frames import column, stage
 from fleetloom.llm.pieces import PieceMemo, safe_cuts
 from fleetloom.llm.texts import over_texts, text_portions, whole_text
+from fleetloom.operators.ranges import quantile_cuts, range_no
 from fleetloom.session import shuffle_partitions
 from fleetloom.sources.log_paths import locate
 
@@ -83,7 +85,13 @@ def write_token_files(
     parts = max(shuffle_partitions(spark), int(frequencies.sum()) * 2 // file_bytes)
     order = ["id", F.xxhash64("control", "data"), "row"]
     coded = _code(tokenized, id_of_rank, n_ids, id_type)
-    ordered = coded.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Spark would code every document once more to sample its ranges. Unless many share an id, the ids suffice.
+    place = F.coalesce("id", F.lit(-(2**63)))
+    if len(cuts := quantile_cuts(tokenized, place, parts)) == parts - 1:
+        ranges = coded.repartitionById(parts, range_no(place, cuts))
+    else:
+        ranges = coded.repartitionByRange(parts, *order)
+    ordered = ranges.sortWithinPartitions(*order)
     write = partial(_write_part, files.qualified(spark, files.make_folder(spark, folder)), id_of_rank, file_bytes)
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
@@ -119,7 +127,9 @@ def _document_encoder(
         for some in batched(pieces, _PIECES_PER_CALL):
             yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
-    memo = PieceMemo(encode_pieces, _cuts_for(json.loads(tokenizer.to_str())))
+    settings = json.loads(tokenizer.to_str())
+    cuts = _cuts_for(settings)
+    memo = PieceMemo(encode_pieces, cuts, _token_bytes(settings) if cuts.any() else None)
 
     def encode(texts: pa.Array) -> pa.Array:
         # A task has one core, and the library would start a thread for each of the machine's.
@@ -143,6 +153,23 @@ def _cuts_for(tokenizer: dict) -> np.ndarray:
     return safe_cuts(token["content"].encode() for token in added) & plain
 
 
+def _token_bytes(tokenizer: dict) -> np.ndarray | None:
+    """How many bytes each id of a byte-level tokenizer stands for; None unless its tokens spell any text exactly."""
+    model, added = tokenizer["model"], [(token["content"], token["id"]) for token in tokenizer["added_tokens"]]
+    exact = (
+        model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(content.isascii() for content, _ in added)
+    )
+    if not exact:
+        return None
+    tokens, ids = zip(*model["vocab"].items(), *added)
+    lengths = np.zeros(max(ids) + 1, np.int32)
+    lengths[list(ids)] = list(map(len, tokens))
+    return lengths
+
+
 def _portions(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple]:
     """Tokenized rows in small portions, each with its ids and their bounds."""
     for batch in batches:

@@ -5,8 +5,10 @@ import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -98,3 +100,22 @@ def test_checksums_of_the_corpus(spark, corpus_dir):
     stored = stored_rows(list(zip(corpus["doc_id"], corpus["text"])), tokenizer_path(), 2)
     expected = [(*figures, zlib.crc32(np.array(ids, "<u4").tobytes())) for *figures, ids in stored]
     assert_same_rows(token_file_round_trip(spark, corpus_dir), expected)
+
+
+def test_new_pieces_reach_the_tokenizer_several_to_a_text_and_keep_their_ids():
+    tokenizer, sent, rng = Tokenizer.from_file(tokenizer_path()), [], random.Random(3)
+
+    def encode_batch_fast(texts, **options):
+        sent.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    watched = SimpleNamespace(to_str=tokenizer.to_str, encode_batch_fast=encode_batch_fast)
+    encode = token_files._document_encoder(watched, 2, np.dtype("<u2"), special_as_text=False)
+    encode(pa.array([" ".join(f"word{no}" for no in range(1000))]))
+    assert len(sent) < 100
+
+    # The jumbled texts are made up for the test.
+    signs = [*"ab1's. \n\t\xa0\u3000é字😀", "  ", "'ll", tokenizer.id_to_token(2)]
+    texts = [*filter(None, ODD_TEXTS), *("".join(rng.choices(signs, k=40)) for _ in range(2000))]
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encode(pa.array(texts)).to_pylist()]
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
