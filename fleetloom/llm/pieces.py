@@ -1,47 +1,67 @@
 """Tokenizing each distinct piece of text once, for tokenizers that split by SPLIT_PATTERN."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, islice, pairwise
+from itertools import chain, pairwise
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 
 from fleetloom.llm import arrays
+from fleetloom.llm.memo import BinaryMemo
 
 # The pre-tokens of byte-level BPE: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MEMO_BYTES = 88 << 20
-_LASTING_BYTES = 64 << 20
-_ENTRY_BYTES = 120
 _PIECES_PER_TEXT = 32
 
-# The last UTF-8 bytes of all white space beyond ASCII.
-_SPACE_ENDINGS = (*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF)
+# All white space beyond ASCII, each as the number that its UTF-8 bytes spell.
+_WIDE_SPACES = [int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace()]
 
 
-def safe_cuts(unbroken: Iterable[bytes] = ()) -> np.ndarray:
-    """For each pair of bytes, whether cutting a text between them leaves the matches of SPLIT_PATTERN as they are.
+def safe_cuts(unbroken: Iterable[bytes] = (), tokens: Iterable[bytes] | None = None) -> np.ndarray:
+    """For each pair of bytes, whether a text keeps its ids when cut between them, unless the first ends white space.
 
-    Every match ends where an ASCII letter or digit meets another ASCII sign, and where white space begins. No cut
-    falls inside one of the `unbroken` strings.
+    Every match of SPLIT_PATTERN ends where an ASCII letter or digit meets another ASCII sign, and where white space
+    begins. Given all `tokens` that merges can make, a match may also be cut beside a character beyond ASCII, between
+    two bytes that no token joins. No cut falls inside one of the `unbroken` strings.
     """
     byte = np.arange(256)
-    alphanumeric = np.array([bytes([value]).isalnum() for value in byte])
     cuts = np.zeros((256, 256), bool)
+    if tokens is not None:
+        # An apostrophe that is cut off from other signs could begin a contraction.
+        begins_character = (byte >> 6 != 0b10) & (byte != ord("'"))
+        cuts[np.ix_(byte >= 0x80, begins_character)] = True
+        cuts[np.ix_(byte > 0x20, byte >= 0xC0)] = True
+        cuts &= ~_pairs_within(tokens)
+    alphanumeric = np.array([bytes([value]).isalnum() for value in byte])
     cuts[np.ix_(alphanumeric, (byte < 0x80) & ~alphanumeric)] = True
-    cuts[np.ix_((byte > 0x20) & ~np.isin(byte, _SPACE_ENDINGS), list(b" \t\n\r"))] = True
-    for string in unbroken:
-        for before, after in pairwise(string):
-            cuts[before, after] = False
-    return cuts
+    cuts[np.ix_(byte > 0x20, list(b" \t\n\r"))] = True
+    return cuts & ~_pairs_within(unbroken)
+
+
+def _pairs_within(strings: Iterable[bytes]) -> np.ndarray:
+    found = np.zeros((256, 256), bool)
+    for pair in set(chain.from_iterable(map(pairwise, strings))):
+        found[pair] = True
+    return found
+
+
+def _wide_space_ends(data: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 `data` that follow white space beyond ASCII, whose last byte many letters share."""
+    ends = []
+    for length, is_first in ((2, data == 0xC2), (3, data - 0xE1 <= 2)):
+        starts, spelled = np.flatnonzero(is_first), np.int32(0)
+        for offset in range(length):
+            spelled = spelled << 8 | data[starts + offset]
+        ends.append(starts[np.isin(spelled, _WIDE_SPACES)] + length)
+    return np.concatenate(ends)
 
 
 class PieceMemo:
-    """Cuts texts into pieces and calls `encode` only for those that it does not remember.
+    """Cuts texts into pieces and calls `encode` only for those that it does not remember, in bounded memory.
 
-    Its memory is bounded. Common pieces are met early, so when it is full it forgets those that came last.
     With `token_bytes`, the length of text that each id stands for, new pieces are encoded several to a text.
     """
 
@@ -52,46 +72,36 @@ class PieceMemo:
         token_bytes: np.ndarray | None = None,
     ):
         self._encode, self._cuts, self._token_bytes = encode, cuts.ravel(), token_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._held = 0
-        self._lasting_entries = self._lasting_bytes = 0
+        self._known = BinaryMemo(MEMO_BYTES)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, and the texts' bounds among them."""
         data, bounds = arrays.flat_bytes(texts)
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_edge = self._may_cut(data)
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         pieces = arrays.binary_array(data, edges).dictionary_encode()
-        packed = pa.array(self._packed_ids(arrays.as_bytes(pieces.dictionary)), pa.large_binary())
-        ids, piece_bounds = arrays.flat_bytes(packed.take(pieces.indices))
+        encode = self._encode_singly if self._token_bytes is None else self._encode_joined
+        ids, piece_bounds = arrays.flat_bytes(self._known.values_of(pieces.dictionary, encode).take(pieces.indices))
         return ids.view("<i4"), piece_bounds[edges.searchsorted(bounds)] // 4
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if self._held <= _LASTING_BYTES:
-            self._lasting_entries, self._lasting_bytes = len(self._known), self._held
-        elif self._held > MEMO_BYTES:
-            self._known, self._held = dict(islice(self._known.items(), self._lasting_entries)), self._lasting_bytes
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if new := [pieces[place] for place in missing]:
-            packed = self._encode_singly(new) if self._token_bytes is None else self._encode_joined(new)
-            self._known.update(zip(new, packed, strict=True))
-            self._held += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, packed))
-            for place, ids in zip(missing, packed):
-                found[place] = ids
-        return found
-
-    def _encode_singly(self, pieces: list[bytes]) -> list[bytes]:
-        return [pack(f"<{len(ids)}i", *ids) for ids in self._encode([piece.decode() for piece in pieces])]
-
-    def _encode_joined(self, pieces: list[bytes]) -> list[bytes]:
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each place in `data`, from its start to its end, whether a cut there is safe."""
+        is_safe = np.empty(len(data) + 1, bool)
+        is_safe[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_safe[_wide_space_ends(data)] = False
+        is_safe[[0, -1]] = True
+        return is_safe
+
+    def _encode_singly(self, pieces: pa.Array) -> pa.Array:
+        encoded = self._encode([piece.decode() for piece in arrays.as_bytes(pieces)])
+        return pa.array([pack(f"<{len(ids)}i", *ids) for ids in encoded], pa.large_binary())
+
+    def _encode_joined(self, pieces: pa.Array) -> pa.Array:
         """Join neighbours only where a cut would be safe, so that each keeps its ids, and part those by length."""
-        data, bounds = arrays.flat_bytes(pa.array(pieces, pa.large_binary()))
-        is_edge, seams = np.ones(len(bounds), bool), bounds[1:-1]
-        is_edge[1:-1] = ~self._cuts[data[seams - 1].astype(np.uint16) << 8 | data[seams]]
-        is_edge[::_PIECES_PER_TEXT] = True
+        data, bounds = arrays.flat_bytes(pieces)
+        is_edge = ~self._may_cut(data)[bounds]
+        is_edge[::_PIECES_PER_TEXT] = is_edge[-1] = True
         texts = [text.decode() for text in arrays.as_bytes(arrays.binary_array(data, bounds[is_edge]))]
         ids = np.fromiter(chain.from_iterable(self._encode(texts)), "<i4")
-        return arrays.as_bytes(arrays.binary_array(ids, arrays.bounds_of(self._token_bytes[ids]).searchsorted(bounds)))
+        return arrays.binary_array(ids, arrays.bounds_of(self._token_bytes[ids]).searchsorted(bounds))

@@ -150,19 +150,32 @@ def _cuts_for(tokenizer: dict) -> np.ndarray:
         and not tokenizer.get("normalizer")
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
-    return safe_cuts(token["content"].encode() for token in added) & plain
+    return safe_cuts((token["content"].encode() for token in added), _merged_tokens(tokenizer["model"])) & plain
 
 
-def _token_bytes(tokenizer: dict) -> np.ndarray | None:
-    """How many bytes each id of a byte-level tokenizer stands for; None unless its tokens spell any text exactly."""
-    model, added = tokenizer["model"], [(token["content"], token["id"]) for token in tokenizer["added_tokens"]]
-    exact = (
+def _spells_bytes(model: dict) -> bool:
+    """Whether this is BPE with a token for every byte, and without marks for where words go on or end."""
+    return (
         model["type"] == "BPE"
         and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and all(content.isascii() for content, _ in added)
     )
-    if not exact:
+
+
+def _merged_tokens(model: dict) -> list[bytes] | None:
+    """The bytes of a byte-level model's tokens; None unless merging bytes is its only way to them."""
+    if not _spells_bytes(model) or model.get("ignore_merges"):
+        return None
+    # A printable byte is spelled as itself, and the others in their order as the characters from U+0100 on.
+    alphabet = set(ByteLevel.alphabet())
+    unprintable = dict(enumerate((value for value in range(256) if chr(value) not in alphabet), 0x100))
+    return [token.translate(unprintable).encode("latin-1") for token in model["vocab"] if alphabet.issuperset(token)]
+
+
+def _token_bytes(tokenizer: dict) -> np.ndarray | None:
+    """How many bytes each id of a byte-level tokenizer stands for; None unless its tokens spell any text exactly."""
+    model, added = tokenizer["model"], [(token["content"], token["id"]) for token in tokenizer["added_tokens"]]
+    if not (_spells_bytes(model) and all(content.isascii() for content, _ in added)):
         return None
     tokens, ids = zip(*model["vocab"].items(), *added)
     lengths = np.zeros(max(ids) + 1, np.int32)

@@ -3,7 +3,8 @@
 import os
 import random
 import zlib
-from itertools import accumulate
+from collections.abc import Callable
+from itertools import accumulate, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,8 +17,10 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fleetloom.llm import stream_vbyte, token_files
+from fleetloom.llm import pieces, stream_vbyte, token_files
 from fleetloom.llm.queries import token_file_round_trip
 from fleetloom.llm.token_files import MAGIC, read_token_files, write_token_files
 from tests.helpers import assert_same_rows, rows_of
@@ -119,3 +122,55 @@ def test_new_pieces_reach_the_tokenizer_several_to_a_text_and_keep_their_ids():
     texts = [*filter(None, ODD_TEXTS), *("".join(rng.choices(signs, k=40)) for _ in range(2000))]
     found = [np.frombuffer(ids, "<u2").tolist() for ids in encode(pa.array(texts)).to_pylist()]
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+
+
+def checked_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], int]:
+    """Encodes texts, compares with the tokenizer's ids for them whole, and returns the characters that it was sent."""
+    sent = []
+
+    def encode_batch_fast(texts, **options):
+        sent.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    watched = SimpleNamespace(to_str=tokenizer.to_str, encode_batch_fast=encode_batch_fast)
+    encode = token_files._document_encoder(watched, 2, np.dtype("<u2"), special_as_text=False)
+
+    def characters_sent(texts: list[str]) -> int:
+        sent.clear()
+        found = [np.frombuffer(ids, "<u2").tolist() for ids in encode(pa.array(texts)).to_pylist()]
+        assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+        return sum(map(len, sent))
+
+    return characters_sent
+
+
+@pytest.mark.parametrize("parts", [(" café", " groß", " déjà", " нет"), ("grü", "schö", "spä", "señ"), "日本語字"])
+def test_words_beyond_ascii_are_not_encoded_again_in_each_combination(parts):
+    texts = list(map("".join, product(parts, repeat=5)))
+    assert checked_encoder(Tokenizer.from_file(tokenizer_path()))(texts) < sum(map(len, texts)) / 10
+
+
+def test_a_megabyte_remembers_twelve_thousand_words(monkeypatch):
+    monkeypatch.setattr(pieces, "MEMO_BYTES", 1 << 20)
+    characters_sent = checked_encoder(Tokenizer.from_file(tokenizer_path()))
+    texts = ["".join(f" word{no}" for no in range(first, first + 500)) for first in range(0, 12_000, 500)]
+    sent_first, sent_again = (sum(characters_sent([text]) for text in texts) for _ in range(2))
+    assert sent_again < sent_first / 20
+
+
+def test_cuts_beside_wide_characters_and_spaces_change_no_id():
+    tokenizer, rng = Tokenizer.from_file(tokenizer_path()), random.Random(5)
+    spaces = [chr(point) for point in range(0x110000) if chr(point).isspace()]
+    # The jumbled texts are made up for the test.
+    signs = [*"aensrt1'.!  \néèàßüñ²“’…—тр字の。😀\u0301\u180e\u200b\ufeff", "'s", "'re", "<|endoftext|>"]
+    texts = [f"a{space * 2}{after}b" for space in spaces for after in ("", " ", "  ", "\n\n", "é", "'s")]
+    texts += ["".join(rng.choices([*signs, *[rng.choice(spaces)] * 4], k=30)) for _ in range(3000)]
+    checked_encoder(tokenizer)(texts)
+
+
+def test_a_word_that_is_a_token_without_merges_stays_whole():
+    splitter = ByteLevel(add_prefix_space=False)
+    tokens = [*ByteLevel.alphabet(), "caf", splitter.pre_tokenize_str("thé")[0][0]]
+    tokenizer = Tokenizer(BPE({token: no for no, token in enumerate(tokens)}, [], ignore_merges=True))
+    tokenizer.pre_tokenizer = splitter
+    checked_encoder(tokenizer)(["café", "caf", "thé", "thés"])
